@@ -36,10 +36,10 @@ STEPS = {
 }
 
 
-def clean(rows: DataFrame, spec: Spec, deduplicated: bool = False) -> DataFrame:
-    """Apply the spec's steps without storing anything. ``deduplicated`` says that repeats are gone already."""
+def clean(rows: DataFrame, spec: Spec, dedup: bool = True) -> DataFrame:
+    """Apply the spec's steps without storing anything. Without ``dedup`` they all work row by row."""
     for step in spec.enabled_steps:
-        if not (deduplicated and step == "dedup"):
+        if dedup or step != "dedup":
             rows = STEPS[step].apply(rows, spec)
     return rows
 

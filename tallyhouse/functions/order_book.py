@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
+_LEVELS = "array<struct<price: string, amount: string>>"
 _END_MARK = "end of body"
 
 
@@ -31,10 +32,14 @@ def top_price(document: str, side: str) -> Column:
     return F.expr(f"try_variant_get({document}, '$[0].payload.{side}[0].price', 'string')")
 
 
-def levels(document: str, side: str) -> Column:
-    """The levels of a side as listed, with price and amount as text; null unless the side is a list."""
-    level = "struct<price: string, amount: string>"
-    return F.expr(f"try_variant_get({document}, '$[0].payload.{side}', 'array<{level}>')")
+def levels(body: str, document: str, side: str) -> Column:
+    """The levels of a side as listed, with price and amount as text; null unless the side is a list.
+
+    Reading the body by a schema is the faster way to get all levels, but gives up on a list that holds anything
+    other than objects. Only then are they taken from the document.
+    """
+    by_schema = f"from_json({body}, 'payload struct<bids: {_LEVELS}, asks: {_LEVELS}>').payload.{side}"
+    return F.expr(f"coalesce({by_schema}, try_variant_get({document}, '$[0].payload.{side}', '{_LEVELS}'))")
 
 
 def finite_number(text: Column) -> Column:

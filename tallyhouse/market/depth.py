@@ -16,13 +16,12 @@ _EXACT_PRICE = "decimal(31, 16)"
 
 def price_levels(responses: DataFrame) -> DataFrame:
     """One row per level of every well-formed response, in listed order. An unreadable number is null."""
-    sides = {"bid": levels("document", "bids"), "ask": levels("document", "asks")}
+    sides = {"bid": levels("body", "document", "bids"), "ask": levels("body", "document", "asks")}
     return (
         documents(responses)
-        .withColumns({side: F.when(is_whole("document"), listed) for side, listed in sides.items()})
-        .unpivot(RESPONSE_KEY, list(sides), "side", "levels")
-        .selectExpr(*RESPONSE_KEY, "side", "posexplode_outer(levels) AS (level_no, level)")
-        .where("level_no IS NOT NULL")
+        .withColumns(sides | {"is_whole": is_whole("document")})
+        .unpivot([*RESPONSE_KEY, "is_whole"], list(sides), "side", "levels")
+        .selectExpr(*RESPONSE_KEY, "side", "posexplode(if(is_whole, levels, NULL)) AS (level_no, level)")
         .withColumns({field: finite_number(F.col(f"level.{field}")) for field in ("price", "amount")})
         .select("seq", "side", "level_no", "captured_at", "book", "price", "amount")
     )
@@ -43,7 +42,7 @@ def depth_near_mid(responses: DataFrame, books: Collection[str] = WATCHED_BOOKS,
 
     twice_mid = f"try_cast(bids[0].price AS {_EXACT_PRICE}) + try_cast(asks[0].price AS {_EXACT_PRICE})"
     return (
-        quotes(responses, books, with_levels=True)
+        quotes(responses, books, sides=["bids", "asks"])
         .withColumns({"twice_mid": F.expr(twice_mid), "bids": _tradable("bids"), "asks": _tradable("asks")})
         .select(
             *RESPONSE_KEY,
@@ -66,7 +65,7 @@ def market_buy_cost(responses: DataFrame, books: Collection[str] = WATCHED_BOOKS
             'spent', least(so_far.spent + level.price * level.amount, budget),
             'bought', so_far.bought + least(level.amount, (budget - so_far.spent) / level.price)))"""
     return (
-        quotes(responses, books, with_levels=True)
+        quotes(responses, books, sides=["asks"])
         .withColumns({"asks": _tradable("asks"), "budget": F.lit(float(budget))})
         .withColumn("fill", F.expr(fill))
         .selectExpr(*RESPONSE_KEY, "ask", "fill.*", "try_divide(fill.spent, fill.bought) AS average_price")

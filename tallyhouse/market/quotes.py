@@ -19,20 +19,18 @@ def documents(responses: DataFrame, books: Collection[str] | None = None) -> Dat
     """The responses with status 200, of the given books or of all, with their body parsed as ``document``."""
     if books is not None:
         responses = keep_allowed(responses, "book", books)
-    return responses.where("status = 200").select(*RESPONSE_KEY, order_book.parse_body("body").alias("document"))
+    return responses.where("status = 200").withColumn("document", order_book.parse_body("body"))
 
 
 def quotes(
-    responses: DataFrame, books: Collection[str] | None = WATCHED_BOOKS, with_levels: bool = False
+    responses: DataFrame, books: Collection[str] | None = WATCHED_BOOKS, sides: Collection[str] = ()
 ) -> DataFrame:
     """One row of ``seq``, ``book``, ``captured_at``, ``bid``, ``ask`` and ``spread`` per usable response.
 
     A response is usable if it has status 200, a well-formed body, a finite first price on both sides, and an ask
-    other than zero. ``with_levels`` adds both sides in full, as ``bids`` and ``asks``.
+    other than zero. ``sides`` adds all levels of ``bids``, ``asks`` or both.
     """
-    fields = _top_of_book()
-    if with_levels:
-        fields += [order_book.levels("document", side).alias(side) for side in ("bids", "asks")]
+    fields = _top_of_book() + [order_book.levels("body", "document", side).alias(side) for side in sides]
     # Spark copies a projection into each filter on it. A generator stops that, so every body is parsed once.
     return (
         documents(responses, books)

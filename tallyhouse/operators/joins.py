@@ -25,7 +25,8 @@ def salted_join(
     """Inner or left join of ``rows`` to a ``lookup`` that has one row per key and may be too large to broadcast.
 
     The rows of a heavy key are dealt out by the hash of ``spread_by``, a column that varies within a key, and its
-    lookup row is copied to each share. Other keys are not copied. ``rows`` is read a second time to weigh the keys.
+    lookup row is copied to each share. Other keys are not copied. Rows with a null key match nothing and are dealt
+    out over all tasks. ``rows`` is read a second time to weigh the keys.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
@@ -37,7 +38,9 @@ def salted_join(
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
-    dealt = rows.join(heavy, keys, "left").selectExpr("*", f"pmod(xxhash64({spread_by}), nvl(_salts, 1)) AS _salt")
+    has_null_key, spread = " OR ".join(f"{key} IS NULL" for key in keys), f"xxhash64({spread_by})"
+    salt = f"if({has_null_key}, {spread}, pmod({spread}, nvl(_salts, 1)))"
+    dealt = rows.join(heavy, keys, "left").selectExpr("*", f"{salt} AS _salt")
     copied = lookup.join(heavy, keys, "left").selectExpr("*", "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salts", "_salt")
 

@@ -9,16 +9,24 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from tallyhouse.functions.naming import quoted
 
 
+def first_n(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int, place: str = "place"
+) -> DataFrame:
+    """The first ``n`` rows of each key in the given order, numbered from 1 in the column ``place``.
+
+    Spark applies this limit in every task before the shuffle (a partial ``WindowGroupLimit``, for ``n`` up to
+    1,000), so however many rows a key has, each task sends on at most ``n`` of them.
+    """
+    in_order = Window.partitionBy(*map(quoted, keys)).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(in_order)).where(f"{quoted(place)} <= {n:d}")
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
-    """Keep the row with the lowest ``order`` for each key. Null keys count as one key.
+    """Keep the row with the lowest ``order``, a unique column, for each key. Null keys count as one key.
 
-    ``order`` must be unique and never null. This is an aggregation, so each task sends on one row per key and a
-    key with very many copies costs no more than any other.
+    Copies are thinned out before the shuffle, so a key with very many costs no more than any other.
     """
-    lowered = {key.lower() for key in keys}
-    values = [quoted(name) for name in rows.columns if name.lower() not in lowered]
-    firsts = [F.expr(f"min_by({value}, {quoted(order)}) AS {value}") for value in values]
-    return rows.groupBy(*map(quoted, keys)).agg(*firsts).selectExpr(*map(quoted, rows.columns))
+    return first_n(rows, keys, [quoted(order)], 1, place="_copy").drop("_copy")
 
 
 def keep_allowed(rows: DataFrame, column: str, allowed: Collection) -> DataFrame:
@@ -60,13 +68,3 @@ def replace_values(rows: DataFrame, replacements: Mapping[str, Mapping]) -> Data
         if rules:
             rows = rows.replace(dict(rules), subset=[quoted(column)])
     return rows
-
-
-def first_n(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int) -> DataFrame:
-    """The first ``n`` rows of each key in the given order, with their ``place`` from 1.
-
-    Spark applies this limit in every task before the shuffle, for ``n`` up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, so a large key sends on only ``n`` rows per task.
-    """
-    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(f"place <= {n:d}")

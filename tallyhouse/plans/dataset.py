@@ -1,5 +1,7 @@
 """The input tables of the ready-to-run jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.etl import specs
@@ -9,8 +11,9 @@ from tallyhouse.operators.sets import union_distinct
 from tallyhouse.scratch import scratch_dir
 from tallyhouse.session import configure
 from tallyhouse.sources.csv_files import RestoredDirectory
+from tallyhouse.sources.responses import stream_responses
 from tallyhouse.sources.tables import Table, Warehouse
-from tallyhouse.star.model import as_activities
+from tallyhouse.star.model import Dimension, Star, as_activities
 
 RAW_TABLES = {"USERS": "raw_users", "DEPOSIT": "raw_deposits", "WITHDRAWAL": "raw_withdrawals", "EVENT": "raw_events"}
 
@@ -49,6 +52,15 @@ class Dataset:
         """Clean deposits and withdrawals."""
         return self.activities("DEPOSIT", "WITHDRAWAL")
 
+    def star(self, table_names: Sequence[str], dimensions: Sequence[Dimension], with_users: bool = False) -> Star:
+        """An unstored star of the given activity tables. Its names are gathered before the shuffle of the dedup."""
+        raw = self.raw(*table_names)
+        facts, with_repeats = (
+            as_activities(clean(rows, specs.STANDARD[name], dedup) for name, rows in raw.items())
+            for dedup in (True, False)
+        )
+        return Star.derive(facts, dimensions, self.known_users() if with_users else None, names_from=with_repeats)
+
     def known_users(self) -> DataFrame:
         """The distinct ids of stored and delivered users."""
         lists = [self.table(name).select("user_id") for name in ("stored_users", "raw_users")]
@@ -57,6 +69,11 @@ class Dataset:
     def responses(self) -> DataFrame:
         return self.table("order_books")
 
+    def response_stream(self) -> DataFrame:
+        """The responses as a stream over the table's own files."""
+        # A file stream takes a folder or a pattern, and this pattern fits a table that is a single file as well.
+        return stream_responses(self.spark, f"{self.data_dir}/{{order_books.parquet}}", file_format="parquet")
+
     def quotes(self) -> DataFrame:
         """The usable responses of the watched books."""
         return quotes(self.responses())

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.etl.specs import ACTIVITY_TABLES
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.star import questions
 from tallyhouse.star.model import CURRENCY, EVENT_NAME, Star
@@ -21,13 +22,12 @@ LOGINS_TO = date(2020, 12, 31)
 
 def active_users_on_day(spark: SparkSession, data_dir: str, day: date = ACTIVITY_DAY) -> DataFrame:
     """How many users made a deposit or a withdrawal on the day?"""
-    return questions.active_users_on_day(Star.derive(Dataset(spark, data_dir).transactions(), [EVENT_NAME]), day)
+    return questions.active_users_on_day(_event_star(spark, data_dir, "DEPOSIT", "WITHDRAWAL"), day)
 
 
 def users_without_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which known users have never made a deposit?"""
-    data = Dataset(spark, data_dir)
-    return questions.users_without_deposit(Star.derive(data.activities("DEPOSIT"), [EVENT_NAME], data.known_users()))
+    return questions.users_without_deposit(Dataset(spark, data_dir).star(["DEPOSIT"], [EVENT_NAME], with_users=True))
 
 
 def frequent_depositors(spark: SparkSession, data_dir: str, day: date = HISTORY_END, more_than: int = 5) -> DataFrame:
@@ -37,7 +37,7 @@ def frequent_depositors(spark: SparkSession, data_dir: str, day: date = HISTORY_
 
 def frequent_actors(spark: SparkSession, data_dir: str, day: date = HISTORY_END, more_than: int = 5) -> DataFrame:
     """Which users had more than a number of deposits, withdrawals and logins by the end of the day?"""
-    return questions.frequent_actors(_event_star(spark, data_dir), day, more_than)
+    return questions.frequent_actors(_event_star(spark, data_dir, *ACTIVITY_TABLES), day, more_than)
 
 
 def last_login(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def deposit_total_by_currency(
 
 
 def _event_star(spark: SparkSession, data_dir: str, *table_names: str) -> Star:
-    return Star.derive(Dataset(spark, data_dir).activities(*table_names), [EVENT_NAME])
+    return Dataset(spark, data_dir).star(table_names, [EVENT_NAME])
 
 
 def _currency_star(spark: SparkSession, data_dir: str, table_name: str) -> Star:
-    return Star.derive(Dataset(spark, data_dir).activities(table_name), [EVENT_NAME, CURRENCY])
+    return Dataset(spark, data_dir).star([table_name], [EVENT_NAME, CURRENCY])

@@ -104,10 +104,10 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
 
 def activation_funnel(activities: DataFrame) -> DataFrame:
     """Each user's first login, the first deposit from then on, and the first withdrawal from that deposit on."""
-    events = materialize(activities.select("user_id", "event_name", "event_timestamp").dropna(), "events")
+    events = materialize(activities.select("user_id", "event_name", "event_timestamp", "seq").dropna(), "events")
 
     def first_since(reached: DataFrame, since: str, event_name: str) -> DataFrame:
-        own = salted_join(events.where(f"event_name = '{event_name}'"), reached, ["user_id"], "event_timestamp")
+        own = salted_join(events.where(f"event_name = '{event_name}'"), reached, ["user_id"], spread_by="seq")
         later = own.where(f"event_timestamp >= {since}")
         return later.groupBy("user_id").agg(*named(**{f"next_{event_name}": "min(event_timestamp)"}))
 

@@ -39,12 +39,20 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session, keeping every setting that its owner has made."""
-    for key, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_single_machine(spark):
+        # A stream keeps one state store per shuffle partition, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Turn a few Python rows, such as settings or log entries, into a DataFrame whose size Spark knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

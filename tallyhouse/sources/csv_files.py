@@ -6,14 +6,14 @@ span lines; that is what lets Spark split a large file over many tasks.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.ordered import running
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.tables import hadoop_path
+from tallyhouse.sources.tables import hadoop_path, path_exists
 
 FILE = ["folder", "file_name"]
 LINES_PER_PART = 500_000
@@ -55,28 +55,26 @@ class CsvDirectory:
 
     def to_lines(self, scanned: DataFrame, last_seq: int = 0) -> DataFrame:
         """Number the scanned lines in file order, starting after ``last_seq``."""
-        _, root = hadoop_path(scanned.sparkSession, self.path)
-        prefix = root.toUri().getPath().rstrip("/") + "/"
-        decoded = "url_decode(replace(regexp_replace(uri, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
         # A task reads its block in order. Storing the row numbers fixes them, however a later scan would be split.
-        lines = materialize(
-            scanned.selectExpr("*", f"substring({decoded}, {len(prefix) + 1}) AS relative").select(
-                *named(
-                    folder="regexp_extract(relative, '(?s)^(.*)/', 1)",
-                    file_name="substring_index(relative, '/', -1)",
-                    row_no="monotonically_increasing_id()",
-                ),
-                "block",
-                "line_text",
-            ),
-            "lines",
+        lines = materialize(scanned.withColumn("row_no", F.monotonically_increasing_id()), "lines")
+        blocks = (
+            lines.groupBy("uri", "block")
+            .agg(*named(last_row_no="max(row_no)", n_rows="count(*)"))
+            .withColumn("relative", self._relative_path(scanned.sparkSession, "uri"))
+            .selectExpr("*", "regexp_extract(relative, '(?s)^(.*)/', 1) AS folder")
+            .selectExpr("*", "substring_index(relative, '/', -1) AS file_name")
         )
-        blocks = lines.groupBy(*FILE, "block").agg(*named(last_row_no="max(row_no)", block_end="count(*)"))
-        blocks = materialize(running(blocks, [], [*FILE, "block"], totals={"block_end": F.col("block_end")}), "blocks")
-        return lines.join(blocks, [*FILE, "block"]).selectExpr(
+        blocks = materialize(running(blocks, [], [*FILE, "block"], totals={"block_end": F.col("n_rows")}), "blocks")
+        return lines.join(blocks, ["uri", "block"]).selectExpr(
             f"{last_seq:d} + block_end - (last_row_no - row_no) AS seq", *FILE, "line_text"
         )
 
+    def _relative_path(self, spark: SparkSession, uri: str) -> Column:
+        _, root = hadoop_path(spark, self.path)
+        prefix = root.toUri().getPath().rstrip("/") + "/"
+        without_host = f"regexp_replace({uri}, '^[^/]*(//[^/]*)?', '')"
+        return F.expr(f"substring(url_decode(replace({without_host}, '+', '%2B')), {len(prefix) + 1})")
+
 
 @dataclass(frozen=True)
 class RestoredDirectory(CsvDirectory):
@@ -86,8 +84,10 @@ class RestoredDirectory(CsvDirectory):
     with its ``seq`` in the archive, which keeps file order and lets a loaded row be traced to its archived line.
     """
 
-    def restore(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> int:
-        """Add the files of ``lines`` to the directory, and return the number of parts written."""
+    def restore(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
+        """Write the files of ``lines`` as the directory's content, unless an earlier call has done so."""
+        if path_exists(lines.sparkSession, f"{self.path}/_SUCCESS"):
+            return
         parts = F.expr(f"greatest(ceil(n_lines / {lines_per_part:d}), 1)")
         files = materialize(list_files(lines).withColumn("parts", parts), "files")
         headers = files.select(
@@ -104,11 +104,16 @@ class RestoredDirectory(CsvDirectory):
             .repartition(*FILE, "part")
             .sortWithinPartitions(*FILE, "part", "seq")
             .selectExpr(*FILE, "part", "concat(seq, ',', line_text) AS value")
-            .write.mode("append")
+            .write.mode("overwrite")
             .partitionBy(*FILE, "part")
             .text(self.path)
         )
-        return files.agg(F.sum("parts")).first()[0] or 0
+        if files.isEmpty():
+            # Spark learns the folder layout from the files that it finds, so there has to be one.
+            lines.select("line_text").write.text(f"{self.path}/folder=none/file_name=none/part=0")
+
+    def count_parts(self, spark: SparkSession) -> int:
+        return len(self.scan(spark.read).inputFiles())
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.schema("value string, folder string, file_name string, part bigint").text(self.path, lineSep="\n")

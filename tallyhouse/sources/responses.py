@@ -1,6 +1,10 @@
-"""The landing directory of order-book responses: JSON lines in the shape of `schemas.RESPONSE`."""
+"""Landed order-book responses: files, by default of JSON lines, in the shape of `schemas.RESPONSE`.
 
-from pyspark.sql import DataFrame, SparkSession
+A line without a readable capture time is no response, and is skipped.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import EXACT_TIMESTAMPS
@@ -11,18 +15,17 @@ def land_responses(responses: DataFrame, directory: str) -> None:
     responses.select(*schemas.RESPONSE.names).write.options(**EXACT_TIMESTAMPS).json(directory, mode="append")
 
 
-def read_responses(spark: SparkSession, directory: str) -> DataFrame:
-    """All responses landed so far. A line without a readable capture time is no response."""
-    return _responses(spark.read, directory)
+def read_responses(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
+    """All responses landed so far."""
+    return _responses(spark.read, path, file_format)
 
 
-def stream_responses(spark: SparkSession, directory: str, files_per_batch: int | None = None) -> DataFrame:
-    """The responses as they land."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _responses(reader, directory)
+def stream_responses(
+    spark: SparkSession, path: str, file_format: str = "json", files_per_batch: int = 10_000
+) -> DataFrame:
+    """The responses as they land. A backlog is worked off ``files_per_batch`` at a time."""
+    return _responses(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, file_format)
 
 
-def _responses(reader, directory: str) -> DataFrame:
-    return reader.schema(schemas.RESPONSE).option("timeZone", "UTC").json(directory).where("captured_at IS NOT NULL")
+def _responses(reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
+    return reader.load(path, file_format, schemas.RESPONSE, timeZone="UTC").where("captured_at IS NOT NULL")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import cell_start, iso_text
+from tallyhouse.functions.dates import cell_start, iso_text, to_utc
+from tallyhouse.functions.naming import named
 
 FIELDS = ["orderbook_timestamp", "book", "bid", "ask", "spread"]
 DAY_FOLDERS = ["day_key"]
@@ -42,5 +43,33 @@ def read_records(spark: SparkSession, directory: str, folders: list[str]) -> Dat
     return spark.read.schema(", ".join([_RECORD, *(f"{name} string" for name in folders)])).json(directory)
 
 
+def read_days(spark: SparkSession, directory: str) -> DataFrame:
+    """The records of daily folders with a typed timestamp, and the ``record_date`` of their folder."""
+    return _timed_records(spark, directory, DAY_FOLDERS).selectExpr(*FIELDS, "date(day_key) AS record_date")
+
+
+def list_batches(spark: SparkSession, directory: str) -> DataFrame:
+    """One row per stored ten-minute batch, with its size, its span of time and its path below ``directory``."""
+    return (
+        _timed_records(spark, directory, BATCH_FOLDERS)
+        .withColumn("window_start", cell_start("orderbook_timestamp", BATCH_SECONDS))
+        .withColumn("batch_path", F.expr("concat('batch_book=', batch_book, '/batch_start=', batch_start)"))
+        .groupBy("book", "window_start", "batch_path")
+        .agg(
+            *named(
+                n_records="count(*)",
+                first_timestamp="min(orderbook_timestamp)",
+                last_timestamp="max(orderbook_timestamp)",
+            )
+        )
+        .select("book", "window_start", "n_records", "first_timestamp", "last_timestamp", "batch_path")
+    )
+
+
+def _timed_records(spark: SparkSession, directory: str, folders: list[str]) -> DataFrame:
+    records = read_records(spark, directory, folders)
+    return records.withColumn("orderbook_timestamp", to_utc(F.col("orderbook_timestamp")))
+
+
 def _with_iso_timestamp(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("orderbook_timestamp", iso_text("captured_at"))

@@ -49,17 +49,21 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace the table, and return its rows as read back."""
-        rows.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
+        self._overwrite(rows, "static", partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Replace the partitions that occur in ``rows`` and keep the others."""
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite", partitionBy=column)
+        self._overwrite(rows, "dynamic", [column])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
         rows.write.parquet(self.path, mode="append")
 
+    def _overwrite(self, rows: DataFrame, scope: str, partition_by: Sequence[str]) -> None:
+        writer = rows.write.option("partitionOverwriteMode", scope)
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import utc_month
 from tallyhouse.operators.columns import conform
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import stack, stack_labelled
 from tallyhouse.schemas import ACTIVITY, AMOUNT, BIGINT, DAY, INSTANT, TEXT, struct
 from tallyhouse.scratch import materialize
@@ -81,12 +82,19 @@ class Star:
         return cls({name: warehouse.star(name).read(SCHEMAS[name]) for name in names})
 
     @classmethod
-    def derive(cls, activities: DataFrame, dimensions: Sequence[Dimension], users: DataFrame | None = None) -> "Star":
+    def derive(
+        cls,
+        activities: DataFrame,
+        dimensions: Sequence[Dimension] = DIMENSIONS,
+        users: DataFrame | None = None,
+        names_from: DataFrame | None = None,
+    ) -> "Star":
         """Model activities as a star without loading them, to ask a question of data that is in no warehouse.
 
         Only the dimensions are computed now. The fact stays a plan, and its ids mean nothing outside this star.
+        ``names_from`` is a superset of the activities that is cheaper to read, if there is one.
         """
-        names = category_names(activities, dimensions).distinct()
+        names = category_names(activities if names_from is None else names_from, dimensions).distinct()
         members = materialize(names.selectExpr("*", "monotonically_increasing_id() + 1 AS member_id"), "members")
         tables = {dimension.table: dimension.rows_of(members) for dimension in dimensions}
         if users is not None:
@@ -127,9 +135,10 @@ class Star:
         return self.named_facts().select(*FACT_VALUES, *(dim.name_column for dim in self.dimensions))
 
     def with_user_known(self, rows: DataFrame) -> DataFrame:
-        """Add ``user_known``: whether ``user_id`` is in the users dimension. Spark splits heavy users as skew."""
+        """Add ``user_known``: whether ``user_id`` is in the users dimension."""
         known = self.tables[USERS].selectExpr("user_id", "true AS _listed")
-        return rows.join(known, "user_id", "left").selectExpr(*rows.columns, "_listed IS NOT NULL AS user_known")
+        looked_up = salted_join(rows, known, ["user_id"], spread_by="event_timestamp", how="left")
+        return looked_up.selectExpr(*rows.columns, "_listed IS NOT NULL AS user_known")
 
     def row_counts(self) -> dict[str, int]:
         """The size of each table, from one Spark job that reads no column."""

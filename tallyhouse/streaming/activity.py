@@ -39,7 +39,7 @@ def for_each_clean_batch(
         tables = {
             name: first_copies.where(f"table_name = '{name}'").select(*stream.columns) for name, stream in streams.items()
         }
-        handle({name: clean(rows, specs.STANDARD[name], deduplicated=True) for name, rows in tables.items()}, batch_id)
+        handle({name: clean(rows, specs.STANDARD[name], dedup=False) for name, rows in tables.items()}, batch_id)
 
     for_each_first_copy(stack_labelled(streams, "table_name"), ["table_name", "id"], clean_batch, schedule)
 
