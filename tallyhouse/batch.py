@@ -1,33 +1,37 @@
 """The batch jobs from end to end."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
 from tallyhouse.etl.cleaning import publish_all, step_table_name
-from tallyhouse.run_log import RunLog
-from tallyhouse.etl.specs import ACTIVITY_TABLES, read_specs
+from tallyhouse.etl.specs import ACTIVITY_TABLES, Spec, read_specs
 from tallyhouse.etl.staging import stage
+from tallyhouse.run_log import RunLog
 from tallyhouse.session import local_frame
 from tallyhouse.sources.csv_files import CsvDirectory
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.export import export_star
-from tallyhouse.star.loading import load_star
+from tallyhouse.star.loading import check_load_id, load_star
 from tallyhouse.star.model import Star, as_activities
 
 
 def clean_directory(
-    source: CsvDirectory, spec_table: DataFrame, warehouse: Warehouse, keep_steps: bool = False
+    source: CsvDirectory, specs: DataFrame | Sequence[Spec], warehouse: Warehouse, keep_steps: bool = False
 ) -> dict[str, DataFrame]:
-    """Stage and clean a directory of CSV files. Returns the final tables that got rows, by ``table_name``."""
+    """Stage and clean a directory of CSV files by a spec table, or by specs made in code.
+
+    Returns the final tables that got rows, by ``table_name``.
+    """
+    specs = _as_specs(specs)
     with RunLog(warehouse) as log:
-        return _stage_and_clean(source, spec_table, warehouse, log, keep_steps)
+        return _stage_and_clean(source, specs, warehouse, log, keep_steps)
 
 
 def load_directory(
     source: CsvDirectory,
-    spec_table: DataFrame,
+    specs: DataFrame | Sequence[Spec],
     warehouse: Warehouse,
     load_id: str,
     export_dir: str | None = None,
@@ -38,8 +42,10 @@ def load_directory(
     Give each delivery its own ``load_id``. Running a load again, whether or not it finished, leaves the same star.
     Only what this directory delivers is loaded, not the final tables that earlier deliveries left behind.
     """
+    check_load_id(load_id)
+    specs = _as_specs(specs)
     with RunLog(warehouse) as log:
-        finals = _stage_and_clean(source, spec_table, warehouse, log, keep_steps)
+        finals = _stage_and_clean(source, specs, warehouse, log, keep_steps)
         log.flush()
         load_star(warehouse, _activities(warehouse, finals), finals.get("USERS"), load_id, log)
         star = Star.read(warehouse)
@@ -48,10 +54,13 @@ def load_directory(
     return star
 
 
+def _as_specs(specs: DataFrame | Sequence[Spec]) -> Sequence[Spec]:
+    return read_specs(specs) if isinstance(specs, DataFrame) else specs
+
+
 def _stage_and_clean(
-    source: CsvDirectory, spec_table: DataFrame, warehouse: Warehouse, log: RunLog, keep_steps: bool
+    source: CsvDirectory, specs: Sequence[Spec], warehouse: Warehouse, log: RunLog, keep_steps: bool
 ) -> dict[str, DataFrame]:
-    specs = read_specs(spec_table)
     raw = stage(source.read(warehouse.spark), specs, warehouse, log)
     published = publish_all(raw, specs, warehouse, log, keep_steps)
     return {table_name: published[step_table_name(table_name)] for table_name in raw}

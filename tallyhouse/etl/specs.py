@@ -61,7 +61,7 @@ STANDARD = {spec.table_name: spec for spec in (USERS, EVENT, DEPOSIT, WITHDRAWAL
 ACTIVITY_TABLES = ("DEPOSIT", "WITHDRAWAL", "EVENT")
 
 
-def read_specs(spec_table: DataFrame) -> list[Spec]:
+def read_specs(spec_table: DataFrame, login_types: Sequence[str] = LOGIN_TYPES) -> list[Spec]:
     """Read and check a spec table; the README describes its columns."""
     parsed = spec_table.selectExpr("*", "from_json(nvl(rename_columns, '{}'), 'map<string, string>') AS renames")
     rows = parsed.toDF(*[name.lower() for name in parsed.columns]).take(MAX_SPECS + 1)
@@ -82,6 +82,7 @@ def read_specs(spec_table: DataFrame) -> list[Spec]:
                 amount_column=row.filter_columns,
                 renames=row.renames,
                 event_name=row.event_name,
+                login_types=tuple(login_types),
             )
         )
     check_specs(specs)

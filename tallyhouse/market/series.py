@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_SECOND, cell_start, utc_date, utc_month
 from tallyhouse.functions.naming import named
-from tallyhouse.functions.order_book import spread_percent
 from tallyhouse.market.quotes import WATCHED_BOOKS, quotes
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.moments import trailing_moments
@@ -125,22 +124,6 @@ def feed_gaps(
     )
 
 
-def implied_cross_rate(quote_rows: DataFrame, base_book: str = "btc_mxn", quote_book: str = "usd_mxn") -> DataFrame:
-    """The price of one book's base currency in the other's, at each tick at which both have positive prices."""
-
-    def latest(book: str):
-        return F.max_by(F.struct("bid", "ask"), F.when(F.col("book") == book, F.col("seq")))
-
-    return (
-        quote_rows.where("bid > 0 AND ask > 0")
-        .groupBy("captured_at")
-        .agg(latest(base_book).alias("base"), latest(quote_book).alias("quote"))
-        .where("base IS NOT NULL AND quote IS NOT NULL")
-        .selectExpr("captured_at", "base.bid / quote.ask AS implied_bid", "base.ask / quote.bid AS implied_ask")
-        .withColumn("implied_spread", spread_percent("implied_bid", "implied_ask"))
-    )
-
-
 def _stored_spreads(quote_rows: DataFrame) -> DataFrame:
     """Store the few columns that several passes need, so that the bodies are parsed once."""
     return materialize(quote_rows.select("seq", *_TICK, "spread"), "spreads")

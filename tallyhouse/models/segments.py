@@ -19,9 +19,10 @@ def user_segments(activities: DataFrame, segments: int = 5, restarts: int = 4) -
     Users with equal counts become one weighted point, so training reads far fewer rows than there are users.
     K-means finds local optima; the best of ``restarts`` runs is kept.
     """
-    users = materialize(activities.where("user_id IS NOT NULL").groupBy("user_id").agg(*named(**COUNT_BY_KIND)), "users")
+    by_user = activities.where("user_id IS NOT NULL").groupBy("user_id")
+    users = materialize(by_user.agg(*named(**COUNT_BY_KIND)), "users")
     points = materialize(users.groupBy(*COUNTS).agg(*named(weight="count(*)")).sortWithinPartitions(*COUNTS), "points")
-    if points.isEmpty():
+    if points.count() < 2:
         return users.selectExpr("user_id", *COUNTS, "0 AS segment")
 
     def fit(seed: int) -> KMeansModel:

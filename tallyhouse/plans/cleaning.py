@@ -10,7 +10,7 @@ from tallyhouse.batch import clean_directory
 from tallyhouse.etl import specs
 from tallyhouse.etl.cleaning import publish_all
 from tallyhouse.etl.inference import infer_column_types
-from tallyhouse.etl.staging import route_files, stage
+from tallyhouse.etl.staging import QUARANTINE, route_files, schema_drift, stage
 from tallyhouse.functions.naming import named, quoted
 from tallyhouse.operators import rows as row_operators
 from tallyhouse.operators.columns import conform
@@ -19,6 +19,7 @@ from tallyhouse.operators.sets import stack, stack_labelled
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.run_log import RunLog
 from tallyhouse.session import local_frame
+from tallyhouse.sources.tables import Warehouse
 
 # Spellings that deliveries use for the usual category names.
 NAME_VARIANTS = {
@@ -41,15 +42,24 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(Dataset(spark, data_dir).table("source_lines"))
 
 
+def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a source file lacks, adds or repeats, compared with the schema of its table."""
+    data = Dataset(spark, data_dir)
+    return schema_drift(data.table("source_lines"), specs.read_specs(data.table("cleaning_specs")))
+
+
 def ingest_source_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the source files into typed raw tables, and return all their rows."""
     data = Dataset(spark, data_dir)
+    return _side_by_side(spark, _stage(data, data.warehouse(output_dir)), "staging_table_name").drop("login_type")
+
+
+def quarantined_source_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the source files, and return the lines that could not be read, to send back to whoever delivered them."""
+    data = Dataset(spark, data_dir)
     warehouse = data.warehouse(output_dir)
-    all_specs = specs.read_specs(data.table("cleaning_specs"))
-    with RunLog(warehouse) as log:
-        raw = stage(data.source_directory().read(spark), all_specs, warehouse, log)
-    staged = {spec.staging_table_name: raw[spec.table_name] for spec in all_specs if spec.table_name in raw}
-    return _side_by_side(spark, staged, "staging_table_name").drop("login_type")
+    _stage(data, warehouse)
+    return warehouse.quarantine(QUARANTINE).read()
 
 
 def clean_by_spec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,8 +129,8 @@ def replace_values(
 
 def activity_zero_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean activities for consumers to whom zero means missing: no amount is 0, and a missing user is ``0``."""
-    activities = Dataset(spark, data_dir).activities().select("event_name", "seq", "event_timestamp", "user_id", "amount")
-    return fill_zero(zero_to_null(activities, ["amount"]), ["user_id"])
+    activities = fill_zero(zero_to_null(Dataset(spark, data_dir).activities(), ["amount"]), ["user_id"])
+    return activities.select("event_name", "seq", "event_timestamp", "user_id", "amount")
 
 
 def union_fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +139,13 @@ def union_fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_zero(stacked.select("table_name", "seq", *schemas.WITHDRAWAL.names, "event_name"))
 
 
+def _stage(data: Dataset, warehouse: Warehouse) -> dict[str, DataFrame]:
+    all_specs = specs.read_specs(data.table("cleaning_specs"))
+    with RunLog(warehouse) as log:
+        raw = stage(data.source_directory().read(data.spark), all_specs, warehouse, log)
+    return {spec.staging_table_name: raw[spec.table_name] for spec in all_specs if spec.table_name in raw}
+
+
 def _publish(
     data: Dataset, chosen: Sequence[specs.Spec], output_dir: str | None, keep_steps: bool = False
 ) -> tuple[dict[str, DataFrame], RunLog]:

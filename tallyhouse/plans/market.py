@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.market import depth, quotes, series
+from tallyhouse.market import cross_rates, depth, quotes, series
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.scratch import scratch_dir
 from tallyhouse.sources import spread_files
@@ -59,7 +59,12 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implied_cross_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of btc in usd that the two watched books imply at each tick."""
-    return series.implied_cross_rate(Dataset(spark, data_dir).quotes())
+    return cross_rates.implied_rate(Dataset(spark, data_dir).responses())
+
+
+def cross_rate_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each tick, the gain from trading the btc_usd book against the price that the two mxn books imply."""
+    return cross_rates.arbitrage(Dataset(spark, data_dir).responses())
 
 
 def order_book_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def unresolved_dimension_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unresolved_names(data.activities(), data.table("stored_members"))
 
 
+def category_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt category names with their usual spelling, as a proposal for the rules of ``replace_values``."""
+    return quality.name_variants(Dataset(spark, data_dir).activities())
+
+
 def one_sided_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currencies and statuses that occur only in deposits or only in withdrawals."""
     data = Dataset(spark, data_dir)

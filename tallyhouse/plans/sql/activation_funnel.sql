@@ -3,7 +3,8 @@ WITH logged_in AS (
     FROM logins WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY user_id
 ), deposited AS (
     SELECT *, (SELECT min(event_timestamp) FROM transactions t
-               WHERE t.user_id = l.user_id AND event_name = 'deposit' AND event_timestamp >= first_login) AS next_deposit
+               WHERE t.user_id = l.user_id AND event_name = 'deposit'
+                 AND event_timestamp >= first_login) AS next_deposit
     FROM logged_in l
 ), withdrew AS (
     SELECT *, (SELECT min(event_timestamp) FROM transactions t

@@ -7,5 +7,6 @@ SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS s
        count(*) FILTER (event_name = 'login') AS n_logins,
        count(*) FILTER (event_name = 'deposit') AS n_deposits,
        count(*) FILTER (event_name = 'withdrawal') AS n_withdrawals
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS pauses FROM marked)
+FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS pauses
+      FROM marked)
 GROUP BY user_id, pauses

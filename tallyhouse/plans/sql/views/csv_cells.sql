@@ -2,7 +2,8 @@
 SELECT *,
        if(regexp_full_match(cell, '[+-]?\d+'), try_cast(cell AS BIGINT), NULL) AS as_bigint,
        regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)') AS is_number,
-       CASE WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d(:?\d\d)?)?')
+       CASE WHEN regexp_full_match(
+                     cell, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d(:?\d\d)?)?')
             THEN make_timestamp(epoch_us(try_cast(
                      if(regexp_matches(cell[20:], '[Z+-]'), cell, cell || 'Z') AS TIMESTAMPTZ)))
        END AS as_timestamp

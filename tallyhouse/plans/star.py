@@ -12,6 +12,7 @@ from tallyhouse.etl.cleaning import clean
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.naming import named
 from tallyhouse.plans.dataset import Dataset
+from tallyhouse.plans.questions import CURRENCY_DAY
 from tallyhouse.run_log import RunLog
 from tallyhouse.scratch import materialize
 from tallyhouse.session import map_concurrently
@@ -20,6 +21,7 @@ from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star import loading
 from tallyhouse.star.export import export_star, read_export
 from tallyhouse.star.model import CURRENCY, DIMENSIONS, EVENT_NAME, FACT_VALUES, USERS, Star, as_activities
+from tallyhouse.star.questions import daily_briefing
 
 FULL_LOAD = "full"
 # The days on which the second and the third load begin.
@@ -49,11 +51,15 @@ def upsert_users_dimension(spark: SparkSession, data_dir: str, output_dir: str |
 
 def load_activity_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all clean activities into the fact, and return it with both its ids and their names."""
-    data = Dataset(spark, data_dir)
-    warehouse = _seeded(data, output_dir)
-    loading.load_activities(warehouse, materialize(data.activities(), "activities"), FULL_LOAD)
     columns = [*FACT_VALUES, *(dim.key for dim in DIMENSIONS), *(dim.name_column for dim in DIMENSIONS)]
-    return Star.read(warehouse).named_facts().select(*columns)
+    return _load_fact(Dataset(spark, data_dir), output_dir).named_facts().select(*columns)
+
+
+def star_daily_briefing(
+    spark: SparkSession, data_dir: str, day: date = CURRENCY_DAY, output_dir: str | None = None
+) -> DataFrame:
+    """Load the fact, then answer all questions about one day from the stored star."""
+    return daily_briefing(_load_fact(Dataset(spark, data_dir), output_dir), day)
 
 
 def build_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,6 +126,12 @@ def _seeded(data: Dataset, output_dir: str | None, with_users: bool = False) ->
     return warehouse
 
 
+def _load_fact(data: Dataset, output_dir: str | None) -> Star:
+    warehouse = _seeded(data, output_dir)
+    loading.load_activities(warehouse, materialize(data.activities(), "activities"), FULL_LOAD)
+    return Star.read(warehouse)
+
+
 def _export_dir(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/exports"
 

@@ -121,7 +121,8 @@ def activation_funnel(activities: DataFrame) -> DataFrame:
 def activity_sessions(activities: DataFrame, idle_minutes: int = 30) -> DataFrame:
     """Each user's activities cut into sessions at pauses of more than ``idle_minutes``."""
     counts = {f"n_{kind}s": ("sum", f"int(event_name = '{kind}')") for kind in ("login", "deposit", "withdrawal")}
-    return sessionize(activities.where("user_id IS NOT NULL"), ["user_id"], "event_timestamp", idle_minutes * 60, counts)
+    of_users = activities.where("user_id IS NOT NULL")
+    return sessionize(of_users, ["user_id"], "event_timestamp", idle_minutes * 60, counts)
 
 
 def login_type_mix(logins: DataFrame) -> DataFrame:

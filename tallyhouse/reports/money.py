@@ -103,11 +103,12 @@ def dormant_funded_users(activities: DataFrame, day: date, idle_days: int = 180)
 def valued_in(transactions: DataFrame, quote_rows: DataFrame, home: str = "mxn") -> DataFrame:
     """Value each transaction at the latest mid price, known at its time, of the book ``<currency>_<home>``."""
     wanted = transactions.select("event_name", "id", "event_timestamp", "currency", "amount")
-    mids = quote_rows.selectExpr("book", "seq", "captured_at AS quoted_at", "(bid + ask) / 2 AS rate")
+    home_quotes = quote_rows.where(F.col("book").endswith(f"_{home}"))
+    mids = home_quotes.selectExpr("book", "seq", "captured_at AS quoted_at", "(bid + ask) / 2 AS rate")
     is_foreign = F.col("currency") != home
     booked = wanted.withColumn("book", F.when(is_foreign, F.concat("currency", F.lit(f"_{home}"))))
     return (
-        as_of_join(booked, mids.where(F.col("book").endswith(f"_{home}")), ["book"], "event_timestamp", "quoted_at", "seq")
+        as_of_join(booked, mids, ["book"], "event_timestamp", "quoted_at", "seq")
         .drop("book")
         .withColumn("rate", F.when(is_foreign, F.col("rate")).otherwise(1.0))
         .withColumn(f"value_{home}", F.expr("double(amount) * rate"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -16,7 +16,6 @@ from tallyhouse.session import local_frame
 from tallyhouse.star.model import CURRENCY, TX_STATUS, category_names
 
 _ID = ["table_name", "id"]
-_AMOUNT_CLASSES = {"negative": "= 'negative_amount'", "incomplete": "= 'missing_value'", "clean": "IS NULL"}
 
 
 def with_flaws(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,16 +72,15 @@ def amount_reconciliation(raw: Mapping[str, DataFrame]) -> DataFrame:
     """
     rows = with_flaws(raw).selectExpr(*_ID, "seq", "currency", "nvl(amount, 0) AS amount", "flaw")
     both = stack_labelled({"raw": rows, "first": keep_first(rows, _ID)}, "part")
-    classes = {
-        f"{name}_amount": f"sum(if(part = 'first' AND flaw {test}, amount, 0))" for name, test in _AMOUNT_CLASSES.items()
-    }
     return both.groupBy("table_name", "currency").agg(
         *named(
             n_raw="count_if(part = 'raw')",
             n_clean="count_if(part = 'first' AND flaw IS NULL)",
             raw_amount="sum(if(part = 'raw', amount, 0))",
             duplicate_amount="sum(if(part = 'raw', amount, -amount))",
-            **classes,
+            negative_amount="sum(if(part = 'first' AND flaw = 'negative_amount', amount, 0))",
+            incomplete_amount="sum(if(part = 'first' AND flaw = 'missing_value', amount, 0))",
+            clean_amount="sum(if(part = 'first' AND flaw IS NULL, amount, 0))",
         )
     )
 
@@ -152,7 +150,20 @@ def unresolved_names(activities: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(activities: DataFrame) -> DataFrame:
+    """The category names that differ only in case or outer spaces from a more frequent one, their ``usual_name``."""
+    alike = Window.partitionBy("dim_name", F.lower(F.trim("member_name"))).orderBy(F.desc("n_rows"), "member_name")
+    return (
+        category_names(activities)
+        .groupBy("dim_name", "member_name")
+        .agg(*named(n_rows="count(*)"))
+        .select("dim_name", "member_name", F.first("member_name").over(alike).alias("usual_name"), "n_rows")
+        .where("member_name != usual_name")
+    )
+
+
 def one_sided_members(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """The currencies and statuses that occur only in deposits or only in withdrawals."""
     sides = {"deposit": deposits, "withdrawal": withdrawals}
-    return in_exactly_one({side: category_names(rows, [CURRENCY, TX_STATUS]) for side, rows in sides.items()}, "only_in")
+    names = {side: category_names(rows, [CURRENCY, TX_STATUS]) for side, rows in sides.items()}
+    return in_exactly_one(names, "only_in")

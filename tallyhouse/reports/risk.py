@@ -37,11 +37,9 @@ def without_recent_login(withdrawals: DataFrame, spans: DataFrame) -> DataFrame:
 
     If there is such a login, then the first of the withdrawal's clock hour or the last of the hour before is one.
     """
-    nearest = (
-        spans.selectExpr("user_id", "stack(2, hour, first_login, NULL, hour + 1, NULL, last_login) AS (hour, own, prior)")
-        .groupBy("user_id", "hour")
-        .agg(*named(own="min(own)", prior="max(prior)"))
-    )
+    both_hours = "stack(2, hour, first_login, NULL, hour + 1, NULL, last_login) AS (hour, own, prior)"
+    by_hour = spans.selectExpr("user_id", both_hours).groupBy("user_id", "hour")
+    nearest = by_hour.agg(*named(own="min(own)", prior="max(prior)"))
     placed = withdrawals.withColumn("hour", time_cell("event_timestamp", LOGIN_SPAN_SECONDS))
     cleared = f"own <= event_timestamp OR prior >= event_timestamp - INTERVAL {LOGIN_SPAN_SECONDS} SECONDS"
     matched = salted_join(placed, nearest, ["user_id", "hour"], spread_by="id", how="left")
@@ -54,13 +52,12 @@ def rapid_withdrawals(transactions: DataFrame, minutes: int = 60) -> DataFrame:
     The running total of deposits is read where each withdrawal's period opens and where it closes; the difference
     is what was deposited in between.
     """
+    own_columns = ["id", "user_id", "currency", "event_timestamp", "amount"]
     # At one instant a period opens (-1) before the deposits (0) and closes (1) after them.
-    timeline = transactions.selectExpr(
-        "id", "user_id", "currency", "event_timestamp", "amount",
-        "explode(if(event_name = 'deposit', array(0), array(-1, 1))) AS edge",
-    ).withColumn("moment", F.expr(f"if(edge < 0, event_timestamp - INTERVAL {minutes:d} MINUTES, event_timestamp)"))
+    edges = transactions.selectExpr(*own_columns, "explode(if(event_name = 'deposit', array(0), array(-1, 1))) AS edge")
+    moment = F.expr(f"if(edge < 0, event_timestamp - INTERVAL {minutes * 60:d} SECONDS, event_timestamp)")
     readings = running(
-        timeline,
+        edges.withColumn("moment", moment),
         ["user_id", "currency"],
         ["moment", "edge", "id"],
         totals={"deposits": F.expr("int(edge = 0)"), "deposited": F.expr("if(edge = 0, amount, 0)")},
@@ -68,7 +65,7 @@ def rapid_withdrawals(transactions: DataFrame, minutes: int = 60) -> DataFrame:
     )
     return (
         readings.where("edge != 0")
-        .groupBy("id", "user_id", "currency", "event_timestamp", "amount")
+        .groupBy(*own_columns)
         .agg(
             *named(
                 n_deposits="sum(edge * deposits)",
@@ -96,14 +93,9 @@ def transfer_links(transactions: DataFrame, minutes: int) -> DataFrame:
     every transaction to the opposite hub.
     """
     coins = transactions.where(~F.col("currency").isin(*FIAT_CURRENCIES)).where("amount > 0")
-    moves = materialize(
-        coins.select(
-            "id", "user_id", "currency", "amount",
-            *named(is_deposit="event_name = 'deposit'", micros="unix_micros(event_timestamp)"),
-            time_cell("event_timestamp", minutes * 60).alias("cell"),
-        ),
-        "moves",
-    )
+    timing = named(is_deposit="event_name = 'deposit'", micros="unix_micros(event_timestamp)")
+    cell = time_cell("event_timestamp", minutes * 60).alias("cell")
+    moves = materialize(coins.select("id", "user_id", "currency", "amount", *timing, cell), "moves")
     meeting = ["currency", "amount", "withdrawal_cell", "across_border"]
     seats = moves.selectExpr("*", "explode(array(false, true)) AS across_border").selectExpr(
         "*",

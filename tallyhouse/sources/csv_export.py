@@ -2,10 +2,12 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tallyhouse.functions.dates import EXACT_TIMESTAMPS
+from tallyhouse.functions.naming import quoted
 
 # A file whose values may hold line breaks cannot be split for reading, so each one is kept small.
 ROWS_PER_FILE = 1_000_000
@@ -14,9 +16,9 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", **EXACT_TIMESTAMPS}
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` by RFC 4180 files. Null is an empty field, and empty text is ``""``."""
-    rows.write.options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(path, mode="overwrite")
+    decimals = {column.name: _plain(column) for column in rows.schema if isinstance(column.dataType, DecimalType)}
+    writer = rows.withColumns(decimals).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -25,3 +27,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     unused_token = uuid.uuid4().hex
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=unused_token, enforceSchema=False)
     return reader.csv(path, schema=schema, mode="FAILFAST")
+
+
+def _plain(column: StructField) -> Column:
+    """A decimal as text. Spark would write those below a millionth with an exponent, and zero as ``0E-8``."""
+    name = quoted(column.name)
+    return F.expr(f"if(abs({name}) < 0.000001, format_number({name}, {column.dataType.scale}), string({name}))")

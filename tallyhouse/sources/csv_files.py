@@ -85,35 +85,21 @@ class RestoredDirectory(CsvDirectory):
     """
 
     def restore(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
-        """Write the files of ``lines`` as the directory's content, unless an earlier call has done so."""
-        if path_exists(lines.sparkSession, f"{self.path}/_SUCCESS"):
-            return
-        parts = F.expr(f"greatest(ceil(n_lines / {lines_per_part:d}), 1)")
-        files = materialize(list_files(lines).withColumn("parts", parts), "files")
-        headers = files.select(
-            *FILE, *named(part="explode(sequence(0, parts - 1))", seq="header_seq", line_text="header_text")
-        )
-        rest = (
-            lines.join(files, FILE)
-            .where("seq > header_seq")
-            .selectExpr(*FILE, "pmod(xxhash64(seq), parts) AS part", "seq", "line_text")
-        )
-        (
-            headers.unionByName(rest)
-            .withColumns({name: F.url_encode(name) for name in FILE})
-            .repartition(*FILE, "part")
-            .sortWithinPartitions(*FILE, "part", "seq")
-            .selectExpr(*FILE, "part", "concat(seq, ',', line_text) AS value")
-            .write.mode("overwrite")
-            .partitionBy(*FILE, "part")
-            .text(self.path)
-        )
+        """Write those files of ``lines``, or parts of them, that the directory does not hold yet."""
+        spark, part = lines.sparkSession, [*FILE, "part"]
+        files = materialize(list_files(lines), "files")
+        parts = _deal_into_parts(lines, files, lines_per_part).withColumns({name: F.url_encode(name) for name in FILE})
+        if path_exists(spark, self.path) and self.count_parts(spark):
+            parts = parts.join(self.scan(spark.read).select(*part).fillna("").distinct(), part, "left_anti")
+        in_order = parts.repartition(*part).sortWithinPartitions(*part, "seq")
+        numbered = in_order.selectExpr(*part, "concat(seq, ',', line_text) AS value")
+        numbered.write.mode("append").partitionBy(*part).text(self.path)
         if files.isEmpty():
             # Spark learns the folder layout from the files that it finds, so there has to be one.
-            lines.select("line_text").write.text(f"{self.path}/folder=none/file_name=none/part=0")
+            lines.select("line_text").write.mode("ignore").text(f"{self.path}/folder=none/file_name=none/part=0")
 
     def count_parts(self, spark: SparkSession) -> int:
-        return len(self.scan(spark.read).inputFiles())
+        return len(spark.read.text(self.path, recursiveFileLookup=True).inputFiles())
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.schema("value string, folder string, file_name string, part bigint").text(self.path, lineSep="\n")
@@ -128,3 +114,13 @@ class RestoredDirectory(CsvDirectory):
                 line_text="substring(value, instr(value, ',') + 1)",
             )
         )
+
+
+def _deal_into_parts(lines: DataFrame, files: DataFrame, lines_per_part: int) -> DataFrame:
+    """Give each line a ``part`` of its file, and each part a copy of the header."""
+    files = files.withColumn("parts", F.expr(f"greatest(ceil(n_lines / {lines_per_part:d}), 1)"))
+    headers = files.select(
+        *FILE, *named(part="explode(sequence(0, parts - 1))", seq="header_seq", line_text="header_text")
+    )
+    others = lines.join(files, FILE).where("seq > header_seq")
+    return headers.unionByName(others.selectExpr(*FILE, "pmod(xxhash64(seq), parts) AS part", "seq", "line_text"))

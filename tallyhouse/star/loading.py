@@ -9,15 +9,17 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.run_log import RunLog
 from tallyhouse.functions.naming import named
+from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sets import missing_from, stack
+from tallyhouse.run_log import RunLog
 from tallyhouse.schemas import BIGINT, TEXT, struct
 from tallyhouse.scratch import materialize
 from tallyhouse.session import local_frame, map_concurrently
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.star.model import DIMENSIONS, FACT, SCHEMAS, USERS, Dimension, Star, category_names
+from tallyhouse.star.model import DIMENSIONS, FACT, SCHEMAS, USERS, Star, category_names
 
+MAX_NAMES_IN_ONE_TASK = 1_000_000
 LOAD_REPORT = struct(table_name=TEXT, rows_before=BIGINT, rows_added=BIGINT, rows_after=BIGINT)
 
 
@@ -39,15 +41,33 @@ def seed_star(warehouse: Warehouse, members: DataFrame | None = None, users: Dat
     map_concurrently(warehouse.spark, lambda name: warehouse.star(name).replace(tables[name]), absent)
 
 
-def extend_dimensions(warehouse: Warehouse, activities: DataFrame) -> None:
-    """Give every category name of the activities that its dimension lacks a new id, above the stored ones."""
-    unseen = _unseen_names(warehouse, activities)
-    growing = {row.dim_name for row in unseen.select("dim_name").distinct().take(len(DIMENSIONS))}
-    map_concurrently(
-        warehouse.spark,
-        lambda dimension: _append_members(warehouse, dimension, unseen),
-        [dimension for dimension in DIMENSIONS if dimension.name in growing],
+def new_members(warehouse: Warehouse, activities: DataFrame) -> dict[str, DataFrame]:
+    """The rows that the activities would add to the category dimensions, by table; one pass serves all five.
+
+    New names get the ids that follow their dimension's highest, in name order.
+    """
+    members = read_dimensions(warehouse).members()
+    names = materialize(
+        stack([category_names(activities), members])
+        .groupBy("dim_name", "member_name")
+        .agg(*named(stored_id="max(member_id)")),
+        "names",
+    )
+    sizes = names.groupBy("dim_name").agg(
+        *named(n_new="count_if(stored_id IS NULL)", last_id="greatest(max(stored_id), 0)")
     )
+    additions = {}
+    for dim_name, n_new, last_id in sizes.where("n_new > 0").take(len(DIMENSIONS)):
+        dimension = next(dimension for dimension in DIMENSIONS if dimension.name == dim_name)
+        unseen = _numbered(names.where(f"dim_name = '{dim_name}' AND stored_id IS NULL"), n_new)
+        additions[dimension.table] = dimension.rows_of(unseen.selectExpr("*", f"{last_id}L + place AS member_id"))
+    return additions
+
+
+def extend_dimensions(warehouse: Warehouse, activities: DataFrame) -> None:
+    """Append the category names of the activities that their dimensions lack."""
+    additions = new_members(warehouse, activities)
+    map_concurrently(warehouse.spark, lambda name: warehouse.star(name).append(additions[name]), additions)
 
 
 def extend_users(warehouse: Warehouse, users: DataFrame) -> None:
@@ -63,7 +83,7 @@ def load_facts(warehouse: Warehouse, activities: DataFrame, load_id: str) -> Dat
     Their names must be in the dimensions already. A load is partitioned by month, since its late rows reach back
     over many days, and each file is sorted by time so that a question about one day skips the rest of the month.
     """
-    _check_load_id(load_id)
+    check_load_id(load_id)
     facts = read_dimensions(warehouse).to_facts(activities)
     clustered = facts.hint("rebalance", F.col("EVENT_MONTH")).sortWithinPartitions("EVENT_MONTH", "EVENT_TIMESTAMP")
     return warehouse.star(FACT).partition("LOAD_ID", load_id).replace(clustered, ["EVENT_MONTH"])
@@ -91,23 +111,22 @@ def load_star(
 
     Returns the size of each table before and after. ``activities`` is read twice, so pass stored rows.
     """
-    _check_load_id(load_id)
+    check_load_id(load_id)
     before = Star.read(warehouse).row_counts()
-    unseen = _unseen_names(warehouse, activities)
-    by_table = {dimension.table: dimension for dimension in DIMENSIONS}
+    additions = new_members(warehouse, activities)
 
     def load(name: str):
         with log.step(name, "load") as record:
             record.rows_in = before[name]
             if name == FACT:
                 check_keys(load_facts(warehouse, activities, load_id), read_dimensions(warehouse))
-            elif name in by_table:
-                _append_members(warehouse, by_table[name], unseen)
-            elif users is not None:
+            elif name in additions:
+                warehouse.star(name).append(additions[name])
+            elif name == USERS and users is not None:
                 extend_users(warehouse, users)
         return record
 
-    records = [*map_concurrently(warehouse.spark, load, [*by_table, USERS]), load(FACT)]
+    records = [*map_concurrently(warehouse.spark, load, [name for name in SCHEMAS if name != FACT]), load(FACT)]
     after = Star.read(warehouse).row_counts()
     for record in records:
         record.rows_out = after[record.table_name]
@@ -115,30 +134,14 @@ def load_star(
     return local_frame(warehouse.spark, sizes, LOAD_REPORT)
 
 
-def _unseen_names(warehouse: Warehouse, activities: DataFrame) -> DataFrame:
-    """The names without an id, each with the ``last_id`` of its dimension. One pass serves all five dimensions."""
-    members = read_dimensions(warehouse).members()
-    last_ids = members.groupBy("dim_name").agg(*named(last_id="max(member_id)"))
-    unseen = (
-        stack([category_names(activities), members])
-        .groupBy("dim_name", "member_name")
-        .agg(*named(ids="count(member_id)"))
-        .where("ids = 0")
-    )
-    return materialize(unseen.join(last_ids, "dim_name", "left"), "unseen")
-
-
-def _append_members(warehouse: Warehouse, dimension: Dimension, unseen: DataFrame) -> None:
-    """Number the new names in name order. Ids are consecutive unless the names are many enough to fill two tasks."""
-    numbered = (
-        unseen.where(f"dim_name = '{dimension.name}'")
-        .sortWithinPartitions("member_name")
-        .selectExpr("*", "greatest(last_id, 0) + 1 + monotonically_increasing_id() AS member_id")
-    )
-    warehouse.star(dimension.table).append(dimension.rows_of(numbered))
-
-
-def _check_load_id(load_id: str) -> None:
+def check_load_id(load_id: str) -> None:
     """A load id becomes a folder name, so it must not be able to point anywhere else."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load_id):
         raise ValueError(f"{load_id!r} is no plain load id")
+
+
+def _numbered(names: DataFrame, count: int) -> DataFrame:
+    """Add each name's ``place`` in name order, on one task only if the names are known to be few."""
+    if count > MAX_NAMES_IN_ONE_TASK:
+        return running(names, [], ["member_name"], totals={"place": F.lit(1)})
+    return names.coalesce(1).selectExpr("*", "row_number() OVER (PARTITION BY dim_name ORDER BY member_name) AS place")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import within_days
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.rows import keep_allowed
+from tallyhouse.operators.sets import stack_labelled
 from tallyhouse.star.model import CURRENCY, EVENT_NAME, FACT, USERS, Dimension, Star
 
 
@@ -64,6 +65,17 @@ def deposit_total_by_currency(star: Star, day: date, currency: str | None = None
     return _largest_first(deposits.groupBy("currency_name").agg(*named(total_amount="sum(amount)")))
 
 
+def daily_briefing(star: Star, day: date) -> DataFrame:
+    """The answers to all questions about one day, as rows of ``measure``, ``currency_name`` and ``value``."""
+    answers = {
+        "active_users": active_users_on_day(star, day).toDF("value"),
+        "deposit_currencies": currency_count_on_day(star, "deposit", day).toDF("value"),
+        "withdrawal_currencies": currency_count_on_day(star, "withdrawal", day).toDF("value"),
+        "deposited": deposit_total_by_currency(star, day).toDF("currency_name", "value"),
+    }
+    return stack_labelled(answers, "measure").select("measure", "currency_name", "value")
+
+
 def _events(star: Star, event_names: Sequence[str], *dimensions: Dimension) -> DataFrame:
     return keep_allowed(star.named_facts(EVENT_NAME, *dimensions, how="inner"), "event_name", event_names)
 

@@ -36,10 +36,11 @@ def for_each_clean_batch(
     """Run the streams as one query, passing ``handle`` each batch's clean rows per table and the batch's number."""
 
     def clean_batch(first_copies: DataFrame, batch_id: int) -> None:
-        tables = {
-            name: first_copies.where(f"table_name = '{name}'").select(*stream.columns) for name, stream in streams.items()
-        }
-        handle({name: clean(rows, specs.STANDARD[name], dedup=False) for name, rows in tables.items()}, batch_id)
+        tables = {}
+        for name, stream in streams.items():
+            rows = first_copies.where(f"table_name = '{name}'").select(*stream.columns)
+            tables[name] = clean(rows, specs.STANDARD[name], dedup=False)
+        handle(tables, batch_id)
 
     for_each_first_copy(stack_labelled(streams, "table_name"), ["table_name", "id"], clean_batch, schedule)
 

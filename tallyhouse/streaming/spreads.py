@@ -70,7 +70,7 @@ def maintain_windows(
     changes = (
         quotes(responses, books)
         .withColumn("window_start", F.window("captured_at", "10 minutes", "5 minutes").start)
-        .select("book", "window_start", *named(n_quotes="1", min_spread="spread", mean_spread="spread", max_spread="spread"))
+        .select("*", *named(n_quotes="1", min_spread="spread", mean_spread="spread", max_spread="spread"))
         .withColumn("window_year", F.year(utc_date("window_start")))
     )
     MaintainedTable(table, WINDOWS, schedule).follow(changes, ["book", "window_start"], merge)
@@ -80,7 +80,8 @@ def maintain_latest_quotes(
     responses: DataFrame, table: Table, schedule: Schedule, books: Collection[str] = WATCHED_BOOKS
 ) -> None:
     """Keep one `LATEST_QUOTES` row per book. A late quote is counted but never replaces a newer one."""
-    latest = {name: f"max_by({name}, struct(captured_at, seq))" for name in ("seq", "captured_at", "bid", "ask", "spread")}
+    quote_columns = ("seq", "captured_at", "bid", "ask", "spread")
+    latest = {name: f"max_by({name}, struct(captured_at, seq))" for name in quote_columns}
     changes = quotes(responses, books).withColumn("n_quotes", F.lit(1))
     MaintainedTable(table, LATEST_QUOTES, schedule).follow(changes, ["book"], latest | {"n_quotes": "sum(n_quotes)"})
 
