@@ -52,7 +52,7 @@ _OPTIONS = {
     "interval": {"type": float, "help": "seconds between polls; without it the job ends once it has caught up"},
     "duration": {"type": float, "help": "seconds after which to stop"},
     "data": {"required": True, "help": "directory of the input tables"},
-    "save": {"help": "directory to replace by the whole result as CSV; without it the first rows are shown"},
+    "save": {"help": "new directory for the whole result as CSV; without it the first rows are shown"},
 }
 _SOURCE = ("source", "specs", "login-types", "warehouse")
 _FEED = ("landing", "books", "output")

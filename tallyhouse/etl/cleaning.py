@@ -5,12 +5,12 @@ Null amounts are filled before incomplete rows are dropped, so they survive as 0
 event name is set, so a login keeps its type.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 
-from tallyhouse.etl.specs import Spec
+from tallyhouse.etl.specs import Spec, check_specs
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.columns import rename_columns, tag, uppercase_columns
 from tallyhouse.operators.rows import drop_negatives, fill_zero, keep_allowed, keep_first
@@ -79,9 +79,10 @@ def publish(
 
 
 def publish_all(
-    raw: Mapping[str, DataFrame], specs: Iterable[Spec], warehouse: Warehouse, log: RunLog, keep_steps: bool = False
+    raw: Mapping[str, DataFrame], specs: Sequence[Spec], warehouse: Warehouse, log: RunLog, keep_steps: bool = False
 ) -> dict[str, DataFrame]:
     """`publish` each raw table, given by the ``table_name`` of its spec."""
+    check_specs(specs)
     published = map_concurrently(
         warehouse.spark,
         lambda spec: publish(raw[spec.table_name], spec, warehouse, log, keep_steps),

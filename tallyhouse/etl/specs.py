@@ -108,6 +108,8 @@ def _problems(spec: Spec) -> Iterable[str]:
         yield f"unknown step {step}"
     if spec.amount_column is None and {"fill_na", "drop_negatives"} & set(spec.enabled_steps):
         yield "its steps need an amount column"
+    if "login_filter" in spec.enabled_steps and not spec.login_types:
+        yield "its steps need at least one login type"
     if spec.schema is None:
         return
     numbers = [column.name for column in spec.schema if isinstance(column.dataType, NumericType)]

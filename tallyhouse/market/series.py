@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import MICROS_PER_SECOND, cell_start, utc_date, utc_month
 from tallyhouse.functions.naming import named
 from tallyhouse.market.quotes import WATCHED_BOOKS, quotes
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.moments import trailing_moments
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.quantiles import tail_quantiles
@@ -97,7 +97,7 @@ def spread_spikes(
         .selectExpr(*_TICK, "n AS n_baseline", "mean AS baseline_mean", "std AS baseline_std")
     )
     return (
-        salted_join(spreads, baselines, _TICK, spread_by="seq")
+        lookup_join(spreads, baselines, _TICK, spread_by="seq")
         .select("seq", *_TICK, "spread", "n_baseline", "baseline_mean", "baseline_std")
         .withColumn("z_score", F.expr("try_divide(spread - baseline_mean, baseline_std)"))
         .where(F.col("z_score") > min_z_score)

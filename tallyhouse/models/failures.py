@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import within_days
 from tallyhouse.functions.naming import named
 from tallyhouse.models.fitting import fit_probability
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.scratch import materialize
 
 # A name's failure rate is blended with this many average withdrawals, so a rare name stays near the overall rate.
@@ -43,8 +44,8 @@ def score_withdrawals(withdrawals: DataFrame, first_day: date) -> DataFrame:
         *named(currency_rate=rate, usual_size="avg(size)", size_deviation="stddev_pop(size)")
     )
     described = (
-        settled.join(materialize(interfaces, "interfaces"), "interface", "left")
-        .join(materialize(currencies, "currencies"), "currency", "left")
+        settled.join(broadcast_if_small(materialize(interfaces, "interfaces")), "interface", "left")
+        .join(broadcast_if_small(materialize(currencies, "currencies")), "currency", "left")
         .fillna(overall, ["interface_rate", "currency_rate"])
     )
     p_failed = fit_probability(described.where("is_past"), FEATURES, "failed")

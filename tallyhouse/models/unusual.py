@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_hour
 from tallyhouse.functions.naming import named
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sets import stack
 from tallyhouse.reports.risk import preceding_login
@@ -56,11 +56,11 @@ def _choice_surprises(withdrawals: DataFrame, history: DataFrame) -> DataFrame:
     overall = counts.groupBy("habit", "choice").agg(*named(users="count(*)"))
     shares = overall.selectExpr("habit", "choice", "users / sum(users) OVER (PARTITION BY habit) AS share")
     own_total = "sum(times) OVER (PARTITION BY user_id, habit)"
-    surprises = counts.join(materialize(shares, "shares"), ["habit", "choice"]).selectExpr(
+    surprises = counts.join(broadcast_if_small(materialize(shares, "shares")), ["habit", "choice"]).selectExpr(
         *habit_key, f"-ln((times - 1 + {PRIOR_WEIGHT} * share) / ({own_total} - 1 + {PRIOR_WEIGHT})) AS surprise"
     )
     chosen = withdrawals.unpivot(["id", "user_id"], CHOICES, "habit", "choice")
-    return salted_join(chosen, surprises, habit_key, spread_by="id").select("id", "habit", "surprise")
+    return lookup_join(chosen, surprises, habit_key, spread_by="id").select("id", "habit", "surprise")
 
 
 def _amount_surprises(withdrawals: DataFrame, history: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def _amount_surprises(withdrawals: DataFrame, history: DataFrame) -> DataFrame:
     overall = sizes.groupBy("currency").agg(
         *named(usual="avg(own_mean)", variance=f"greatest(nvl(avg(own_variance), 1), {MIN_SIZE_VARIANCE})")
     )
-    levels = sizes.join(materialize(overall, "sizes"), "currency")
+    levels = sizes.join(broadcast_if_small(materialize(overall, "sizes")), "currency")
     others = f"(times * own_mean - ln(amount) + {PRIOR_WEIGHT} * usual) / (times - 1 + {PRIOR_WEIGHT})"
-    return salted_join(withdrawals.where("amount > 0"), levels, ["user_id", "currency"], spread_by="id").selectExpr(
+    return lookup_join(withdrawals.where("amount > 0"), levels, ["user_id", "currency"], spread_by="id").selectExpr(
         "id", "'amount' AS habit", f"pow(greatest(ln(amount) - {others}, 0), 2) / (2 * variance) AS surprise"
     )

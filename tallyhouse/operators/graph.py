@@ -7,7 +7,7 @@ and the number of passes grows with the logarithm of a component's size, not wit
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.naming import named
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     members = edges.withColumnRenamed("neighbour", "component")
     sizes = members.groupBy("component").agg(*named(size="count(*) + 1"))
     centres = sizes.selectExpr("component AS node", "component", "size")
-    return centres.unionByName(salted_join(members, sizes, ["component"], spread_by="node"))
+    return centres.unionByName(lookup_join(members, sizes, ["component"], spread_by="node"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _with_least_neighbour(edges: DataFrame, downward: DataFrame) -> DataFrame:
     least = downward.groupBy("node").agg(*named(least_neighbour="min(neighbour)"))
-    return salted_join(edges, least, ["node"], spread_by="neighbour", how="left")
+    return lookup_join(edges, least, ["node"], spread_by="neighbour", how="left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -9,12 +9,25 @@ from tallyhouse.functions.naming import named, quoted
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sets import stack
 
+BROADCAST_LIMIT_SETTING = "spark.tallyhouse.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 ROWS_PER_SALT = 250_000
 # Bounds the broadcast list of salted keys. A key beyond it joins unsalted and holds under 1/10,000 of the rows.
 MAX_SALTED_KEYS = 10_000
 
 
-def salted_join(
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` may be broadcast, going by the size of the files that they come from. Runs no job."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it `is_small`. A larger one is shuffled, and Spark splits its skew."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
@@ -22,15 +35,17 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Inner or left join of ``rows`` to a ``lookup`` that has one row per key and may be too large to broadcast.
+    """Inner or left join of ``rows`` to a ``lookup`` of any size that has one row per key.
 
-    The rows of a heavy key are dealt out by the hash of ``spread_by``, a column that varies within a key, and its
-    lookup row is copied to each share. Other keys are not copied. Rows with a null key match nothing and are dealt
-    out over all tasks. ``rows`` is read a second time to weigh the keys.
+    A lookup that `is_small` is broadcast. Otherwise ``rows`` is read once more to find its heavy keys, and these
+    are salted: their rows are dealt out by the hash of ``spread_by``, a column that varies within a key, and their
+    lookup row is copied to each share. Rows with a null key match nothing and are dealt out over all tasks.
     """
     if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is inner or left, not {how}")
+        raise ValueError(f"A lookup is an inner or a left join, not {how}")
     keys = list(keys)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     heavy = F.broadcast(
         rows.groupBy(*keys)
         .agg(*named(_salts=f"ceil(count(*) / {rows_per_salt:d})"))

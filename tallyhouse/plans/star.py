@@ -16,7 +16,6 @@ from tallyhouse.plans.questions import CURRENCY_DAY
 from tallyhouse.run_log import RunLog
 from tallyhouse.scratch import materialize
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.csv_export import write_csv
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star import loading
 from tallyhouse.star.export import export_star, read_export
@@ -44,9 +43,10 @@ def upsert_users_dimension(spark: SparkSession, data_dir: str, output_dir: str |
     loading.seed_star(warehouse, users=data.table("stored_users"))
     before = Star.read(warehouse, [USERS]).tables[USERS]
     loading.extend_users(warehouse, data.table("raw_users"))
-    after = Star.read(warehouse, [USERS]).tables[USERS]
-    write_csv(after, f"{_export_dir(warehouse)}/{USERS}")
-    return _mark_new(after.toDF("user_id").dropna(), before)
+    after = Star.read(warehouse, [USERS])
+    with RunLog(warehouse) as log:
+        export_star(after, _export_dir(warehouse), log)
+    return _mark_new(after.tables[USERS].toDF("user_id").dropna(), before)
 
 
 def load_activity_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

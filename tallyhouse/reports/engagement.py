@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date, utc_month
 from tallyhouse.functions.naming import named
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sessions import sessionize
 from tallyhouse.scratch import materialize
 
@@ -107,7 +107,7 @@ def activation_funnel(activities: DataFrame) -> DataFrame:
     events = materialize(activities.select("user_id", "event_name", "event_timestamp", "seq").dropna(), "events")
 
     def first_since(reached: DataFrame, since: str, event_name: str) -> DataFrame:
-        own = salted_join(events.where(f"event_name = '{event_name}'"), reached, ["user_id"], spread_by="seq")
+        own = lookup_join(events.where(f"event_name = '{event_name}'"), reached, ["user_id"], spread_by="seq")
         later = own.where(f"event_timestamp >= {since}")
         return later.groupBy("user_id").agg(*named(**{f"next_{event_name}": "min(event_timestamp)"}))
 

@@ -108,7 +108,7 @@ def valued_in(transactions: DataFrame, quote_rows: DataFrame, home: str = "mxn")
     is_foreign = F.col("currency") != home
     booked = wanted.withColumn("book", F.when(is_foreign, F.concat("currency", F.lit(f"_{home}"))))
     return (
-        as_of_join(booked, mids, ["book"], "event_timestamp", "quoted_at", "seq")
+        as_of_join(booked, materialize(mids, "mids"), ["book"], "event_timestamp", "quoted_at", "seq")
         .drop("book")
         .withColumn("rate", F.when(is_foreign, F.col("rate")).otherwise(1.0))
         .withColumn(f"value_{home}", F.expr("double(amount) * rate"))

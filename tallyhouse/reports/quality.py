@@ -9,7 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.etl.specs import LOGIN_TYPES
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.naming import named
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.rows import keep_first
 from tallyhouse.operators.sets import in_exactly_one, stack, stack_labelled
 from tallyhouse.session import local_frame
@@ -38,7 +38,7 @@ def rejected_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
     rows = with_flaws(raw).selectExpr("*", "id IS NOT NULL AS has_id", "nvl(id, 0) AS id_or_zero")
     repeated = rows.groupBy(*id_key).agg(*named(first_seq="min(seq)", copies="count(*)")).where("copies > 1")
     return (
-        salted_join(rows, repeated, id_key, spread_by="seq", how="left")
+        lookup_join(rows, repeated, id_key, spread_by="seq", how="left")
         .withColumn("first_seq", F.expr("nullif(first_seq, seq)"))
         .withColumn("reason", F.expr("nvl2(first_seq, 'duplicate_id', flaw)"))
         .where("reason IS NOT NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import MICROS_PER_SECOND, time_cell
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.joins import as_of_join, salted_join
+from tallyhouse.operators.joins import as_of_join, lookup_join
 from tallyhouse.operators.ordered import running
 from tallyhouse.scratch import materialize
 
@@ -42,7 +42,7 @@ def without_recent_login(withdrawals: DataFrame, spans: DataFrame) -> DataFrame:
     nearest = by_hour.agg(*named(own="min(own)", prior="max(prior)"))
     placed = withdrawals.withColumn("hour", time_cell("event_timestamp", LOGIN_SPAN_SECONDS))
     cleared = f"own <= event_timestamp OR prior >= event_timestamp - INTERVAL {LOGIN_SPAN_SECONDS} SECONDS"
-    matched = salted_join(placed, nearest, ["user_id", "hour"], spread_by="id", how="left")
+    matched = lookup_join(placed, nearest, ["user_id", "hour"], spread_by="id", how="left")
     return matched.where(f"({cleared}) IS NOT TRUE").select(*withdrawals.columns)
 
 
@@ -109,7 +109,7 @@ def transfer_links(transactions: DataFrame, minutes: int) -> DataFrame:
     )
     delay = "if(is_deposit, micros - payer.micros, payee.micros - micros)"
     return (
-        salted_join(seats, hubs, meeting, spread_by="id")
+        lookup_join(seats, hubs, meeting, spread_by="id")
         .where(f"{delay} BETWEEN 0 AND {minutes * 60 * MICROS_PER_SECOND:d}")
         .selectExpr("user_id", "if(is_deposit, payer.user_id, payee.user_id) AS partner_id")
     )

@@ -14,11 +14,13 @@ ROWS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", **EXACT_TIMESTAMPS}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` by RFC 4180 files. Null is an empty field, and empty text is ``""``."""
+def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a new folder of RFC 4180 files, or ``replace`` one. Null is an empty field, and empty text is ``""``."""
     decimals = {column.name: _plain(column) for column in rows.schema if isinstance(column.dataType, DecimalType)}
-    writer = rows.withColumns(decimals).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = rows.withColumns(decimals).write.options(
+        **_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    writer.csv(path, mode="overwrite" if replace else "error")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

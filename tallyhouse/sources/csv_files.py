@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.naming import named
+from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.operators.ordered import running
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import hadoop_path, path_exists
@@ -31,10 +32,9 @@ def list_files(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of ``files`` that are neither header nor empty, each with the columns of its file.
 
-    Pass a materialized ``files``: Spark then broadcasts it if its stored size allows, and otherwise splits the
-    large files as a skewed join.
+    Pass a materialized ``files``, so that its size is known.
     """
-    return lines.join(files, FILE).where("seq > header_seq AND line_text != ''")
+    return lookup_join(lines, files, FILE, spread_by="seq").where("seq > header_seq AND line_text != ''")
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class CsvDirectory:
             .selectExpr("*", "substring_index(relative, '/', -1) AS file_name")
         )
         blocks = materialize(running(blocks, [], [*FILE, "block"], totals={"block_end": F.col("n_rows")}), "blocks")
-        return lines.join(blocks, ["uri", "block"]).selectExpr(
+        return lines.join(broadcast_if_small(blocks), ["uri", "block"]).selectExpr(
             f"{last_seq:d} + block_end - (last_row_no - row_no) AS seq", *FILE, "line_text"
         )
 
@@ -122,5 +122,5 @@ def _deal_into_parts(lines: DataFrame, files: DataFrame, lines_per_part: int) ->
     headers = files.select(
         *FILE, *named(part="explode(sequence(0, parts - 1))", seq="header_seq", line_text="header_text")
     )
-    others = lines.join(files, FILE).where("seq > header_seq")
+    others = lookup_join(lines, files, FILE, spread_by="seq").where("seq > header_seq")
     return headers.unionByName(others.selectExpr(*FILE, "pmod(xxhash64(seq), parts) AS part", "seq", "line_text"))

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import local_frame
 
+_LEAVE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the fully qualified path on it."""
@@ -32,7 +34,7 @@ class Table:
         return path_exists(self.spark, self.path)
 
     def is_committed(self) -> bool:
-        """Whether a write to the table has run to its end, going by the marker that Spark leaves."""
+        """Whether the last `replace` has run to its end, going by the marker that Spark leaves."""
         return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
     def partition(self, column: str, value: object) -> "Table":
@@ -61,7 +63,7 @@ class Table:
         rows.write.parquet(self.path, mode="append")
 
     def _overwrite(self, rows: DataFrame, scope: str, partition_by: Sequence[str]) -> None:
-        writer = rows.write.option("partitionOverwriteMode", scope)
+        writer = rows.write.option("partitionOverwriteMode", scope).option(_LEAVE_MARKER, "true")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.run_log import RunLog
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.csv_export import read_csv, write_csv
-from tallyhouse.star.model import FACT, SCHEMAS, Star
+from tallyhouse.star.model import SCHEMAS, Star
 
 
 def export_star(star: Star, directory: str, log: RunLog) -> None:
@@ -13,9 +13,9 @@ def export_star(star: Star, directory: str, log: RunLog) -> None:
 
     def export(name: str) -> None:
         with log.step(name, "export"):
-            write_csv(star.tables[name], f"{directory}/{name}")
+            write_csv(star.tables[name], f"{directory}/{name}", replace=True)
 
-    map_concurrently(star.tables[FACT].sparkSession, export, star.tables)
+    map_concurrently(star.spark, export, star.tables)
 
 
 def read_export(spark: SparkSession, directory: str) -> Star:

@@ -37,8 +37,8 @@ def seed_star(warehouse: Warehouse, members: DataFrame | None = None, users: Dat
     tables = {} if members is None else {dimension.table: dimension.rows_of(members) for dimension in DIMENSIONS}
     if users is not None:
         tables[USERS] = users.selectExpr("user_id AS USER_ID")
-    absent = [name for name in tables if not warehouse.star(name).is_committed()]
-    map_concurrently(warehouse.spark, lambda name: warehouse.star(name).replace(tables[name]), absent)
+    absent = [name for name in tables if not warehouse.star(name).read(SCHEMAS[name]).inputFiles()]
+    map_concurrently(warehouse.spark, lambda name: warehouse.star(name).append(tables[name]), absent)
 
 
 def new_members(warehouse: Warehouse, activities: DataFrame) -> dict[str, DataFrame]:

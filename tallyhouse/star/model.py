@@ -1,18 +1,17 @@
 """The tables of the star, and the joins between category names and their surrogate ids.
 
-No join here forces a broadcast. A dimension is a Parquet table, so Spark broadcasts it if its stored size is under
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles, splitting the frequent names as a skewed join.
+Names come from delivered data, so nothing bounds a dimension. Each is broadcast only after a check of its size.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import utc_month
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.operators.sets import stack, stack_labelled
 from tallyhouse.schemas import ACTIVITY, AMOUNT, BIGINT, DAY, INSTANT, TEXT, struct
 from tallyhouse.scratch import materialize
@@ -100,6 +99,10 @@ class Star:
             tables[USERS] = users
         return cls(tables | {FACT: cls(tables).to_facts(activities)})
 
+    @property
+    def spark(self) -> SparkSession:
+        return next(iter(self.tables.values())).sparkSession
+
     @property
     def dimensions(self) -> list[Dimension]:
         return [dimension for dimension in DIMENSIONS if dimension.table in self.tables]
@@ -113,7 +116,7 @@ class Star:
         """Swap the activities' names for ids. A null name gives a null id; a name without an id fails the job."""
         keys = []
         for dim in self.dimensions:
-            activities = activities.join(self.tables[dim.table].toDF(dim.key, dim.name), dim.name, "left")
+            activities = activities.join(self._lookup(dim, dim.name), dim.name, "left")
             keys.append(
                 f"""CASE WHEN {dim.key} IS NULL AND {dim.name} IS NOT NULL
                          THEN raise_error(concat('{dim.table} has no id for ', {dim.name}))
@@ -126,7 +129,7 @@ class Star:
         """The fact with its names in the given dimensions, or in all. An inner join drops facts that lack one."""
         facts = self.tables[FACT]
         for dim in dimensions or self.dimensions:
-            facts = facts.join(self.tables[dim.table].toDF(dim.key, dim.name_column), dim.key, how)
+            facts = facts.join(self._lookup(dim, dim.name_column), dim.key, how)
         return facts
 
     def activities(self) -> DataFrame:
@@ -136,7 +139,7 @@ class Star:
     def with_user_known(self, rows: DataFrame) -> DataFrame:
         """Add ``user_known``: whether ``user_id`` is in the users dimension."""
         known = self.tables[USERS].selectExpr("user_id", "true AS _listed")
-        looked_up = salted_join(rows, known, ["user_id"], spread_by="event_timestamp", how="left")
+        looked_up = lookup_join(rows, known, ["user_id"], spread_by="event_timestamp", how="left")
         return looked_up.selectExpr(*rows.columns, "_listed IS NOT NULL AS user_known")
 
     def row_counts(self) -> dict[str, int]:
@@ -149,6 +152,9 @@ class Star:
         for name, rows in self.tables.items():
             rows.createOrReplaceTempView(name)
 
+    def _lookup(self, dimension: Dimension, name_as: str) -> DataFrame:
+        return broadcast_if_small(self.tables[dimension.table].toDF(dimension.key, name_as))
+
 
 def as_activities(clean_tables: Iterable[DataFrame]) -> DataFrame:
     """Stack clean deposits, withdrawals and logins in the shape of `schemas.ACTIVITY`."""

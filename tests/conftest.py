@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.session import configure, get_spark, local_frame
 from tallyhouse.sources.tables import Warehouse
 from tests.awkward_data import write_awkward_tables
@@ -34,6 +35,7 @@ def spread_out(spark):
     session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
     return session
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.joins import as_of_join, salted_join
+from tallyhouse.operators.joins import as_of_join, lookup_join
 from tallyhouse.operators.moments import trailing_moments
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sessions import sessionize
@@ -70,10 +70,10 @@ def test_as_of_join_takes_the_latest_row_and_the_highest_tie_break(frame, rng):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join(frame, how):
+def test_lookup_join_equals_a_plain_join(frame, how):
     rows = frame("key string, seq int", [(KEYS[seq % len(KEYS)], seq) for seq in range(200)])
     lookup = frame("key string, value int", [("heavy", 1), ("a", 2), ("unused", 3), (None, 4)])
-    assert_rows(salted_join(rows, lookup, ["key"], "seq", how, rows_per_salt=25), rows.join(lookup, "key", how))
+    assert_rows(lookup_join(rows, lookup, ["key"], "seq", how, rows_per_salt=25), rows.join(lookup, "key", how))
 
 
 def test_sessions_end_only_at_longer_pauses(frame, rng):

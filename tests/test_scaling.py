@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
-from tallyhouse.operators.joins import as_of_join, salted_join
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, as_of_join, is_small, lookup_join
 from tallyhouse.operators.ordered import running
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.plans.dataset import Dataset
@@ -35,11 +35,12 @@ def largest_task_share(rows: DataFrame, column: str) -> float:
 
 
 @pytest.fixture
-def one_key(spread_out) -> DataFrame:
-    session = spread_out.newSession()
+def one_key(spark) -> DataFrame:
+    session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
     rows = session.range(20_000)
     return rows.selectExpr("id", "string(id div 20000) AS key", "timestamp_seconds(id div 20000) AS at")
 
@@ -54,12 +55,17 @@ def test_an_as_of_join_spreads_one_key_and_instant_over_many_tasks(one_key):
 
 
 @pytest.mark.parametrize("key", ["key", "nullif(key, '0')"])
-def test_a_salted_join_spreads_a_heavy_or_null_key_over_many_tasks(one_key, key):
+def test_a_lookup_join_spreads_a_heavy_or_null_key_over_many_tasks(one_key, key):
     lookup = one_key.where("id = 0").selectExpr("key", "id AS value")
-    joined = salted_join(one_key.withColumn("key", F.expr(key)), lookup, ["key"], "id", "left", rows_per_salt=200)
+    joined = lookup_join(one_key.withColumn("key", F.expr(key)), lookup, ["key"], "id", "left", rows_per_salt=200)
     assert largest_task_share(joined, "value") < 0.2
 
 
+def test_only_a_table_of_checked_size_is_small(spark):
+    few, many = (spark.range(size).selectExpr("xxhash64(id) AS key") for size in (1_000, 2_000_000))
+    assert is_small(scratch.materialize(few, "few")) and not is_small(scratch.materialize(many, "many"))
+
+
 def test_a_burst_of_equal_transfers_gives_no_pairs(spark):
     burst = spark.range(20_000).selectExpr(
         "id",
