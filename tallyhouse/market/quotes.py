@@ -34,7 +34,8 @@ def quotes(
     # Spark copies a projection into each filter on it. A generator stops that, so every body is parsed once.
     return (
         documents(responses, books)
-        .select(*RESPONSE_KEY, F.inline(F.array(F.struct(*fields))))
+        .select(*RESPONSE_KEY, F.struct(*fields).alias("decoded"))
+        .selectExpr(*RESPONSE_KEY, "inline(array(decoded))")
         .where("is_whole AND bid IS NOT NULL AND ask != 0")
         .drop("is_whole")
         .withColumn("spread", order_book.spread_percent("bid", "ask"))

@@ -71,9 +71,8 @@ def time_weighted_spread(
 def alert_episodes(quote_rows: DataFrame, wide: float = WIDE_SPREAD, stale_seconds: int = STALE_SECONDS) -> DataFrame:
     """Merge wide quotes into episodes. A narrow quote ends an episode, and so does a quote that went stale."""
     is_narrow = F.col("spread") <= wide
-    counted = running(
-        _stored_spreads(quote_rows), ["book"], ["captured_at", "seq"], totals={"narrow_so_far": is_narrow.cast("int")}
-    )
+    spreads = quote_rows.select("seq", *_TICK, "spread")
+    counted = running(spreads, ["book"], ["captured_at", "seq"], totals={"narrow_so_far": is_narrow.cast("int")})
     measures = {"opening": ("min", "struct(captured_at, seq)"), "n_quotes": ("sum", "1"), "peak": ("max", "spread")}
     episodes = sessionize(counted.where(~is_narrow), ["book", "narrow_so_far"], "captured_at", stale_seconds, measures)
     return episodes.selectExpr(
@@ -90,7 +89,7 @@ def spread_spikes(
     quote_rows: DataFrame, seconds: int = 60, min_baseline: int = 10, min_std: float = 1e-6, min_z_score: float = 3.0
 ) -> DataFrame:
     """The quotes whose spread lies far above that of the same book's preceding ``seconds``."""
-    spreads = _stored_spreads(quote_rows)
+    spreads = materialize(quote_rows.select("seq", *_TICK, "spread"), "spreads")
     baselines = (
         trailing_moments(spreads, ["book"], "captured_at", "spread", seconds)
         .where((F.col("n") >= min_baseline) & (F.col("std") > min_std))
@@ -122,8 +121,3 @@ def feed_gaps(
         .where(f"gap_seconds > {stale_seconds:d}")
         .select("book", "gap_start", "gap_end", "gap_seconds", "n_failed")
     )
-
-
-def _stored_spreads(quote_rows: DataFrame) -> DataFrame:
-    """Store the few columns that several passes need, so that the bodies are parsed once."""
-    return materialize(quote_rows.select("seq", *_TICK, "spread"), "spreads")

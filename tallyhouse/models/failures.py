@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import within_days
 from tallyhouse.functions.naming import named
 from tallyhouse.models.fitting import fit_probability
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.scratch import materialize
 
 # A name's failure rate is blended with this many average withdrawals, so a rare name stays near the overall rate.

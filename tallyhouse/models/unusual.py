@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_hour
 from tallyhouse.functions.naming import named
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sets import stack
+from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.reports.risk import preceding_login
 from tallyhouse.scratch import materialize
 
 # The habits of all users count for this many of a user's own activities.
 PRIOR_WEIGHT = 5
 CHOICES = ["currency", "interface", "time_of_day", "login"]
+HABITS = ["amount", *CHOICES]
 # Log amounts are taken to vary at least this much, so that a currency of equal amounts does not divide by zero.
 MIN_SIZE_VARIANCE = 0.01
 
@@ -37,12 +39,13 @@ def unusual_withdrawals(activities: DataFrame) -> DataFrame:
     withdrawals = materialize(signed_in.withColumn("login", login), "withdrawals")
     history = stack([withdrawals, events.where("event_name != 'withdrawal'")])
 
-    per_habit = {f"{habit}_surprise": f"sum(if(habit = '{habit}', surprise, 0))" for habit in ("amount", *CHOICES)}
+    per_habit = {f"{habit}_surprise": f"sum(if(habit = '{habit}', surprise, 0))" for habit in HABITS}
+    reasons = ", ".join(f"struct({habit}_surprise AS surprise, '{habit}' AS habit)" for habit in HABITS)
     scores = (
         stack([_choice_surprises(withdrawals, history), _amount_surprises(withdrawals, history)])
         .groupBy("id")
-        .agg(*named(**per_habit, main_reason="max_by(habit, struct(surprise, habit))"))
-        .withColumn("score", F.expr(" + ".join(per_habit)))
+        .agg(*named(**per_habit))
+        .select("*", *named(main_reason=f"greatest({reasons}).habit", score=" + ".join(per_habit)))
     )
     described = withdrawals.select("id", "user_id", "event_timestamp", "amount", *CHOICES).join(scores, "id")
     return running(described, [], [F.desc("score"), "id"], totals={"place": F.lit(1)})
@@ -56,25 +59,27 @@ def _choice_surprises(withdrawals: DataFrame, history: DataFrame) -> DataFrame:
     overall = counts.groupBy("habit", "choice").agg(*named(users="count(*)"))
     shares = overall.selectExpr("habit", "choice", "users / sum(users) OVER (PARTITION BY habit) AS share")
     own_total = "sum(times) OVER (PARTITION BY user_id, habit)"
-    surprises = counts.join(broadcast_if_small(materialize(shares, "shares")), ["habit", "choice"]).selectExpr(
-        *habit_key, f"-ln((times - 1 + {PRIOR_WEIGHT} * share) / ({own_total} - 1 + {PRIOR_WEIGHT})) AS surprise"
-    )
+    surprise = F.expr(f"-ln((times - 1 + {PRIOR_WEIGHT} * share) / ({own_total} - 1 + {PRIOR_WEIGHT}))")
+    habits = counts.join(broadcast_if_small(materialize(shares, "shares")), ["habit", "choice"])
     chosen = withdrawals.unpivot(["id", "user_id"], CHOICES, "habit", "choice")
-    return lookup_join(chosen, surprises, habit_key, spread_by="id").select("id", "habit", "surprise")
+    judged = lookup_join(chosen, habits.withColumn("surprise", surprise), habit_key, spread_by="id", matches="times")
+    return judged.select("id", "habit", "surprise")
 
 
 def _amount_surprises(withdrawals: DataFrame, history: DataFrame) -> DataFrame:
     """Half the squared z-score of a log amount above the user's other amounts in the currency; 0 below them."""
-    sizes = (
+    sizes = materialize(
         history.where("amount > 0")
         .groupBy("user_id", "currency")
-        .agg(*named(times="count(*)", own_mean="avg(ln(amount))", own_variance="var_samp(ln(amount))"))
+        .agg(*named(times="count(*)", own_mean="avg(ln(amount))", own_variance="var_samp(ln(amount))")),
+        "sizes",
     )
     overall = sizes.groupBy("currency").agg(
         *named(usual="avg(own_mean)", variance=f"greatest(nvl(avg(own_variance), 1), {MIN_SIZE_VARIANCE})")
     )
     levels = sizes.join(broadcast_if_small(materialize(overall, "sizes")), "currency")
     others = f"(times * own_mean - ln(amount) + {PRIOR_WEIGHT} * usual) / (times - 1 + {PRIOR_WEIGHT})"
-    return lookup_join(withdrawals.where("amount > 0"), levels, ["user_id", "currency"], spread_by="id").selectExpr(
+    judged = lookup_join(withdrawals, levels, ["user_id", "currency"], spread_by="id", matches="times")
+    return judged.where("amount > 0").selectExpr(
         "id", "'amount' AS habit", f"pow(greatest(ln(amount) - {others}, 0), 2) / (2 * variance) AS surprise"
     )

@@ -8,23 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.naming import named, quoted
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sets import stack
-
-BROADCAST_LIMIT_SETTING = "spark.tallyhouse.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
-ROWS_PER_SALT = 250_000
-# Bounds the broadcast list of salted keys. A key beyond it joins unsalted and holds under 1/10,000 of the rows.
-MAX_SALTED_KEYS = 10_000
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` may be broadcast, going by the size of the files that they come from. Runs no job."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it `is_small`. A larger one is shuffled, and Spark splits its skew."""
-    return F.broadcast(rows) if is_small(rows) else rows
+from tallyhouse.operators.sizing import heavy_keys, is_small, key_hash
 
 
 def lookup_join(
@@ -33,31 +17,32 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    matches: str | None = None,
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``lookup`` of any size that has one row per key.
 
-    A lookup that `is_small` is broadcast. Otherwise ``rows`` is read once more to find its heavy keys, and these
-    are salted: their rows are dealt out by the hash of ``spread_by``, a column that varies within a key, and their
-    lookup row is copied to each share. Rows with a null key match nothing and are dealt out over all tasks.
+    A lookup that `is_small` is broadcast. Otherwise the heavy keys are salted: their rows are dealt out by the
+    hash of ``spread_by``, a column that varies within a key, and their lookup row is copied to each share. Rows
+    with a null key match nothing and are dealt out over all tasks.
+
+    Finding the heavy keys takes another pass over ``rows``, unless ``matches`` names a column of the lookup that
+    says about how many rows have its key.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how}")
     keys = list(keys)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    heavy = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(*named(_salts=f"ceil(count(*) / {rows_per_salt:d})"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_SALTED_KEYS)
-    )
+    heavy = F.broadcast(heavy_keys(lookup, keys, matches) if matches else heavy_keys(rows, keys))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash(keys)).join(heavy, "_key_hash", "left")
+        return marked.selectExpr("*", f"{salt} AS _salt").drop("_key_hash", "_shares")
+
     has_null_key, spread = " OR ".join(f"{key} IS NULL" for key in keys), f"xxhash64({spread_by})"
-    salt = f"if({has_null_key}, {spread}, pmod({spread}, nvl(_salts, 1)))"
-    dealt = rows.join(heavy, keys, "left").selectExpr("*", f"{salt} AS _salt")
-    copied = lookup.join(heavy, keys, "left").selectExpr("*", "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salts", "_salt")
+    dealt = salted(rows, f"if({has_null_key}, {spread}, pmod({spread}, nvl(_shares, 1)))")
+    copied = salted(lookup, "explode(sequence(0, nvl(_shares, 1) - 1))")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def as_of_join(

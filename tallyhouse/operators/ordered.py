@@ -1,22 +1,26 @@
 """Running values along ordered rows, for keys of any size.
 
-A window partitioned by a key gives all rows of that key to one task. Here the rows are cut into ranges of about
-equal size by key *and* order, so a heavy key spans many tasks, and only one row per range passes between them.
+A window partitioned by a key gives all rows of that key to one task, which suits only the light keys. The rows of
+the heavy ones are cut into ranges of about equal size by key *and* order, so that such a key spans many tasks, and
+only one row per range passes between them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.naming import named
+from tallyhouse.operators.sizing import heavy_keys, key_hash, shuffle_partitions
 from tallyhouse.scratch import materialize
 
+Order = Sequence[str | Column]
+
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str | Column],
+    order: Order,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -25,33 +29,52 @@ def running(
     Each entry of ``totals`` becomes the sum of its expression up to and including the row. Each entry of
     ``previous`` becomes the last non-null value of its expression on an earlier row.
 
-    End ``order`` with a unique column: rows that tie cannot be cut apart. Spark reads ``rows`` twice to find the
-    ranges, so materialize them first if their last stage is expensive.
+    End ``order`` with a unique column: rows that tie cannot be cut apart. ``rows`` is computed once.
     """
     totals, previous = totals or {}, previous or {}
+    stored = materialize(rows.withColumns({**totals, **previous}), "ordered")
+    if not keys:
+        return _accumulate_in_ranges(stored, keys, order, totals, previous)
+    heavy = [row._key_hash for row in heavy_keys(stored, keys).collect()]
+    if not heavy:
+        return _accumulate(stored, keys, order, totals, previous)
+    is_heavy = key_hash(keys).isin(heavy)
+    light_rows = _accumulate(stored.where(~is_heavy), keys, order, totals, previous)
+    return light_rows.unionByName(_accumulate_in_ranges(stored.where(is_heavy), keys, order, totals, previous))
+
+
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Order, totals: Collection[str], previous: Collection[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: F.sum(name).over(so_far) for name in totals}
+        | {name: F.last(name, ignorenulls=True).over(before) for name in previous}
+    )
+
+
+def _accumulate_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Order, totals: Collection[str], previous: Collection[str]
+) -> DataFrame:
     # Range bounds differ from one evaluation to the next, so both readers below need the same stored cut.
     ranged = materialize(
-        rows.withColumns({**totals, **previous})
-        .repartitionByRange(*keys, *order)
+        rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"),
         "ranges",
     )
-    in_range = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_first("_place"))
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_range.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.unionByName(_opening_rows(ranged, keys, list(totals), list(previous)), allowMissingColumns=True)
-        .withColumns(
-            {name: F.sum(name).over(so_far) for name in totals}
-            | {name: F.last(name, ignorenulls=True).over(before) for name in previous}
-        )
-        .where("_place IS NOT NULL")
-        .drop("_range", "_place")
-    )
+    opened = ranged.unionByName(_opening_rows(ranged, keys, totals, previous), allowMissingColumns=True)
+    # Hashing would put several ranges into one task and leave other tasks empty.
+    placed = opened.repartitionById(shuffle_partitions(rows), "_range")
+    accumulated = _accumulate(placed, [*keys, "_range"], [F.asc_nulls_first("_place")], totals, previous)
+    return accumulated.where("_place IS NOT NULL").drop("_range", "_place")
 
 
-def _opening_rows(ranged: DataFrame, keys: Sequence[str], totals: list[str], previous: list[str]) -> DataFrame:
+def _opening_rows(
+    ranged: DataFrame, keys: Sequence[str], totals: Collection[str], previous: Collection[str]
+) -> DataFrame:
     """For each range that continues a key, one row with what the earlier ranges bring forward."""
     closing = ranged.groupBy(*keys, "_range").agg(
         *named(**{name: f"sum({name})" for name in totals}),

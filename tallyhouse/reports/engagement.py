@@ -106,12 +106,15 @@ def activation_funnel(activities: DataFrame) -> DataFrame:
     """Each user's first login, the first deposit from then on, and the first withdrawal from that deposit on."""
     events = materialize(activities.select("user_id", "event_name", "event_timestamp", "seq").dropna(), "events")
 
+    def earliest(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows.groupBy("user_id").agg(F.min("event_timestamp").alias(name)), name)
+
     def first_since(reached: DataFrame, since: str, event_name: str) -> DataFrame:
         own = lookup_join(events.where(f"event_name = '{event_name}'"), reached, ["user_id"], spread_by="seq")
         later = own.where(f"event_timestamp >= {since}")
-        return later.groupBy("user_id").agg(*named(**{f"next_{event_name}": "min(event_timestamp)"}))
+        return earliest(later, f"next_{event_name}")
 
-    logged_in = events.where("event_name = 'login'").groupBy("user_id").agg(*named(first_login="min(event_timestamp)"))
+    logged_in = earliest(events.where("event_name = 'login'"), "first_login")
     deposited = first_since(logged_in, "first_login", "deposit")
     withdrew = first_since(deposited, "next_deposit", "withdrawal")
     stage = F.expr("nvl2(next_withdrawal, 'withdrawal', nvl2(next_deposit, 'deposit', 'login'))")

@@ -12,6 +12,7 @@ from tallyhouse.functions.naming import named
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.rows import keep_first
 from tallyhouse.operators.sets import in_exactly_one, stack, stack_labelled
+from tallyhouse.scratch import materialize
 from tallyhouse.session import local_frame
 from tallyhouse.star.model import CURRENCY, TX_STATUS, category_names
 
@@ -38,7 +39,7 @@ def rejected_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
     rows = with_flaws(raw).selectExpr("*", "id IS NOT NULL AS has_id", "nvl(id, 0) AS id_or_zero")
     repeated = rows.groupBy(*id_key).agg(*named(first_seq="min(seq)", copies="count(*)")).where("copies > 1")
     return (
-        lookup_join(rows, repeated, id_key, spread_by="seq", how="left")
+        lookup_join(rows, materialize(repeated, "repeats"), id_key, spread_by="seq", how="left", matches="copies")
         .withColumn("first_seq", F.expr("nullif(first_seq, seq)"))
         .withColumn("reason", F.expr("nvl2(first_seq, 'duplicate_id', flaw)"))
         .where("reason IS NOT NULL")

@@ -102,14 +102,17 @@ def transfer_links(transactions: DataFrame, minutes: int) -> DataFrame:
         "cell - int(is_deposit AND across_border) AS withdrawal_cell",
         "struct(if(is_deposit = across_border, micros, -micros) AS rank, user_id, micros) AS as_hub",
     )
-    hubs = (
-        seats.groupBy(*meeting)
-        .agg(*named(payer="min(as_hub) FILTER (WHERE NOT is_deposit)", payee="min(as_hub) FILTER (WHERE is_deposit)"))
-        .where("payer IS NOT NULL AND payee IS NOT NULL")
+    hubs = seats.groupBy(*meeting).agg(
+        *named(
+            payer="min(as_hub) FILTER (WHERE NOT is_deposit)",
+            payee="min(as_hub) FILTER (WHERE is_deposit)",
+            seats="count(*)",
+        )
     )
+    hubs = materialize(hubs.where("payer IS NOT NULL AND payee IS NOT NULL"), "hubs")
     delay = "if(is_deposit, micros - payer.micros, payee.micros - micros)"
     return (
-        lookup_join(seats, hubs, meeting, spread_by="id")
+        lookup_join(seats, hubs, meeting, spread_by="id", matches="seats")
         .where(f"{delay} BETWEEN 0 AND {minutes * 60 * MICROS_PER_SECOND:d}")
         .selectExpr("user_id", "if(is_deposit, payer.user_id, payee.user_id) AS partner_id")
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.naming import named
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import running
+from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import hadoop_path, path_exists
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import utc_month
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sets import stack, stack_labelled
+from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.schemas import ACTIVITY, AMOUNT, BIGINT, DAY, INSTANT, TEXT, struct
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import Warehouse

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from tallyhouse.operators.sizing import BROADCAST_LIMIT_SETTING, HEAVY_KEY_SETTING
 from tallyhouse.session import configure, get_spark, local_frame
 from tallyhouse.sources.tables import Warehouse
 from tests.awkward_data import write_awkward_tables
@@ -30,12 +30,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def spread_out(spark):
-    """A session that treats small data as large: it neither merges shuffle partitions nor broadcasts by size."""
+    """A session that treats small data as large: it splits keys early, and never merges tasks or broadcasts."""
     session = configure(spark.newSession())
     session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set(HEAVY_KEY_SETTING, "30")
     return session
 
 

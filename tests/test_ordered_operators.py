@@ -73,7 +73,7 @@ def test_as_of_join_takes_the_latest_row_and_the_highest_tie_break(frame, rng):
 def test_lookup_join_equals_a_plain_join(frame, how):
     rows = frame("key string, seq int", [(KEYS[seq % len(KEYS)], seq) for seq in range(200)])
     lookup = frame("key string, value int", [("heavy", 1), ("a", 2), ("unused", 3), (None, 4)])
-    assert_rows(lookup_join(rows, lookup, ["key"], "seq", how, rows_per_salt=25), rows.join(lookup, "key", how))
+    assert_rows(lookup_join(rows, lookup, ["key"], "seq", how), rows.join(lookup, "key", how))
 
 
 def test_sessions_end_only_at_longer_pauses(frame, rng):

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
-from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, as_of_join, is_small, lookup_join
+from tallyhouse.operators.joins import as_of_join, lookup_join
 from tallyhouse.operators.ordered import running
+from tallyhouse.operators.sizing import BROADCAST_LIMIT_SETTING, HEAVY_KEY_SETTING, is_small
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.reports import risk
@@ -41,23 +42,24 @@ def one_key(spark) -> DataFrame:
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set(HEAVY_KEY_SETTING, "200")
     rows = session.range(20_000)
     return rows.selectExpr("id", "string(id div 20000) AS key", "timestamp_seconds(id div 20000) AS at")
 
 
 def test_running_totals_spread_one_key_over_many_tasks(one_key):
-    assert largest_task_share(running(one_key, ["key"], ["at", "id"], totals={"total": F.col("id")}), "total") < 0.3
+    assert largest_task_share(running(one_key, ["key"], ["at", "id"], totals={"total": F.col("id")}), "total") < 0.1
 
 
 def test_an_as_of_join_spreads_one_key_and_instant_over_many_tasks(one_key):
     joined = as_of_join(one_key, one_key.toDF("seq", "key", "since"), ["key"], "at", "since", tie_break="seq")
-    assert largest_task_share(joined, "since") < 0.5
+    assert largest_task_share(joined, "since") < 0.2
 
 
 @pytest.mark.parametrize("key", ["key", "nullif(key, '0')"])
 def test_a_lookup_join_spreads_a_heavy_or_null_key_over_many_tasks(one_key, key):
     lookup = one_key.where("id = 0").selectExpr("key", "id AS value")
-    joined = lookup_join(one_key.withColumn("key", F.expr(key)), lookup, ["key"], "id", "left", rows_per_salt=200)
+    joined = lookup_join(one_key.withColumn("key", F.expr(key)), lookup, ["key"], "id", "left")
     assert largest_task_share(joined, "value") < 0.2
 
 
