@@ -9,12 +9,13 @@ from tallyhouse.etl.cleaning import publish_all, step_table_name
 from tallyhouse.etl.specs import ACTIVITY_TABLES, Spec, read_specs
 from tallyhouse.etl.staging import stage
 from tallyhouse.run_log import RunLog
+from tallyhouse.scratch import short_lived_scratch
 from tallyhouse.session import local_frame
 from tallyhouse.sources.csv_files import CsvDirectory
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.export import export_star
 from tallyhouse.star.loading import check_load_id, load_star
-from tallyhouse.star.model import Star, as_activities
+from tallyhouse.star.model import Star, as_activities, zero_as_missing
 
 
 def clean_directory(
@@ -36,18 +37,23 @@ def load_directory(
     load_id: str,
     export_dir: str | None = None,
     keep_steps: bool = False,
+    zero_is_missing: bool = False,
 ) -> Star:
     """Take a directory of CSV files through the raw and clean layers into the star, and export it if asked to.
 
     Give each delivery its own ``load_id``. Running a load again, whether or not it finished, leaves the same star.
     Only what this directory delivers is loaded, not the final tables that earlier deliveries left behind.
+    ``zero_is_missing`` loads the facts by `zero_as_missing`.
     """
     check_load_id(load_id)
     specs = _as_specs(specs)
     with RunLog(warehouse) as log:
         finals = _stage_and_clean(source, specs, warehouse, log, keep_steps)
         log.flush()
-        load_star(warehouse, _activities(warehouse, finals), finals.get("USERS"), load_id, log)
+        activities = _activities(warehouse, finals)
+        if zero_is_missing:
+            activities = zero_as_missing(activities)
+        load_star(warehouse, activities, finals.get("USERS"), load_id, log)
         star = Star.read(warehouse)
         if export_dir:
             export_star(star, export_dir, log)
@@ -61,7 +67,8 @@ def _as_specs(specs: DataFrame | Sequence[Spec]) -> Sequence[Spec]:
 def _stage_and_clean(
     source: CsvDirectory, specs: Sequence[Spec], warehouse: Warehouse, log: RunLog, keep_steps: bool
 ) -> dict[str, DataFrame]:
-    raw = stage(source.read(warehouse.spark), specs, warehouse, log)
+    with short_lived_scratch(warehouse.spark):
+        raw = stage(source.read(warehouse.spark), specs, warehouse, log)
     published = publish_all(raw, specs, warehouse, log, keep_steps)
     return {table_name: published[step_table_name(table_name)] for table_name in raw}
 

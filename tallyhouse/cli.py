@@ -42,6 +42,7 @@ _OPTIONS = {
     "keep-steps": {"action": "store_true", "help": "store the result of every cleaning step"},
     "warehouse": {"required": True, "help": "directory of the stored tables"},
     "load-id": {"required": True, "help": "name of this delivery; loading it again replaces its facts"},
+    "zero-is-missing": {"action": "store_true", "help": "load an amount of 0 as null and a null user as 0"},
     "export": {"help": "directory to export the star to as CSV"},
     "landing": {"required": True, "help": "directory in which order-book responses land as JSON lines"},
     "books": {"nargs": "+", "default": WATCHED_BOOKS, "help": "the books to watch"},
@@ -77,7 +78,8 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Stage and clean a directory of CSV files, and load them into the star."""
-    load_directory(*_source(spark, options), options.load_id, options.export, options.keep_steps)
+    choices = {"keep_steps": options.keep_steps, "zero_is_missing": options.zero_is_missing}
+    load_directory(*_source(spark, options), options.load_id, options.export, **choices)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -144,7 +146,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_command(commands, _clean, *_SOURCE, "keep-steps")
-    _add_command(commands, _load, *_SOURCE, "keep-steps", "load-id", "export")
+    _add_command(commands, _load, *_SOURCE, "keep-steps", "load-id", "zero-is-missing", "export")
     _add_command(commands, _watch, *_SOURCE, *_SCHEDULE)
     _add_command(commands, _monitor, *_FEED, *_SCHEDULE, "ten-minute-batches")
     _add_command(commands, _alert, *_FEED, *_SCHEDULE, "thresholds")

@@ -28,7 +28,9 @@ LAST_STEP = "uppercase_columns"
 STEPS = {
     "dedup": Step("DEDUP", lambda rows, spec: keep_first(rows, [spec.id_column])),
     "fill_na": Step("FILLNA", lambda rows, spec: fill_zero(rows, [spec.amount_column])),
-    "drop_negatives": Step("FILTER_AMOUNT", lambda rows, spec: drop_negatives(rows, spec.amount_column)),
+    "drop_negatives": Step(
+        "FILTER_AMOUNT", lambda rows, spec: drop_negatives(rows, spec.amount_column, spec.drop_incomplete)
+    ),
     "login_filter": Step("PURGE_LOGIN_TYPES", lambda rows, spec: keep_allowed(rows, "event_name", spec.login_types)),
     "column_rename": Step("COLUMN_RENAME", lambda rows, spec: rename_columns(rows, spec.renames)),
     "event_name": Step("EVENT_NAME", lambda rows, spec: tag(rows, "event_name", spec.event_name)),

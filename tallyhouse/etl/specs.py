@@ -41,6 +41,7 @@ class Spec:
     renames: Mapping[str, str] = field(default_factory=dict)
     event_name: str | None = None
     login_types: tuple[str, ...] = LOGIN_TYPES
+    drop_incomplete: bool = True
 
     @property
     def enabled_steps(self) -> list[str]:

@@ -26,7 +26,9 @@ def user_segments(activities: DataFrame, segments: int = 5, restarts: int = 4) -
         return users.selectExpr("user_id", *COUNTS, "0 AS segment")
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, tol=0.01, weightCol="weight", predictionCol="segment")
+        # Spread-out starting points find small, distant groups; random ones are not drawn to a lone outlier.
+        start = "random" if seed % 2 else "k-means||"
+        k_means = KMeans(k=segments, initMode=start, seed=seed, tol=0.01, weightCol="weight", predictionCol="segment")
         return k_means.fit(_with_features(points))
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:

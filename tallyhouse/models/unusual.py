@@ -32,7 +32,7 @@ def unusual_withdrawals(activities: DataFrame) -> DataFrame:
     quarter = F.expr("concat(hour div 6 * 6, '-', hour div 6 * 6 + 6, ' UTC')")
     timed = activities.dropna(subset=["user_id", "event_timestamp"]).withColumn("hour", utc_hour("event_timestamp"))
     events = materialize(timed.withColumn("time_of_day", quarter).drop("hour", "tx_status"), "events")
-    login = F.expr("if(login_timestamp >= event_timestamp - INTERVAL 24 HOURS, login_type, 'none')")
+    login = F.expr("if(unix_seconds(event_timestamp) - unix_seconds(login_timestamp) <= 86400, login_type, 'none')")
     signed_in = preceding_login(
         events.where("event_name = 'withdrawal'").drop("login_type"), events.where("event_name = 'login'")
     )

@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, scratch_dir, short_lived_scratch
+from tallyhouse.sources.tables import Table
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Return ``node``, ``component`` (its least node) and ``size`` for every node linked to another node."""
-    edges = materialize(
-        links.where(f"{one_end} != {other_end}")
-        .selectExpr(f"greatest({one_end}, {other_end}) AS node", f"least({one_end}, {other_end}) AS neighbour")
-        .distinct(),
-        "edges",
-    )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+    spark, ends = links.sparkSession, f"{one_end}, {other_end}"
+    between_two = links.where(f"{one_end} != {other_end}")
+    stars = Table(spark, scratch_dir(spark, "stars"))
+    with short_lived_scratch(spark):
+        edges = between_two.select(*named(node=f"greatest({ends})", neighbour=f"least({ends})"))
+        edges = materialize(edges.distinct(), "edges")
+        while not _only_stars(edges):
+            edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        edges = stars.replace(edges)
     members = edges.withColumnRenamed("neighbour", "component")
     sizes = members.groupBy("component").agg(*named(size="count(*) + 1"))
     centres = sizes.selectExpr("component AS node", "component", "size")
-    return centres.unionByName(lookup_join(members, sizes, ["component"], spread_by="node"))
+    return centres.unionByName(lookup_join(members, sizes, ["component"], spread_by="node", matches="size"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

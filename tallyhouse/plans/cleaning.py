@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.batch import clean_directory
 from tallyhouse.etl import specs
-from tallyhouse.etl.cleaning import publish_all
+from tallyhouse.etl.cleaning import clean, publish_all
 from tallyhouse.etl.inference import infer_column_types
 from tallyhouse.etl.staging import QUARANTINE, route_files, schema_drift, stage
 from tallyhouse.functions.naming import named, quoted
 from tallyhouse.operators import rows as row_operators
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.rows import drop_negatives, fill_zero, keep_first, zero_to_null
 from tallyhouse.operators.sets import stack, stack_labelled
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.run_log import RunLog
 from tallyhouse.session import local_frame
 from tallyhouse.sources.tables import Warehouse
+from tallyhouse.star.model import zero_as_missing
 
 # Spellings that deliveries use for the usual category names.
 NAME_VARIANTS = {
@@ -113,8 +113,7 @@ def run_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def drop_negatives_keep_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean withdrawals leniently: a row that lacks a value is marked ``incomplete`` instead of being dropped."""
-    first_copies = keep_first(Dataset(spark, data_dir).table("raw_withdrawals"), ["id"])
-    kept = drop_negatives(fill_zero(first_copies, ["amount"]), "amount", drop_incomplete=False)
+    kept = clean(Dataset(spark, data_dir).table("raw_withdrawals"), replace(specs.WITHDRAWAL, drop_incomplete=False))
     incomplete = " OR ".join(f"{name} IS NULL" for name in schemas.WITHDRAWAL.names)
     return kept.select("seq", *schemas.WITHDRAWAL.names, *named(incomplete=incomplete))
 
@@ -129,14 +128,14 @@ def replace_values(
 
 def activity_zero_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean activities for consumers to whom zero means missing: no amount is 0, and a missing user is ``0``."""
-    activities = fill_zero(zero_to_null(Dataset(spark, data_dir).activities(), ["amount"]), ["user_id"])
+    activities = zero_as_missing(Dataset(spark, data_dir).activities())
     return activities.select("event_name", "seq", "event_timestamp", "user_id", "amount")
 
 
 def union_fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three raw activity tables as one, with zero in every gap, for consumers that take no nulls."""
     stacked = stack_labelled(Dataset(spark, data_dir).raw_activity(), "table_name")
-    return fill_zero(stacked.select("table_name", "seq", *schemas.WITHDRAWAL.names, "event_name"))
+    return row_operators.fill_zero(stacked.select("table_name", "seq", *schemas.WITHDRAWAL.names, "event_name"))
 
 
 def _stage(data: Dataset, warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,25 +14,38 @@ from tallyhouse.sources.tables import Table, hadoop_path
 
 _folders: dict[str, str] = {}
 _lock = threading.Lock()
+_short_lived: ContextVar[str | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """Name a new folder below ``spark.checkpoint.dir``. It is removed when the application exits."""
-    with _lock:
-        shared = _shared_dir(spark)
-        if shared not in _folders:
-            _folders[shared] = _make_own_folder(spark, shared)
-        return f"{_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+    """Name a new folder below ``spark.checkpoint.dir``. It is removed when the application exits, at the latest."""
+    return f"{_short_lived.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of the enclosed code into a new folder, and remove that folder afterwards.
+
+    No DataFrame that reads them may leave the block.
+    """
+    file_system, folder = hadoop_path(spark, scratch_dir(spark, "step"))
+    file_system.mkdirs(folder)
+    token = _short_lived.set(folder.toString())
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        file_system.delete(folder, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     The result is a Parquet table, so later steps read only the columns they need, and Spark chooses joins by
     its true size.
     """
     spark = rows.sparkSession
-    return Table(spark, scratch_dir(spark, label)).replace(rows)
+    return Table(spark, scratch_dir(spark, label)).replace(rows, partition_by)
 
 
 def _shared_dir(spark: SparkSession) -> str:
@@ -43,8 +59,12 @@ def _shared_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _make_own_folder(spark: SparkSession, parent: str) -> str:
-    file_system, folder = hadoop_path(spark, f"{parent}/tallyhouse-{uuid.uuid4().hex}")
-    file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
-    return folder.toString()
+def _application_folder(spark: SparkSession) -> str:
+    with _lock:
+        shared = _shared_dir(spark)
+        if shared not in _folders:
+            file_system, folder = hadoop_path(spark, f"{shared}/tallyhouse-{uuid.uuid4().hex}")
+            file_system.mkdirs(folder)
+            file_system.deleteOnExit(folder)
+            _folders[shared] = folder.toString()
+        return _folders[shared]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sets import missing_from, stack
-from tallyhouse.run_log import RunLog
+from tallyhouse.run_log import RunLog, StepRecord
 from tallyhouse.schemas import BIGINT, TEXT, struct
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, short_lived_scratch
 from tallyhouse.session import local_frame, map_concurrently
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.model import DIMENSIONS, FACT, SCHEMAS, USERS, Star, category_names
@@ -66,8 +66,9 @@ def new_members(warehouse: Warehouse, activities: DataFrame) -> dict[str, DataFr
 
 def extend_dimensions(warehouse: Warehouse, activities: DataFrame) -> None:
     """Append the category names of the activities that their dimensions lack."""
-    additions = new_members(warehouse, activities)
-    map_concurrently(warehouse.spark, lambda name: warehouse.star(name).append(additions[name]), additions)
+    with short_lived_scratch(warehouse.spark):
+        additions = new_members(warehouse, activities)
+        map_concurrently(warehouse.spark, lambda name: warehouse.star(name).append(additions[name]), additions)
 
 
 def extend_users(warehouse: Warehouse, users: DataFrame) -> None:
@@ -113,9 +114,10 @@ def load_star(
     """
     check_load_id(load_id)
     before = Star.read(warehouse).row_counts()
-    additions = new_members(warehouse, activities)
+    with log.step("DIMENSIONS", "find_new_names"):
+        additions = new_members(warehouse, activities)
 
-    def load(name: str):
+    def load(name: str) -> StepRecord:
         with log.step(name, "load") as record:
             record.rows_in = before[name]
             if name == FACT:

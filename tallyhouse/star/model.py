@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import utc_month
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.rows import fill_zero, zero_to_null
 from tallyhouse.operators.sets import stack, stack_labelled
 from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.schemas import ACTIVITY, AMOUNT, BIGINT, DAY, INSTANT, TEXT, struct
@@ -162,6 +163,11 @@ def as_activities(clean_tables: Iterable[DataFrame]) -> DataFrame:
     return conform(stack(clean_tables), ACTIVITY)
 
 
+def zero_as_missing(activities: DataFrame) -> DataFrame:
+    """Activities for consumers to whom zero means missing: an amount of 0 is null, and a null user is ``0``."""
+    return fill_zero(zero_to_null(activities, ["amount"]), ["user_id"])
+
+
 def category_names(
     activities: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS, keep: Sequence[str] = ()
 ) -> DataFrame:

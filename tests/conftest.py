@@ -21,6 +21,7 @@ def spark():
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs gain nothing from the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
         },
     )

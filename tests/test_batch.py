@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallyhouse.etl import specs
 from tallyhouse.etl.cleaning import clean, publish
 from tallyhouse.etl.specs import SpecError, read_specs
 from tallyhouse.etl.staging import LEDGER, QUARANTINE
+from tallyhouse.plans import sql
 from tallyhouse.plans.cleaning import run_audit_log
 from tallyhouse.run_log import TABLE as RUN_LOG
 from tallyhouse.run_log import RunLog
@@ -22,7 +24,7 @@ from tallyhouse.star import loading
 from tallyhouse.star.export import read_export
 from tallyhouse.star.model import FACT, USERS
 from tests.awkward_data import SPEC_FILE
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, run_sql
 from tests.files import DELIVERY, DEPOSIT_HEADER, write_files
 
 STANDARD = list(specs.STANDARD.values())
@@ -132,6 +134,19 @@ def test_a_directory_becomes_raw_and_final_tables(source, warehouse):
     )
 
 
+def test_plain_files_load_like_their_archived_lines(spark, data_dir, tmp_path, warehouse):
+    files = {}
+    for line in pq.read_table(f"{data_dir}/source_lines.parquet").sort_by("seq").to_pylist():
+        files.setdefault(f"{line['folder']}/{line['file_name']}", []).append(line["line_text"])
+    spec_table = spark.read.parquet(f"{data_dir}/cleaning_specs.parquet")
+    source = CsvDirectory(write_files(tmp_path / "in", files))
+    star = load_directory(source, spec_table, warehouse, "1", zero_is_missing=True)
+    expected = f"""SELECT * EXCLUDE (user_known)
+                   REPLACE (nullif(amount, 0) AS amount, coalesce(user_id, '0') AS user_id)
+                   FROM ({sql.statement("files_to_star")})"""
+    assert_rows(star.activities(), run_sql(expected, data_dir))
+
+
 def test_a_table_without_a_declared_schema_gets_an_inferred_one(tmp_path, warehouse):
     files = {
         "1/fee.csv": ["id,tier,rate,the.note,event_timestamp", "1,2,3,NA,2020-01-01 00:00:00", "x,2,3,,"],

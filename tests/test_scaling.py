@@ -2,9 +2,12 @@
 
 import io
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import redirect_stdout
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,13 +17,14 @@ from tallyhouse import scratch
 from tallyhouse.operators.joins import as_of_join, lookup_join
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sizing import BROADCAST_LIMIT_SETTING, HEAVY_KEY_SETTING, is_small
+from tallyhouse.plans import sql
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.reports import risk
 from tallyhouse.star import questions
 from tallyhouse.star.loading import load_activities
 from tallyhouse.star.model import Star, as_activities
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, run_sql
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -103,6 +107,26 @@ def test_a_question_about_a_day_prunes_the_stored_fact(spark, awkward_dir, wareh
     assert "USER_ID" not in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("job", ["rapid_withdrawals", "upsert_dimensions", "stream_last_login"])
+def test_results_survive_the_loss_of_shuffle_output(spread_out, awkward_dir, job):
+    environment = spread_out._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(lambda: JOBS[job](spread_out, awkward_dir).toArrow())
+        while wait([result], timeout=1.5).not_done:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(result.result(), run_sql(sql.statement(job), awkward_dir))
+
+
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(scratch.materialize(spark.range(1), "test").inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch.short_lived_scratch(spark):
+        inside = stored_file()
+    assert before.exists() and stored_file().exists() and not inside.exists()
+
+
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default: {"spark.checkpoint.dir": str(tmp_path)}[key])
     assert scratch.scratch_dir(spark, "test").startswith(f"file:{tmp_path}/")
