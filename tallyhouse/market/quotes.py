@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import order_book
@@ -42,11 +42,16 @@ def quotes(
     )
 
 
+def with_thresholds(quote_rows: DataFrame, thresholds: Collection[float]) -> DataFrame:
+    """Each quote once per distinct ``threshold``."""
+    distinct = F.lit(sorted({float(threshold) for threshold in thresholds})).cast("array<double>")
+    return quote_rows.withColumn("threshold", F.explode(distinct))
+
+
 def alerts(quote_rows: DataFrame, thresholds: Collection[float]) -> DataFrame:
     """One row per quote and threshold, in percent, that its spread strictly exceeds."""
-    levels = F.lit(sorted({float(threshold) for threshold in thresholds})).cast("array<double>")
     return (
-        quote_rows.withColumn("threshold", F.explode(levels))
+        with_thresholds(quote_rows, thresholds)
         .where("spread > threshold")
         .selectExpr("seq", "threshold", "captured_at AS orderbook_timestamp", "book", "bid", "ask", "spread")
     )
@@ -70,7 +75,7 @@ def feed_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def _top_of_book() -> list:
+def _top_of_book() -> list[Column]:
     return [
         order_book.is_whole("document").alias("is_whole"),
         order_book.finite_number(order_book.top_price("document", "bids")).alias("bid"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_SECOND, cell_start, utc_date, utc_month
 from tallyhouse.functions.naming import named
-from tallyhouse.market.quotes import WATCHED_BOOKS, quotes
+from tallyhouse.market.quotes import WATCHED_BOOKS, quotes, with_thresholds
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.moments import trailing_moments
 from tallyhouse.operators.ordered import running
@@ -48,6 +48,23 @@ def spread_quantiles(quote_rows: DataFrame) -> DataFrame:
     return tail_quantiles(by_month, ["book", "capture_month"], "spread", count_as="n_quotes")
 
 
+def threshold_backtest(quote_rows: DataFrame, thresholds: Collection[float]) -> DataFrame:
+    """How many alerts each threshold would have raised per book, on how many days, and how many on the worst."""
+    days = (
+        with_thresholds(quote_rows, thresholds)
+        .groupBy("book", "threshold", utc_date("captured_at"))
+        .agg(*named(quotes="count(*)", alerts="count_if(spread > threshold)"))
+    )
+    return days.groupBy("book", "threshold").agg(
+        *named(
+            n_alerts="sum(alerts)",
+            alert_share="sum(alerts) / sum(quotes)",
+            days_with_alerts="count_if(alerts > 0)",
+            most_in_a_day="max(alerts)",
+        )
+    )
+
+
 def time_weighted_spread(
     quote_rows: DataFrame, wide: float = WIDE_SPREAD, stale_seconds: int = STALE_SECONDS
 ) -> DataFrame:

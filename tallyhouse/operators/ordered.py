@@ -32,9 +32,11 @@ def running(
     End ``order`` with a unique column: rows that tie cannot be cut apart. ``rows`` is computed once.
     """
     totals, previous = totals or {}, previous or {}
-    stored = materialize(rows.withColumns({**totals, **previous}), "ordered")
+    rows = rows.withColumns({**totals, **previous})
     if not keys:
-        return _accumulate_in_ranges(stored, keys, order, totals, previous)
+        one_key = materialize(rows.withColumn("_all", F.lit(True)), "ordered")
+        return _accumulate_in_ranges(one_key, ["_all"], order, totals, previous).drop("_all")
+    stored = materialize(rows, "ordered")
     heavy = [row._key_hash for row in heavy_keys(stored, keys).collect()]
     if not heavy:
         return _accumulate(stored, keys, order, totals, previous)

@@ -1,5 +1,7 @@
 """Order books in batch."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.market import cross_rates, depth, quotes, series
@@ -8,6 +10,9 @@ from tallyhouse.scratch import scratch_dir
 from tallyhouse.sources import spread_files
 from tallyhouse.sources.responses import land_responses, read_responses
 
+# Spreads, in percent, to try as alert thresholds unless others are given.
+CANDIDATE_THRESHOLDS = (0.1, 0.25, 0.5, 1.0, 2.0, 5.0)
+
 
 def spread_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the daily spread files from the stored responses, and return the stored records."""
@@ -57,6 +62,13 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.spread_quantiles(Dataset(spark, data_dir).quotes())
 
 
+def alert_threshold_backtest(
+    spark: SparkSession, data_dir: str, thresholds: Collection[float] = CANDIDATE_THRESHOLDS
+) -> DataFrame:
+    """How noisy each candidate alert threshold would have been."""
+    return series.threshold_backtest(Dataset(spark, data_dir).quotes(), thresholds)
+
+
 def implied_cross_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of btc in usd that the two watched books imply at each tick."""
     return cross_rates.implied_rate(Dataset(spark, data_dir).responses())

@@ -20,6 +20,11 @@ def running_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return money.running_net_position(Dataset(spark, data_dir).transactions())
 
 
+def overdrawn_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who withdrew more of a currency than they had deposited, which points to lost deposits or to trades."""
+    return money.overdrawn_positions(Dataset(spark, data_dir).transactions())
+
+
 def withdrawal_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals per currency by month, interface and status, with all subtotals."""
     return money.withdrawal_cube(Dataset(spark, data_dir).activities("WITHDRAWAL"))

@@ -39,6 +39,17 @@ def orphan_activity_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_users(data.activities(), data.known_users())
 
 
+def orphan_user_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The damaged user ids whose account can be told for certain, with the activity that repairing them recovers."""
+    data = Dataset(spark, data_dir)
+    return quality.orphan_repairs(data.activities(), data.known_users())
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's deposits, withdrawals and logins against the usual for its weekday, to notice lost deliveries."""
+    return quality.daily_volumes(Dataset(spark, data_dir).activities())
+
+
 def unresolved_dimension_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category names that the next fact load needs new ids for."""
     data = Dataset(spark, data_dir)

@@ -44,6 +44,16 @@ def running_net_position(transactions: DataFrame) -> DataFrame:
     return running(entries, ["user_id", "currency"], order, totals={"net_position": F.col("signed_amount")})
 
 
+def overdrawn_positions(transactions: DataFrame) -> DataFrame:
+    """The positions that a withdrawal left below zero: when that first happened, how often, and how far."""
+    return (
+        running_net_position(transactions)
+        .where("net_position < 0 AND signed_amount < 0")
+        .groupBy("user_id", "currency")
+        .agg(*named(first_overdraft="min(event_timestamp)", n_overdrafts="count(*)", lowest="min(net_position)"))
+    )
+
+
 def withdrawal_cube(withdrawals: DataFrame) -> DataFrame:
     """Withdrawals per currency for every combination of month, interface and status; null stands for all."""
     axes = ["event_month", "interface", "tx_status"]

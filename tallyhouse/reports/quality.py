@@ -141,6 +141,36 @@ def orphan_users(activities: DataFrame, known_users: DataFrame) -> DataFrame:
     )
 
 
+def orphan_repairs(activities: DataFrame, known_users: DataFrame) -> DataFrame:
+    """The orphan ids that differ only in case or outer spaces from exactly one known id, ``known_user_id``."""
+    plain_id = F.lower(F.trim("user_id"))
+    candidates = (
+        known_users.groupBy(plain_id.alias("plain_id"))
+        .agg(*named(known_user_id="min(user_id)", spellings="count(*)"))
+        .where("spellings = 1")
+    )
+    orphans = orphan_users(activities, known_users).withColumn("plain_id", plain_id)
+    return orphans.join(candidates, "plain_id").select("user_id", "known_user_id", "n_activities")
+
+
+def daily_volumes(activities: DataFrame, weeks: int = 8) -> DataFrame:
+    """Each day's number of activities of each kind, against the ``usual`` one of that weekday in the weeks before.
+
+    A ``ratio`` far below 1 points to a missing delivery, so days without any activity are listed too.
+    """
+    counts = activities.groupBy("event_name", utc_date("event_timestamp").alias("event_date")).count()
+    counts = materialize(counts, "volumes")
+    spans = counts.groupBy("event_name").agg(*named(days="sequence(min(event_date), max(event_date))"))
+    same_weekday = Window.partitionBy("event_name", F.dayofweek("event_date")).orderBy("event_date")
+    return (
+        spans.selectExpr("event_name", "explode(days) AS event_date")
+        .join(counts, ["event_name", "event_date"], "left")
+        .selectExpr("event_name", "event_date", "nvl(count, 0) AS n_rows")
+        .withColumn("usual", F.avg("n_rows").over(same_weekday.rowsBetween(-weeks, -1)))
+        .withColumn("ratio", F.try_divide("n_rows", "usual"))
+    )
+
+
 def unresolved_names(activities: DataFrame, members: DataFrame) -> DataFrame:
     """The category names that have no surrogate id among ``members`` yet, and the activities that wait for each."""
     return (

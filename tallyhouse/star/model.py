@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import utc_month
@@ -116,9 +117,13 @@ class Star:
 
     def to_facts(self, activities: DataFrame) -> DataFrame:
         """Swap the activities' names for ids. A null name gives a null id; a name without an id fails the job."""
+        # The event name of a single table is a constant, which Spark would fold into a nested-loop join.
+        activities = activities.withColumn("event_name", F.expr("explode(array(event_name))"))
         keys = []
         for dim in self.dimensions:
-            activities = activities.join(self._lookup(dim, dim.name), dim.name, "left")
+            # A name that is stored twice gets its lower id; joining both would repeat its facts.
+            ids = self.tables[dim.table].groupBy(dim.name_column).min("ID").toDF(dim.name, dim.key)
+            activities = activities.join(broadcast_if_small(ids), dim.name, "left")
             keys.append(
                 f"""CASE WHEN {dim.key} IS NULL AND {dim.name} IS NOT NULL
                          THEN raise_error(concat('{dim.table} has no id for ', {dim.name}))
@@ -131,7 +136,8 @@ class Star:
         """The fact with its names in the given dimensions, or in all. An inner join drops facts that lack one."""
         facts = self.tables[FACT]
         for dim in dimensions or self.dimensions:
-            facts = facts.join(self._lookup(dim, dim.name_column), dim.key, how)
+            names = self.tables[dim.table].toDF(dim.key, dim.name_column)
+            facts = facts.join(broadcast_if_small(names), dim.key, how)
         return facts
 
     def activities(self) -> DataFrame:
@@ -154,9 +160,6 @@ class Star:
         for name, rows in self.tables.items():
             rows.createOrReplaceTempView(name)
 
-    def _lookup(self, dimension: Dimension, name_as: str) -> DataFrame:
-        return broadcast_if_small(self.tables[dimension.table].toDF(dimension.key, name_as))
-
 
 def as_activities(clean_tables: Iterable[DataFrame]) -> DataFrame:
     """Stack clean deposits, withdrawals and logins in the shape of `schemas.ACTIVITY`."""

@@ -99,6 +99,11 @@ def test_no_filter_parses_a_body_again(spark, awkward_dir, job):
     assert len(parsing) == 1 and "Project" in parsing[0] and parsing[0].count("parseJson") == 1
 
 
+@pytest.mark.parametrize("job", ["last_login", "deposit_total_by_currency", "approx_heavy_users", "linked_accounts"])
+def test_every_join_is_on_keys(spark, awkward_dir, job):
+    assert not re.search("NestedLoop|Cartesian", plan_of(JOBS[job](spark, awkward_dir)))
+
+
 def test_a_question_about_a_day_prunes_the_stored_fact(spark, awkward_dir, warehouse):
     load_activities(warehouse, Dataset(spark, awkward_dir).transactions(), "1")
     plan = plan_of(questions.deposit_total_by_currency(Star.read(warehouse), date(2020, 10, 12)), "formatted")

@@ -45,6 +45,12 @@ def test_seeding_leaves_a_loaded_star_alone(frame, warehouse, activities):
     assert_rows(warehouse.star("CURRENCY_DIM").read(), [(1, "btc")])
 
 
+def test_a_name_stored_twice_repeats_no_fact(frame, warehouse, activities):
+    loading.seed_star(warehouse, frame(MEMBERS, [(4, "currency", "mxn"), (2, "currency", "mxn")]))
+    loading.load_activities(warehouse, activities(*deposits_in("mxn")), "1")
+    assert_rows(Star.read(warehouse).named_facts().select("currency_id", "currency_name"), [(2, "mxn")])
+
+
 def test_users_are_added_once(frame, warehouse):
     for delivered in (["ana", "ana", None], ["ana", "Ana", "ana "], ["Ana"]):
         loading.extend_users(warehouse, frame("user_id string", [(user,) for user in delivered]))
