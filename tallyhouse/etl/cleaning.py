@@ -8,12 +8,13 @@ event name is set, so a login keeps its type.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tallyhouse.etl.specs import Spec, check_specs
-from tallyhouse.functions.naming import named
+from tallyhouse.functions.naming import named, quoted
 from tallyhouse.operators.columns import rename_columns, tag, uppercase_columns
-from tallyhouse.operators.rows import drop_negatives, fill_zero, keep_allowed, keep_first
+from tallyhouse.operators.rows import any_missing, drop_negatives, fill_zero, keep_allowed, keep_first, keep_first_if
 from tallyhouse.run_log import RunLog
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.tables import Warehouse
@@ -36,12 +37,34 @@ STEPS = {
     "event_name": Step("EVENT_NAME", lambda rows, spec: tag(rows, "event_name", spec.event_name)),
     LAST_STEP: Step("FINAL", lambda rows, spec: uppercase_columns(rows)),
 }
+_DROPPING_STEPS = {"dedup", "drop_negatives", "login_filter"}
+
+
+def flaw(raw: DataFrame, spec: Spec) -> Column:
+    """Why the spec's filters would drop a raw row, whatever other copies it has; null if they would keep it."""
+    steps = spec.enabled_steps
+    if "login_filter" in steps:
+        return F.when(F.col("event_name").isin(*spec.login_types), None).otherwise("not_login")
+    if "drop_negatives" not in steps:
+        return F.expr("string(NULL)")
+    required = raw.columns if spec.drop_incomplete else [spec.amount_column]
+    if "fill_na" in steps:
+        required = [name for name in required if name.lower() != spec.amount_column.lower()]
+    return F.expr(
+        f"""CASE WHEN {quoted(spec.amount_column)} < 0 THEN 'negative_amount'
+                 WHEN {any_missing(raw, required)} THEN 'missing_value' END"""
+    )
+
 
+def clean(raw: DataFrame, spec: Spec, dedup: bool = True) -> DataFrame:
+    """The rows that `publish` would store, as a plan. Without ``dedup`` the plan works row by row.
 
-def clean(rows: DataFrame, spec: Spec, dedup: bool = True) -> DataFrame:
-    """Apply the spec's steps without storing anything. Without ``dedup`` they all work row by row."""
-    for step in spec.enabled_steps:
-        if dedup or step != "dedup":
+    Rows are judged before the shuffle, so the columns that only the filters need are not shuffled.
+    """
+    steps, is_sound = spec.enabled_steps, F.isnull(flaw(raw, spec))
+    rows = keep_first_if(raw, [spec.id_column], is_sound) if dedup and "dedup" in steps else raw.where(is_sound)
+    for step in steps:
+        if step not in _DROPPING_STEPS:
             rows = STEPS[step].apply(rows, spec)
     return rows
 

@@ -29,6 +29,20 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> Data
     return first_n(rows, keys, [quoted(order)], 1, place="_copy").drop("_copy")
 
 
+def keep_first_if(rows: DataFrame, keys: Sequence[str], condition: Column, order: str = "seq") -> DataFrame:
+    """The same as `keep_first` followed by a filter, with less to shuffle.
+
+    A row that fails the condition only has to hide its later copies, so it travels as its key and order alone.
+    """
+    needed = {name.lower() for name in (*keys, order)}
+    columns = [
+        quoted(name) if name.lower() in needed else f"if(_passes, {quoted(name)}, NULL) AS {quoted(name)}"
+        for name in rows.columns
+    ]
+    slim = rows.withColumn("_passes", condition).selectExpr(*columns, "_passes")
+    return keep_first(slim, keys, order).where("_passes").drop("_passes")
+
+
 def keep_allowed(rows: DataFrame, column: str, allowed: Collection) -> DataFrame:
     """Keep the rows whose value in ``column`` is exactly one of ``allowed``. Nulls are dropped."""
     return rows.where(F.col(quoted(column)).isin(*allowed))
@@ -36,12 +50,16 @@ def keep_allowed(rows: DataFrame, column: str, allowed: Collection) -> DataFrame
 
 def drop_negatives(rows: DataFrame, column: str, drop_incomplete: bool = True) -> DataFrame:
     """Keep the rows with a number of at least 0 in ``column`` and, by default, no null in any column."""
+    incomplete = any_missing(rows, rows.columns if drop_incomplete else [column])
+    return rows.where(f"{quoted(column)} >= 0 AND NOT ({incomplete})")
+
+
+def any_missing(rows: DataFrame, columns: Collection[str]) -> str:
+    """A SQL test for a null, or a NaN, in any of the columns."""
     floats = {field.name.lower() for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)}
-    checked = rows.columns if drop_incomplete else [column]
-    tests = [f"{quoted(column)} >= 0"]
-    tests += [f"{quoted(name)} IS NOT NULL" for name in checked]
-    tests += [f"NOT isnan({quoted(name)})" for name in checked if name.lower() in floats]
-    return rows.where(" AND ".join(tests))
+    tests = [f"{quoted(name)} IS NULL" for name in columns]
+    tests += [f"isnan({quoted(name)})" for name in columns if name.lower() in floats]
+    return " OR ".join(tests) or "false"
 
 
 def fill_zero(rows: DataFrame, columns: Collection[str] | None = None) -> DataFrame:

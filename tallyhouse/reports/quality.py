@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.etl.specs import LOGIN_TYPES
+from tallyhouse.etl.cleaning import flaw
+from tallyhouse.etl.specs import STANDARD
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.joins import lookup_join
@@ -21,15 +22,7 @@ _ID = ["table_name", "id"]
 
 def with_flaws(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Stack raw activity tables, adding ``table_name`` and ``flaw``: why cleaning would drop the row by itself."""
-    judged = {}
-    for table_name, rows in raw.items():
-        if table_name == "EVENT":
-            flaw = F.when(F.col("event_name").isin(*LOGIN_TYPES), None).otherwise("not_login")
-        else:
-            required = [name for name in schemas.BY_TABLE[table_name].names if name != "amount"]
-            missing = " OR ".join(f"{name} IS NULL" for name in required)
-            flaw = F.expr(f"CASE WHEN amount < 0 THEN 'negative_amount' WHEN {missing} THEN 'missing_value' END")
-        judged[table_name] = rows.withColumn("flaw", flaw)
+    judged = {name: rows.withColumn("flaw", flaw(rows, STANDARD[name])) for name, rows in raw.items()}
     return stack_labelled(judged, "table_name")
 
 

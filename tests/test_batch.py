@@ -53,6 +53,15 @@ def test_a_bad_first_copy_hides_a_good_one_and_null_amounts_become_zero(deposits
     assert_rows(clean(cleaned, specs.DEPOSIT), cleaned)
 
 
+@pytest.mark.parametrize("drop_incomplete", [True, False])
+@pytest.mark.parametrize("left_out", [None, "dedup", "fill_na", "drop_negatives"])
+def test_cleaning_as_one_plan_equals_cleaning_step_by_step(deposits, warehouse, left_out, drop_incomplete):
+    steps = tuple(step for step in specs.DEPOSIT.steps if step != left_out)
+    spec = replace(specs.DEPOSIT, steps=steps, drop_incomplete=drop_incomplete)
+    [final] = publish(deposits, spec, warehouse, RunLog(warehouse)).values()
+    assert_rows(clean(deposits, spec), final)
+
+
 def test_steps_run_in_their_own_order_and_only_on_their_tables():
     listed = ("event_name", "drop_negatives", "login_filter", "dedup")
     assert replace(specs.DEPOSIT, steps=listed).enabled_steps == ["dedup", "drop_negatives", "event_name"]
