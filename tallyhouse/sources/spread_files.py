@@ -29,12 +29,20 @@ def batch_records(quotes: DataFrame) -> DataFrame:
     )
 
 
+def by_folder(records: DataFrame, folders: list[str]) -> DataFrame:
+    """Bring each folder's records together, so that it gets few files in whatever order they came.
+
+    Spark still splits a folder that is too large for one task.
+    """
+    return records.hint("rebalance", *map(F.col, folders))
+
+
 def replace_days(quotes: DataFrame, directory: str) -> None:
     """Rewrite the days on which ``quotes`` fall and leave the other days alone.
 
     Use a directory that no stream writes to: a stream lists its own files, and readers go by that list.
     """
-    records = daily_records(quotes).hint("rebalance", *map(F.col, DAY_FOLDERS))
+    records = by_folder(daily_records(quotes), DAY_FOLDERS)
     records.write.option("partitionOverwriteMode", "dynamic").partitionBy(*DAY_FOLDERS).json(directory, "overwrite")
 
 

@@ -14,6 +14,7 @@ from tallyhouse.etl.cleaning import clean
 from tallyhouse.functions.dates import utc_date, utc_month, within_days
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.sets import stack, stack_labelled
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.reports.risk import LOGIN_SPAN_SECONDS, login_spans, without_recent_login
 from tallyhouse.schemas import AMOUNT, BIGINT, DAY, INSTANT, INT, TEXT, TOTAL, struct
 from tallyhouse.sources.tables import Table, Warehouse
@@ -23,7 +24,9 @@ from tallyhouse.streaming.first_copies import for_each_first_copy
 from tallyhouse.streaming.schedule import Schedule
 from tallyhouse.streaming.upsert import MaintainedTable
 
-LAST_LOGINS = struct(user_id=TEXT, last_login=INSTANT, login_type=TEXT, n_logins=BIGINT, seq=BIGINT, bucket=INT)
+LAST_LOGINS = struct(
+    user_id=TEXT, last_login=INSTANT, login_type=TEXT, n_logins=BIGINT, seq=BIGINT, buckets=INT, bucket=INT
+)
 DEPOSIT_TOTALS = struct(event_date=DAY, currency_name=TEXT, n_deposits=BIGINT, total_amount=TOTAL, event_year=INT)
 FLAGGED_WITHDRAWALS = struct(
     id=BIGINT, user_id=TEXT, event_timestamp=INSTANT, amount=AMOUNT, currency=TEXT, interface=TEXT, event_month=DAY
@@ -57,20 +60,23 @@ def feed_star(streams: Mapping[str, DataFrame], warehouse: Warehouse, schedule:
     for_each_clean_batch(streams, load, schedule)
 
 
-def maintain_last_logins(events: DataFrame, table: Table, schedule: Schedule, buckets: int = 8) -> None:
+def maintain_last_logins(events: DataFrame, table: Table, schedule: Schedule) -> None:
     """Keep one `LAST_LOGINS` row per user. A late login is counted but never moves the last one back.
 
-    A batch rewrites the hash buckets of its users. Keep ``buckets`` the same for the life of the table.
+    A batch rewrites the hash buckets of its users. A new table gets one bucket per shuffle partition, and records
+    that number so that a user stays in one bucket whatever a later session is set to.
     """
+    recorded = table.read(LAST_LOGINS).select("buckets").first()
+    buckets = recorded.buckets if recorded else shuffle_partitions(events)
     target = MaintainedTable(table, LAST_LOGINS, schedule)
     latest = {name: f"max_by({name}, struct(last_login, seq))" for name in ("last_login", "login_type", "seq")}
 
     def upsert(batch: dict[str, DataFrame], batch_id: int) -> None:
         logins = batch["EVENT"].dropna(subset=["user_id", "event_timestamp"])
-        changes = logins.select(
-            "*", *named(last_login="event_timestamp", n_logins="1", bucket=f"pmod(xxhash64(user_id), {buckets:d})")
+        changes = logins.withColumn("buckets", F.lit(buckets)).select(
+            "*", *named(last_login="event_timestamp", n_logins="1", bucket="pmod(xxhash64(user_id), buckets)")
         )
-        target.upsert(batch_id, changes, ["user_id"], latest | {"n_logins": "sum(n_logins)"})
+        target.upsert(batch_id, changes, ["user_id", "buckets"], latest | {"n_logins": "sum(n_logins)"})
 
     for_each_clean_batch({"EVENT": events}, upsert, schedule)
 

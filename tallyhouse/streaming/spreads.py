@@ -87,4 +87,5 @@ def maintain_latest_quotes(
 
 
 def _append_json(records: DataFrame, folders: list[str], output_dir: str, schedule: Schedule) -> None:
-    schedule.run(records.writeStream.format("json").partitionBy(*folders).option("path", output_dir))
+    writer = spread_files.by_folder(records, folders).writeStream.format("json")
+    schedule.run(writer.partitionBy(*folders).option("path", output_dir))

@@ -142,12 +142,14 @@ def test_totals_survive_a_crash_that_leaves_a_partition_half_replaced(land, tabl
     assert_rows(table.read().drop("event_year"), [(date(2020, 1, 1), "mxn", 2, 2)])
 
 
-def test_a_late_login_never_moves_the_last_login_back(land, table, schedule):
+def test_a_late_login_never_moves_the_last_login_back(land, table, schedule, monkeypatch):
     latest = datetime(2020, 5, 1)
     for row in ({"seq": 1, "id": 1, "event_timestamp": latest, "event_name": "2falogin"}, {"seq": 2, "id": 2}):
         events = land("EVENT", row)
         run_with_lost_commit(lambda events=events: activity.maintain_last_logins(events, table, schedule), schedule)
-    assert_rows(table.read().drop("seq", "bucket"), [("ana", latest, "2falogin", 2)])
+        # The next run is on a larger cluster, and must still find the user's bucket.
+        monkeypatch.setattr(activity, "shuffle_partitions", lambda _: 1_000)
+    assert_rows(table.read().drop("seq", "bucket"), [("ana", latest, "2falogin", 2, 8)])
 
 
 def test_a_late_login_clears_the_only_flag_of_the_next_month(land, table, schedule):
