@@ -1,4 +1,4 @@
-"""The batch jobs from end to end."""
+"""The batch jobs from end to end: cleaning, modelling, or both in one run."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
 from tallyhouse.etl.cleaning import publish_all, step_table_name
-from tallyhouse.etl.specs import ACTIVITY_TABLES, Spec, read_specs
+from tallyhouse.etl.specs import ACTIVITY_TABLES, STANDARD, Spec, read_specs
 from tallyhouse.etl.staging import stage
 from tallyhouse.run_log import RunLog
 from tallyhouse.scratch import short_lived_scratch
@@ -25,11 +25,26 @@ def clean_directory(
 
     Returns the final tables that got rows, by ``table_name``.
     """
-    specs = _as_specs(specs)
     with RunLog(warehouse) as log:
         return _stage_and_clean(source, specs, warehouse, log, keep_steps)
 
 
+def model_final_tables(
+    warehouse: Warehouse, load_id: str, export_dir: str | None = None, zero_is_missing: bool = False
+) -> Star:
+    """Load the final tables that the warehouse holds now into the star, and export it if asked to.
+
+    Give each delivery its own ``load_id``. Running a load again, whether or not it finished, leaves the same star.
+    ``zero_is_missing`` loads the facts by `zero_as_missing`.
+    """
+    stored = {table_name: warehouse.clean(step_table_name(table_name)) for table_name in STANDARD}
+    finals = {table_name: table.read() for table_name, table in stored.items() if table.exists()}
+    if not finals:
+        raise FileNotFoundError(f"There are no final tables in {warehouse.root}")
+    with RunLog(warehouse) as log:
+        return _model(finals, warehouse, log, load_id, export_dir, zero_is_missing)
+
+
 def load_directory(
     source: CsvDirectory,
     specs: DataFrame | Sequence[Spec],
@@ -39,40 +54,42 @@ def load_directory(
     keep_steps: bool = False,
     zero_is_missing: bool = False,
 ) -> Star:
-    """Take a directory of CSV files through the raw and clean layers into the star, and export it if asked to.
+    """`clean_directory`, then `model_final_tables`, as one run.
 
-    Give each delivery its own ``load_id``. Running a load again, whether or not it finished, leaves the same star.
     Only what this directory delivers is loaded, not the final tables that earlier deliveries left behind.
-    ``zero_is_missing`` loads the facts by `zero_as_missing`.
     """
     check_load_id(load_id)
-    specs = _as_specs(specs)
     with RunLog(warehouse) as log:
         finals = _stage_and_clean(source, specs, warehouse, log, keep_steps)
         log.flush()
-        activities = _activities(warehouse, finals)
-        if zero_is_missing:
-            activities = zero_as_missing(activities)
-        load_star(warehouse, activities, finals.get("USERS"), load_id, log)
-        star = Star.read(warehouse)
-        if export_dir:
-            export_star(star, export_dir, log)
-    return star
-
-
-def _as_specs(specs: DataFrame | Sequence[Spec]) -> Sequence[Spec]:
-    return read_specs(specs) if isinstance(specs, DataFrame) else specs
+        return _model(finals, warehouse, log, load_id, export_dir, zero_is_missing)
 
 
 def _stage_and_clean(
-    source: CsvDirectory, specs: Sequence[Spec], warehouse: Warehouse, log: RunLog, keep_steps: bool
+    source: CsvDirectory, specs: DataFrame | Sequence[Spec], warehouse: Warehouse, log: RunLog, keep_steps: bool
 ) -> dict[str, DataFrame]:
+    if isinstance(specs, DataFrame):
+        specs = read_specs(specs)
     with short_lived_scratch(warehouse.spark):
         raw = stage(source.read(warehouse.spark), specs, warehouse, log)
     published = publish_all(raw, specs, warehouse, log, keep_steps)
     return {table_name: published[step_table_name(table_name)] for table_name in raw}
 
 
-def _activities(warehouse: Warehouse, finals: Mapping[str, DataFrame]) -> DataFrame:
+def _model(
+    finals: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    log: RunLog,
+    load_id: str,
+    export_dir: str | None,
+    zero_is_missing: bool,
+) -> Star:
     delivered = [finals[name] for name in ACTIVITY_TABLES if name in finals]
-    return as_activities(delivered or [local_frame(warehouse.spark, [], schemas.ACTIVITY)])
+    activities = as_activities(delivered or [local_frame(warehouse.spark, [], schemas.ACTIVITY)])
+    if zero_is_missing:
+        activities = zero_as_missing(activities)
+    load_star(warehouse, activities, finals.get("USERS"), load_id, log)
+    star = Star.read(warehouse)
+    if export_dir:
+        export_star(star, export_dir, log)
+    return star

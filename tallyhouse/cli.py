@@ -2,12 +2,12 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.batch import clean_directory, load_directory
+from tallyhouse.batch import clean_directory, load_directory, model_final_tables
 from tallyhouse.etl.specs import LOGIN_TYPES, Spec, read_specs
 from tallyhouse.market.quotes import WATCHED_BOOKS, quotes
 from tallyhouse.plans.catalog import JOBS
@@ -52,10 +52,19 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "shared directory from which the job resumes"},
     "interval": {"type": float, "help": "seconds between polls; without it the job ends once it has caught up"},
     "duration": {"type": float, "help": "seconds after which to stop"},
-    "data": {"required": True, "help": "directory of the input tables"},
     "save": {"help": "new directory for the whole result as CSV; without it the first rows are shown"},
 }
+_BY_ANNOTATION = {
+    str: {"type": str},
+    str | None: {"type": str},
+    int: {"type": int},
+    float | None: {"type": float},
+    date: {"type": date.fromisoformat},
+    Collection[str]: {"nargs": "+"},
+    Collection[float]: {"nargs": "+", "type": float},
+}
 _SOURCE = ("source", "specs", "login-types", "warehouse")
+_LOAD = ("load-id", "zero-is-missing", "export")
 _FEED = ("landing", "books", "output")
 _SCHEDULE = ("checkpoint", "interval", "duration")
 
@@ -76,6 +85,11 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
     clean_directory(*_source(spark, options), keep_steps=options.keep_steps)
 
 
+def _model(spark: SparkSession, options: Namespace) -> None:
+    """Load the final tables that cleaning has left in the warehouse into the star."""
+    model_final_tables(Warehouse(spark, options.warehouse), options.load_id, options.export, options.zero_is_missing)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Stage and clean a directory of CSV files, and load them into the star."""
     choices = {"keep_steps": options.keep_steps, "zero_is_missing": options.zero_is_missing}
@@ -89,8 +103,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer a business question from the star."""
-    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.question)}
-    return options.question(_star(spark, options), **arguments)
+    return options.function(_star(spark, options), **_arguments(options))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -118,7 +131,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the ready-made jobs on a folder of input tables."""
-    return options.job(spark, options.data)
+    return options.function(spark, **_arguments(options))
 
 
 def _source(spark: SparkSession, options: Namespace) -> tuple[CsvDirectory, list[Spec], Warehouse]:
@@ -137,39 +150,46 @@ def _star(spark: SparkSession, options: Namespace) -> Star:
     return Star.read(Warehouse(spark, options.warehouse))
 
 
-def _parameters(question: Callable) -> list[inspect.Parameter]:
-    """What a question takes besides the star."""
-    return list(inspect.signature(question).parameters.values())[1:]
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    """The parameters of a question or job that can be given on the command line."""
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation in _BY_ANNOTATION]
+
+
+def _arguments(options: Namespace) -> dict:
+    return {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.function)}
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_command(commands, _clean, *_SOURCE, "keep-steps")
-    _add_command(commands, _load, *_SOURCE, "keep-steps", "load-id", "zero-is-missing", "export")
+    _add_command(commands, _model, "warehouse", *_LOAD)
+    _add_command(commands, _load, *_SOURCE, "keep-steps", *_LOAD)
     _add_command(commands, _watch, *_SOURCE, *_SCHEDULE)
     _add_command(commands, _monitor, *_FEED, *_SCHEDULE, "ten-minute-batches")
     _add_command(commands, _alert, *_FEED, *_SCHEDULE, "thresholds")
     _add_command(commands, _backfill, *_FEED)
     _add_command(commands, _sql, "warehouse", "save").add_argument("statement")
+    _add_functions(_add_command(commands, _ask), QUESTIONS, "warehouse", "save")
+    _add_functions(_add_command(commands, _run), JOBS.values(), "save")
+    return parser
+
 
-    asked = _add_command(commands, _ask).add_subparsers(required=True, metavar="QUESTION")
-    for question in QUESTIONS:
-        command = _add_command(asked, question, "warehouse", "save")
-        command.set_defaults(action=_ask, question=question)
-        for parameter in _parameters(question):
+def _add_functions(parent: ArgumentParser, functions: Collection[Callable], *option_names: str) -> None:
+    """Give a command one subcommand per function, with an option for each of that function's parameters."""
+    choices = parent.add_subparsers(required=True, metavar="NAME")
+    for function in functions:
+        command = _add_command(choices, function, *option_names)
+        command.set_defaults(action=parent.get_default("action"), function=function)
+        for parameter in _parameters(function):
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
-                type={date: date.fromisoformat, int: int}.get(parameter.annotation, str),
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
+                **_BY_ANNOTATION[parameter.annotation],
             )
 
-    jobs = _add_command(commands, _run).add_subparsers(required=True, metavar="JOB")
-    for job in JOBS.values():
-        _add_command(jobs, job, "data", "save").set_defaults(action=_run, job=job)
-    return parser
-
 
 def _add_command(commands, action: Callable, *option_names: str) -> ArgumentParser:
     summary = action.__doc__.partition("\n")[0]

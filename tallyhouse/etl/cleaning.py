@@ -26,6 +26,7 @@ class Step(NamedTuple):
 
 
 LAST_STEP = "uppercase_columns"
+# Each step by its name in a spec, with the suffix of the table that holds its result.
 STEPS = {
     "dedup": Step("DEDUP", lambda rows, spec: keep_first(rows, [spec.id_column])),
     "fill_na": Step("FILLNA", lambda rows, spec: fill_zero(rows, [spec.amount_column])),

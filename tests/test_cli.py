@@ -16,8 +16,14 @@ def run(spark):
     return call
 
 
-def test_load_then_ask(spark, run, tmp_path, warehouse, capsys):
-    run("load", source=write_files(tmp_path / "in", DELIVERY), specs=SPEC_FILE, warehouse=warehouse.root, load_id="a")
+@pytest.mark.parametrize("in_one_run", [True, False])
+def test_load_then_ask(spark, run, tmp_path, warehouse, capsys, in_one_run):
+    delivery = {"source": write_files(tmp_path / "in", DELIVERY), "specs": SPEC_FILE, "warehouse": warehouse.root}
+    if in_one_run:
+        run("load", **delivery, load_id="a")
+    else:
+        run("clean", **delivery)
+        run("model", warehouse=warehouse.root, load_id="a")
     saved = str(tmp_path / "answer")
     run("ask", "frequent_depositors", warehouse=warehouse.root, day="2020-03-01", more_than=1, save=saved)
     assert_rows(spark.read.csv(saved, header=True), [("ana", "2")])
@@ -43,6 +49,7 @@ def test_the_monitor_and_the_backfill_write_the_same_records(spark, run, tmp_pat
     assert_rows(live, rebuilt)
 
 
-def test_run_a_ready_made_job(run, awkward_dir, capsys):
-    run("run", "route_files_to_specs", data=awkward_dir)
-    assert "no_spec" in capsys.readouterr().out
+def test_a_ready_made_job_takes_its_parameters(spark, run, awkward_dir, tmp_path, capsys):
+    run("run", "spread_alerts_stream", data_dir=awkward_dir, thresholds=7, output_dir=tmp_path / "alerts")
+    assert "btc_mxn" in capsys.readouterr().out
+    assert_rows(spark.read.parquet(str(tmp_path / "alerts")).select("threshold").distinct(), [(7,)])
