@@ -11,11 +11,12 @@ from tallyhouse.etl import specs
 from tallyhouse.etl.cleaning import clean, publish_all
 from tallyhouse.etl.inference import infer_column_types
 from tallyhouse.etl.staging import QUARANTINE, route_files, schema_drift, stage
-from tallyhouse.functions.naming import named, quoted
+from tallyhouse.functions.naming import named
 from tallyhouse.operators import rows as row_operators
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.sets import stack, stack_labelled
 from tallyhouse.plans.dataset import Dataset
+from tallyhouse.reports.quality import table_sizes
 from tallyhouse.run_log import RunLog
 from tallyhouse.session import local_frame
 from tallyhouse.sources.tables import Warehouse
@@ -93,16 +94,7 @@ def clean_logins(
 def cleaning_step_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the result of every cleaning step, and count the rows and null cells of each stored table."""
     tables, _ = _publish(Dataset(spark, data_dir), list(specs.STANDARD.values()), output_dir, keep_steps=True)
-    tallies = [
-        rows.selectExpr(
-            f"'{name}' AS table_name",
-            "1 AS n_rows",
-            " + ".join(f"int({quoted(column)} IS NULL)" for column in rows.columns) + " AS n_nulls",
-        )
-        for name, rows in tables.items()
-    ]
-    zeros = local_frame(spark, [(name, 0, 0) for name in tables], tallies[0].schema)
-    return stack([zeros, *tallies]).groupBy("table_name").agg(*named(n_rows="sum(n_rows)", n_nulls="sum(n_nulls)"))
+    return table_sizes(tables)
 
 
 def run_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,7 +106,7 @@ def run_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def drop_negatives_keep_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean withdrawals leniently: a row that lacks a value is marked ``incomplete`` instead of being dropped."""
     kept = clean(Dataset(spark, data_dir).table("raw_withdrawals"), replace(specs.WITHDRAWAL, drop_incomplete=False))
-    incomplete = " OR ".join(f"{name} IS NULL" for name in schemas.WITHDRAWAL.names)
+    incomplete = row_operators.any_missing(kept, kept.columns)
     return kept.select("seq", *schemas.WITHDRAWAL.names, *named(incomplete=incomplete))
 
 

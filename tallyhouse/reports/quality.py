@@ -9,7 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.etl.cleaning import flaw
 from tallyhouse.etl.specs import STANDARD
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.naming import named
+from tallyhouse.functions.naming import named, quoted
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.rows import keep_first
 from tallyhouse.operators.sets import in_exactly_one, stack, stack_labelled
@@ -96,6 +96,17 @@ def late_arrivals(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows and of null cells in each table."""
+
+    def size(rows: DataFrame) -> DataFrame:
+        nulls = " + ".join(f"count(*) - count({quoted(name)})" for name in rows.columns)
+        return rows.agg(*named(n_rows="count(*)", n_nulls=nulls))
+
+    sizes = stack_labelled({name: size(rows) for name, rows in tables.items()}, "table_name")
+    return sizes.select("table_name", "n_rows", "n_nulls")
+
+
 def column_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows, nulls, distinct values and the most frequent value, from one scan of each table."""
     cells, columns = {}, []

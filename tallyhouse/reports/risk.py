@@ -11,6 +11,7 @@ from tallyhouse.functions.naming import named
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import as_of_join, lookup_join
 from tallyhouse.operators.ordered import running
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.scratch import materialize
 
 FIAT_CURRENCIES = ("mxn", "usd")
@@ -24,7 +25,7 @@ def preceding_login(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
 
 
 def login_spans(logins: DataFrame) -> DataFrame:
-    """The first and last login of each user per clock hour: all that `without_recent_login` needs to know."""
+    """The first and last login of each user per clock hour: all that `mark_recent_login` needs to know."""
     return (
         logins.dropna(subset=["user_id", "event_timestamp"])
         .groupBy("user_id", time_cell("event_timestamp", LOGIN_SPAN_SECONDS).alias("hour"))
@@ -32,18 +33,22 @@ def login_spans(logins: DataFrame) -> DataFrame:
     )
 
 
-def without_recent_login(withdrawals: DataFrame, spans: DataFrame) -> DataFrame:
-    """The withdrawals whose user had no login in the hour up to them. ``spans`` may list a user's hour twice.
+def mark_recent_login(withdrawals: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add ``logged_in``: whether the user had a login in the hour up to the withdrawal.
 
     If there is such a login, then the first of the withdrawal's clock hour or the last of the hour before is one.
+    ``spans`` may list a user's hour more than once.
     """
+    users = withdrawals.select("user_id").distinct()
+    if is_small(users) and not is_small(spans):
+        spans = spans.join(F.broadcast(users), "user_id", "left_semi")
     both_hours = "stack(2, hour, first_login, NULL, hour + 1, NULL, last_login) AS (hour, own, prior)"
     by_hour = spans.selectExpr("user_id", both_hours).groupBy("user_id", "hour")
     nearest = by_hour.agg(*named(own="min(own)", prior="max(prior)"))
     placed = withdrawals.withColumn("hour", time_cell("event_timestamp", LOGIN_SPAN_SECONDS))
-    cleared = f"own <= event_timestamp OR prior >= event_timestamp - INTERVAL {LOGIN_SPAN_SECONDS} SECONDS"
+    in_time = f"own <= event_timestamp OR prior >= event_timestamp - INTERVAL {LOGIN_SPAN_SECONDS} SECONDS"
     matched = lookup_join(placed, nearest, ["user_id", "hour"], spread_by="id", how="left")
-    return matched.where(f"({cleared}) IS NOT TRUE").select(*withdrawals.columns)
+    return matched.selectExpr(*withdrawals.columns, f"({in_time}) IS TRUE AS logged_in")
 
 
 def rapid_withdrawals(transactions: DataFrame, minutes: int = 60) -> DataFrame:

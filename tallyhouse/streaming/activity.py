@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.etl import specs
 from tallyhouse.etl.cleaning import clean
-from tallyhouse.functions.dates import utc_date, utc_month, within_days
+from tallyhouse.functions.dates import utc_date, within_days
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.sets import stack, stack_labelled
 from tallyhouse.operators.sizing import shuffle_partitions
-from tallyhouse.reports.risk import LOGIN_SPAN_SECONDS, login_spans, without_recent_login
+from tallyhouse.reports.risk import login_spans, mark_recent_login
 from tallyhouse.schemas import AMOUNT, BIGINT, DAY, INSTANT, INT, TEXT, TOTAL, struct
 from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.star.loading import load_activities
@@ -29,7 +29,7 @@ LAST_LOGINS = struct(
 )
 DEPOSIT_TOTALS = struct(event_date=DAY, currency_name=TEXT, n_deposits=BIGINT, total_amount=TOTAL, event_year=INT)
 FLAGGED_WITHDRAWALS = struct(
-    id=BIGINT, user_id=TEXT, event_timestamp=INSTANT, amount=AMOUNT, currency=TEXT, interface=TEXT, event_month=DAY
+    id=BIGINT, user_id=TEXT, event_timestamp=INSTANT, amount=AMOUNT, currency=TEXT, interface=TEXT, raised_in=BIGINT
 )
 
 
@@ -101,27 +101,34 @@ def flag_withdrawals_without_login(withdrawals: DataFrame, events: DataFrame, ta
     """Keep a `FLAGGED_WITHDRAWALS` row for each withdrawal whose user had no login in the hour up to it.
 
     A login clears a withdrawal however late it comes, which a watermarked stream join cannot do. Instead each
-    batch stores its logins condensed to hours, and checks anew the months that its own rows can affect.
+    batch stores its logins condensed to hours, clears earlier flags by its own logins, and checks its own
+    withdrawals against all logins. Flags are partitioned by the batch that raised them, so a batch adds one
+    partition and rewrites only those in which it clears a flag.
     """
     target = MaintainedTable(table, FLAGGED_WITHDRAWALS, schedule)
     all_spans = Table(table.spark, f"{schedule.checkpoint_dir}/login_spans")
 
-    def recheck(batch: dict[str, DataFrame], batch_id: int) -> None:
+    def match(batch: dict[str, DataFrame], batch_id: int) -> None:
         new_spans = all_spans.partition("batch_id", batch_id).replace(login_spans(batch["EVENT"]))
-        arrived = batch["WITHDRAWAL"].withColumn("event_month", utc_month("event_timestamp"))
-        months = _affected_months(arrived, new_spans)
+        days = _days_around(stack(rows.select("event_timestamp") for rows in batch.values()))
+        if days is None:
+            return
+        earlier = table.read(FLAGGED_WITHDRAWALS).where(f"raised_in < {batch_id:d}")
+        cleared = mark_recent_login(earlier.where(within_days("event_timestamp", *days)), new_spans).where("logged_in")
+        target.rewrite(batch_id, target.partitions_of(cleared), lambda flags: _flagged(flags, new_spans), deletes=True)
 
-        def still_flagged(flagged: DataFrame) -> DataFrame:
-            near = within_days("last_login", min(months) - timedelta(days=1), max(months) + timedelta(days=30))
-            candidates = flagged.unionByName(arrived.select(*flagged.columns))
-            return without_recent_login(candidates, all_spans.read(new_spans.schema).where(near))
+        spans = all_spans.read(new_spans.schema).where(within_days("last_login", *days))
+        raised = _flagged(batch["WITHDRAWAL"].select(*FLAGGED_WITHDRAWALS.names[:-1]), spans)
+        table.partition("raised_in", batch_id).replace(raised)
 
-        target.rewrite(batch_id, months, still_flagged, deletes=True)
+    for_each_clean_batch({"WITHDRAWAL": withdrawals, "EVENT": events}, match, schedule)
 
-    for_each_clean_batch({"WITHDRAWAL": withdrawals, "EVENT": events}, recheck, schedule)
 
+def _flagged(withdrawals: DataFrame, spans: DataFrame) -> DataFrame:
+    return mark_recent_login(withdrawals, spans).where("NOT logged_in").drop("logged_in")
 
-def _affected_months(withdrawals: DataFrame, spans: DataFrame) -> list[date]:
-    reach = f"explode(array(first_login, last_login + INTERVAL {LOGIN_SPAN_SECONDS} SECONDS)) AS event_timestamp"
-    moments = stack([withdrawals.select("event_timestamp"), spans.selectExpr(reach)])
-    return moments.agg(F.collect_set(utc_month("event_timestamp"))).first()[0]
+
+def _days_around(rows: DataFrame) -> tuple[date, date] | None:
+    """The day before the rows' first and the day after their last: no other day holds anything within their reach."""
+    first, last = rows.select(utc_date("event_timestamp").alias("day")).agg(F.min("day"), F.max("day")).first()
+    return None if first is None else (first - timedelta(days=1), last + timedelta(days=1))

@@ -117,7 +117,8 @@ def test_results_survive_the_loss_of_shuffle_output(spread_out, awkward_dir, job
     environment = spread_out._jvm.org.apache.spark.SparkEnv.get()
     with ThreadPoolExecutor(1) as pool:
         result = pool.submit(lambda: JOBS[job](spread_out, awkward_dir).toArrow())
-        while wait([result], timeout=1.5).not_done:
+        for _ in range(8):
+            wait([result], timeout=1)
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_rows(result.result(), run_sql(sql.statement(job), awkward_dir))
 

@@ -152,7 +152,7 @@ def test_a_late_login_never_moves_the_last_login_back(land, table, schedule, mon
     assert_rows(table.read().drop("seq", "bucket"), [("ana", latest, "2falogin", 2, 8)])
 
 
-def test_a_late_login_clears_the_only_flag_of_the_next_month(land, table, schedule):
+def test_late_logins_clear_flags_down_to_the_last(land, table, schedule):
     def deliver(withdrawals: list[dict], logins: list[dict]):
         feeds = land("WITHDRAWAL", *withdrawals), land("EVENT", *logins)
         run_with_lost_commit(lambda: activity.flag_withdrawals_without_login(*feeds, table, schedule), schedule)
@@ -162,6 +162,7 @@ def test_a_late_login_clears_the_only_flag_of_the_next_month(land, table, schedu
     too_early = {"seq": 1, "id": 1, "event_timestamp": datetime(2020, 1, 31, 22, 59, 59, 999_999)}
     assert_rows(deliver(withdrawals, [too_early]), [(2,), (6,)])
     assert_rows(deliver([], [{"seq": 2, "id": 2, "event_timestamp": datetime(2020, 1, 31, 23)}]), [(6,)])
+    assert_rows(deliver([], [{"seq": 3, "id": 3, "event_timestamp": datetime(2020, 6, 1)}]), [])
 
 
 def test_watched_files_are_staged_once_and_in_order_of_arrival(tmp_path, warehouse, schedule):
