@@ -4,6 +4,7 @@ A window over one user always follows an aggregation to days or months, so its s
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ KINDS = ("deposit", "withdrawal", "login")
 COUNT_BY_KIND = {f"n_{kind}s": f"count_if(event_name = '{kind}')" for kind in KINDS}
 # 2**14 registers: at most 16 KB a day, with a standard error of 0.8%.
 SKETCH_BITS = 14
+_MERGED_ESTIMATE = "hll_sketch_estimate(hll_union_agg(users))"
 
 
 def daily_kpis(activities: DataFrame) -> DataFrame:
@@ -163,5 +165,10 @@ def active_users_from_sketches(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr(f"stack(3, {periods}) AS (grain, period_start)", "users")
         .groupBy("grain", "period_start")
-        .agg(*named(approx_users="hll_sketch_estimate(hll_union_agg(users))"))
+        .agg(*named(approx_users=_MERGED_ESTIMATE))
     )
+
+
+def active_users_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
+    """Estimated active users from the first day to the last, both included, from daily sketches alone."""
+    return sketches.where(F.col("event_date").between(first, last)).agg(*named(approx_users=_MERGED_ESTIMATE))

@@ -1,5 +1,7 @@
 """Sketches and quantiles against exact answers."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from tallyhouse.operators.quantiles import tail_quantiles
 from tallyhouse.plans import engagement, market, money
 from tallyhouse.plans.dataset import Dataset
-from tallyhouse.reports.engagement import active_users_from_sketches, daily_user_sketches
+from tallyhouse.reports.engagement import active_users_between, active_users_from_sketches, daily_user_sketches
 from tests.comparing import assert_rows
 
 
@@ -59,3 +61,6 @@ def test_sketches_stay_small_and_count_a_returning_user_once(spark):
     assert all(len(row.users) < 17_000 for row in sketches.collect())
     for grain, _, users in active_users_from_sketches(sketches).collect():
         assert users == pytest.approx(300_000 if grain == "day" else 400_000, rel=0.03)
+    for first, expected in ((date(1970, 1, 1), 400_000), (date(1970, 1, 2), 300_000), (date(1970, 1, 3), 0)):
+        [[users]] = active_users_between(sketches, first, date(1970, 1, 9)).collect()
+        assert users == pytest.approx(expected, rel=0.03)

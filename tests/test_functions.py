@@ -1,3 +1,6 @@
+import csv
+import io
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -27,6 +30,17 @@ def test_split_fields_removes_quotes_and_nothing_else(frame):
     assert_maps(frame, split_fields, cases)
 
 
+def test_split_fields_reads_whatever_a_csv_writer_wrote(frame):
+    rng, cases = random.Random(0), {}
+    alphabet = 'a", \\\tü\u2028\U0001f600'
+    for _ in range(2_000):
+        fields = ["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(rng.randint(1, 4))]
+        line = io.StringIO()
+        csv.writer(line, lineterminator="", quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
+        cases[line.getvalue()] = fields
+    assert_maps(frame, split_fields, cases)
+
+
 def test_split_fields_refuses_broken_quoting(frame):
     assert_maps(frame, split_fields, dict.fromkeys(['"open', 'in"side', '"a"b', ' "a"', '"a\\"b"', '"""']))
 
