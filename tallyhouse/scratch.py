@@ -19,7 +19,7 @@ _short_lived: ContextVar[str | None] = ContextVar("short_lived", default=None)
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Name a new folder below ``spark.checkpoint.dir``. It is removed when the application exits, at the latest."""
-    return f"{_short_lived.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_short_lived.get() or application_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -49,17 +49,16 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
 
 def _shared_dir(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_dir(spark: SparkSession) -> str:
+    """This application's own folder in shared storage, which lasts until it exits."""
     with _lock:
         shared = _shared_dir(spark)
         if shared not in _folders:
