@@ -1,13 +1,14 @@
 """Mixing sources to target weights that change over the course of training.
 
-Training time runs from 0 to 1. A source's weight schedule is integrated twice over: its whole area sets how many words
-the source gives, and the area up to a time sets how many of them have been asked for by then. The source's documents
-stand in a shuffled queue, repeated as often as needed. Inverting the demand tells when each is called up, and the
-demand of all sources at that time is its position in the training stream. No step handles documents one by one in
-stream order, so the only global operation is a range sort.
+Training time is the share of the stream that has passed, from 0 to 1. A source's weight schedule is integrated: its
+whole area sets how many words the source gives, and the area up to a time how many of them are asked for by then.
+The source's documents stand in a shuffled queue, repeated as often as needed. Inverting the demand tells when each is
+called up, and the demand of all sources at that time is its position in the training stream. No step handles
+documents one by one in stream order, so the only global operation is a range sort.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ from tallyhouse.session import local_frame
 
 MAX_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
+_PACE_STEPS, _PACE_ROUNDS, _TINY = 128, 50, 1e-100
 _SOURCE_PLAN = "planned string, source_no int, source_size long, target double"
 
 
@@ -66,15 +68,6 @@ class WeightSchedule:
         areas = np.diff(times) * (weights[:-1] + weights[1:]) / 2
         return times[:-1], weights[:-1], np.diff(weights) / np.diff(times), np.cumsum(np.append(0, areas[:-1]))
 
-    def scaled_to(self, area: float) -> "WeightSchedule":
-        return WeightSchedule(self.times, tuple(np.multiply(self.weights, area / (self.area() or 1))))
-
-    @classmethod
-    def total(cls, schedules: Sequence["WeightSchedule"]) -> "WeightSchedule":
-        times = sorted({0, 1}.union(*(schedule.times for schedule in schedules)))
-        weights = sum((np.interp(times, each.times, each.weights) for each in schedules), np.zeros(len(times)))
-        return cls(tuple(times), tuple(weights))
-
 
 def capped_shares(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
     """Share ``budget`` by weight. What exceeds a cap is shared again among the others, until none is above its own."""
@@ -88,6 +81,20 @@ def capped_shares(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.nd
     return shares
 
 
+def at_even_pace(targets: Mapping[WeightSchedule, float]) -> dict[WeightSchedule, WeightSchedule]:
+    """Turn schedules into words per unit of time that add up to their ``targets``, and together to an even flow.
+
+    Weights are relative: while one rises, the others' shares fall. So the times and the schedules are rescaled in
+    turn (iterative proportional fitting). The targets are met exactly even where the schedules allow no even flow.
+    """
+    times = np.unique(np.concatenate([np.linspace(0, 1, _PACE_STEPS + 1), *(each.times for each in targets)]))
+    rates = np.array([np.interp(times, each.times, each.weights) for each in targets]).reshape(-1, len(times))
+    for _ in range(_PACE_ROUNDS):
+        rates /= np.maximum(rates.sum(axis=0), _TINY)
+        rates *= (list(targets.values()) / np.maximum(np.trapezoid(rates, times), _TINY))[:, None]
+    return {each: WeightSchedule(tuple(times), tuple(own)) for each, own in zip(targets, rates)}
+
+
 @dataclass(frozen=True)
 class Curriculum:
     """A planned mix. It holds no text; `arrange` fetches that.
@@ -160,21 +167,29 @@ def plan_curriculum(
         .where("demand <= target")
         .select("id", "key", "size", "epoch", "source_no", "demand")
     )
-    placed = _with_positions(uses, [schedule.scaled_to(target) for schedule, target in zip(schedules, targets)])
+    placed = _with_positions(uses, schedules, targets)
     sequence = materialize(placed.drop("source_no", "demand").orderBy("position", "key", "epoch"), "sequence")
     return Curriculum(documents.drop("source_no"), sequence, identity)
 
 
-def _with_positions(uses: DataFrame, demands: list[WeightSchedule]) -> DataFrame:
-    """``demands`` are the schedules in words per unit of time, by source number."""
-    overall = WeightSchedule.total(demands)
+def _with_positions(uses: DataFrame, schedules: list[WeightSchedule], targets: np.ndarray) -> DataFrame:
+    """Sources with the same schedule advance together, so they share one curve of demand."""
+    shared_targets = Counter()
+    for schedule, target in zip(schedules, targets):
+        shared_targets[schedule] += target
+    paced = at_even_pace(shared_targets)
+    demands = [paced[schedule] for schedule in schedules]
+    overall = WeightSchedule.ramp(0, 0)
+    if paced:
+        overall = WeightSchedule(demands[0].times, tuple(np.sum([each.weights for each in paced.values()], axis=0)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("source_no")
             sources, demand, times = batch["source_no"].to_numpy(), batch["demand"].to_numpy(), np.zeros(len(batch))
             for rows in equal_runs(sources):
-                times[rows] = demands[sources[rows.start]].time_of(demand[rows])
+                curve, target = demands[sources[rows.start]], targets[sources[rows.start]]
+                times[rows] = curve.time_of(demand[rows] / target * curve.area())
             yield batch.append_column("time", pa.array(times)).append_column("position", pa.array(overall.area(times)))
 
     return uses.mapInArrow(place, StructType([*uses.schema]).add("time", "double").add("position", "double"))
