@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.tasks import BATCH_BYTES, prepare_workers
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.tables import hadoop_path
+from tallyhouse.sources.storage import find, move
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 31
@@ -79,14 +79,8 @@ def write_records(
     # byte of its length, so a zero byte as the separator completes it, or else the empty member put after it.
     lines = rows.mapInArrow(write, "member binary").selectExpr("string(member)")
     lines.write.option("maxRecordsPerFile", records_per_file + 1).text(path, compression="none", lineSep="\0")
-    file_system, written = hadoop_path(spark, f"{path}/part-*.txt")
-
-    def rename(status) -> None:
-        name = status.getPath().toString()
-        if not file_system.rename(status.getPath(), hadoop_path(spark, name.removesuffix(".txt") + extension)[1]):
-            raise OSError(f"Could not give {name} the extension {extension}")
-
-    map_concurrently(spark, rename, file_system.globStatus(written))
+    names = [f"{path}/{name.removesuffix('.txt')}" for name in find(spark, path, "part-*.txt")]
+    map_concurrently(spark, lambda name: move(spark, f"{name}.txt", name + extension), names)
 
 
 def _up_to(count: int, first: dict, more: Iterator[dict]) -> Iterator[dict]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import application_dir
-from tallyhouse.sources.tables import hadoop_path
+from tallyhouse.sources.storage import write_file
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -32,13 +32,9 @@ def prepare_workers(spark: SparkSession) -> None:
     with _lock:
         if spark.sparkContext in _supplied:
             return
-        file_system, path = hadoop_path(spark, f"{application_dir(spark)}/tallyhouse-sources.zip")
-        stream = file_system.create(path)
-        try:
-            stream.write(_zipped_sources())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(path.toString())
+        path = f"{application_dir(spark)}/tallyhouse-sources.zip"
+        write_file(spark, path, _zipped_sources())
+        spark.sparkContext.addPyFile(path)
         _supplied.add(spark.sparkContext)
 
 
