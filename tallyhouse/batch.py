@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
 from tallyhouse.etl.cleaning import publish_all, step_table_name
-from tallyhouse.etl.specs import ACTIVITY_TABLES, STANDARD, Spec, read_specs
+from tallyhouse.etl.specs import ACTIVITY_TABLES, STANDARD, Spec, check_specs, read_specs
 from tallyhouse.etl.staging import stage
 from tallyhouse.run_log import RunLog
 from tallyhouse.scratch import short_lived_scratch
@@ -25,6 +25,7 @@ def clean_directory(
 
     Returns the final tables that got rows, by ``table_name``.
     """
+    specs = _checked(specs)
     with RunLog(warehouse) as log:
         return _stage_and_clean(source, specs, warehouse, log, keep_steps)
 
@@ -59,19 +60,24 @@ def load_directory(
     Only what this directory delivers is loaded, not the final tables that earlier deliveries left behind.
     """
     check_load_id(load_id)
+    specs = _checked(specs)
     with RunLog(warehouse) as log:
         finals = _stage_and_clean(source, specs, warehouse, log, keep_steps)
-        log.flush()
         return _model(finals, warehouse, log, load_id, export_dir, zero_is_missing)
 
 
+def _checked(specs: DataFrame | Sequence[Spec]) -> Sequence[Spec]:
+    if isinstance(specs, DataFrame):
+        return read_specs(specs)
+    check_specs(specs)
+    return specs
+
+
 def _stage_and_clean(
-    source: CsvDirectory, specs: DataFrame | Sequence[Spec], warehouse: Warehouse, log: RunLog, keep_steps: bool
+    source: CsvDirectory, specs: Sequence[Spec], warehouse: Warehouse, log: RunLog, keep_steps: bool
 ) -> dict[str, DataFrame]:
-    if isinstance(specs, DataFrame):
-        specs = read_specs(specs)
     with short_lived_scratch(warehouse.spark):
-        raw = stage(source.read(warehouse.spark), specs, warehouse, log)
+        raw = stage(source.read(warehouse.spark), specs, warehouse, log, source.unread_files(warehouse.spark))
     published = publish_all(raw, specs, warehouse, log, keep_steps)
     return {table_name: published[step_table_name(table_name)] for table_name in raw}
 

@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,12 @@ from tallyhouse.plans.catalog import JOBS
 from tallyhouse.session import get_spark
 from tallyhouse.sources.csv_export import write_csv
 from tallyhouse.sources.csv_files import CsvDirectory
-from tallyhouse.sources.responses import read_responses, stream_responses
-from tallyhouse.sources.spread_files import replace_days
+from tallyhouse.sources.responses import quarantine_unreadable, read_responses, stream_responses
+from tallyhouse.sources.spread_files import DAILY, TEN_MINUTES, SpreadFiles
 from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.star import questions
 from tallyhouse.star.model import Star
+from tallyhouse.star.publishing import StarNames, publish_star, run_script
 from tallyhouse.streaming import spreads
 from tallyhouse.streaming.files import watch_directory
 from tallyhouse.streaming.schedule import Schedule
@@ -35,6 +37,7 @@ QUESTIONS = (
     questions.deposit_total_by_currency,
     questions.daily_briefing,
 )
+_PAIRS = {"nargs": "+", "type": lambda text: text.split("=", 1), "default": []}
 _OPTIONS = {
     "source": {"required": True, "help": "directory of headed CSV files"},
     "specs": {"required": True, "help": "the table of cleaning specs, as a .csv file or as Parquet"},
@@ -52,6 +55,9 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "shared directory from which the job resumes"},
     "interval": {"type": float, "help": "seconds between polls; without it the job ends once it has caught up"},
     "duration": {"type": float, "help": "seconds after which to stop"},
+    "namespace": {"required": True, "help": "the namespace to publish the star in"},
+    "names": _PAIRS | {"help": "other names for tables, like USERS_DIM=dev_users"},
+    "parameters": _PAIRS | {"help": "values for the script's :name markers, like more_than=5"},
     "save": {"help": "new directory for the whole result as CSV; without it the first rows are shown"},
 }
 _BY_ANNOTATION = {
@@ -60,6 +66,7 @@ _BY_ANNOTATION = {
     int: {"type": int},
     float | None: {"type": float},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     Collection[str]: {"nargs": "+"},
     Collection[float]: {"nargs": "+", "type": float},
 }
@@ -72,10 +79,13 @@ _SCHEDULE = ("checkpoint", "interval", "duration")
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
     result = options.action(spark or get_spark(), options)
-    if result is None:
-        return
-    if options.save:
-        write_csv(result, options.save)
+    if result is not None:
+        _deliver(result, options.save)
+
+
+def _deliver(result: DataFrame, save_to: str | None) -> None:
+    if save_to:
+        write_csv(result, save_to)
     else:
         result.show(50, truncate=60)
 
@@ -103,19 +113,28 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer a business question from the star."""
-    return options.function(_star(spark, options), **_arguments(options))
+    return options.function(Star.read(_warehouse(spark, options)), **_arguments(options))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a Spark SQL statement over the tables of the star."""
-    _star(spark, options).create_views()
+    Star.read(_warehouse(spark, options)).create_views()
     return spark.sql(options.statement)
 
 
+def _script(spark: SparkSession, options: Namespace) -> None:
+    """Publish the star under qualified names, and run a file of SQL queries over it."""
+    names = StarNames(options.namespace, dict(options.names))
+    publish_star(_warehouse(spark, options), names)
+    script = Path(options.file).read_text(encoding="utf-8")
+    for number, result in enumerate(run_script(spark, script, names, dict(options.parameters)), 1):
+        _deliver(result, options.save and f"{options.save}/{number}")
+
+
 def _monitor(spark: SparkSession, options: Namespace) -> None:
     """Record the spread of order books as their responses land."""
-    job = spreads.monitor_in_batches if options.ten_minute_batches else spreads.monitor
-    job(stream_responses(spark, options.landing), options.output, _schedule(options), options.books)
+    responses, layout = stream_responses(spark, options.landing), _spread_files(spark, options).layout
+    spreads.monitor(responses, options.output, _schedule(options), options.books, layout)
 
 
 def _alert(spark: SparkSession, options: Namespace) -> None:
@@ -125,8 +144,15 @@ def _alert(spark: SparkSession, options: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the daily spread files from landed responses."""
-    replace_days(quotes(read_responses(spark, options.landing), options.books), options.output)
+    """Rebuild the spread files of some books from landed responses. Stop the monitor meanwhile."""
+    responses = read_responses(spark, options.landing)
+    _spread_files(spark, options).rebuild(quotes(responses, options.books), options.books)
+    quarantine_unreadable(responses, options.output, "backfill")
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of closed days or batches. A running monitor does this itself."""
+    _spread_files(spark, options).compact()
 
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -144,10 +170,14 @@ def _schedule(options: Namespace) -> Schedule:
     return Schedule(options.checkpoint, options.interval, options.duration)
 
 
-def _star(spark: SparkSession, options: Namespace) -> Star:
+def _spread_files(spark: SparkSession, options: Namespace) -> SpreadFiles:
+    return SpreadFiles(spark, options.output, TEN_MINUTES if options.ten_minute_batches else DAILY)
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     if not Table(spark, options.warehouse).exists():
         raise SystemExit(f"There is no warehouse at {options.warehouse}")
-    return Star.read(Warehouse(spark, options.warehouse))
+    return Warehouse(spark, options.warehouse)
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
@@ -169,7 +199,9 @@ def _parser() -> ArgumentParser:
     _add_command(commands, _watch, *_SOURCE, *_SCHEDULE)
     _add_command(commands, _monitor, *_FEED, *_SCHEDULE, "ten-minute-batches")
     _add_command(commands, _alert, *_FEED, *_SCHEDULE, "thresholds")
-    _add_command(commands, _backfill, *_FEED)
+    _add_command(commands, _backfill, *_FEED, "ten-minute-batches")
+    _add_command(commands, _compact, "output", "ten-minute-batches")
+    _add_command(commands, _script, "warehouse", "namespace", "names", "parameters", "save").add_argument("file")
     _add_command(commands, _sql, "warehouse", "save").add_argument("statement")
     _add_functions(_add_command(commands, _ask), QUESTIONS, "warehouse", "save")
     _add_functions(_add_command(commands, _run), JOBS.values(), "save")

@@ -81,26 +81,25 @@ def publish(
     """Clean a raw table, replace its final table, and return the stored tables by name.
 
     With ``keep_steps`` every step's result is stored too. Otherwise all steps run as one Spark job that counts
-    the rows between them as they pass, and an error in that job is logged against the last step. An input
+    the rows between them as they pass, and an error in that job is logged against each of them. An input
     without rows replaces nothing.
     """
-    n_rows = raw.count()
-    rows, stored, measured = raw, {}, []
-    for step in [*spec.enabled_steps, LAST_STEP]:
-        with log.step(spec.table_name, step) as record:
-            passed = Observation()
-            rows = STEPS[step].apply(rows, spec).observe(passed, *named(rows="count(*)"))
-            measured.append((record, passed))
-            if keep_steps or step == LAST_STEP:
-                name = step_table_name(spec.table_name, step)
-                table = warehouse.clean(name)
-                if n_rows == 0 and table.exists():
-                    stored[name] = table.read()
-                else:
-                    stored[name] = rows = table.replace(rows)
-    for record, passed in measured:
-        record.rows_in = n_rows
-        record.rows_out = n_rows = passed.get["rows"] if n_rows else 0
+    steps, n_rows = [*spec.enabled_steps, LAST_STEP], raw.count()
+    rows, is_empty, stored = raw, n_rows == 0, {}
+    for fused in [[step] for step in steps] if keep_steps else [steps]:
+        with log.steps(spec.table_name, fused, rows_in=n_rows) as records:
+            counters = [Observation() for _ in fused]
+            for step, passed in zip(fused, counters):
+                rows = STEPS[step].apply(rows, spec).observe(passed, *named(rows="count(*)"))
+            name = step_table_name(spec.table_name, fused[-1])
+            table = warehouse.clean(name)
+            if is_empty and table.exists():
+                stored[name] = table.read()
+            else:
+                stored[name] = rows = table.replace(rows)
+            for record, passed in zip(records, counters):
+                record.rows_in = n_rows
+                record.rows_out = n_rows = passed.get["rows"] if n_rows else 0
     return stored
 
 

@@ -20,6 +20,7 @@ STEPS_BY_TABLE = {
     "WITHDRAWAL": ("dedup", "fill_na", "drop_negatives", "event_name"),
 }
 KNOWN_STEPS = frozenset(step for steps in STEPS_BY_TABLE.values() for step in steps)
+DIALECTS = ("strict", "office")
 MAX_SPECS = 1_000
 
 
@@ -29,7 +30,13 @@ class SpecError(ValueError):
 
 @dataclass(frozen=True)
 class Spec:
-    """How the files of one name are staged and cleaned. Without ``schema``, it is inferred from the files."""
+    """How the files of one name are staged and cleaned.
+
+    Without ``schema``, it is inferred from the files, and ``time_column`` names the column that may be a time.
+    In the ``strict`` dialect a record is one line. The ``office`` dialect reads what spreadsheets and help desks
+    export: quoted fields over several lines, stray quotes, empty lines before the header, exponents and shortened
+    times. ``time_format`` is a Spark datetime pattern for times that are not ISO.
+    """
 
     file_name: str
     table_name: str
@@ -42,6 +49,13 @@ class Spec:
     event_name: str | None = None
     login_types: tuple[str, ...] = LOGIN_TYPES
     drop_incomplete: bool = True
+    dialect: str = "strict"
+    time_column: str | None = None
+    time_format: str | None = None
+
+    @property
+    def is_office(self) -> bool:
+        return self.dialect == "office"
 
     @property
     def enabled_steps(self) -> list[str]:
@@ -62,8 +76,8 @@ STANDARD = {spec.table_name: spec for spec in (USERS, EVENT, DEPOSIT, WITHDRAWAL
 ACTIVITY_TABLES = ("DEPOSIT", "WITHDRAWAL", "EVENT")
 
 
-def read_specs(spec_table: DataFrame, login_types: Sequence[str] = LOGIN_TYPES) -> list[Spec]:
-    """Read and check a spec table; the README describes its columns."""
+def read_specs(spec_table: DataFrame, login_types: Sequence[str] = LOGIN_TYPES, dialect: str = "strict") -> list[Spec]:
+    """Read and check a spec table; the README describes its columns. ``dialect`` is for the rows that name none."""
     parsed = spec_table.selectExpr("*", "from_json(nvl(rename_columns, '{}'), 'map<string, string>') AS renames")
     rows = parsed.toDF(*[name.lower() for name in parsed.columns]).take(MAX_SPECS + 1)
     if len(rows) > MAX_SPECS:
@@ -84,6 +98,9 @@ def read_specs(spec_table: DataFrame, login_types: Sequence[str] = LOGIN_TYPES)
                 renames=row.renames,
                 event_name=row.event_name,
                 login_types=tuple(login_types),
+                dialect=row.asDict().get("dialect") or dialect,
+                time_column=row.asDict().get("time_column"),
+                time_format=row.asDict().get("time_format"),
             )
         )
     check_specs(specs)
@@ -105,6 +122,8 @@ def _problems(spec: Spec) -> Iterable[str]:
     for name in (spec.table_name, spec.staging_table_name):
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name or ""):
             yield f"{name!r} is no plain table name"
+    if spec.dialect not in DIALECTS:
+        yield f"unknown dialect {spec.dialect}"
     for step in sorted(set(spec.steps) - KNOWN_STEPS):
         yield f"unknown step {step}"
     if spec.amount_column is None and {"fill_na", "drop_negatives"} & set(spec.enabled_steps):
@@ -114,7 +133,7 @@ def _problems(spec: Spec) -> Iterable[str]:
     if spec.schema is None:
         return
     numbers = [column.name for column in spec.schema if isinstance(column.dataType, NumericType)]
-    if spec.id_column not in spec.schema.names:
+    if "dedup" in spec.enabled_steps and spec.id_column not in spec.schema.names:
         yield f"unknown id column {spec.id_column}"
     if spec.amount_column is not None and spec.amount_column not in numbers:
         yield f"unknown amount column {spec.amount_column}"

@@ -56,6 +56,25 @@ def to_utc(text: Column) -> Column:
     return zoned.when(text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
+def complete_iso(text: Column) -> Column:
+    """Spell out for `to_utc` a bare date, a time without seconds, or one with a space before its offset.
+
+    Decimals beyond the sixth are cut off, and text of any other form gives null.
+    """
+    form = rf"\A(\d{{4}}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?:(:\d\d)(?:(\.\d{{1,6}})\d*+)?)?(?: ?{_ZONE})?)?\z"
+    with_gaps = F.regexp_replace(F.when(text.rlike(form), text), form, "$1T<$2>[$3]$4$5")
+    filled = F.replace(F.replace(with_gaps, F.lit("<>"), F.lit("00:00")), F.lit("[]"), F.lit(":00"))
+    return F.translate(filled, "<>[]", "")
+
+
+def parse_utc(text: Column, pattern: str) -> Column:
+    """Read text by one of Spark's datetime patterns. Without a zone in it the time is UTC; other text gives null."""
+    has_zone = set("VzOXxZ") & set("".join(pattern.split("'")[::2]))
+    if has_zone:
+        return F.try_to_timestamp(text, F.lit(pattern))
+    return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+
+
 def iso_text(timestamp: str) -> Column:
     """A timestamp as UTC text with six decimals and no zone; its first ten characters are its day."""
     text = F.to_csv(F.struct(timestamp), {"timestampFormat": ISO_FORMAT, "timeZone": "UTC"})

@@ -4,22 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
+_NUMBER_PARTS = r"\A\s*+([+-]?)(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
 _LEVELS = "array<struct<price: string, amount: string>>"
-_END_MARK = "end of body"
 
 
 def parse_body(body: str) -> Column:
     """Parse a column of JSON text into the document that the other functions here take.
 
     Spark's parsers stop after the first complete value and ignore what follows it. The body is therefore parsed
-    as the first element of a list whose second is a mark, which is reached only if nothing trails the body.
+    as the first element of a list whose second is a mark, which is reached only if nothing trails the body. The mark
+    is a hash of the body, so the body cannot contain it.
     """
-    return F.expr(f"""try_parse_json(concat('[', {body}, ',"{_END_MARK}"]'))""")
+    return F.expr(f"try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']'))")
 
 
-def is_whole(document: str) -> Column:
+def is_whole(body: str, document: str) -> Column:
     """Whether the body was exactly one well-formed JSON value."""
-    return F.expr(f"try_variant_get({document}, '$[1]', 'string') <=> '{_END_MARK}'")
+    marked = f"try_variant_get({document}, '$[1]', 'bigint') <=> xxhash64({body})"
+    return F.expr(f"{marked} AND try_variant_get({document}, '$[2]') IS NULL")
 
 
 def has_levels(document: str, side: str) -> Column:
@@ -48,6 +50,32 @@ def finite_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def exact_sign(*terms: tuple[int, Column]) -> Column:
+    """The sign of a sum of whole multiples of numbers that are written as text, with any number of digits.
+
+    The digits are added up from the highest place down. Once that total is too large for a double to hold exactly,
+    no lower digits can change its sign.
+    """
+
+    def at_place(place: Column, value: Column) -> Column:
+        return F.struct(place.alias("place"), value.alias("sum"))
+
+    def digits(factor: int, text: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_PARTS, group) for group in range(1, 5))
+        top_place = F.nvl(exponent.try_cast("double"), F.lit(0)) + F.length(whole)
+        weight = F.when(sign == "-", -factor).otherwise(factor)
+        written = F.split(F.concat(whole, fraction), "")
+        return F.transform(written, lambda digit, number: at_place(top_place - number, weight * digit.cast("double")))
+
+    def add(total: Column, digit: Column) -> Column:
+        shifted = total["sum"] * F.pow(10, F.least(total["place"] - digit["place"], F.lit(20)))
+        return at_place(digit["place"], shifted + digit["sum"])
+
+    nothing = at_place(F.lit(float("inf")), F.lit(0.0))
+    in_order = F.sort_array(F.concat(*(digits(*term) for term in terms)), asc=False)
+    return F.signum(F.aggregate(in_order, nothing, add)["sum"])
+
+
 def spread_percent(bid: str, ask: str) -> Column:
     """The bid-ask spread in percent of the ask: negative for a crossed book, null if the ask is zero."""
     return F.expr(f"try_divide(({ask} - {bid}) * 100, {ask})")

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.naming import named
-from tallyhouse.functions.order_book import finite_number, is_whole, levels
+from tallyhouse.functions.order_book import exact_sign, finite_number, is_whole, levels
 from tallyhouse.market.quotes import RESPONSE_KEY, WATCHED_BOOKS, documents, quotes
 
 BASIS_POINTS = 10_000
-# Leaves room to add two prices and multiply by five digits without losing a decimal.
-_EXACT_PRICE = "decimal(31, 16)"
+# Doubles decide a comparison unless its two sides are closer than this share of their size.
+_TOO_CLOSE = 1e-12
 
 
 def price_levels(responses: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def price_levels(responses: DataFrame) -> DataFrame:
     sides = {"bid": levels("body", "document", "bids"), "ask": levels("body", "document", "asks")}
     return (
         documents(responses)
-        .withColumns(sides | {"is_whole": is_whole("document")})
+        .withColumns(sides | {"is_whole": is_whole("body", "document")})
         .unpivot([*RESPONSE_KEY, "is_whole"], list(sides), "side", "levels")
         .selectExpr(*RESPONSE_KEY, "side", "posexplode(if(is_whole, levels, NULL)) AS (level_no, level)")
         .withColumns({field: finite_number(F.col(f"level.{field}")) for field in ("price", "amount")})
@@ -30,27 +30,30 @@ def price_levels(responses: DataFrame) -> DataFrame:
 def depth_near_mid(responses: DataFrame, books: Collection[str] = WATCHED_BOOKS, band_bps: int = 50) -> DataFrame:
     """The amount on offer within ``band_bps`` basis points of each quote's mid price, per side.
 
-    Prices are compared as the decimals that the feed wrote, so a level exactly on the limit counts. Doubles take
-    over only for prices too large for that.
+    The limits hold for the decimals that the feed wrote, however many digits they have, so a level exactly on a
+    limit counts.
     """
 
-    def depth(side: str, comparison: str, limit_bps: int) -> str:
-        test = f"{{}} * {2 * BASIS_POINTS} {comparison} {{}} * {limit_bps:d}"
-        exact = test.format(f"try_cast(level.price_text AS {_EXACT_PRICE})", "twice_mid")
-        inexact = test.format("level.price", "(bid + ask)")
-        return f"aggregate({side}, 0D, (total, level) -> total + if(nvl({exact}, {inexact}), level.amount, 0))"
+    def depth(side: str, direction: int) -> Column:
+        own, limit = 2 * BASIS_POINTS, BASIS_POINTS - direction * band_bps
+        top_prices = [(-limit, F.expr(f"{top}[0].price")) for top in ("bids", "asks")]
+
+        def add(total: Column, level: Column) -> Column:
+            margin = level.price * own - (F.col("bid") + F.col("ask")) * limit
+            is_clear = F.abs(margin) > _TOO_CLOSE * own * (F.abs("bid") + F.abs("ask")) + 1e-300
+            is_clear &= F.abs(margin) < float("inf")
+            margin = F.when(is_clear, margin).otherwise(exact_sign((own, level.price_text), *top_prices))
+            return total + F.when(margin * direction >= 0, level.amount).otherwise(0)
+
+        return F.aggregate(_tradable(side), F.lit(0.0), add)
 
-    twice_mid = f"try_cast(bids[0].price AS {_EXACT_PRICE}) + try_cast(asks[0].price AS {_EXACT_PRICE})"
     return (
         quotes(responses, books, sides=["bids", "asks"])
-        .withColumns({"twice_mid": F.expr(twice_mid), "bids": _tradable("bids"), "asks": _tradable("asks")})
         .select(
             *RESPONSE_KEY,
-            *named(
-                mid="(bid + ask) / 2",
-                bid_depth=depth("bids", ">=", BASIS_POINTS - band_bps),
-                ask_depth=depth("asks", "<=", BASIS_POINTS + band_bps),
-            ),
+            *named(mid="(bid + ask) / 2"),
+            depth("bids", 1).alias("bid_depth"),
+            depth("asks", -1).alias("ask_depth"),
         )
         .withColumn("bid_share", F.expr("try_divide(bid_depth, bid_depth + ask_depth)"))
     )

@@ -19,7 +19,8 @@ def documents(responses: DataFrame, books: Collection[str] | None = None) -> Dat
     """The responses with status 200, of the given books or of all, with their body parsed as ``document``."""
     if books is not None:
         responses = keep_allowed(responses, "book", books)
-    return responses.where("status = 200").withColumn("document", order_book.parse_body("body"))
+    answered = responses.where("status = 200 AND captured_at IS NOT NULL")
+    return answered.withColumn("document", order_book.parse_body("body"))
 
 
 def quotes(
@@ -77,7 +78,7 @@ def feed_health(responses: DataFrame) -> DataFrame:
 
 def _top_of_book() -> list[Column]:
     return [
-        order_book.is_whole("document").alias("is_whole"),
+        order_book.is_whole("body", "document").alias("is_whole"),
         order_book.finite_number(order_book.top_price("document", "bids")).alias("bid"),
         order_book.finite_number(order_book.top_price("document", "asks")).alias("ask"),
     ]

@@ -3,9 +3,9 @@
 There are only a few books, so no window here is partitioned by book alone.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_SECOND, cell_start, utc_date, utc_month
@@ -16,7 +16,6 @@ from tallyhouse.operators.moments import trailing_moments
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.quantiles import tail_quantiles
 from tallyhouse.operators.rows import keep_allowed
-from tallyhouse.operators.sessions import sessionize
 from tallyhouse.operators.sets import stack
 from tallyhouse.scratch import materialize
 
@@ -87,19 +86,41 @@ def time_weighted_spread(
 
 def alert_episodes(quote_rows: DataFrame, wide: float = WIDE_SPREAD, stale_seconds: int = STALE_SECONDS) -> DataFrame:
     """Merge wide quotes into episodes. A narrow quote ends an episode, and so does a quote that went stale."""
-    is_narrow = F.col("spread") <= wide
-    spreads = quote_rows.select("seq", *_TICK, "spread")
-    counted = running(spreads, ["book"], ["captured_at", "seq"], totals={"narrow_so_far": is_narrow.cast("int")})
-    measures = {"opening": ("min", "struct(captured_at, seq)"), "n_quotes": ("sum", "1"), "peak": ("max", "spread")}
-    episodes = sessionize(counted.where(~is_narrow), ["book", "narrow_so_far"], "captured_at", stale_seconds, measures)
-    return episodes.selectExpr(
-        "opening.seq AS first_seq",
-        "book",
-        "session_start AS started_at",
-        "session_end AS ended_at",
-        "n_quotes",
-        "peak AS peak_spread",
+    runs = wide_runs(quote_rows, ["book"], F.col("spread") > wide, stale_seconds)
+    return runs.select("first_seq", "book", "started_at", "ended_at", "n_quotes", "peak_spread")
+
+
+def wide_runs(quote_rows: DataFrame, keys: Sequence[str], is_wide: Column, gap_seconds: int) -> DataFrame:
+    """One row per run of `number_wide_runs`, with its first and last quote, its length and its peak."""
+    return (
+        number_wide_runs(quote_rows, keys, is_wide, gap_seconds)
+        .groupBy(*keys, "run_no")
+        .agg(
+            *named(
+                first_seq="min(struct(captured_at, seq)).seq",
+                last_seq="max(struct(captured_at, seq)).seq",
+                started_at="min(captured_at)",
+                ended_at="max(captured_at)",
+                n_quotes="count(*)",
+                peak_spread="max(spread)",
+            )
+        )
+        .drop("run_no")
+    )
+
+
+def number_wide_runs(quote_rows: DataFrame, keys: Sequence[str], is_wide: Column, gap_seconds: int) -> DataFrame:
+    """The wide quotes, with a ``run_no`` that those share which follow each other within ``gap_seconds``.
+
+    Both steps are running values, so a book that is wide for years is spread over many tasks like any other.
+    """
+    in_time, spreads = ["captured_at", "seq"], quote_rows.select(
+        *keys, "captured_at", "seq", "spread", is_wide.alias("wide")
     )
+    paired = running(spreads, keys, in_time, previous={"before": F.struct("wide", "captured_at")})
+    goes_on = f"before.wide AND captured_at <= before.captured_at + INTERVAL {gap_seconds:d} SECONDS"
+    marked = paired.where("wide").withColumn("run_no", F.expr(f"if({goes_on}, 0, 1)")).drop("wide", "before")
+    return running(marked, keys, in_time, totals={"run_no": F.col("run_no")})
 
 
 def spread_spikes(

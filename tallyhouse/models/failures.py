@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import within_days
 from tallyhouse.functions.naming import named
 from tallyhouse.models.fitting import fit_probability
-from tallyhouse.operators.sizing import broadcast_if_small
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
 
 # A name's failure rate is blended with this many average withdrawals, so a rare name stays near the overall rate.
@@ -43,10 +43,8 @@ def score_withdrawals(withdrawals: DataFrame, first_day: date) -> DataFrame:
     currencies = past.groupBy("currency").agg(
         *named(currency_rate=rate, usual_size="avg(size)", size_deviation="stddev_pop(size)")
     )
-    described = (
-        settled.join(broadcast_if_small(materialize(interfaces, "interfaces")), "interface", "left")
-        .join(broadcast_if_small(materialize(currencies, "currencies")), "currency", "left")
-        .fillna(overall, ["interface_rate", "currency_rate"])
-    )
+    for key, rates in ("interface", interfaces), ("currency", currencies):
+        settled = lookup_join(settled, materialize(rates, key), [key], spread_by="id", how="left")
+    described = settled.fillna(overall, ["interface_rate", "currency_rate"])
     p_failed = fit_probability(described.where("is_past"), FEATURES, "failed")
     return described.where("NOT is_past").select("id", "failed", p_failed.alias("p_failed"))

@@ -12,7 +12,6 @@ from tallyhouse.functions.naming import named
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sets import stack
-from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.reports.risk import preceding_login
 from tallyhouse.scratch import materialize
 
@@ -60,7 +59,7 @@ def _choice_surprises(withdrawals: DataFrame, history: DataFrame) -> DataFrame:
     shares = overall.selectExpr("habit", "choice", "users / sum(users) OVER (PARTITION BY habit) AS share")
     own_total = "sum(times) OVER (PARTITION BY user_id, habit)"
     surprise = F.expr(f"-ln((times - 1 + {PRIOR_WEIGHT} * share) / ({own_total} - 1 + {PRIOR_WEIGHT}))")
-    habits = counts.join(broadcast_if_small(materialize(shares, "shares")), ["habit", "choice"])
+    habits = lookup_join(counts, materialize(shares, "shares"), ["habit", "choice"], spread_by="user_id")
     chosen = withdrawals.unpivot(["id", "user_id"], CHOICES, "habit", "choice")
     judged = lookup_join(chosen, habits.withColumn("surprise", surprise), habit_key, spread_by="id", matches="times")
     return judged.select("id", "habit", "surprise")
@@ -77,7 +76,7 @@ def _amount_surprises(withdrawals: DataFrame, history: DataFrame) -> DataFrame:
     overall = sizes.groupBy("currency").agg(
         *named(usual="avg(own_mean)", variance=f"greatest(nvl(avg(own_variance), 1), {MIN_SIZE_VARIANCE})")
     )
-    levels = sizes.join(broadcast_if_small(materialize(overall, "sizes")), "currency")
+    levels = lookup_join(sizes, materialize(overall, "sizes"), ["currency"], spread_by="user_id")
     others = f"(times * own_mean - ln(amount) + {PRIOR_WEIGHT} * usual) / (times - 1 + {PRIOR_WEIGHT})"
     judged = lookup_join(withdrawals, levels, ["user_id", "currency"], spread_by="id", matches="times")
     return judged.where("amount > 0").selectExpr(

@@ -18,6 +18,7 @@ def lookup_join(
     spread_by: str,
     how: str = "inner",
     matches: str | None = None,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``lookup`` of any size that has one row per key.
 
@@ -25,15 +26,15 @@ def lookup_join(
     hash of ``spread_by``, a column that varies within a key, and their lookup row is copied to each share. Rows
     with a null key match nothing and are dealt out over all tasks.
 
-    Finding the heavy keys takes another pass over ``rows``, unless ``matches`` names a column of the lookup that
-    says about how many rows have its key.
+    Finding the heavy keys takes another pass over ``rows``, or over a cheaper table with the same keys that they are
+    ``counted_in``, unless ``matches`` names a column of the lookup that says about how many rows have its key.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how}")
     keys = list(keys)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    heavy = F.broadcast(heavy_keys(lookup, keys, matches) if matches else heavy_keys(rows, keys))
+    heavy = F.broadcast(heavy_keys(lookup, keys, matches) if matches else heavy_keys(counted_in or rows, keys))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash(keys)).join(heavy, "_key_hash", "left")
@@ -45,6 +46,19 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def first_copies_among(candidates: DataFrame, history: DataFrame, key: str, order: str = "seq") -> DataFrame:
+    """Those stored ``candidates``, a subset of ``history``, that have the lowest ``order`` of their key in all of it.
+
+    Null keys count as one key. Of the history only those two columns are read. If the candidates are few it is not
+    even shuffled, and otherwise each task first reduces it to one row per key.
+    """
+    copies = history.select(*named(_key=key, _first=order))
+    if is_small(candidates):
+        copies = copies.join(F.broadcast(candidates.select(key)), F.expr(f"_key <=> {key}"), "left_semi")
+    firsts = copies.groupBy("_key").agg(F.min("_first").alias(order)).select(order)
+    return candidates.join(F.broadcast(firsts) if is_small(candidates) else firsts, order, "left_semi")
+
+
 def as_of_join(
     left: DataFrame,
     right: DataFrame,

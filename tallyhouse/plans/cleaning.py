@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.batch import clean_directory
@@ -11,13 +12,14 @@ from tallyhouse.etl import specs
 from tallyhouse.etl.cleaning import clean, publish_all
 from tallyhouse.etl.inference import infer_column_types
 from tallyhouse.etl.staging import QUARANTINE, route_files, schema_drift, stage
-from tallyhouse.functions.naming import named
+from tallyhouse.functions.naming import named, quoted
 from tallyhouse.operators import rows as row_operators
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.sets import stack, stack_labelled
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.reports.quality import table_sizes
 from tallyhouse.run_log import RunLog
+from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, TEXT, struct
 from tallyhouse.session import local_frame
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.model import zero_as_missing
@@ -28,6 +30,15 @@ NAME_VARIANTS = {
     "tx_status": {"COMPLETE": "complete", "completed": "complete"},
     "interface": {"APP": "app"},
 }
+_CELL_TYPES = {data_type.simpleString(): data_type for data_type in (INSTANT, BIGINT, DOUBLE, BOOLEAN, TEXT)}
+_TEXT_CELLS = struct(seq=BIGINT, column_no=INT, staging_table_name=TEXT, column_name=TEXT, value=TEXT)
+_TYPED_CELLS = struct(
+    seq=BIGINT,
+    column_name=TEXT,
+    table_name=TEXT,
+    inferred_type=TEXT,
+    **{f"{kind}_value": data_type for kind, data_type in _CELL_TYPES.items()},
+)
 
 
 def route_files_to_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +81,36 @@ def clean_by_spec(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _side_by_side(spark, finals, "table_name")
 
 
+def stage_multiline_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the partners' files as text, whatever their columns, and return every field of every sound record."""
+    data = Dataset(spark, data_dir)
+    warehouse, partner_specs = data.warehouse(output_dir), specs.read_specs(
+        data.table("partner_specs"), dialect="office"
+    )
+    with RunLog(warehouse) as log:
+        raw = stage(data.source_directory("partner_lines").read(spark), partner_specs, warehouse, log, as_text=True)
+    cells = [
+        raw[spec.table_name]
+        .selectExpr("seq", "values", "posexplode(column_names) AS (position, column_name)")
+        .select("*", *named(column_no="position + 1", value="values[position]"))
+        .withColumn("staging_table_name", F.lit(spec.staging_table_name))
+        for spec in partner_specs
+        if spec.table_name in raw
+    ]
+    return conform(stack([local_frame(spark, [], _TEXT_CELLS), *cells]), _TEXT_CELLS)
+
+
+def clean_inferred_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load and clean the partners' files with inferred types, and return every typed value of the final tables."""
+    data = Dataset(spark, data_dir)
+    partner_specs = [
+        replace(spec, schema=None) for spec in specs.read_specs(data.table("partner_specs"), dialect="office")
+    ]
+    finals = clean_directory(data.source_directory("partner_lines"), partner_specs, data.warehouse(output_dir))
+    cells = [_typed_cells(rows).withColumn("table_name", F.lit(name)) for name, rows in finals.items()]
+    return stack([local_frame(spark, [], _TYPED_CELLS), *cells])
+
+
 def clean_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the final users table: the first delivery of each user id."""
     [users] = _publish(Dataset(spark, data_dir), [specs.USERS], output_dir)[0].values()
@@ -98,9 +139,10 @@ def cleaning_step_tables(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def run_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the four raw tables, and return what this run added to the run log."""
+    """Clean the four raw tables, and return the rows that this run's steps added to the run log."""
     _, log = _publish(Dataset(spark, data_dir), list(specs.STANDARD.values()), output_dir)
-    return log.read().drop("logged_at")
+    steps = log.read().where("table_name IS NOT NULL")
+    return steps.select("table_name", "step", "status", "step_no", "row_count", "message", "run_id")
 
 
 def drop_negatives_keep_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +187,17 @@ def _publish(
         return publish_all(data.raw(*(spec.table_name for spec in chosen)), chosen, warehouse, log, keep_steps), log
 
 
+def _typed_cells(final: DataFrame) -> DataFrame:
+    def cell(name: str, own_type: str) -> Column:
+        values = [
+            (F.col(quoted(name)) if kind == own_type else F.lit(None).cast(kind)).alias(f"{kind}_value")
+            for kind in _CELL_TYPES
+        ]
+        return F.struct(F.lit(name).alias("column_name"), F.lit(own_type).alias("inferred_type"), *values)
+
+    return final.select("seq", F.inline(F.array(*(cell(*column) for column in final.drop("seq").dtypes))))
+
+
 def _side_by_side(spark: SparkSession, tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     schema = schemas.struct(seq=schemas.BIGINT, **{label: schemas.TEXT}, **schemas.COLUMN_TYPES)
     return conform(stack_labelled(tables, label), schema) if tables else local_frame(spark, [], schema)

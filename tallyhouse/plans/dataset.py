@@ -1,14 +1,17 @@
 """The input tables of the ready-to-run jobs."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.etl import specs
 from tallyhouse.etl.cleaning import clean
+from tallyhouse.functions.dates import within_days
 from tallyhouse.market.quotes import quotes
-from tallyhouse.operators.sets import union_distinct
-from tallyhouse.scratch import scratch_dir
+from tallyhouse.operators.joins import first_copies_among
+from tallyhouse.operators.sets import stack_labelled, union_distinct
+from tallyhouse.scratch import materialize, scratch_dir
 from tallyhouse.session import configure
 from tallyhouse.sources.csv_files import RestoredDirectory
 from tallyhouse.sources.responses import stream_responses
@@ -25,6 +28,7 @@ class Dataset:
       arrival order (``seq``) and the day it was delivered (``load_date``).
     - ``source_lines``: an archive of delivered CSV files, one row per line.
     - ``cleaning_specs``: how each file name is cleaned.
+    - ``partner_lines``, ``partner_specs``: the same two for files from office tools, which declare no columns.
     - ``stored_members``, ``stored_users``: the dimensions as earlier loads left them.
     - ``order_books``: landed responses to order-book requests.
     """
@@ -61,6 +65,18 @@ class Dataset:
         )
         return Star.derive(facts, dimensions, self.known_users() if with_users else None, names_from=with_repeats)
 
+    def star_of_day(self, table_names: Sequence[str], dimensions: Sequence[Dimension], day: date) -> Star:
+        """An unstored star of one day's clean activities.
+
+        The day reaches the scan as a filter. A first copy on another day still hides a row, so the rest of the
+        history is searched for the day's ids, but only its ``id`` and ``seq`` are read and nothing of it is sorted.
+        """
+        raw, on_day = self.raw(*table_names), within_days("event_timestamp", day, day)
+        sound = {name: clean(rows.where(on_day), specs.STANDARD[name], dedup=False) for name, rows in raw.items()}
+        candidates = materialize(stack_labelled(sound, "table_name"), "day")
+        firsts = (first_copies_among(candidates.where(f"table_name = '{name}'"), raw[name], "id") for name in raw)
+        return Star.derive(as_activities(firsts), dimensions, names_from=as_activities([candidates]))
+
     def known_users(self) -> DataFrame:
         """The distinct ids of stored and delivered users."""
         lists = [self.table(name).select("user_id") for name in ("stored_users", "raw_users")]
@@ -78,10 +94,10 @@ class Dataset:
         """The usable responses of the watched books."""
         return quotes(self.responses())
 
-    def source_directory(self) -> RestoredDirectory:
+    def source_directory(self, archive: str = "source_lines") -> RestoredDirectory:
         """The archived CSV files, written back to a new directory."""
         directory = RestoredDirectory(scratch_dir(self.spark, "source"))
-        directory.restore(self.table("source_lines"))
+        directory.restore(self.table(archive))
         return directory
 
     def warehouse(self, output_dir: str | None) -> Warehouse:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.market import cross_rates, depth, quotes, series
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.scratch import scratch_dir
-from tallyhouse.sources import spread_files
 from tallyhouse.sources.responses import land_responses, read_responses
+from tallyhouse.sources.spread_files import SpreadFiles
 
 # Spreads, in percent, to try as alert thresholds unless others are given.
 CANDIDATE_THRESHOLDS = (0.1, 0.25, 0.5, 1.0, 2.0, 5.0)
@@ -18,8 +18,9 @@ def spread_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Rebuild the daily spread files from the stored responses, and return the stored records."""
     landing_dir, output_dir = scratch_dir(spark, "landing"), output_dir or scratch_dir(spark, "spreads")
     land_responses(Dataset(spark, data_dir).responses(), landing_dir)
-    spread_files.replace_days(quotes.quotes(read_responses(spark, landing_dir)), output_dir)
-    return spread_files.read_records(spark, output_dir, spread_files.DAY_FOLDERS)
+    files = SpreadFiles(spark, output_dir)
+    files.rebuild(quotes.quotes(read_responses(spark, landing_dir)), quotes.WATCHED_BOOKS)
+    return files.read()
 
 
 def spread_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Data quality: what was delivered, what cleaning removed, and what does not fit together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.dataset import Dataset
@@ -45,9 +47,9 @@ def orphan_user_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_repairs(data.activities(), data.known_users())
 
 
-def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_check(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each day's deposits, withdrawals and logins against the usual for its weekday, to notice lost deliveries."""
-    return quality.daily_volumes(Dataset(spark, data_dir).activities())
+    return quality.daily_volumes(Dataset(spark, data_dir).activities(), as_of)
 
 
 def unresolved_dimension_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ LOGINS_TO = date(2020, 12, 31)
 
 def active_users_on_day(spark: SparkSession, data_dir: str, day: date = ACTIVITY_DAY) -> DataFrame:
     """How many users made a deposit or a withdrawal on the day?"""
-    return questions.active_users_on_day(_event_star(spark, data_dir, "DEPOSIT", "WITHDRAWAL"), day)
+    star = Dataset(spark, data_dir).star_of_day(["DEPOSIT", "WITHDRAWAL"], [EVENT_NAME], day)
+    return questions.active_users_on_day(star, day)
 
 
 def users_without_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,34 +53,34 @@ def logins_between(spark: SparkSession, data_dir: str, first: date = LOGINS_FROM
 
 def deposit_currency_count(spark: SparkSession, data_dir: str, day: date = CURRENCY_DAY) -> DataFrame:
     """How many currencies were deposited on the day?"""
-    return questions.currency_count_on_day(_currency_star(spark, data_dir, "DEPOSIT"), "deposit", day)
+    return questions.currency_count_on_day(_currency_star(spark, data_dir, "DEPOSIT", day), "deposit", day)
 
 
 def deposit_currencies(spark: SparkSession, data_dir: str, day: date = CURRENCY_DAY) -> DataFrame:
     """Which currencies were deposited on the day?"""
-    return questions.currencies_on_day(_currency_star(spark, data_dir, "DEPOSIT"), "deposit", day)
+    return questions.currencies_on_day(_currency_star(spark, data_dir, "DEPOSIT", day), "deposit", day)
 
 
 def withdrawal_currency_count(spark: SparkSession, data_dir: str, day: date = CURRENCY_DAY) -> DataFrame:
     """How many currencies were withdrawn on the day?"""
-    return questions.currency_count_on_day(_currency_star(spark, data_dir, "WITHDRAWAL"), "withdrawal", day)
+    return questions.currency_count_on_day(_currency_star(spark, data_dir, "WITHDRAWAL", day), "withdrawal", day)
 
 
 def withdrawal_currencies(spark: SparkSession, data_dir: str, day: date = CURRENCY_DAY) -> DataFrame:
     """Which currencies were withdrawn on the day?"""
-    return questions.currencies_on_day(_currency_star(spark, data_dir, "WITHDRAWAL"), "withdrawal", day)
+    return questions.currencies_on_day(_currency_star(spark, data_dir, "WITHDRAWAL", day), "withdrawal", day)
 
 
 def deposit_total_by_currency(
     spark: SparkSession, data_dir: str, day: date = CURRENCY_DAY, currency: str | None = None
 ) -> DataFrame:
     """How much was deposited on the day in each currency, or in one?"""
-    return questions.deposit_total_by_currency(_currency_star(spark, data_dir, "DEPOSIT"), day, currency)
+    return questions.deposit_total_by_currency(_currency_star(spark, data_dir, "DEPOSIT", day), day, currency)
 
 
 def _event_star(spark: SparkSession, data_dir: str, *table_names: str) -> Star:
     return Dataset(spark, data_dir).star(table_names, [EVENT_NAME])
 
 
-def _currency_star(spark: SparkSession, data_dir: str, table_name: str) -> Star:
-    return Dataset(spark, data_dir).star([table_name], [EVENT_NAME, CURRENCY])
+def _currency_star(spark: SparkSession, data_dir: str, table_name: str, day: date) -> Star:
+    return Dataset(spark, data_dir).star_of_day([table_name], [EVENT_NAME, CURRENCY], day)

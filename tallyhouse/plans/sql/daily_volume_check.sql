@@ -1,8 +1,8 @@
 WITH volumes AS (
     SELECT event_name, event_date, count(seq) AS n_rows
-    FROM (SELECT event_name,
-                 unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS event_date
-          FROM activities GROUP BY event_name)
+    FROM (SELECT DISTINCT event_name FROM activities)
+    CROSS JOIN (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS event_date
+                FROM activities)
     LEFT JOIN activities USING (event_name, event_date)
     GROUP BY ALL
 )

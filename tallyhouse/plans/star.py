@@ -1,7 +1,13 @@
-"""Loads of the stored star. A new warehouse starts from the dimensions in ``stored_members`` and ``stored_users``."""
+"""Loads of the stored star. A new warehouse starts from the dimensions in ``stored_members`` and ``stored_users``.
 
-from collections.abc import Sequence
-from datetime import date
+A job that loads facts into an ``output_dir`` needs a ``load_id``: deliveries with different ids accumulate, and one
+with the same id replaces only its own earlier attempt.
+"""
+
+import logging
+import threading
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +17,26 @@ from tallyhouse.etl import specs
 from tallyhouse.etl.cleaning import clean
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.naming import named
+from tallyhouse.operators.sets import stack
+from tallyhouse.plans import questions
+from tallyhouse.plans.cleaning import NAME_VARIANTS
 from tallyhouse.plans.dataset import Dataset
-from tallyhouse.plans.questions import CURRENCY_DAY
 from tallyhouse.run_log import RunLog
-from tallyhouse.scratch import materialize
-from tallyhouse.session import map_concurrently
+from tallyhouse.scratch import materialize, short_lived_scratch
+from tallyhouse.session import map_concurrently, run_concurrently
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.star import loading
+from tallyhouse.star import loading, merging
 from tallyhouse.star.export import export_star, read_export
-from tallyhouse.star.model import CURRENCY, DIMENSIONS, EVENT_NAME, FACT_VALUES, USERS, Star, as_activities
+from tallyhouse.star.model import CURRENCY, DIMENSIONS, EVENT_NAME, FACT, FACT_VALUES, USERS, Star, as_activities
+from tallyhouse.star.publishing import BUSINESS_QUESTIONS, StarNames, publish_star, run_script
 from tallyhouse.star.questions import daily_briefing
 
-FULL_LOAD = "full"
+logger = logging.getLogger(__name__)
+
 # The days on which the second and the third load begin.
 LOAD_STARTS = (date(2020, 7, 1), date(2021, 7, 1))
+# The catalog is shared by all threads, and a script must meet the star that its own job has published.
+_publishing = threading.Lock()
 
 
 def upsert_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,41 +61,110 @@ def upsert_users_dimension(spark: SparkSession, data_dir: str, output_dir: str |
     return _mark_new(after.tables[USERS].toDF("user_id").dropna(), before)
 
 
-def load_activity_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all clean activities into the fact, and return it with both its ids and their names."""
+def load_activity_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Add all clean activities to the fact, and return it with both its ids and their names."""
     columns = [*FACT_VALUES, *(dim.key for dim in DIMENSIONS), *(dim.name_column for dim in DIMENSIONS)]
-    return _load_fact(Dataset(spark, data_dir), output_dir).named_facts().select(*columns)
+    return Star.read(_load_fact(Dataset(spark, data_dir), output_dir, load_id)).named_facts().select(*columns)
 
 
 def star_daily_briefing(
-    spark: SparkSession, data_dir: str, day: date = CURRENCY_DAY, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, day: date = questions.CURRENCY_DAY, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the fact, then answer all questions about one day from the stored star."""
-    return daily_briefing(_load_fact(Dataset(spark, data_dir), output_dir), day)
+    """Answer all questions about one day from the star in ``warehouse_dir``, or else from a scratch one."""
+    return daily_briefing(Star.read(_loaded(Dataset(spark, data_dir), warehouse_dir)), day)
 
 
-def build_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_star(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Load and export the whole star from the raw tables, and report the size of each table before and after."""
-    data = Dataset(spark, data_dir)
-    return _load_and_export(data, _seeded(data, output_dir, with_users=True))
+    return _build(Dataset(spark, data_dir), output_dir, load_id)[1]
 
 
-def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_star_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Load and export the star, and return its activities as another system would see them in the CSV files."""
-    data = Dataset(spark, data_dir)
-    warehouse = _seeded(data, output_dir, with_users=True)
-    _load_and_export(data, warehouse)
-    exported = read_export(spark, _export_dir(warehouse))
-    return exported.with_user_known(exported.activities())
+    warehouse, _ = _build(Dataset(spark, data_dir), output_dir, load_id)
+    stored_fact = Star.read(warehouse, [FACT]).tables[FACT]
+    return read_export(spark, _export_dir(warehouse)).activities_with_user_known(same_users=stored_fact)
 
 
-def files_to_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def files_to_star(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Run the whole batch, from the source files to the exported star, and return the star's activities."""
-    data = Dataset(spark, data_dir)
-    warehouse = _seeded(data, output_dir, with_users=True)
-    source, spec_table = data.source_directory(), data.table("cleaning_specs")
-    star = load_directory(source, spec_table, warehouse, FULL_LOAD, _export_dir(warehouse))
-    return star.with_user_known(star.activities())
+    data, load_id = Dataset(spark, data_dir), _load_id(output_dir, load_id)
+    source, all_specs, warehouse = run_concurrently(
+        spark,
+        data.source_directory,
+        lambda: specs.read_specs(data.table("cleaning_specs")),
+        lambda: _seeded(data, output_dir, with_users=True),
+    )
+    return load_directory(source, all_specs, warehouse, load_id, _export_dir(warehouse)).activities_with_user_known()
+
+
+def recover_failed_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Try a load with the known names only, repeat it admitting new ones, and return what both runs logged."""
+    data, load_id = Dataset(spark, data_dir), _load_id(output_dir, load_id)
+    warehouse, logs = _seeded(data, output_dir), []
+    for run_no, admit_new_names in enumerate([False, True], 1):
+        try:
+            with RunLog(warehouse) as log:
+                loading.load_raw_activity(warehouse, data.raw_activity(), load_id, log, admit_new_names)
+        except loading.IntegrityError as error:
+            logger.warning("Run %d of the load %s failed: %s", run_no, load_id, error)
+        logs.append(log.read().withColumn("run_no", F.lit(run_no)))
+    return stack(logs).select("run_no", "step", "status", "entry_no", "failed", "row_count", "message")
+
+
+def star_sql_script(
+    spark: SparkSession,
+    data_dir: str,
+    names: StarNames = StarNames.prefixed("mdm_schema", "dev_"),
+    script: str = BUSINESS_QUESTIONS,
+    output_dir: str | None = None,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Load the star, publish it under qualified names, and return the rows of every statement of a SQL script."""
+    warehouse, _ = _build(Dataset(spark, data_dir), output_dir, load_id)
+    days = {
+        "activity_day": questions.ACTIVITY_DAY,
+        "currency_day": questions.CURRENCY_DAY,
+        "history_end": questions.HISTORY_END,
+        "logins_from": questions.LOGINS_FROM,
+        "logins_to": questions.LOGINS_TO,
+    }
+    parameters = {name: datetime.combine(day, time.min, UTC) for name, day in days.items()} | {"more_than": 5}
+    with _publishing:
+        publish_star(warehouse, names)
+        results = run_script(spark, script, names, parameters)
+    rows = stack(result.select(F.lit(number).alias("statement_no"), "*") for number, result in enumerate(results, 1))
+    return rows.select(sorted(rows.columns, key=lambda name: name not in ("statement_no", "subject")))
+
+
+def merge_dimension_members(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Mapping[str, Mapping[str, str]] = NAME_VARIANTS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Merge misspelt members in the star in ``warehouse_dir``, or else a scratch one, and count each one's facts."""
+    warehouse, member = _loaded(Dataset(spark, data_dir), warehouse_dir), ["dim_name", "member_id"]
+    loading.fact_rewrite(warehouse).finish()
+    before = materialize(merging.facts_per_member(warehouse, "facts_before"), "before")
+    merging.merge_members(warehouse, rules)
+    return (
+        merging.members_with_targets(warehouse)
+        .join(before, member, "left")
+        .join(merging.facts_per_member(warehouse, "facts_after"), member, "left")
+        .fillna(0, ["facts_before", "facts_after"])
+        .select("dim_name", "member_name", "member_id", "merged_into", "facts_before", "facts_after")
+    )
 
 
 def incremental_star_load(
@@ -126,22 +207,43 @@ def _seeded(data: Dataset, output_dir: str | None, with_users: bool = False) ->
     return warehouse
 
 
-def _load_fact(data: Dataset, output_dir: str | None) -> Star:
-    warehouse = _seeded(data, output_dir)
-    loading.load_activities(warehouse, materialize(data.activities(), "activities"), FULL_LOAD)
-    return Star.read(warehouse)
+def _load_id(output_dir: str | None, load_id: str | None) -> str:
+    if output_dir and not load_id:
+        raise ValueError("A load into an output_dir needs a load_id, which tells a new delivery from a retry")
+    return load_id or "full"
+
+
+def _load_fact(data: Dataset, output_dir: str | None, load_id: str | None) -> Warehouse:
+    load_id, warehouse = _load_id(output_dir, load_id), _seeded(data, output_dir)
+    with short_lived_scratch(data.spark):
+        loading.load_activities(warehouse, materialize(data.activities(), "activities"), load_id)
+    return warehouse
+
+
+def _loaded(data: Dataset, warehouse_dir: str | None) -> Warehouse:
+    if warehouse_dir is None:
+        return _load_fact(data, None, None)
+    if not data.warehouse(warehouse_dir).star(FACT).exists():
+        raise FileNotFoundError(f"There is no star in {warehouse_dir}")
+    return data.warehouse(warehouse_dir)
 
 
 def _export_dir(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/exports"
 
 
-def _load_and_export(data: Dataset, warehouse: Warehouse) -> DataFrame:
-    with RunLog(warehouse) as log:
-        activities = materialize(data.activities(), "activities")
-        sizes = loading.load_star(warehouse, activities, data.table("raw_users"), FULL_LOAD, log)
+def _build(data: Dataset, output_dir: str | None, load_id: str | None) -> tuple[Warehouse, DataFrame]:
+    load_id, warehouse = _load_id(output_dir, load_id), data.warehouse(output_dir)
+    with RunLog(warehouse) as log, short_lived_scratch(data.spark):
+        activities, users, _ = run_concurrently(
+            data.spark,
+            lambda: materialize(data.activities().drop("seq", "id"), "activities"),
+            lambda: data.table("raw_users"),
+            lambda: _seeded(data, warehouse.root, with_users=True),
+        )
+        sizes = loading.load_star(warehouse, activities, users, load_id, log)
         export_star(Star.read(warehouse), _export_dir(warehouse), log)
-    return sizes
+    return warehouse, sizes
 
 
 def _mark_new(after: DataFrame, before: DataFrame) -> DataFrame:

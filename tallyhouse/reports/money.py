@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import as_of_join
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.quantiles import tail_quantiles
 from tallyhouse.operators.rows import first_n
+from tallyhouse.operators.sets import stack
 from tallyhouse.scratch import materialize
 
 # Net figures are sums of signed amounts: the difference of two sums would cost Spark's decimals a digit.
@@ -112,17 +113,14 @@ def dormant_funded_users(activities: DataFrame, day: date, idle_days: int = 180)
 
 def valued_in(transactions: DataFrame, quote_rows: DataFrame, home: str = "mxn") -> DataFrame:
     """Value each transaction at the latest mid price, known at its time, of the book ``<currency>_<home>``."""
-    wanted = transactions.select("event_name", "id", "event_timestamp", "currency", "amount")
+    wanted = materialize(transactions.select("event_name", "id", "event_timestamp", "currency", "amount"), "wanted")
     home_quotes = quote_rows.where(F.col("book").endswith(f"_{home}"))
     mids = home_quotes.selectExpr("book", "seq", "captured_at AS quoted_at", "(bid + ask) / 2 AS rate")
-    is_foreign = F.col("currency") != home
-    booked = wanted.withColumn("book", F.when(is_foreign, F.concat("currency", F.lit(f"_{home}"))))
-    return (
-        as_of_join(booked, mids, ["book"], "event_timestamp", "quoted_at", "seq")
-        .drop("book")
-        .withColumn("rate", F.when(is_foreign, F.col("rate")).otherwise(1.0))
-        .withColumn(f"value_{home}", F.expr("double(amount) * rate"))
-    )
+    is_home = F.col("currency").eqNullSafe(home)
+    booked = wanted.where(~is_home).withColumn("book", F.concat("currency", F.lit(f"_{home}")))
+    foreign = as_of_join(booked, mids, ["book"], "event_timestamp", "quoted_at", "seq").drop("book")
+    rated = stack([foreign, wanted.where(is_home).withColumn("rate", F.lit(1.0))])
+    return rated.withColumn(f"value_{home}", F.expr("double(amount) * rate"))
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checks on delivered data. ``raw`` maps table names such as ``DEPOSIT`` to their raw rows."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,14 +158,17 @@ def orphan_repairs(activities: DataFrame, known_users: DataFrame) -> DataFrame:
     return orphans.join(candidates, "plain_id").select("user_id", "known_user_id", "n_activities")
 
 
-def daily_volumes(activities: DataFrame, weeks: int = 8) -> DataFrame:
+def daily_volumes(activities: DataFrame, as_of: date | None = None, weeks: int = 8) -> DataFrame:
     """Each day's number of activities of each kind, against the ``usual`` one of that weekday in the weeks before.
 
-    A ``ratio`` far below 1 points to a missing delivery, so days without any activity are listed too.
+    A ``ratio`` far below 1 points to a missing delivery, so days without any activity are listed too. All kinds share
+    one calendar, up to ``as_of`` or else the last activity, so a feed that has stopped shows as days of 0.
     """
     counts = activities.groupBy("event_name", utc_date("event_timestamp").alias("event_date")).count()
     counts = materialize(counts, "volumes")
-    spans = counts.groupBy("event_name").agg(*named(days="sequence(min(event_date), max(event_date))"))
+    first, last = counts.agg(F.min("event_date"), F.max("event_date")).first()
+    first, last = (F.lit(day).cast("date") for day in (first, as_of or last))
+    spans = counts.select("event_name").distinct().withColumn("days", F.when(first <= last, F.sequence(first, last)))
     same_weekday = Window.partitionBy("event_name", F.dayofweek("event_date")).orderBy("event_date")
     return (
         spans.selectExpr("event_name", "explode(days) AS event_date")

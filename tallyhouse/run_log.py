@@ -1,89 +1,119 @@
-"""The append-only log of what each run did."""
+"""The append-only log of what each run did, written as the run goes."""
 
+import io
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.schemas import BIGINT, INSTANT, INT, TEXT, struct
-from tallyhouse.session import local_frame
+from tallyhouse.schemas import BIGINT, BOOLEAN, INSTANT, INT, TEXT, struct
+from tallyhouse.sources.storage import move, write_file
 from tallyhouse.sources.tables import Warehouse
 
 TABLE = "RUN_LOG"
+WHOLE_RUN = "run"
 SCHEMA = struct(
-    table_name=TEXT, step=TEXT, status=TEXT, step_no=INT, row_count=BIGINT, message=TEXT, run_id=TEXT, logged_at=INSTANT
+    table_name=TEXT,
+    step=TEXT,
+    status=TEXT,
+    step_no=INT,
+    row_count=BIGINT,
+    message=TEXT,
+    run_id=TEXT,
+    logged_at=INSTANT,
+    entry_no=INT,
+    failed=BOOLEAN,
+    rows_in=BIGINT,
 )
 
 
 @dataclass
 class StepRecord:
-    """One step on one table. Its counts can be filled in until the log is flushed."""
+    """One step on one table. Its counts can be filled in until the step ends."""
 
-    table_name: str
+    table_name: str | None
     step: str
-    step_no: int
-    started_at: datetime
-    ended_at: datetime | None = None
+    step_no: int | None = None
     rows_in: int | None = None
     rows_out: int | None = None
-    error: str | None = None
 
 
 class RunLog:
-    """Gives each step a ``start`` row and an ``end`` row, or a ``failed`` row that holds the error.
+    """Stores a ``start`` row before each step's work and an ``end`` row after it, so a killed run leaves its trace.
 
-    Use it as a context manager: the rows are appended on leaving it, also after a failure. Steps may be recorded
-    from several threads.
+    The end row of a step that raised is marked ``failed`` and holds the error. As a context manager, the log encloses
+    the steps in two such rows for the whole run. Steps may be recorded from several threads.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.run_id = uuid.uuid4().hex
         self._table = warehouse.audit(TABLE)
-        self._pending: list[StepRecord] = []
         self._steps_so_far = Counter()
+        self._entries_so_far = 0
         self._lock = threading.Lock()
 
     def __enter__(self) -> "RunLog":
+        self._store([StepRecord(None, WHOLE_RUN)], "start")
         return self
 
-    def __exit__(self, *_) -> None:
-        self.flush()
+    def __exit__(self, _type, error: BaseException | None, _traceback) -> None:
+        self._store([StepRecord(None, WHOLE_RUN)], "end", error)
 
     @contextmanager
-    def step(self, table_name: str, step: str) -> Iterator[StepRecord]:
+    def step(self, table_name: str, step: str, rows_in: int | None = None) -> Iterator[StepRecord]:
         """Record the enclosed work as the table's next step."""
+        with self.steps(table_name, [step], rows_in) as [record]:
+            yield record
+
+    @contextmanager
+    def steps(self, table_name: str, steps: Sequence[str], rows_in: int | None = None) -> Iterator[list[StepRecord]]:
+        """Record steps that run as one Spark job: they start together, and succeed or fail together."""
         with self._lock:
-            self._steps_so_far[table_name] += 1
-            record = StepRecord(table_name, step, self._steps_so_far[table_name], datetime.now(UTC))
-            self._pending.append(record)
+            first_no = self._steps_so_far[table_name] + 1
+            self._steps_so_far[table_name] += len(steps)
+        records = [StepRecord(table_name, step, step_no) for step_no, step in enumerate(steps, first_no)]
+        records[0].rows_in = rows_in
+        self._store(records, "start")
         try:
-            yield record
+            yield records
         except BaseException as error:
-            record.error = f"{type(error).__name__}: {error}"
+            self._store(records, "end", error)
             raise
-        finally:
-            record.ended_at = datetime.now(UTC)
-
-    def flush(self) -> None:
-        """Append the steps recorded since the last flush. Call it only while no step is running."""
-        rows = [row for record in self._pending for row in self._rows(record)]
-        if rows:
-            self._table.append(local_frame(self._table.spark, rows, SCHEMA).coalesce(1))
-        self._pending.clear()
+        self._store(records, "end")
 
     def read(self) -> DataFrame:
-        """The stored rows of this run."""
-        return self._table.read(SCHEMA).where(F.col("run_id") == self.run_id)
-
-    def _rows(self, record: StepRecord) -> Iterator[tuple]:
-        for status, count, message, moment in (
-            ("start", record.rows_in, None, record.started_at),
-            ("failed" if record.error else "end", record.rows_out, record.error, record.ended_at),
-        ):
-            yield record.table_name, record.step, status, record.step_no, count, message, self.run_id, moment
+        """The stored rows of this run.
+
+        ``row_count`` is what entered the step for a start and what left it for an end. Where the former was counted
+        only during the step, it is taken from the end row's ``rows_in``.
+        """
+        entering = "max(rows_in) OVER (PARTITION BY table_name, step_no)"
+        own = self._table.read(SCHEMA).where(F.col("run_id") == self.run_id)
+        return own.withColumn("row_count", F.expr(f"if(status = 'start', {entering}, row_count)")).drop("rows_in")
+
+    def _store(self, records: Sequence[StepRecord], status: str, error: BaseException | None = None) -> None:
+        with self._lock:
+            first_entry = self._entries_so_far + 1
+            self._entries_so_far += len(records)
+        shared = {"status": status, "run_id": self.run_id, "logged_at": datetime.now(UTC), "failed": error is not None}
+        if error is not None:
+            shared |= {"message": f"{type(error).__name__}: {error}", "row_count": None}
+        rows = [
+            vars(record) | {"entry_no": entry_no, "row_count": record.rows_out if status == "end" else record.rows_in}
+            for entry_no, record in enumerate(records, first_entry)
+        ]
+        # A few rows are not worth a Spark job, which could also wait behind the very work that it is to record.
+        content = io.BytesIO()
+        pq.write_table(pa.Table.from_pylist([row | shared for row in rows], to_arrow_schema(SCHEMA)), content)
+        spark, folder, name = self._table.spark, self._table.path, f"{self.run_id}-{first_entry}.parquet"
+        write_file(spark, f"{folder}/_{name}", content.getvalue())
+        move(spark, f"{folder}/_{name}", f"{folder}/{name}")

@@ -10,7 +10,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import is_single_machine
-from tallyhouse.sources.tables import Table, hadoop_path
+from tallyhouse.sources.storage import hadoop_path
+from tallyhouse.sources.tables import Table
 
 _folders: dict[str, str] = {}
 _lock = threading.Lock()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -66,5 +67,10 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
     Every call runs to its end before the first error, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [call.result() for call in calls]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """`map_concurrently` for different actions that take no arguments."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -1,24 +1,35 @@
 """Directories of delivered CSV files, read as *lines*: ``seq``, ``folder``, ``file_name`` and ``line_text``.
 
-``seq`` is a line's place in file order, so a file's header is its line with the lowest ``seq``. Fields must not
-span lines; that is what lets Spark split a large file over many tasks.
+``seq`` is a line's place in file order, so a file's header is its line with the lowest ``seq``. Reading by lines is
+what lets Spark split a large file over many tasks; `tallyhouse.sources.csv_records` joins fields that span them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import running
+from tallyhouse.operators.sets import stack
 from tallyhouse.operators.sizing import broadcast_if_small
+from tallyhouse.schemas import BIGINT, TEXT, struct
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.tables import hadoop_path, path_exists
+from tallyhouse.session import local_frame
+from tallyhouse.sources.storage import find_statuses, hadoop_path
+from tallyhouse.sources.tables import Table
 
 FILE = ["folder", "file_name"]
-LINES_PER_PART = 500_000
+FILES_PER_LIST = 1_000
+_MANIFEST = struct(digest=TEXT, folder=TEXT, file_name=TEXT, n_rows=BIGINT, checksum=BIGINT)
+
+
+class ChangedFileError(RuntimeError):
+    """An archived file differs from the one that was restored under its name, and may have been loaded."""
 
 
 def list_files(lines: DataFrame) -> DataFrame:
@@ -45,83 +56,127 @@ class CsvDirectory:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All lines of all files."""
-        return self.to_lines(self.scan(spark.read))
+        """All lines of all files, except the `unread_files`."""
+        return self.lines_of(self._scan(spark.read))
 
-    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Open the directory, in batch or as a stream, in the form that `to_lines` takes."""
-        return reader.text(self.path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS line_text"
-        )
+    def stream(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
+        """The files as they land, each whole in one batch. Pass a batch to `lines_of`."""
+        return self._scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch))
 
-    def to_lines(self, scanned: DataFrame, last_seq: int = 0) -> DataFrame:
-        """Number the scanned lines in file order, starting after ``last_seq``."""
+    def lines_of(self, arrived: DataFrame, last_seq: int = 0) -> DataFrame:
+        """Number the lines in file order, starting after ``last_seq``."""
         # A task reads its block in order. Storing the row numbers fixes them, however a later scan would be split.
-        lines = materialize(scanned.withColumn("row_no", F.monotonically_increasing_id()), "lines")
-        blocks = (
-            lines.groupBy("uri", "block")
-            .agg(*named(last_row_no="max(row_no)", n_rows="count(*)"))
-            .withColumn("relative", self._relative_path(scanned.sparkSession, "uri"))
-            .selectExpr("*", "regexp_extract(relative, '(?s)^(.*)/', 1) AS folder")
-            .selectExpr("*", "substring_index(relative, '/', -1) AS file_name")
-        )
+        lines = materialize(arrived.withColumn("row_no", F.monotonically_increasing_id()), "lines")
+        blocks = self._located(lines.groupBy("uri", "block").agg(*named(last_row_no="max(row_no)", n_rows="count(*)")))
         blocks = materialize(running(blocks, [], [*FILE, "block"], totals={"block_end": F.col("n_rows")}), "blocks")
         return lines.join(broadcast_if_small(blocks), ["uri", "block"]).selectExpr(
             f"{last_seq:d} + block_end - (last_row_no - row_no) AS seq", *FILE, "line_text"
         )
 
-    def _relative_path(self, spark: SparkSession, uri: str) -> Column:
-        _, root = hadoop_path(spark, self.path)
-        prefix = root.toUri().getPath().rstrip("/") + "/"
-        without_host = f"regexp_replace({uri}, '^[^/]*(//[^/]*)?', '')"
-        return F.expr(f"substring(url_decode(replace({without_host}, '+', '%2B')), {len(prefix) + 1})")
+    def unread_files(self, spark: SparkSession) -> DataFrame | None:
+        """``folder``, ``file_name`` and ``hidden`` of the files that give no lines, or None if there can be none.
+
+        These are the files of zero bytes, and the hidden ones: those with a name or folder that starts with ``_`` or
+        ``.``, as uploads and Spark itself mark unfinished work.
+        """
+        visible = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        # Spark lists the files of zero bytes but never scans them. Its list is turned into rows inside the JVM.
+        uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(visible._jdf.inputFiles())
+        as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+        scanned = self._located(visible.selectExpr("_metadata.file_path AS uri"))
+        empty = self._located(listed.toDF("uri")).join(scanned, FILE, "left_anti")
+        hidden = self._located(local_frame(spark, self._hidden_uris(spark), struct(uri=TEXT)))
+        hidden = hidden.join(scanned, FILE, "left_anti").withColumn("hidden", F.lit(True))
+        return stack([empty, hidden]).groupBy(*FILE).agg(*named(hidden="count(hidden) > 0"))
+
+    def _hidden_uris(self, spark: SparkSession) -> Iterator[tuple[str]]:
+        file_system, _ = hadoop_path(spark, self.path)
+        levels = takewhile(
+            lambda above: find_statuses(spark, self.path, f"{above}*"), ("*/" * depth for depth in count())
+        )
+        found = [
+            status for above in levels for status in find_statuses(spark, self.path, above + "{[_.]*,*._COPYING_}")
+        ]
+        for status in found:
+            if status.isDirectory():
+                found += file_system.listStatus(status.getPath())
+            else:
+                yield (status.getPath().toUri().toString(),)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.text(self.path, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS line_text"
+        )
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        """Add the ``folder`` and ``file_name`` of each ``uri``."""
+        prefix = hadoop_path(rows.sparkSession, self.path)[1].toUri().getPath().rstrip("/") + "/"
+        without_host = "regexp_replace(uri, '^[^/]*(//[^/]*)?', '')"
+        relative = f"substring(url_decode(replace({without_host}, '+', '%2B')), {len(prefix) + 1})"
+        folder, file_name = f"regexp_extract({relative}, '(?s)^(.*)/', 1)", f"substring_index({relative}, '/', -1)"
+        return rows.select("*", *named(folder=folder, file_name=file_name))
 
 
 @dataclass(frozen=True)
 class RestoredDirectory(CsvDirectory):
     """CSV files written back from an archive of lines, so that an old delivery can be loaded again.
 
-    A file is a folder of headed parts, since one task could not write a very large file alone. Every line starts
-    with its ``seq`` in the archive, which keeps file order and lets a loaded row be traced to its archived line.
+    A file is a folder of parts, since one task could not write a very large file alone. The folder is named by a
+    digest, and a manifest holds the real names, of any length and script. A file counts as delivered once the manifest
+    lists it. Every line starts with its ``seq`` in the archive, which keeps file order and lets a loaded row be
+    traced to its archived line.
     """
 
-    def restore(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
-        """Write those files of ``lines``, or parts of them, that the directory does not hold yet."""
-        spark, part = lines.sparkSession, [*FILE, "part"]
-        files = materialize(list_files(lines), "files")
-        parts = _deal_into_parts(lines, files, lines_per_part).withColumns({name: F.url_encode(name) for name in FILE})
-        if path_exists(spark, self.path) and self.count_parts(spark):
-            parts = parts.join(self.scan(spark.read).select(*part).fillna("").distinct(), part, "left_anti")
-        in_order = parts.repartition(*part).sortWithinPartitions(*part, "seq")
-        numbered = in_order.selectExpr(*part, "concat(seq, ',', line_text) AS value")
-        numbered.write.mode("append").partitionBy(*part).text(self.path)
-        if files.isEmpty():
-            # Spark learns the folder layout from the files that it finds, so there has to be one.
-            lines.select("line_text").write.mode("ignore").text(f"{self.path}/folder=none/file_name=none/part=0")
-
-    def count_parts(self, spark: SparkSession) -> int:
-        return len(spark.read.text(self.path, recursiveFileLookup=True).inputFiles())
-
-    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema("value string, folder string, file_name string, part bigint").text(self.path, lineSep="\n")
-
-    def to_lines(self, scanned: DataFrame, last_seq: int = 0) -> DataFrame:
-        """Split off the ``seq`` that each line brings with it; ``last_seq`` plays no role."""
-        return scanned.select(
-            *named(
-                seq="bigint(substring_index(value, ',', 1))",
-                folder="nvl(url_decode(folder), '')",
-                file_name="nvl(url_decode(file_name), '')",
-                line_text="substring(value, instr(value, ',') + 1)",
-            )
+    def restore(self, lines: DataFrame, deliveries: int = 1) -> None:
+        """Write the files of ``lines`` that the directory does not hold yet, or raise a `ChangedFileError`.
+
+        A stream takes them in at least that many ``deliveries``, if there are enough files.
+        """
+        manifest = self._manifest(lines.sparkSession)
+        lines = lines.withColumn("digest", F.expr("md5(concat(length(folder), ' ', folder, file_name))"))
+        files = lines.groupBy("digest", *FILE).agg(
+            *named(n_rows="count(*)", checksum="bit_xor(xxhash64(seq, line_text))")
         )
+        if manifest.exists():
+            restored = manifest.read(_MANIFEST)
+            files = materialize(files.subtract(restored), "files")
+            if changed := files.join(restored, "digest", "left_semi").first():
+                raise ChangedFileError(f"{changed.folder}/{changed.file_name} has changed since it was restored")
+            lines = lookup_join(lines, files.select("digest", "n_rows"), ["digest"], spread_by="seq", matches="n_rows")
+        in_order = lines.hint("rebalance", F.col("digest")).sortWithinPartitions("digest", "seq")
+        writer = in_order.selectExpr("digest", "concat(seq, ',', line_text) AS value").write.partitionBy("digest")
+        scope = "dynamic" if manifest.exists() else "static"
+        writer.option("partitionOverwriteMode", scope).mode("overwrite").text(f"{self.path}/files")
+        files.repartition(deliveries).write.option("maxRecordsPerFile", FILES_PER_LIST).parquet(manifest.path, "append")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._named(self._parts(spark), self._manifest(spark).read(_MANIFEST))
 
-def _deal_into_parts(lines: DataFrame, files: DataFrame, lines_per_part: int) -> DataFrame:
-    """Give each line a ``part`` of its file, and each part a copy of the header."""
-    files = files.withColumn("parts", F.expr(f"greatest(ceil(n_lines / {lines_per_part:d}), 1)"))
-    headers = files.select(
-        *FILE, *named(part="explode(sequence(0, parts - 1))", seq="header_seq", line_text="header_text")
-    )
-    others = lookup_join(lines, files, FILE, spread_by="seq").where("seq > header_seq")
-    return headers.unionByName(others.selectExpr(*FILE, "pmod(xxhash64(seq), parts) AS part", "seq", "line_text"))
+    def stream(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
+        """A stream of the manifest, so that all parts of a file come in one batch."""
+        reader = spark.readStream.schema(_MANIFEST).option(
+            "maxFilesPerTrigger", max(files_per_batch // FILES_PER_LIST, 1)
+        )
+        return reader.parquet(self._manifest(spark).path)
+
+    def lines_of(self, arrived: DataFrame, last_seq: int = 0) -> DataFrame:
+        """Each line brings its ``seq`` with it, so ``last_seq`` plays no role."""
+        spark, files = arrived.sparkSession, arrived.collect()
+        parts = self._parts(spark).where(F.col("digest").isin([file.digest for file in files]))
+        return self._named(parts, local_frame(spark, files, _MANIFEST))
+
+    def unread_files(self, spark: SparkSession) -> None:
+        return None
+
+    def _manifest(self, spark: SparkSession) -> Table:
+        return Table(spark, f"{self.path}/manifest")
+
+    def _parts(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema("value string, digest string").text(f"{self.path}/files", lineSep="\n")
+
+    def _named(self, parts: DataFrame, files: DataFrame) -> DataFrame:
+        seq, text = named(
+            seq="bigint(substring_index(value, ',', 1))", line_text="substring(value, instr(value, ',') + 1)"
+        )
+        return lookup_join(parts, files, ["digest"], spread_by="value", matches="n_rows").select(seq, *FILE, text)

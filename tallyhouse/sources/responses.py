@@ -1,13 +1,20 @@
 """Landed order-book responses: files, by default of JSON lines, in the shape of `schemas.RESPONSE`.
 
-A line without a readable capture time is no response, and is skipped.
+A JSON line without a readable capture time gives no quote. It keeps its text as ``unreadable_line``, so that the
+monitor and the backfill can put it into quarantine, where a change of the feed's format shows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import EXACT_TIMESTAMPS
+from tallyhouse.sources.tables import Table
+
+logger = logging.getLogger(__name__)
 
 
 def land_responses(responses: DataFrame, directory: str) -> None:
@@ -27,5 +34,25 @@ def stream_responses(
     return _responses(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, file_format)
 
 
+def quarantine_table(spark: SparkSession, output_dir: str) -> Table:
+    """The unreadable lines that the jobs writing to ``output_dir`` have met, partitioned by ``found_in``."""
+    return Table(spark, f"{output_dir}/_quarantine/responses")
+
+
+def quarantine_unreadable(responses: DataFrame, output_dir: str, found_in: str) -> None:
+    """Store the unreadable lines, if there are any, in place of those stored under the same name, and warn of them."""
+    if "unreadable_line" not in responses.columns:
+        return
+    lines = responses.select("unreadable_line").dropna()
+    if not lines.isEmpty():
+        table = quarantine_table(responses.sparkSession, output_dir).partition("found_in", found_in)
+        logger.warning("Responses without a readable time: %d. See %s", table.replace(lines).count(), table.path)
+
+
 def _responses(reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
-    return reader.load(path, file_format, schemas.RESPONSE, timeZone="UTC").where("captured_at IS NOT NULL")
+    if file_format != "json":
+        return reader.load(path, file_format, schemas.RESPONSE)
+    parsed = F.from_json("value", schemas.RESPONSE, {"timeZone": "UTC"})
+    # A generator keeps Spark from parsing the line again for each filter on its fields.
+    fields = reader.text(path).where("trim(value) != ''").select("value", F.inline(F.array(parsed)))
+    return fields.selectExpr(*schemas.RESPONSE.names, "if(captured_at IS NULL, value, NULL) AS unreadable_line")

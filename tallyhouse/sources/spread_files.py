@@ -1,66 +1,206 @@
-"""The spread series on disk: JSON lines of five fields, in folders per day or per book and ten minutes."""
+"""The spread series on disk: JSON lines of five fields, in folders per day or per book and ten minutes.
+
+The monitor, the backfill and compaction share one layout of plain files, which any JSON reader can open. They take
+turns: a directory has one writer at a time. Their bookkeeping lies in subfolders whose names start with ``_``.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import cell_start, iso_text, to_utc
 from tallyhouse.functions.naming import named
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ordered import running
+from tallyhouse.operators.sets import stack
+from tallyhouse.schemas import BIGINT, DOUBLE, TEXT, struct
+from tallyhouse.scratch import materialize, short_lived_scratch
+from tallyhouse.session import local_frame
+from tallyhouse.sources.rewrites import Rewrite
+from tallyhouse.sources.storage import find, move, path_exists, write_file
+from tallyhouse.sources.tables import Table
 
 FIELDS = ["orderbook_timestamp", "book", "bid", "ask", "spread"]
-DAY_FOLDERS = ["day_key"]
-BATCH_FOLDERS = ["batch_book", "batch_start"]
 BATCH_SECONDS = 600
-
-_RECORD = "orderbook_timestamp string, book string, bid double, ask double, spread double"
-
-
-def daily_records(quotes: DataFrame) -> DataFrame:
-    """The record of each quote, with the `DAY_FOLDERS` column. All books share a day's folder."""
-    return _with_iso_timestamp(quotes).selectExpr(*FIELDS, "left(orderbook_timestamp, 10) AS day_key")
-
-
-def batch_records(quotes: DataFrame) -> DataFrame:
-    """The record of each quote, with the `BATCH_FOLDERS` columns. A batch start reads like ``20201013T0910``."""
-    return (
-        _with_iso_timestamp(quotes)
-        .withColumn("window_start", cell_start("captured_at", BATCH_SECONDS))
-        .withColumn("window_text", iso_text("window_start"))
-        .selectExpr(*FIELDS, "book AS batch_book", "translate(left(window_text, 16), '-:', '') AS batch_start")
-    )
-
-
-def by_folder(records: DataFrame, folders: list[str]) -> DataFrame:
-    """Bring each folder's records together, so that it gets few files in whatever order they came.
-
-    Spark still splits a folder that is too large for one task.
-    """
-    return records.hint("rebalance", *map(F.col, folders))
-
-
-def replace_days(quotes: DataFrame, directory: str) -> None:
-    """Rewrite the days on which ``quotes`` fall and leave the other days alone.
-
-    Use a directory that no stream writes to: a stream lists its own files, and readers go by that list.
-    """
-    records = by_folder(daily_records(quotes), DAY_FOLDERS)
-    records.write.option("partitionOverwriteMode", "dynamic").partitionBy(*DAY_FOLDERS).json(directory, "overwrite")
-
-
-def read_records(spark: SparkSession, directory: str, folders: list[str]) -> DataFrame:
-    """The stored records with the names of their folders; ``folders`` is `DAY_FOLDERS` or `BATCH_FOLDERS`."""
-    return spark.read.schema(", ".join([_RECORD, *(f"{name} string" for name in folders)])).json(directory)
+FOLDERS_PER_REWRITE = 5_000
+
+_RECORD = dict(zip(FIELDS, [TEXT, TEXT, DOUBLE, DOUBLE, DOUBLE]))
+_IN_TIME = ["orderbook_timestamp", "bid", "ask"]
+_REBUILT = struct(book=TEXT, period=TEXT, last_seq=BIGINT)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The folders of a record, as SQL over its fields. The last one is its *period*, which sorts by time."""
+
+    folders: dict[str, str]
+    one_file_each: bool
+
+    @property
+    def period(self) -> str:
+        return list(self.folders)[-1]
+
+
+# All books share a day's folder, which Spark splits into several files only if it is too large for one task.
+DAILY = Layout({"day_key": "left(orderbook_timestamp, 10)"}, one_file_each=False)
+# A batch start reads like 20201013T0910.
+TEN_MINUTES = Layout(
+    {"batch_book": "book", "batch_start": "translate(left(orderbook_timestamp, 15), '-:', '') || '0'"},
+    one_file_each=True,
+)
+
+
+@dataclass(frozen=True)
+class SpreadFiles:
+    spark: SparkSession
+    directory: str
+    layout: Layout = DAILY
+
+    def read(self) -> DataFrame:
+        """The stored records with the names of their folders, each once even while a rewrite is unfinished."""
+        stored, replacing = self._scan(), self._rewrite.unfinished()
+        if replacing is None:
+            return stored
+        folders = list(self.layout.folders)
+        untouched = stored.join(replacing.select(*folders).distinct(), folders, "left_anti")
+        return stack([untouched, replacing]).select(*stored.columns)
+
+    def append(self, quotes: DataFrame, batch_name: str) -> None:
+        """Add a record per quote. Repeating the last call, whether or not it ended, adds none of them twice.
+
+        The files are written aside, marked with ``batch_name``, and then moved into their folders. Quotes that a
+        `rebuild` has already covered are left out.
+        """
+        self._finish()
+        folders, mark = list(self.layout.folders), f"{self._arrivals}/_batch-{batch_name}"
+        if not path_exists(self.spark, mark):
+            records = self._not_rebuilt(self._records(quotes)).select(*FIELDS, *folders)
+            writer = records.hint("rebalance", *map(F.col, folders)).write.option("partitionOverwriteMode", "static")
+            writer.partitionBy(*folders).json(self._arrivals, "overwrite")
+            write_file(self.spark, mark)
+            self._finish()
+
+    def rebuild(self, quotes: DataFrame, books: Collection[str]) -> None:
+        """Replace the records of ``books`` in the folders on which ``quotes`` fall. All other records stay."""
+        self._finish()
+        folders, records = list(self.layout.folders), self._records(quotes)
+        with short_lived_scratch(self.spark):
+            if path_exists(self.spark, self.directory):
+                records = materialize(records, "records")
+                periods = records.agg(F.collect_set(self.layout.period)).first()[0]
+                others = self._scan().where(F.col(self.layout.period).isin(periods) & ~F.col("book").isin(*books))
+                records = stack([records, others.join(records.select(*folders).distinct(), folders, "left_semi")])
+            self._rewrite.run(records)
+
+    def compact(self) -> None:
+        """Merge and sort the files of each closed folder that has gained any since it was last compacted.
+
+        A folder is closed once a later period has records. The cost is that of the changed folders, which a journal
+        names; no other folder is listed, read or written.
+        """
+        self._finish()
+        if not path_exists(self.spark, self._journal):
+            return
+        with short_lived_scratch(self.spark):
+            journal = self.spark.read.text(self._journal).distinct()
+            changed = materialize(journal.selectExpr("value", "substring_index(value, '=', -1) AS period"), "changed")
+            is_closed = F.col("period") < changed.agg(F.max("period")).first()[0]
+            closed, done = changed.where(is_closed).orderBy("value"), ""
+            while names := [row.value for row in closed.where(F.col("value") > done).take(FOLDERS_PER_REWRITE)]:
+                self._rewrite.run(self._scan([f"{self.directory}/{name}" for name in names]))
+                done = names[-1]
+            changed.where(~is_closed).select("value").write.mode("overwrite").text(self._journal)
+
+    def with_places(self) -> DataFrame:
+        """The records with their ``file_path`` below the directory, their ``line_no`` in it, and ``is_closed``."""
+        self._finish()
+        places = named(
+            file_path=f"substring_index(_metadata.file_path, '/', -{len(self.layout.folders) + 1})",
+            block="_metadata.file_block_start",
+            row_no="monotonically_increasing_id()",
+        )
+        located = self._scan().select("*", *places)
+        numbered = running(located, ["file_path"], ["block", "row_no"], totals={"line_no": F.lit(1)})
+        latest = located.agg(F.max(self.layout.period)).first()[0]
+        return numbered.withColumn("is_closed", F.col(self.layout.period) < latest).drop("block", "row_no")
+
+    @property
+    def _schema(self) -> StructType:
+        return struct(**_RECORD, **dict.fromkeys(self.layout.folders, TEXT))
+
+    @property
+    def _arrivals(self) -> str:
+        return f"{self.directory}/_arrivals"
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.directory}/_changed/folders"
+
+    @property
+    def _rebuilt(self) -> Table:
+        return Table(self.spark, f"{self.directory}/_rebuilt/periods")
+
+    @property
+    def _rewrite(self) -> Rewrite:
+        return Rewrite(self.spark, f"{self.directory}/_rewrite", self._install)
+
+    def _finish(self) -> None:
+        """Complete what the last writer began: a rewrite, or moving a written batch into its folders."""
+        self._rewrite.finish()
+        for mark in find(self.spark, self._arrivals, "_batch-*"):
+            if files := find(self.spark, self._arrivals, "*=*/" * len(self.layout.folders) + "part-*"):
+                changed = "\n".join({file.rpartition("/")[0] for file in files})
+                write_file(self.spark, f"{self._journal}/{len(files)}{mark}.txt", changed.encode())
+            for file in files:
+                move(self.spark, f"{self._arrivals}/{file}", f"{self.directory}/{file}")
+
+    def _scan(self, paths: list[str] | None = None) -> DataFrame:
+        if paths is None and not path_exists(self.spark, self.directory):
+            return local_frame(self.spark, [], self._schema)
+        return self.spark.read.schema(self._schema).option("basePath", self.directory).json(paths or self.directory)
+
+    def _records(self, quotes: DataFrame) -> DataFrame:
+        timed = quotes.withColumn("orderbook_timestamp", iso_text("captured_at"))
+        return timed.select("seq", *FIELDS, *named(**self.layout.folders))
+
+    def _not_rebuilt(self, records: DataFrame) -> DataFrame:
+        if not self._rebuilt.exists():
+            return records
+        covered = self._rebuilt.read(_REBUILT).groupBy("book", F.col("period").alias(self.layout.period))
+        limits = covered.agg(*named(last_seq="max(last_seq)"))
+        marked = lookup_join(records, limits, ["book", self.layout.period], spread_by="seq", how="left")
+        return marked.where("(seq <= last_seq) IS NOT TRUE")
+
+    def _install(self, records: DataFrame) -> None:
+        folders = list(map(F.col, self.layout.folders))
+        together = records.repartition(*folders) if self.layout.one_file_each else records.hint("rebalance", *folders)
+        in_order = together.select(*self._schema.names).sortWithinPartitions(*folders, *_IN_TIME)
+        writer = in_order.write.option("partitionOverwriteMode", "dynamic").partitionBy(*self.layout.folders)
+        writer.json(self.directory, "overwrite")
+        if "seq" in records.columns:
+            covered = records.groupBy("book", F.col(self.layout.period).alias("period"))
+            self._rebuilt.append(covered.agg(*named(last_seq="max(seq)")))
 
 
 def read_days(spark: SparkSession, directory: str) -> DataFrame:
     """The records of daily folders with a typed timestamp, and the ``record_date`` of their folder."""
-    return _timed_records(spark, directory, DAY_FOLDERS).selectExpr(*FIELDS, "date(day_key) AS record_date")
+    return _timed(SpreadFiles(spark, directory).read()).selectExpr(*FIELDS, "date(day_key) AS record_date")
+
+
+def read_batches(spark: SparkSession, directory: str) -> DataFrame:
+    """The records of ten-minute batches with their file and, in a closed batch, their line in it."""
+    placed = _timed(SpreadFiles(spark, directory, TEN_MINUTES).with_places())
+    line_no = "if(is_closed, line_no, NULL) AS line_no"
+    return placed.selectExpr("book", "window_start", "is_closed", line_no, *_IN_TIME, "spread", "file_path")
 
 
 def list_batches(spark: SparkSession, directory: str) -> DataFrame:
     """One row per stored ten-minute batch, with its size, its span of time and its path below ``directory``."""
     return (
-        _timed_records(spark, directory, BATCH_FOLDERS)
-        .withColumn("window_start", cell_start("orderbook_timestamp", BATCH_SECONDS))
+        _timed(SpreadFiles(spark, directory, TEN_MINUTES).read())
         .withColumn("batch_path", F.expr("concat('batch_book=', batch_book, '/batch_start=', batch_start)"))
         .groupBy("book", "window_start", "batch_path")
         .agg(
@@ -74,10 +214,6 @@ def list_batches(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
-def _timed_records(spark: SparkSession, directory: str, folders: list[str]) -> DataFrame:
-    records = read_records(spark, directory, folders)
-    return records.withColumn("orderbook_timestamp", to_utc(F.col("orderbook_timestamp")))
-
-
-def _with_iso_timestamp(quotes: DataFrame) -> DataFrame:
-    return quotes.withColumn("orderbook_timestamp", iso_text("captured_at"))
+def _timed(records: DataFrame) -> DataFrame:
+    typed = records.withColumn("orderbook_timestamp", to_utc(F.col("orderbook_timestamp")))
+    return typed.withColumn("window_start", cell_start("orderbook_timestamp", BATCH_SECONDS))

@@ -3,26 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import local_frame
+from tallyhouse.sources.storage import path_exists
 
 _LEAVE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the fully qualified path on it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(location)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files. Parquet has no transactions, so a table takes one writer at a time."""
@@ -54,13 +44,15 @@ class Table:
         self._overwrite(rows, "static", partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+    def replace_partitions(self, rows: DataFrame, *columns: str) -> None:
         """Replace the partitions that occur in ``rows`` and keep the others."""
-        self._overwrite(rows, "dynamic", [column])
+        self._overwrite(rows, "dynamic", columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be."""
-        rows.write.parquet(self.path, mode="append")
+    def append(self, rows: DataFrame) -> int:
+        """Add rows, creating the table if need be, and return how many were written."""
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path, mode="append")
+        return written.get["rows"]
 
     def _overwrite(self, rows: DataFrame, scope: str, partition_by: Sequence[str]) -> None:
         writer = rows.write.option("partitionOverwriteMode", scope).option(_LEAVE_MARKER, "true")

@@ -5,26 +5,32 @@ finished or not, without changing an id or repeating a fact. Run one load at a t
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.etl.cleaning import clean
+from tallyhouse.etl.specs import STANDARD
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sets import missing_from, stack
-from tallyhouse.run_log import RunLog, StepRecord
+from tallyhouse.run_log import RunLog
 from tallyhouse.schemas import BIGINT, TEXT, struct
 from tallyhouse.scratch import materialize, short_lived_scratch
-from tallyhouse.session import local_frame, map_concurrently
+from tallyhouse.session import local_frame, map_concurrently, run_concurrently
+from tallyhouse.sources.rewrites import Rewrite
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.star.model import DIMENSIONS, FACT, SCHEMAS, USERS, Star, category_names
+from tallyhouse.star.model import DIMENSIONS, FACT, SCHEMAS, USERS, Star, as_activities, category_names
 
 MAX_NAMES_IN_ONE_TASK = 1_000_000
 LOAD_REPORT = struct(table_name=TEXT, rows_before=BIGINT, rows_added=BIGINT, rows_after=BIGINT)
+MERGES = "MEMBER_MERGES"
+MERGES_SCHEMA = struct(dim_name=TEXT, member_id=BIGINT, target_id=BIGINT)
 
 
 class IntegrityError(RuntimeError):
-    """The stored fact holds an id that its dimension lacks."""
+    """A fact holds an id, or an activity a name, that its dimension lacks."""
 
 
 def read_dimensions(warehouse: Warehouse) -> Star:
@@ -64,18 +70,30 @@ def new_members(warehouse: Warehouse, activities: DataFrame) -> dict[str, DataFr
     return additions
 
 
-def extend_dimensions(warehouse: Warehouse, activities: DataFrame) -> None:
-    """Append the category names of the activities that their dimensions lack."""
+def extend_dimensions(warehouse: Warehouse, activities: DataFrame) -> int:
+    """Append the category names of the activities that their dimensions lack, and return how many they are."""
+
+    def append(name: str) -> int:
+        return warehouse.star(name).append(additions[name])
+
     with short_lived_scratch(warehouse.spark):
         additions = new_members(warehouse, activities)
-        map_concurrently(warehouse.spark, lambda name: warehouse.star(name).append(additions[name]), additions)
+        return sum(map_concurrently(warehouse.spark, append, additions))
+
+
+def check_names(warehouse: Warehouse, activities: DataFrame) -> None:
+    """Raise an `IntegrityError` unless every non-null name of the activities has an id."""
+    with short_lived_scratch(warehouse.spark):
+        if lacking := new_members(warehouse, activities):
+            examples = (f"{name} has no id for {rows.first()[1]}" for name, rows in sorted(lacking.items()))
+            raise IntegrityError("; ".join(examples))
 
 
-def extend_users(warehouse: Warehouse, users: DataFrame) -> None:
-    """Append the distinct non-null user ids that the users dimension lacks."""
+def extend_users(warehouse: Warehouse, users: DataFrame) -> int:
+    """Append the distinct non-null user ids that the users dimension lacks, and return how many they are."""
     table = warehouse.star(USERS)
     delivered = users.where("user_id IS NOT NULL").selectExpr("string(user_id) AS USER_ID")
-    table.append(missing_from(delivered, table.read(SCHEMAS[USERS])))
+    return table.append(missing_from(delivered, table.read(SCHEMAS[USERS])))
 
 
 def load_facts(warehouse: Warehouse, activities: DataFrame, load_id: str) -> DataFrame:
@@ -85,9 +103,46 @@ def load_facts(warehouse: Warehouse, activities: DataFrame, load_id: str) -> Dat
     over many days, and each file is sorted by time so that a question about one day skips the rest of the month.
     """
     check_load_id(load_id)
-    facts = read_dimensions(warehouse).to_facts(activities)
-    clustered = facts.hint("rebalance", F.col("EVENT_MONTH")).sortWithinPartitions("EVENT_MONTH", "EVENT_TIMESTAMP")
-    return warehouse.star(FACT).partition("LOAD_ID", load_id).replace(clustered, ["EVENT_MONTH"])
+    fact_rewrite(warehouse).finish()
+    facts = with_ids_moved(read_dimensions(warehouse).to_facts(activities), final_ids(read_merges(warehouse)))
+    return warehouse.star(FACT).partition("LOAD_ID", load_id).replace(_in_time(facts, "EVENT_MONTH"), ["EVENT_MONTH"])
+
+
+def fact_rewrite(warehouse: Warehouse) -> Rewrite:
+    """The means to change stored facts, by giving the whole new content of their partitions."""
+    folders = ("LOAD_ID", "EVENT_MONTH")
+
+    def install(facts: DataFrame) -> None:
+        warehouse.star(FACT).replace_partitions(_in_time(facts, *folders), *folders)
+
+    return Rewrite(warehouse.spark, warehouse.star("_rewrite").path, install)
+
+
+def read_merges(warehouse: Warehouse) -> dict[tuple[str, int], int]:
+    """The target of each merged member, by dimension name and id. Merges are made by hand, so they are few."""
+    table = warehouse.star(MERGES)
+    return {(dim, old): new for dim, old, new in table.read(MERGES_SCHEMA).collect()} if table.exists() else {}
+
+
+def final_ids(merges: Mapping[tuple[str, int], int]) -> dict[str, dict[int, int]]:
+    """Follow chains of merges to their ends, as ``{key column: {merged id: final id}}``."""
+    keys, moves = {dimension.name: dimension.key.upper() for dimension in DIMENSIONS}, {}
+    for (dim, old), new in merges.items():
+        passed = {old}
+        while (dim, new) in merges:
+            if new in passed:
+                raise ValueError(f"The merges of {dim} go in a circle")
+            passed.add(new)
+            new = merges[dim, new]
+        moves.setdefault(keys[dim], {})[old] = new
+    return moves
+
+
+def with_ids_moved(facts: DataFrame, moves: Mapping[str, Mapping[int, int]]) -> DataFrame:
+    for key, targets in moves.items():
+        cases = " ".join(f"WHEN {old:d} THEN {new:d}" for old, new in targets.items())
+        facts = facts.withColumn(key, F.expr(f"CASE {key} {cases} ELSE {key} END"))
+    return facts
 
 
 def load_activities(warehouse: Warehouse, activities: DataFrame, load_id: str) -> None:
@@ -96,13 +151,16 @@ def load_activities(warehouse: Warehouse, activities: DataFrame, load_id: str) -
     load_facts(warehouse, activities, load_id)
 
 
-def check_keys(facts: DataFrame, star: Star) -> None:
-    """Raise an `IntegrityError` unless every non-null id of the facts is in its dimension."""
-    keys = facts.selectExpr(*(f"{dimension.key} AS {dimension.name}" for dimension in DIMENSIONS)).distinct()
-    used = keys.unpivot([], None, "dim_name", "member_id").where("member_id IS NOT NULL")
-    dangling = used.join(star.members(), ["dim_name", "member_id"], "left_anti").first()
+def check_keys(facts: DataFrame, star: Star) -> int:
+    """Count the facts, and raise an `IntegrityError` unless each of their non-null ids is in its dimension."""
+    keys = facts.groupBy(*named(**{dimension.name: dimension.key for dimension in DIMENSIONS})).count()
+    known = star.members().selectExpr("dim_name", "member_id", "true AS known").distinct()
+    used = keys.unpivot("count", None, "dim_name", "member_id").join(known, ["dim_name", "member_id"], "left")
+    lacking = "min(struct(dim_name, member_id)) FILTER (WHERE member_id IS NOT NULL AND known IS NULL)"
+    n_facts, dangling = used.selectExpr(f"nvl(sum(count), 0) div {len(DIMENSIONS)}", lacking).first()
     if dangling:
         raise IntegrityError(f"The {dangling.dim_name} dimension has no id {dangling.member_id}")
+    return n_facts
 
 
 def load_star(
@@ -110,30 +168,54 @@ def load_star(
 ) -> DataFrame:
     """Run a whole audited load: the six dimensions, then the fact, then a check of its ids.
 
-    Returns the size of each table before and after. ``activities`` is read twice, so pass stored rows.
+    Returns the size of each table before and after. The earlier sizes come from one pass over the files' footers,
+    and after that only what this load writes is counted. ``activities`` is read twice, so pass stored rows.
     """
     check_load_id(load_id)
-    before = Star.read(warehouse).row_counts()
-    with log.step("DIMENSIONS", "find_new_names"):
-        additions = new_members(warehouse, activities)
+    spark, own_facts = warehouse.spark, warehouse.star(FACT).partition("LOAD_ID", load_id)
+    fact_rewrite(warehouse).finish()
 
-    def load(name: str) -> StepRecord:
-        with log.step(name, "load") as record:
-            record.rows_in = before[name]
-            if name == FACT:
-                check_keys(load_facts(warehouse, activities, load_id), read_dimensions(warehouse))
-            elif name in additions:
-                warehouse.star(name).append(additions[name])
-            elif name == USERS and users is not None:
-                extend_users(warehouse, users)
-        return record
+    def find_new_names() -> dict[str, DataFrame]:
+        with log.step("DIMENSIONS", "find_new_names"):
+            return new_members(warehouse, activities)
 
-    records = [*map_concurrently(warehouse.spark, load, [name for name in SCHEMAS if name != FACT]), load(FACT)]
-    after = Star.read(warehouse).row_counts()
-    for record in records:
-        record.rows_out = after[record.table_name]
-    sizes = [(name, before[name], after[name] - before[name], after[name]) for name in SCHEMAS]
-    return local_frame(warehouse.spark, sizes, LOAD_REPORT)
+    def load(name: str) -> tuple:
+        with log.step(name, "load", rows_in=before[name]) as record:
+            if name == FACT:
+                replaced = own_facts.read(SCHEMAS[FACT]).count() if own_facts.exists() else 0
+                added = check_keys(load_facts(warehouse, activities, load_id), read_dimensions(warehouse)) - replaced
+            elif name == USERS:
+                added = 0 if users is None else extend_users(warehouse, users)
+            else:
+                added = warehouse.star(name).append(additions[name]) if name in additions else 0
+            record.rows_out = before[name] + added
+        return name, before[name], added, record.rows_out
+
+    with short_lived_scratch(spark):
+        before, additions = run_concurrently(spark, Star.read(warehouse).row_counts, find_new_names)
+        sizes = map_concurrently(spark, load, [name for name in SCHEMAS if name != FACT])
+    return local_frame(spark, [*sizes, load(FACT)], LOAD_REPORT)
+
+
+def load_raw_activity(
+    warehouse: Warehouse, raw: Mapping[str, DataFrame], load_id: str, log: RunLog, admit_new_names: bool = True
+) -> None:
+    """Clean raw activity tables and load their facts, logging each step with the rows that it leaves.
+
+    Unless told to ``admit_new_names``, a name without an id fails the load before any fact is stored or replaced.
+    """
+    with short_lived_scratch(warehouse.spark):
+        with log.step(FACT, "clean") as record:
+            activities = materialize(as_activities(clean(rows, STANDARD[name]) for name, rows in raw.items()), "clean")
+            record.rows_out = activities.count()
+        if admit_new_names:
+            with log.step(FACT, "extend_dimensions") as record:
+                record.rows_out = extend_dimensions(warehouse, activities)
+        with log.step(FACT, "load_fact") as record:
+            if not admit_new_names:
+                check_names(warehouse, activities)
+            load_facts(warehouse, activities, load_id)
+            record.rows_out = warehouse.star(FACT).read(SCHEMAS[FACT]).count()
 
 
 def check_load_id(load_id: str) -> None:
@@ -142,6 +224,10 @@ def check_load_id(load_id: str) -> None:
         raise ValueError(f"{load_id!r} is no plain load id")
 
 
+def _in_time(facts: DataFrame, *folders: str) -> DataFrame:
+    return facts.hint("rebalance", *map(F.col, folders)).sortWithinPartitions(*folders, "EVENT_TIMESTAMP")
+
+
 def _numbered(names: DataFrame, count: int) -> DataFrame:
     """Add each name's ``place`` in name order, on one task only if the names are known to be few."""
     if count > MAX_NAMES_IN_ONE_TASK:

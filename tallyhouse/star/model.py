@@ -15,7 +15,6 @@ from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.rows import fill_zero, zero_to_null
 from tallyhouse.operators.sets import stack, stack_labelled
-from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.schemas import ACTIVITY, AMOUNT, BIGINT, DAY, INSTANT, TEXT, struct
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
@@ -57,6 +56,7 @@ DIMENSIONS = (EVENT_NAME, CURRENCY, INTERFACE, TX_STATUS, LOGIN_TYPE)
 USERS = "USERS_DIM"
 FACT = "USER_ACTIVITIES_FACT"
 FACT_VALUES = ("event_timestamp", "user_id", "amount")
+_FACT_SPREAD = ", ".join(FACT_VALUES)
 SCHEMAS = {
     **{dimension.table: dimension.schema for dimension in DIMENSIONS},
     USERS: struct(USER_ID=TEXT),
@@ -123,7 +123,7 @@ class Star:
         for dim in self.dimensions:
             # A name that is stored twice gets its lower id; joining both would repeat its facts.
             ids = self.tables[dim.table].groupBy(dim.name_column).min("ID").toDF(dim.name, dim.key)
-            activities = activities.join(broadcast_if_small(ids), dim.name, "left")
+            activities = lookup_join(activities, ids, [dim.name], spread_by=_FACT_SPREAD, how="left")
             keys.append(
                 f"""CASE WHEN {dim.key} IS NULL AND {dim.name} IS NOT NULL
                          THEN raise_error(concat('{dim.table} has no id for ', {dim.name}))
@@ -137,18 +137,25 @@ class Star:
         facts = self.tables[FACT]
         for dim in dimensions or self.dimensions:
             names = self.tables[dim.table].toDF(dim.key, dim.name_column)
-            facts = facts.join(broadcast_if_small(names), dim.key, how)
+            facts = lookup_join(facts, names, [dim.key], spread_by=_FACT_SPREAD, how=how)
         return facts
 
     def activities(self) -> DataFrame:
         """The fact's values with names in place of ids."""
         return self.named_facts().select(*FACT_VALUES, *(dim.name_column for dim in self.dimensions))
 
-    def with_user_known(self, rows: DataFrame) -> DataFrame:
-        """Add ``user_known``: whether ``user_id`` is in the users dimension."""
-        known = self.tables[USERS].selectExpr("user_id", "true AS _listed")
-        looked_up = lookup_join(rows, known, ["user_id"], spread_by="event_timestamp", how="left")
-        return looked_up.selectExpr(*rows.columns, "_listed IS NOT NULL AS user_known")
+    def activities_with_user_known(self, same_users: DataFrame | None = None) -> DataFrame:
+        """The `activities` of a stored star, with ``user_known``: whether the user is in the users dimension.
+
+        ``same_users`` is a copy of the fact in which its heavy users are cheaper to count, if there is one.
+        """
+        known = self.tables[USERS].selectExpr("user_id", "true AS listed")
+        # Facts have no key, and any number of them may be equal. Their position in the files tells them apart.
+        facts = self.tables[FACT].withColumn("position", F.monotonically_increasing_id())
+        facts = lookup_join(facts, known, ["user_id"], spread_by="position", how="left", counted_in=same_users)
+        names = [dim.name_column for dim in self.dimensions]
+        resolved = Star({**self.tables, FACT: facts}).named_facts()
+        return resolved.selectExpr(*FACT_VALUES, *names, "listed IS NOT NULL AS user_known")
 
     def row_counts(self) -> dict[str, int]:
         """The size of each table, from one Spark job that reads no column."""

@@ -4,33 +4,34 @@ Rows are cleaned as in batch, and a repeated id is dropped however late it comes
 """
 
 from collections.abc import Callable, Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.etl import specs
-from tallyhouse.etl.cleaning import clean
-from tallyhouse.functions.dates import utc_date, within_days
+from tallyhouse.etl.cleaning import clean, flaw
+from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.sets import stack, stack_labelled
-from tallyhouse.operators.sizing import shuffle_partitions
-from tallyhouse.reports.risk import login_spans, mark_recent_login
-from tallyhouse.schemas import AMOUNT, BIGINT, DAY, INSTANT, INT, TEXT, TOTAL, struct
+from tallyhouse.reports.risk import LOGIN_SPAN_SECONDS, login_spans, mark_recent_login
+from tallyhouse.schemas import AMOUNT, BIGINT, BOOLEAN, DAY, INSTANT, INT, TEXT, TOTAL, struct
+from tallyhouse.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.star.loading import load_activities
 from tallyhouse.star.model import as_activities
 from tallyhouse.streaming.first_copies import for_each_first_copy
+from tallyhouse.streaming.layers import LayeredTable
 from tallyhouse.streaming.schedule import Schedule
 from tallyhouse.streaming.upsert import MaintainedTable
 
-LAST_LOGINS = struct(
-    user_id=TEXT, last_login=INSTANT, login_type=TEXT, n_logins=BIGINT, seq=BIGINT, buckets=INT, bucket=INT
-)
+LAST_LOGINS = struct(user_id=TEXT, last_login=INSTANT, login_type=TEXT, n_logins=BIGINT, seq=BIGINT)
 DEPOSIT_TOTALS = struct(event_date=DAY, currency_name=TEXT, n_deposits=BIGINT, total_amount=TOTAL, event_year=INT)
-FLAGGED_WITHDRAWALS = struct(
-    id=BIGINT, user_id=TEXT, event_timestamp=INSTANT, amount=AMOUNT, currency=TEXT, interface=TEXT, raised_in=BIGINT
-)
+_WITHDRAWAL = {
+    "id": BIGINT, "user_id": TEXT, "event_timestamp": INSTANT, "amount": AMOUNT, "currency": TEXT, "interface": TEXT
+}
+_FLAGS = struct(**_WITHDRAWAL, day=DAY, logged_in=BOOLEAN)
+_SPANS = struct(user_id=TEXT, hour=BIGINT, day=DAY, first_login=INSTANT, last_login=INSTANT)
 
 
 def for_each_clean_batch(
@@ -45,7 +46,14 @@ def for_each_clean_batch(
             tables[name] = clean(rows, specs.STANDARD[name], dedup=False)
         handle(tables, batch_id)
 
-    for_each_first_copy(stack_labelled(streams, "table_name"), ["table_name", "id"], clean_batch, schedule)
+    slim = {name: _blank_if_flawed(stream, specs.STANDARD[name]) for name, stream in streams.items()}
+    for_each_first_copy(stack_labelled(slim, "table_name"), ["table_name", "id"], clean_batch, schedule)
+
+
+def _blank_if_flawed(rows: DataFrame, spec: specs.Spec) -> DataFrame:
+    """A row that cleaning will drop only has to hide its later copies, so it travels without its values."""
+    is_sound = F.isnull(flaw(rows, spec))
+    return rows.withColumns({name: F.when(is_sound, F.col(name)) for name in rows.columns if name not in ("id", "seq")})
 
 
 def feed_star(streams: Mapping[str, DataFrame], warehouse: Warehouse, schedule: Schedule, feed: str = "stream") -> None:
@@ -60,23 +68,18 @@ def feed_star(streams: Mapping[str, DataFrame], warehouse: Warehouse, schedule:
     for_each_clean_batch(streams, load, schedule)
 
 
-def maintain_last_logins(events: DataFrame, table: Table, schedule: Schedule) -> None:
-    """Keep one `LAST_LOGINS` row per user. A late login is counted but never moves the last one back.
-
-    A batch rewrites the hash buckets of its users. A new table gets one bucket per shuffle partition, and records
-    that number so that a user stays in one bucket whatever a later session is set to.
-    """
-    recorded = table.read(LAST_LOGINS).select("buckets").first()
-    buckets = recorded.buckets if recorded else shuffle_partitions(events)
-    target = MaintainedTable(table, LAST_LOGINS, schedule)
+def last_logins(table: Table) -> LayeredTable:
+    """The `LAST_LOGINS` that `maintain_last_logins` keeps in a folder."""
     latest = {name: f"max_by({name}, struct(last_login, seq))" for name in ("last_login", "login_type", "seq")}
+    return LayeredTable(table.spark, table.path, LAST_LOGINS, latest | {"n_logins": "sum(n_logins)"})
+
+
+def maintain_last_logins(events: DataFrame, table: Table, schedule: Schedule) -> None:
+    """Keep one row per user in `last_logins`. A late login is counted but never moves the last one back."""
 
     def upsert(batch: dict[str, DataFrame], batch_id: int) -> None:
         logins = batch["EVENT"].dropna(subset=["user_id", "event_timestamp"])
-        changes = logins.withColumn("buckets", F.lit(buckets)).select(
-            "*", *named(last_login="event_timestamp", n_logins="1", bucket="pmod(xxhash64(user_id), buckets)")
-        )
-        target.upsert(batch_id, changes, ["user_id", "buckets"], latest | {"n_logins": "sum(n_logins)"})
+        last_logins(table).apply(batch_id, logins.select("*", *named(last_login="event_timestamp", n_logins="1")))
 
     for_each_clean_batch({"EVENT": events}, upsert, schedule)
 
@@ -97,38 +100,41 @@ def maintain_deposit_totals(deposits: DataFrame, table: Table, schedule: Schedul
     for_each_clean_batch({"DEPOSIT": deposits}, upsert, schedule)
 
 
+def flagged_withdrawals(table: Table, days: list[date] | None = None) -> DataFrame:
+    """The withdrawals, of all days or of some, that `flag_withdrawals_without_login` now flags in a folder."""
+    return _flags(table).read(days).where("NOT logged_in").select(*_WITHDRAWAL)
+
+
 def flag_withdrawals_without_login(withdrawals: DataFrame, events: DataFrame, table: Table, schedule: Schedule) -> None:
-    """Keep a `FLAGGED_WITHDRAWALS` row for each withdrawal whose user had no login in the hour up to it.
+    """Keep as `flagged_withdrawals` those whose user had no login in the hour up to them.
 
     A login clears a withdrawal however late it comes, which a watermarked stream join cannot do. Instead each
     batch stores its logins condensed to hours, clears earlier flags by its own logins, and checks its own
-    withdrawals against all logins. Flags are partitioned by the batch that raised them, so a batch adds one
-    partition and rewrites only those in which it clears a flag.
+    withdrawals against all logins. Both lookups read only the days that the batch's rows can reach, and a batch
+    writes only the flags that it raises or clears.
     """
-    target = MaintainedTable(table, FLAGGED_WITHDRAWALS, schedule)
-    all_spans = Table(table.spark, f"{schedule.checkpoint_dir}/login_spans")
+    spark, flags = table.spark, _flags(table)
+    merge = {"first_login": "min(first_login)", "last_login": "max(last_login)"}
+    all_spans = LayeredTable(spark, f"{schedule.checkpoint_dir}/login_spans", _SPANS, merge, day_column="day")
 
     def match(batch: dict[str, DataFrame], batch_id: int) -> None:
-        new_spans = all_spans.partition("batch_id", batch_id).replace(login_spans(batch["EVENT"]))
-        days = _days_around(stack(rows.select("event_timestamp") for rows in batch.values()))
-        if days is None:
-            return
-        earlier = table.read(FLAGGED_WITHDRAWALS).where(f"raised_in < {batch_id:d}")
-        cleared = mark_recent_login(earlier.where(within_days("event_timestamp", *days)), new_spans).where("logged_in")
-        target.rewrite(batch_id, target.partitions_of(cleared), lambda flags: _flagged(flags, new_spans), deletes=True)
-
-        spans = all_spans.read(new_spans.schema).where(within_days("last_login", *days))
-        raised = _flagged(batch["WITHDRAWAL"].select(*FLAGGED_WITHDRAWALS.names[:-1]), spans)
-        table.partition("raised_in", batch_id).replace(raised)
+        with short_lived_scratch(spark):
+            new_spans = materialize(login_spans(batch["EVENT"]).withColumn("day", utc_date("last_login")), "spans")
+            all_spans.apply(batch_id, new_spans)
+            waiting = flagged_withdrawals(table, _days_reached(new_spans, "last_login", LOGIN_SPAN_SECONDS))
+            cleared = mark_recent_login(waiting, new_spans).where("logged_in")
+            spans = all_spans.read(_days_reached(batch["WITHDRAWAL"], "event_timestamp", -LOGIN_SPAN_SECONDS))
+            raised = mark_recent_login(batch["WITHDRAWAL"].select(*_WITHDRAWAL), spans).where("NOT logged_in")
+            flags.apply(batch_id, stack([cleared, raised]).withColumn("day", utc_date("event_timestamp")))
 
     for_each_clean_batch({"WITHDRAWAL": withdrawals, "EVENT": events}, match, schedule)
 
 
-def _flagged(withdrawals: DataFrame, spans: DataFrame) -> DataFrame:
-    return mark_recent_login(withdrawals, spans).where("NOT logged_in").drop("logged_in")
+def _flags(table: Table) -> LayeredTable:
+    return LayeredTable(table.spark, table.path, _FLAGS, {"logged_in": "bool_or(logged_in)"}, day_column="day")
 
 
-def _days_around(rows: DataFrame) -> tuple[date, date] | None:
-    """The day before the rows' first and the day after their last: no other day holds anything within their reach."""
-    first, last = rows.select(utc_date("event_timestamp").alias("day")).agg(F.min("day"), F.max("day")).first()
-    return None if first is None else (first - timedelta(days=1), last + timedelta(days=1))
+def _days_reached(rows: DataFrame, time: str, seconds: int) -> list[date]:
+    """The days of the rows' times, and of the instants that many seconds later."""
+    days = F.array(utc_date(time), utc_date(f"{time} + INTERVAL '{seconds:d}' SECOND"))
+    return rows.select(F.explode(days).alias("day")).agg(F.collect_set("day")).first()[0]

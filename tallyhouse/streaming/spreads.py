@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.naming import named
 from tallyhouse.market.quotes import WATCHED_BOOKS, alerts, quotes
-from tallyhouse.schemas import BIGINT, DOUBLE, INSTANT, INT, TEXT, struct
-from tallyhouse.sources import spread_files
+from tallyhouse.schemas import BIGINT, DAY, DOUBLE, INSTANT, TEXT, struct
+from tallyhouse.sources.responses import quarantine_unreadable
+from tallyhouse.sources.spread_files import DAILY, Layout, SpreadFiles
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.schedule import Schedule
 from tallyhouse.streaming.upsert import MaintainedTable
 
+# At one batch a second, the monitor merges its files every ten minutes.
+COMPACT_EVERY = 600
+
 ALERTS = struct(
     seq=BIGINT, threshold=DOUBLE, orderbook_timestamp=INSTANT, book=TEXT, bid=DOUBLE, ask=DOUBLE, spread=DOUBLE
 )
@@ -24,23 +28,36 @@ WINDOWS = struct(
     min_spread=DOUBLE,
     mean_spread=DOUBLE,
     max_spread=DOUBLE,
-    window_year=INT,
+    window_day=DAY,
 )
 LATEST_QUOTES = struct(
     seq=BIGINT, captured_at=INSTANT, bid=DOUBLE, ask=DOUBLE, spread=DOUBLE, n_quotes=BIGINT, book=TEXT
 )
 
 
-def monitor(responses: DataFrame, output_dir: str, schedule: Schedule, books: Collection[str] = WATCHED_BOOKS) -> None:
-    """Append a spread record for every quote to the folder of its day."""
-    _append_json(spread_files.daily_records(quotes(responses, books)), spread_files.DAY_FOLDERS, output_dir, schedule)
+def monitor(
+    responses: DataFrame,
+    output_dir: str,
+    schedule: Schedule,
+    books: Collection[str] = WATCHED_BOOKS,
+    layout: Layout = DAILY,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Append a spread record for every quote to the folder of its day, or of its book and ten-minute window.
+
+    After every ``compact_every`` batches, counted across restarts, the files of closed folders are merged.
+    """
+    spark = responses.sparkSession
+    files = SpreadFiles(spark, output_dir, layout)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        quarantine_unreadable(batch, output_dir, name)
+        files.append(quotes(batch, books), name)
+        if (batch_id + 1) % compact_every == 0:
+            files.compact()
 
-def monitor_in_batches(
-    responses: DataFrame, output_dir: str, schedule: Schedule, books: Collection[str] = WATCHED_BOOKS
-) -> None:
-    """Append a spread record for every quote to the folder of its book and ten-minute window."""
-    _append_json(spread_files.batch_records(quotes(responses, books)), spread_files.BATCH_FOLDERS, output_dir, schedule)
+    schedule.run(responses.writeStream.foreachBatch(store))
 
 
 def raise_alerts(
@@ -60,6 +77,7 @@ def maintain_windows(
     """Keep one `WINDOWS` row per book and ten-minute window, sliding every five minutes.
 
     The table is the only state, so there is no watermark to drop a late quote or to hold back the last window.
+    A batch rewrites only the days of its own quotes.
     """
     merge = {
         "n_quotes": "sum(n_quotes)",
@@ -71,7 +89,7 @@ def maintain_windows(
         quotes(responses, books)
         .withColumn("window_start", F.window("captured_at", "10 minutes", "5 minutes").start)
         .select("*", *named(n_quotes="1", min_spread="spread", mean_spread="spread", max_spread="spread"))
-        .withColumn("window_year", F.year(utc_date("window_start")))
+        .withColumn("window_day", utc_date("window_start"))
     )
     MaintainedTable(table, WINDOWS, schedule).follow(changes, ["book", "window_start"], merge)
 
@@ -84,8 +102,3 @@ def maintain_latest_quotes(
     latest = {name: f"max_by({name}, struct(captured_at, seq))" for name in quote_columns}
     changes = quotes(responses, books).withColumn("n_quotes", F.lit(1))
     MaintainedTable(table, LATEST_QUOTES, schedule).follow(changes, ["book"], latest | {"n_quotes": "sum(n_quotes)"})
-
-
-def _append_json(records: DataFrame, folders: list[str], output_dir: str, schedule: Schedule) -> None:
-    writer = spread_files.by_folder(records, folders).writeStream.format("json")
-    schedule.run(writer.partitionBy(*folders).option("path", output_dir))

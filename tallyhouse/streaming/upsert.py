@@ -18,9 +18,9 @@ from tallyhouse.streaming.schedule import Schedule
 class MaintainedTable:
     """A table that one stream keeps current. It is partitioned by the last column of ``schema``.
 
-    That column must have few values, such as years or hash buckets. A batch rewrites only the partitions that it
-    touches, and stores their new content beside the checkpoint before it replaces them. A batch that is run again
-    finds that content and installs it as it is, so it is never applied on top of itself.
+    This suits keys of which a batch touches few partitions, such as days; for others see `LayeredTable`. A batch
+    rewrites only those partitions, and stores their new content beside the checkpoint before it replaces them. A batch
+    that is run again finds that content and installs it as it is, so it is never applied on top of itself.
     """
 
     table: Table
@@ -46,10 +46,8 @@ class MaintainedTable:
         changes = self.schedule.work_table(self.table.spark, "changes").replace(merged(changes))
         self.rewrite(batch_id, self.partitions_of(changes), lambda stored: merged(stored.unionByName(changes)))
 
-    def rewrite(
-        self, batch_id: int, partitions: Collection, revise: Callable[[DataFrame], DataFrame], deletes: bool = False
-    ) -> None:
-        """Replace the partitions by ``revise`` of their rows. Set ``deletes`` if that can leave one empty."""
+    def rewrite(self, batch_id: int, partitions: Collection, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions by ``revise`` of their rows, which must not leave a stored one empty."""
         column = self.partition_column
         pending = self.schedule.work_table(self.table.spark, "pending")
         if not (pending.is_committed() and pending.partition("batch_id", batch_id).exists()):
@@ -58,13 +56,7 @@ class MaintainedTable:
             stored = keep_allowed(self.table.read(self.schema), column, partitions)
             revised = conform(revise(stored), self.schema).hint("rebalance", F.col(column))
             pending.replace(revised.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-        revised = pending.partition("batch_id", batch_id).read(self.schema)
-        self.table.replace_partitions(revised, column)
-        if deletes:
-            for value in set(partitions) - self.partitions_of(revised):
-                emptied = self.table.partition(column, value)
-                if emptied.exists():
-                    emptied.replace(revised.drop(column).where("false"))
+        self.table.replace_partitions(pending.partition("batch_id", batch_id).read(self.schema), column)
 
     def partitions_of(self, rows: DataFrame) -> set:
         return set(rows.agg(F.collect_set(self.partition_column)).first()[0])

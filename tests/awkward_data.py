@@ -67,6 +67,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         ],
         "source_lines": _source_lines(rng),
         "order_books": _responses(rng),
+        "partner_lines": _partner_lines(random.Random(seed)),
+        "partner_specs": [
+            dict.fromkeys(["filter_columns", "event_name"])
+            | {"file_name": "fee.csv", "table_name": "FEE", "staging_table_name": "RAW_FEE", "id_column_name": "a"}
+            | {"conditions": "dedup", "rename_columns": "{}", "time_column": None}
+        ],
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -122,6 +128,16 @@ def _source_lines(rng: random.Random) -> list[dict]:
     return [{"seq": place * 1_000_003 - 5} | line for place, line in enumerate(lines)]
 
 
+def _partner_lines(rng: random.Random) -> list[dict]:
+    """Random runs of quotes, commas and letters, which open, close and break quoted fields in every way."""
+    lines = []
+    for folder, start in enumerate([["\ufeffa,b,c"], ["", "", '"c","two', 'lines",a'], ["\ufeff", "a,b"], ["a"]]):
+        texts = ["".join(rng.choices(['"', '"', ",", "x", "NA", '""'], k=rng.randrange(5))) for _ in range(150)]
+        lines += [{"folder": str(folder), "file_name": "fee.csv", "line_text": text} for text in start + texts]
+    lines += [{"folder": "blank", "file_name": name, "line_text": ""} for name in ("fee.csv ", "Fee.csv")]
+    return [{"seq": place * 7 - 5} | line for place, line in enumerate(lines)]
+
+
 def _responses(rng: random.Random) -> list[dict]:
     rows = []
     for day in ("2020-10-12", "2021-06-01"):

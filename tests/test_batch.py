@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.batch import clean_directory, load_directory
@@ -19,7 +18,7 @@ from tallyhouse.plans import sql
 from tallyhouse.plans.cleaning import run_audit_log
 from tallyhouse.run_log import TABLE as RUN_LOG
 from tallyhouse.run_log import RunLog
-from tallyhouse.sources.csv_files import CsvDirectory, RestoredDirectory
+from tallyhouse.sources.csv_files import ChangedFileError, CsvDirectory, RestoredDirectory
 from tallyhouse.star import loading
 from tallyhouse.star.export import read_export
 from tallyhouse.star.model import FACT, USERS
@@ -28,6 +27,7 @@ from tests.comparing import assert_rows, rows_of, run_sql
 from tests.files import DELIVERY, DEPOSIT_HEADER, write_files
 
 STANDARD = list(specs.STANDARD.values())
+LINES = "seq bigint, folder string, file_name string, line_text string"
 RAW_DEPOSIT = (
     "seq bigint, id bigint, event_timestamp timestamp, user_id string, amount int, currency string, tx_status string"
 )
@@ -108,15 +108,46 @@ def test_lines_keep_file_order_when_a_file_is_split(spark, tmp_path):
     assert_rows(CsvDirectory(folder).read(session), [(seq, *line) for seq, line in enumerate(expected, 1)])
 
 
-def test_restoring_splits_large_files_and_adds_only_what_is_missing(spark, awkward_dir, tmp_path):
-    lines = spark.read.parquet(f"{awkward_dir}/source_lines.parquet")
+def test_restoring_adds_only_what_is_missing_under_names_of_any_length(spark, awkward_dir, tmp_path):
+    lines = spark.read.parquet(f"{awkward_dir}/source_lines.parquet").replace("Deposit.csv", "выписка" * 60)
     directory = RestoredDirectory(str(tmp_path / "restored"))
-    directory.restore(lines.where("folder != 'late'"), lines_per_part=50)
-    directory.restore(lines, lines_per_part=50)
-    files, split_files = 8, 3
-    assert directory.count_parts(spark) == files + split_files
-    assert directory.read(spark).count() == lines.count() + split_files
-    assert_rows(directory.read(spark).distinct(), lines)
+    directory.restore(lines.where("folder != 'late'"))
+    directory.restore(lines)
+    assert_rows(directory.read(spark), lines)
+
+
+@pytest.mark.parametrize("texts", [["id", "1", "2"], ["id", "9"]])
+def test_a_restored_file_that_has_grown_or_changed_is_refused(frame, tmp_path, texts):
+    def archive(lines: list[str]):
+        return frame(LINES, [(seq, "", "users.csv", text) for seq, text in enumerate(lines)])
+
+    directory = RestoredDirectory(str(tmp_path / "restored"))
+    directory.restore(archive(["id", "1"]))
+    with pytest.raises(ChangedFileError, match="users.csv"):
+        directory.restore(archive(texts))
+
+
+def test_every_delivered_file_reaches_the_ledger(tmp_path, warehouse):
+    files = dict.fromkeys(["users.csv", "_late/deep/users.csv", "a/.users.csv", "выписка" * 15], ["user_id", "ana"])
+    source = CsvDirectory(write_files(tmp_path / "in", files))
+    (tmp_path / "in" / "a" / "deposit.csv").touch()
+    clean_directory(source, STANDARD, warehouse)
+    assert_rows(
+        warehouse.audit(LEDGER).read().select("folder", "file_name", "action"),
+        [
+            ("", "users.csv", "load"),
+            ("_late/deep", "users.csv", "hidden"),
+            ("a", ".users.csv", "hidden"),
+            ("", "выписка" * 15, "no_spec"),
+            ("a", "deposit.csv", "empty"),
+        ],
+    )
+
+
+def test_an_empty_header_is_refused_in_the_strict_dialect(tmp_path, warehouse):
+    source = CsvDirectory(write_files(tmp_path / "in", {"users.csv": ["", "user_id", "ana"]}))
+    assert clean_directory(source, [specs.USERS], warehouse) == {}
+    assert_rows(warehouse.quarantine(QUARANTINE).read().select("reason"), [("broken_header",)] * 2)
 
 
 def test_a_directory_becomes_raw_and_final_tables(source, warehouse):
@@ -176,12 +207,13 @@ def test_a_table_without_a_declared_schema_gets_an_inferred_one(tmp_path, wareho
 
 
 def test_the_log_counts_rows_between_steps_and_keeps_earlier_runs(deposits, warehouse):
-    for rows in (deposits, deposits.where("false")):
-        with RunLog(warehouse) as log:
+    logs = RunLog(warehouse), RunLog(warehouse)
+    for rows, log in zip((deposits, deposits.where("false")), logs):
+        with log:
             [final] = publish(rows, specs.DEPOSIT, warehouse, log).values()
         assert final.count() == 3
-    assert_rows(log.read().select("row_count", "message"), [(0, None)] * 10)
-    first_run = warehouse.audit(RUN_LOG).read().where(F.col("run_id") != log.run_id)
+    assert_rows(log.read().select("row_count", "message"), [(0, None)] * 10 + [(None, None)] * 2)
+    first_run = logs[0].read().where("table_name IS NOT NULL")
     counts = [row.row_count for row in first_run.orderBy("step_no", F.desc("status")).collect()]
     assert counts == [8, 6, 6, 6, 6, 3, 3, 3, 3, 3]
 
@@ -193,11 +225,30 @@ def test_a_step_that_keeps_nothing_is_counted_too(frame, warehouse):
     assert_rows(log.read().where("step = 'login_filter'").select("status", "row_count"), [("start", 1), ("end", 0)])
 
 
-def test_a_failed_step_is_logged_with_its_error(deposits, warehouse):
-    with pytest.raises(AnalysisException), RunLog(warehouse) as log:
-        publish(deposits.drop("amount"), specs.DEPOSIT, warehouse, log)
-    [failure] = log.read().where("message IS NOT NULL").collect()
-    assert (failure.step, failure.status) == ("fill_na", "failed") and "amount" in failure.message
+@pytest.mark.parametrize("in_a_task", [False, True])
+def test_no_step_of_a_failed_job_looks_successful(spark, deposits, warehouse, in_a_task):
+    stored = warehouse.raw("RAW_DEPOSIT").replace(deposits)
+    failing_id = F.expr("if(seq = 2, raise_error('bad amount'), id)")
+    broken = stored.withColumn("id", failing_id) if in_a_task else stored.drop("amount")
+    with pytest.raises(Exception, match="amount"), RunLog(warehouse) as log:
+        publish(broken, specs.DEPOSIT, warehouse, log)
+    assert_rows(
+        log.read().selectExpr("status", "failed", "message LIKE '%amount%'"),
+        [("start", False, None), ("end", True, True)] * 6,
+    )
+
+
+def test_with_every_step_stored_only_the_failing_one_is_blamed(deposits, warehouse):
+    with pytest.raises(Exception, match="amount"), RunLog(warehouse) as log:
+        publish(deposits.drop("amount"), specs.DEPOSIT, warehouse, log, keep_steps=True)
+    ends = log.read().where("status = 'end'").select("step", "failed")
+    assert_rows(ends, [("dedup", False), ("fill_na", True), ("run", True)])
+
+
+def test_a_start_is_stored_before_the_work_begins(warehouse):
+    with RunLog(warehouse) as log, log.step("USERS", "load", rows_in=3):
+        stored = warehouse.audit(RUN_LOG).read().select("entry_no", "step", "status", "row_count")
+        assert_rows(stored, [(1, "run", "start", None), (2, "load", "start", 3)])
 
 
 def test_the_audit_job_agrees_with_the_tables(spark, awkward_dir, warehouse):
@@ -227,4 +278,4 @@ def test_a_load_can_be_run_again_after_a_stop_or_a_success(source, warehouse, tm
     assert load() == tables
     exported = read_export(warehouse.spark, str(tmp_path / "export"))
     assert {name: rows_of(rows) for name, rows in exported.tables.items()} == tables
-    assert_rows(warehouse.audit(RUN_LOG).read().where("status = 'failed'").select("table_name"), [(FACT,)])
+    assert_rows(warehouse.audit(RUN_LOG).read().where("failed").select("table_name"), [(FACT,), (None,)])

@@ -32,6 +32,10 @@ def test_load_then_ask(spark, run, tmp_path, warehouse, capsys, in_one_run):
     run("sql", statement, warehouse=warehouse.root)
     shown = capsys.readouterr().out
     assert "cy" in shown and "ana" not in shown
+    (tmp_path / "script.sql").write_text("SELECT 1; SELECT * FROM command_line.people WHERE user_id < :before;")
+    naming = {"namespace": "command_line", "names": "USERS_DIM=people", "parameters": "before=b"}
+    run("script", str(tmp_path / "script.sql"), warehouse=warehouse.root, **naming, save=tmp_path / "results")
+    assert_rows(spark.read.csv(str(tmp_path / "results" / "2"), header=True), [("ana",)])
 
 
 def test_a_question_needs_a_warehouse(run, warehouse):

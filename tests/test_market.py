@@ -61,6 +61,19 @@ def test_depth_limits_are_exact(responses):
     assert_rows(depth.depth_near_mid(responses([book])).select("bid_depth", "ask_depth", "bid_share"), [(3, 9, 0.25)])
 
 
+@pytest.mark.parametrize("exponent", ["", "e40", "e-30"])
+def test_depth_limits_hold_for_any_number_of_digits(responses, exponent):
+    bids = [("99.9", 1), ("99.4" + "9" * 45, 10), ("0099.50", 2)]
+    asks = [("100.1", 1), ("100.5" + "0" * 45 + "1", 10), ("+100.4" + "9" * 45, 4)]
+    book = body(*([(price + exponent, amount) for price, amount in side] for side in (bids, asks)))
+    assert_rows(depth.depth_near_mid(responses([book])).select("bid_depth", "ask_depth"), [(3, 5)])
+
+
+@pytest.mark.parametrize("trailing", [',"end of body"', ",0", ",0]", ",null]"])
+def test_nothing_after_a_body_can_pass_for_its_end(responses, trailing):
+    assert quotes(responses([body([99], [100]) + trailing])).isEmpty()
+
+
 def test_a_market_buy_takes_the_cheapest_levels_first(responses):
     books = [body([1], [(20, 10), (10, 4), (5, 0)]), body([1], [(10, 1)]), body([1], [(10, None)])]
     costs = depth.market_buy_cost(responses(books), budget=100).select("spent", "bought", "average_price")
@@ -82,8 +95,9 @@ def test_a_gap_counts_the_failed_responses_inside_it(responses):
 
 def test_a_backfill_replaces_only_the_days_that_it_covers(spark, responses, tmp_path):
     folder = str(tmp_path / "spreads")
-    spread_files.replace_days(quotes(responses([body([99], [100])] * 3, seconds=[0.000001, 2, 3])), folder)
-    spread_files.replace_days(quotes(responses([body([98], [100])], seconds=[4])), folder)
+    files = spread_files.SpreadFiles(spark, folder)
+    files.rebuild(quotes(responses([body([99], [100])] * 3, seconds=[0.000001, 2, 3])), ["btc_mxn"])
+    files.rebuild(quotes(responses([body([98], [100])], seconds=[4])), ["btc_mxn"])
     records = spread_files.read_days(spark, folder)
     assert_rows(records.select("orderbook_timestamp", "bid"), [(at(1e-6), 99), (at(4), 98)])
     [path] = (tmp_path / "spreads" / "day_key=2020-10-13").glob("*.json")

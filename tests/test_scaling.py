@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
+from tallyhouse.market import series
 from tallyhouse.operators.joins import as_of_join, lookup_join
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.sizing import BROADCAST_LIMIT_SETTING, HEAVY_KEY_SETTING, is_small
-from tallyhouse.plans import sql
+from tallyhouse.plans import dataset, sql
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.reports import risk
@@ -67,6 +68,12 @@ def test_a_lookup_join_spreads_a_heavy_or_null_key_over_many_tasks(one_key, key)
     assert largest_task_share(joined, "value") < 0.2
 
 
+def test_a_book_that_is_always_wide_is_spread_over_many_tasks(one_key):
+    wide = one_key.selectExpr("id AS seq", "key AS book", "timestamp_seconds(id) AS captured_at", "9D AS spread")
+    assert largest_task_share(series.number_wide_runs(wide, ["book"], F.lit(True), 5), "run_no") < 0.1
+    assert_rows(series.alert_episodes(wide).select("first_seq", "n_quotes"), [(0, 20_000)])
+
+
 def test_only_a_table_of_checked_size_is_small(spark):
     few, many = (spark.range(size).selectExpr("xxhash64(id) AS key") for size in (1_000, 2_000_000))
     assert is_small(scratch.materialize(few, "few")) and not is_small(scratch.materialize(many, "many"))
@@ -112,6 +119,23 @@ def test_a_question_about_a_day_prunes_the_stored_fact(spark, awkward_dir, wareh
     assert "USER_ID" not in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("job", ["active_users_on_day", "deposit_total_by_currency", "withdrawal_currencies"])
+def test_a_question_about_a_day_reads_only_ids_of_other_days(spark, awkward_dir, job, monkeypatch):
+    day_plans = []
+    monkeypatch.setattr(
+        dataset,
+        "materialize",
+        lambda rows, label: day_plans.append(plan_of(rows, "formatted")) or scratch.materialize(rows, label),
+    )
+    history_scans = re.findall(
+        r"Location: .*raw_.*\n(?:Pushed.*\n)?ReadSchema: (.*)", plan_of(JOBS[job](spark, awkward_dir), "formatted")
+    )
+    assert set(history_scans) == {"struct<seq:bigint,id:bigint>"}
+    [day_plan] = day_plans
+    assert all("GreaterThanOrEqual(event_timestamp" in line for line in re.findall("PushedFilters.*", day_plan))
+    assert "PushedFilters" in day_plan and "Exchange" not in day_plan
+
+
 @pytest.mark.parametrize("job", ["rapid_withdrawals", "upsert_dimensions", "stream_last_login"])
 def test_results_survive_the_loss_of_shuffle_output(spread_out, awkward_dir, job):
     environment = spread_out._jvm.org.apache.spark.SparkEnv.get()

@@ -13,14 +13,16 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schemas
 from tallyhouse.etl import specs
+from tallyhouse.etl.staging import LEDGER
 from tallyhouse.plans import sql, streams
 from tallyhouse.session import local_frame
 from tallyhouse.sources import spread_files
-from tallyhouse.sources.csv_files import CsvDirectory
-from tallyhouse.sources.responses import stream_responses
+from tallyhouse.sources.csv_files import CsvDirectory, RestoredDirectory
+from tallyhouse.sources.responses import quarantine_table, stream_responses
 from tallyhouse.sources.tables import Table
 from tallyhouse.star.model import Star
-from tallyhouse.streaming import activity, files, spreads
+from tallyhouse.streaming import activity, episodes, files, spreads
+from tallyhouse.streaming.layers import LayeredTable
 from tallyhouse.streaming.schedule import Schedule
 from tests.comparing import assert_rows, run_sql
 from tests.files import DEPOSIT_HEADER, response_line, write_files
@@ -81,10 +83,13 @@ def test_the_monitor_writes_each_record_once_into_its_own_day(spark, deliver_res
     deliver_responses(lambda responses: spreads.monitor(responses, table.path, schedule))
     records = spread_files.read_days(spark, table.path).select("record_date", "bid")
     assert_rows(records, [(date(2020, 10, 12), 97), *[(date(2020, 10, 13), bid) for bid in (98, 99, 99)]])
+    assert_rows(quarantine_table(spark, table.path).read().select("unreadable_line"), [("no json",)])
 
 
 def test_ten_minute_batches_include_their_start_but_not_their_end(spark, deliver_responses, table, schedule):
-    deliver_responses(lambda responses: spreads.monitor_in_batches(responses, table.path, schedule))
+    deliver_responses(
+        lambda responses: spreads.monitor(responses, table.path, schedule, layout=spread_files.TEN_MINUTES)
+    )
     batches = spread_files.list_batches(spark, table.path)
     sizes = [(datetime(2020, 10, 12, 23, 50), 1), (datetime(2020, 10, 13), 2), (datetime(2020, 10, 13, 0, 10), 1)]
     assert_rows(batches.select("window_start", "n_records"), sizes)
@@ -142,21 +147,69 @@ def test_totals_survive_a_crash_that_leaves_a_partition_half_replaced(land, tabl
     assert_rows(table.read().drop("event_year"), [(date(2020, 1, 1), "mxn", 2, 2)])
 
 
-def test_a_late_login_never_moves_the_last_login_back(land, table, schedule, monkeypatch):
+def test_a_late_login_never_moves_the_last_login_back(land, table, schedule):
     latest = datetime(2020, 5, 1)
     for row in ({"seq": 1, "id": 1, "event_timestamp": latest, "event_name": "2falogin"}, {"seq": 2, "id": 2}):
         events = land("EVENT", row)
         run_with_lost_commit(lambda events=events: activity.maintain_last_logins(events, table, schedule), schedule)
-        # The next run is on a larger cluster, and must still find the user's bucket.
-        monkeypatch.setattr(activity, "shuffle_partitions", lambda _: 1_000)
-    assert_rows(table.read().drop("seq", "bucket"), [("ana", latest, "2falogin", 2, 8)])
+    assert_rows(activity.last_logins(table).read().drop("seq"), [("ana", latest, "2falogin", 2)])
+
+
+def test_layers_add_up_and_a_row_is_rewritten_only_a_few_times(spark, table):
+    counts = LayeredTable(spark, table.path, schemas.struct(id=schemas.BIGINT, n=schemas.BIGINT), {"n": "sum(n)"})
+    written = {}
+    for batch_id in range(8):
+        for _ in range(2):
+            counts.apply(batch_id, spark.range(10 * batch_id, 10 * batch_id + 11).selectExpr("id", "1 AS n"))
+        written |= {path: pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet")}
+        assert counts.read().selectExpr("count(*)", "sum(n)").first() == (10 * batch_id + 11, 11 * (batch_id + 1))
+    assert sum(written.values()) <= 88 * 2.5
+    with pytest.raises(Exception, match="stopped"):
+        counts.apply(8, spark.range(1).selectExpr("id", "raise_error('stopped') AS n"))
+    assert counts.read().count() == 81
+
+
+def test_a_small_batch_with_a_very_late_row_leaves_unrelated_files_alone(land, table, schedule, tmp_path):
+    def deliver(withdrawals: list[tuple], logins: list[tuple]) -> None:
+        rows = ([{"seq": id_, "id": id_, "event_timestamp": at} for id_, at in own] for own in (withdrawals, logins))
+        activity.flag_withdrawals_without_login(
+            land("WITHDRAWAL", *next(rows)), land("EVENT", *next(rows)), table, schedule
+        )
+
+    for months in range(1, 7), range(7, 13):
+        deliver(*([(month, datetime(2020, month, day, 12)) for month in months] for day in (15, 20)))
+    stored = [
+        path for folder in (table.path, schedule.checkpoint_dir) for path in Path(folder).rglob("_layers/1/*/*.parquet")
+    ]
+    history = {path: path.read_bytes() for path in stored}
+    unrelated = [path for path in history if path.parent.name not in ("month=2020-02-01", "month=2020-12-01")]
+    for path in unrelated:
+        # Made-up damage, so that opening the file would fail the batch.
+        path.write_bytes(b"unreadable")
+    deliver([(13, datetime(2020, 12, 20, 13)), (14, datetime(2020, 12, 30))], [(13, datetime(2020, 2, 15, 11))])
+    assert len({path.parent.name for path in unrelated}) == 10 and all(path.exists() for path in history)
+    for path in unrelated:
+        path.write_bytes(history[path])
+    assert_rows(activity.flagged_withdrawals(table).select("id"), [(id_,) for id_ in (1, *range(3, 13), 14)])
+
+
+def test_late_quotes_join_and_split_episodes_across_midnight(spark, tmp_path, table, schedule):
+    def deliver(*quotes: tuple):
+        lines = [response_line(seq, f"2020-10-{time}Z", bid) for seq, time, bid in quotes]
+        responses = stream_responses(spark, write_files(tmp_path / "landing", {f"{quotes[0][0]}.json": lines}))
+        run_with_lost_commit(lambda: episodes.maintain_episodes(responses, table, schedule, [0.5], 3), schedule)
+        return table.read(episodes.EPISODES).select("first_seq", "n_quotes", "is_open")
+
+    assert_rows(deliver((1, "12T23:59:57", 99), (2, "13T00:00:03", 99)), [(1, 1, False), (2, 1, True)])
+    assert_rows(deliver((3, "13T00:00:00", 99)), [(1, 3, True)])
+    assert_rows(deliver((4, "12T23:59:58", 99.9), (5, "20T00:00:00", 99.9)), [(1, 1, False), (3, 2, False)])
 
 
 def test_late_logins_clear_flags_down_to_the_last(land, table, schedule):
     def deliver(withdrawals: list[dict], logins: list[dict]):
         feeds = land("WITHDRAWAL", *withdrawals), land("EVENT", *logins)
         run_with_lost_commit(lambda: activity.flag_withdrawals_without_login(*feeds, table, schedule), schedule)
-        return table.read(activity.FLAGGED_WITHDRAWALS).select("id")
+        return activity.flagged_withdrawals(table).select("id")
 
     withdrawals = [{"seq": month, "id": month, "event_timestamp": datetime(2020, month, 1)} for month in (2, 6)]
     too_early = {"seq": 1, "id": 1, "event_timestamp": datetime(2020, 1, 31, 22, 59, 59, 999_999)}
@@ -181,6 +234,37 @@ def test_watched_files_are_staged_once_and_in_order_of_arrival(tmp_path, warehou
     )
 
 
+def test_watching_keeps_the_columns_of_an_undeclared_table_and_lists_unread_files(tmp_path, warehouse, schedule):
+    source, spec = CsvDirectory(str(tmp_path / "in")), specs.Spec("fee.csv", "FEE", "RAW_FEE", "id", ("dedup",))
+    deliveries = [
+        {"1/fee.csv": ["id,tier,rate", "1,2,0.5"], "_late/fee.csv": ["id", "9"]},
+        {"2/fee.csv": ["id,rate,region", "2,3,north", "3,high,south"]},
+    ]
+    for delivery in deliveries:
+        write_files(tmp_path / "in", delivery)
+        files.watch_directory(source, [spec], warehouse, schedule)
+    fees = warehouse.spark.read.parquet(warehouse.raw("RAW_FEE").path, mergeSchema=True)
+    assert_rows(fees.select("id", "tier", "rate", "region"), [(1, 2, 0.5, None), (2, None, 3.0, "north")])
+    ledger = warehouse.audit(LEDGER).read().select("folder", "action", "n_quarantined")
+    assert_rows(ledger, [("1", "load", 0), ("2", "load", 1), ("_late", "hidden", 0)])
+
+
+def test_a_restored_file_of_many_parts_is_staged_in_one_batch(spark, tmp_path, warehouse, schedule):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500")
+    lines = session.range(400, numPartitions=8).selectExpr(
+        "id AS seq",
+        "string(id div 200) AS folder",
+        "'users.csv' AS file_name",
+        "if(id % 200 = 0, 'user_id', 'u') AS line_text",
+    )
+    source = RestoredDirectory(str(tmp_path / "in"))
+    source.restore(lines, deliveries=2)
+    assert len(list((tmp_path / "in").rglob("*.txt"))) > 2
+    files.watch_directory(source, [specs.USERS], warehouse, schedule)
+    assert_rows(warehouse.audit(LEDGER).read().select("batch_id", "n_staged"), [(0, 199), (1, 199)])
+
+
 def test_a_replayed_job_takes_up_only_the_new_rows(spark, awkward_dir, tmp_path, table):
     deposits = pq.read_table(f"{awkward_dir}/raw_deposits.parquet")
     earlier_dir = shutil.copytree(awkward_dir, tmp_path / "earlier")
