@@ -3,7 +3,9 @@
 import json
 import re
 import unicodedata
+from collections.abc import Iterable
 from functools import cache, cached_property
+from itertools import groupby
 
 import regex
 import tokenizers
@@ -19,14 +21,40 @@ def byte_alphabet() -> list[str]:
 
 
 BYTE_OF_LETTER = {letter: byte for byte, letter in enumerate(byte_alphabet())}
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_CHARACTER_CLASS = re.compile(r"\[(?:\\.|[^\]\\])+\]|\\[pP]\{\w+\}|\\[dDsSwW]|(\\.)")
 
 
 @cache
-def _newer_character() -> re.Pattern:
-    """Finds a character on whose class, case or composition Unicode tables of different ages may disagree."""
+def _settled_characters() -> str:
+    """The characters on whose class, case and composition Unicode tables of all ages agree."""
     old_category = unicodedata.ucd_3_2_0.category
-    settled = (c for c in map(chr, range(0x10000)) if old_category(c) == unicodedata.category(c) not in ("Cn", "Cs"))
-    return re.compile(f"[^{re.escape(''.join(settled))}]")
+    known = (letter for letter in map(chr, range(0x10000)) if old_category(letter) not in ("Cn", "Cs"))
+    return "".join(letter for letter in known if old_category(letter) == unicodedata.category(letter))
+
+
+def _ranges(letters: Iterable[str]) -> str:
+    """Ascending characters as the inside of a character class."""
+    runs = (list(run) for _, run in groupby(enumerate(letters), lambda pair: ord(pair[1]) - pair[0]))
+    return "".join(f"{re.escape(run[0][1])}-{re.escape(run[-1][1])}" for run in runs)
+
+
+@cache
+def _only_settled() -> re.Pattern:
+    return re.compile(f"[{_ranges(_settled_characters())}]*+")
+
+
+@cache
+def _for_settled(pattern: str) -> re.Pattern:
+    """The pattern with its classes spelled out for the settled characters, which ``re`` matches by table lookup."""
+
+    def spelled_out(found: re.Match) -> str:
+        if found[1]:
+            return found[1]
+        members = regex.findall(found[0], _settled_characters())
+        return f"[{_ranges(members)}]" if members else "(?!)"
+
+    return re.compile(_CHARACTER_CLASS.sub(spelled_out, pattern))
 
 
 def _steps(stage: dict | None, key: str) -> list[dict]:
@@ -45,12 +73,12 @@ class WordSplitter:
                 raise ValueError(f"Unsupported normaliser: {step}")
         match _steps(spec["pre_tokenizer"], "pretokenizers"):
             case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-                self._word = regex.compile(BYTE_LEVEL_WORDS)
+                self._word = BYTE_LEVEL_WORDS
             case [
                 {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
             ] if not regex.compile(pattern).groups:
-                self._word = regex.compile(pattern)
+                self._word = pattern
             case steps:
                 raise ValueError(f"Unsupported pre-tokenizer: {steps}")
         without_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
@@ -58,7 +86,7 @@ class WordSplitter:
 
     def split(self, text: str) -> list[str] | list[bytes]:
         """The words of a text that holds no added token."""
-        if _newer_character().search(text):
+        if not _only_settled().fullmatch(text):
             return self._split_by_library_tables(text)
         for step in self._normalisers:
             if step["type"] == "NFC":
@@ -66,9 +94,12 @@ class WordSplitter:
             elif step["type"] == "Lowercase":
                 # Tokenizers lower each letter by itself, whereas Python gives a final sigma its own form.
                 text = text.replace("Σ", "σ").lower()
+            elif step == _ONE_SPACE:
+                # The same result, without replacing every single space by itself.
+                text = _for_settled(r"\s(?:\s+|(?<! ))").sub(" ", text)
             else:
-                text = regex.sub(step["pattern"]["Regex"], step["content"].replace("\\", r"\\"), text)
-        return self._word.findall(text)
+                text = _for_settled(step["pattern"]["Regex"]).sub(step["content"].replace("\\", r"\\"), text)
+        return _for_settled(self._word).findall(text)
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
