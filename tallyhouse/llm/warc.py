@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -28,7 +29,10 @@ _HEADER_COLUMNS = {
     "url": "warc-target-uri",
     "refers_to": "warc-refers-to",
 }
-_LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
+_INFO = b"software: tallyhouse\r\nformat: WARC File Format 1.1\r\n"
+_SHA1 = re.compile("sha1:(?:([a-z2-7]{32})|([0-9a-f]{40}))")
+# The base-32 alphabet of archives, and the digits that Python reads in that base.
+_BASE_32 = str.maketrans("abcdefghijklmnopqrstuvwxyz234567", "0123456789abcdefghijklmnopqrstuv")
 
 
 def convert_arc(
@@ -112,34 +116,26 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 20_000, co
 
     Null headers are left out, and the length and block digest are added. Each file opens with a ``warcinfo`` record.
     """
-    rows = records.select("headers", "payload_digest", "http_head", "payload")
+    value = r"replace(replace(header.value, '\r', '%0D'), '\n', '%0A')"
+    lines = rf"array_join(transform(map_entries(headers), header -> header.key || ': ' || {value} || '\r\n'), '')"
+    rows = records.select(*named(lines=f"binary({lines})", digest="unhex(payload_digest)"), "http_head", "payload")
     write_records(rows, path, ".warc.gz", _serialise_file, records_per_file, compression_level)
 
 
 def _serialise_file(rows: Iterator[dict]) -> Iterator[bytes]:
     for number, row in enumerate(rows):
-        headers = dict(row["headers"])
         if not number:
-            info = {
-                "WARC-Type": "warcinfo",
-                "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, headers['WARC-Record-ID']).urn}>",
-                "WARC-Date": headers["WARC-Date"],
-                "Content-Type": "application/warc-fields",
-            }
-            yield _serialise(info, b"software: tallyhouse\r\nformat: WARC File Format 1.1\r\n")
-        if row["payload_digest"]:
-            headers["WARC-Payload-Digest"] = _labelled(bytes.fromhex(row["payload_digest"]))
-        yield _serialise(headers, (row["http_head"] or b"") + (row["payload"] or b""))
+            first = _read_headers(io.BytesIO(row["lines"]))
+            record_id = uuid.uuid5(uuid.NAMESPACE_URL, first["warc-record-id"]).urn
+            lines = f"WARC-Type: warcinfo\r\nWARC-Record-ID: <{record_id}>\r\nWARC-Date: {first['warc-date']}\r\n"
+            yield _serialise(lines.encode() + b"Content-Type: application/warc-fields\r\n", _INFO)
+        digest = b"WARC-Payload-Digest: sha1:%b\r\n" % base64.b32encode(row["digest"]) if row["digest"] else b""
+        yield _serialise(row["lines"] + digest, (row["http_head"] or b"") + (row["payload"] or b""))
 
 
-def _serialise(headers: dict[str, str | None], block: bytes) -> bytes:
-    measured = {"WARC-Block-Digest": _labelled(hashlib.sha1(block).digest()), "Content-Length": str(len(block))}
-    lines = (f"{name}: {value.translate(_LINE_BREAKS)}\r\n" for name, value in (headers | measured).items() if value)
-    return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % ("".join(lines).encode(), block)
-
-
-def _labelled(sha1: bytes) -> str:
-    return f"sha1:{base64.b32encode(sha1).decode()}"
+def _serialise(lines: bytes, block: bytes) -> bytes:
+    layout = b"WARC/1.1\r\n%bWARC-Block-Digest: sha1:%b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    return layout % (lines, base64.b32encode(hashlib.sha1(block).digest()), len(block), block)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -197,8 +193,8 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
 
 def _hex_digest(labelled: str) -> str | None:
     """A SHA-1 in base 32 or 16 as lower-case hex. Anything else is None."""
-    match = re.fullmatch("sha1:(?:([a-z2-7]{32})|([0-9a-f]{40}))", labelled.lower())
-    return match and (match[2] or base64.b32decode(match[1].upper()).hex())
+    match = _SHA1.fullmatch(labelled.lower())
+    return match and (match[2] or f"{int(match[1].translate(_BASE_32), 32):040x}")
 
 
 def resolve_revisits(records: DataFrame, **carried: Column) -> DataFrame:
