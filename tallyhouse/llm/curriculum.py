@@ -10,6 +10,7 @@ documents one by one in stream order, so the only global operation is a range so
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tallyhouse.session import local_frame
 MAX_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 _PACE_STEPS, _PACE_ROUNDS, _TINY = 128, 50, 1e-100
-_SOURCE_PLAN = "planned string, source_no int, source_size long, target double"
+_SOURCE_PLAN = "planned string, source_no int, source_size long, source_end long, target double"
 
 
 @dataclass(frozen=True)
@@ -155,21 +156,22 @@ def plan_curriculum(
     words = np.array(list(sizes.values()), float)
     weights = np.array([schedule.area() for schedule in schedules])
     targets = capped_shares(budget_share * words.sum(), weights, max_epochs * words)
-    plan = zip(sizes, range(len(sizes)), sizes.values(), targets.tolist())
+    plan = zip(sizes, range(len(sizes)), sizes.values(), accumulate(sizes.values()), targets.tolist())
     plan = F.broadcast(local_frame(spark, plan, StructType.fromDDL(_SOURCE_PLAN)))
     documents = sized.join(plan, F.expr("source <=> planned")).drop("planned")
 
-    queue_order = [F.xxhash64("key", F.lit(seed)), "key"]
-    queued = running(documents.where("size > 0").drop("source"), ["source_no"], queue_order, {"end": F.col("size")})
+    # The queues stand end to end in one running sum, which is cut into equal ranges however large a source is.
+    queue_order = ["source_no", F.xxhash64("key", F.lit(seed)), "key"]
+    queued = running(documents.where("size > 0").drop("source"), [], queue_order, {"end": F.col("size")})
     uses = (
         queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("demand", F.expr("epoch * source_size + end - size / 2D"))
+        .withColumn("demand", F.expr("(epoch + 1) * source_size - (source_end - end) - size / 2D"))
         .where("demand <= target")
         .select("id", "key", "size", "epoch", "source_no", "demand")
     )
     placed = _with_positions(uses, schedules, targets)
     sequence = materialize(placed.drop("source_no", "demand").orderBy("position", "key", "epoch"), "sequence")
-    return Curriculum(documents.drop("source_no"), sequence, identity)
+    return Curriculum(documents.drop("source_no", "source_end"), sequence, identity)
 
 
 def _with_positions(uses: DataFrame, schedules: list[WeightSchedule], targets: np.ndarray) -> DataFrame:
