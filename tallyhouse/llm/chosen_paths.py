@@ -36,7 +36,10 @@ _PERMUTATIONS = mix(np.arange(TOKENS, dtype=np.uint64)) | np.uint64(1)
 
 
 def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The min-hashes of the non-empty sets between successive ``bounds``, cut to their 32 low bits."""
+    """Four bytes of each min-hash of the non-empty sets between successive ``bounds``.
+
+    The lowest bytes of all come first. They suffice among the sets of one task, so only they go through its shuffle.
+    """
     least = np.full((TOKENS, len(bounds) - 1), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
         some = shingles[start : start + _SHINGLES_AT_ONCE]
@@ -44,7 +47,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         cuts = np.maximum(bounds[sets] - start, 0)
         minima = [np.minimum.reduceat(some * permutation, cuts) for permutation in _PERMUTATIONS]
         least[:, sets] = np.minimum(least[:, sets], minima)
-    return np.ascontiguousarray(least.T, "<u4")
+    return np.concatenate([(least.T >> shift).astype(np.uint8) for shift in (0, 8, 16, 24)], axis=1)
 
 
 def least_reachable(linked: np.ndarray) -> np.ndarray:
@@ -115,16 +118,19 @@ class ChosenPaths:
             buckets = children.groupBy("path").agg(*named(size="count(*)", least="min(set_id)")).where("size > 1")
             buckets = materialize(buckets, "buckets")
             members = lookup_join(children, buckets, ["path"], spread_by="set_id", matches="size")
-            members = members.join(sets.select("set_id", "signature"), "set_id")
-            in_tasks = members.where(f"size <= {self.task_rows}").select("path", "set_id", "signature")
+            lowest_bytes = sets.select("set_id", *named(signature=f"substring(signature, 1, {TOKENS})"))
+            in_tasks = members.where(f"size <= {self.task_rows}").select("path", "set_id").join(lowest_bytes, "set_id")
             in_tasks = in_tasks.repartition("path").sortWithinPartitions("path", "set_id")
             yield materialize(
-                in_tasks.mapInArrow(lambda rows: self._link_batches(rows, depth), "set_id long, other long, depth long"),
+                in_tasks.mapInArrow(
+                    lambda rows: self._link_batches(rows, depth), "set_id long, other long, depth long"
+                ),
                 "links",
             )
             if buckets.where(f"size > {self.task_rows}").isEmpty():
                 return
-            crowded = self._with_density(materialize(members.where(f"size > {self.task_rows}"), "crowded"), depth)
+            crowded = members.where(f"size > {self.task_rows}").join(sets.select("set_id", "signature"), "set_id")
+            crowded = self._with_density(materialize(crowded, "crowded"), depth)
             yield crowded.where("dense").select("set_id", *named(other="least", depth=f"{depth}L"))
             parents = crowded.where("NOT dense").select("set_id", "signature", F.array("path").alias("paths"))
 
@@ -137,7 +143,9 @@ class ChosenPaths:
             return pa.table({"path": panel["path"][:1], "dense": [dense], "size": panel["size"][:1]})
 
         panels = first_n(crowded, ["path"], [F.xxhash64("path", "set_id")], _PANEL)
-        verdicts = materialize(panels.groupBy("path").applyInArrow(judge, "path long, dense boolean, size long"), "dense")
+        verdicts = materialize(
+            panels.groupBy("path").applyInArrow(judge, "path long, dense boolean, size long"), "dense"
+        )
         return lookup_join(crowded.drop("size"), verdicts, ["path"], spread_by="set_id", matches="size")
 
     def _split(self, paths: np.ndarray, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,14 +199,18 @@ class ChosenPaths:
 
     def _near_any(self, tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether each set is a candidate with any of the ``others``."""
-        near = np.isin(tokens, others).sum(axis=1) >= self.least_agreement
+        positions, present = np.arange(TOKENS), np.zeros((TOKENS, 256), bool)
+        present[positions, others] = True
+        near = present[positions, tokens].sum(axis=1) >= self.least_agreement
         for row in np.flatnonzero(near):
             near[row] = _agreements(others, tokens[row, None]).max() >= self.least_agreement
         return near
 
 
 def _token_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, TOKENS)
+    """Whole `signatures`, or their lowest bytes, as one number per token."""
+    planes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1, TOKENS)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(f"<u{planes.shape[1]}")[..., 0]
 
 
 def _agreements(many: np.ndarray, few: np.ndarray) -> np.ndarray:
