@@ -99,7 +99,9 @@ def encode(
     return docs.withColumn(output, encoder(column(text_column, "string")))
 
 
-def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids", output: str = "decoded") -> DataFrame:
+def decode(
+    rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids", output: str = "decoded"
+) -> DataFrame:
     """Add the text of the ids, in either form of `encode`, special tokens included.
 
     A vocabulary without a decoder gives its tokens as they are written, separated by spaces. Null gives the empty

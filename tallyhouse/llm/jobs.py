@@ -79,7 +79,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     decoded = bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary)
     return decoded.select(
         "doc_id",
-        *named(n_tokens="length(token_ids) div 4", ids_sha256="sha2(token_ids, 256)", decoded_sha256="sha2(decoded, 256)"),
+        *named(
+            n_tokens="length(token_ids) div 4", ids_sha256="sha2(token_ids, 256)", decoded_sha256="sha2(decoded, 256)"
+        ),
     )
 
 
@@ -102,7 +104,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(docs: DataFrame, model: TextModel, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return with_scores(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return with_scores(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(urls.path_of(F.col("url")), r"/(\d+)\D*$", 1).try_cast("long")
-    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*named(bad="bool_or(quality = 0 OR toxic = 1)"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        *named(bad="bool_or(quality = 0 OR toxic = 1)")
+    )
     reputation = urls.fit_reputation(pages.withColumn("doc_id", shown).join(labels, "doc_id"))
     rules = local_frame(spark, URL_RULES, StructType.fromDDL("host string, path string, verdict string"))
     return urls.judge_urls(pages, reputation, rules).drop("url")

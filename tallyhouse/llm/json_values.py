@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NO_PROBLEMS = "array<string>"
+_TEXTS = "array<string>"
+_TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def parse_strictly(text: Column) -> Column:
@@ -34,7 +35,8 @@ def schema_problems(value: Column, schema: Column) -> Column:
         found = F.concat(state["problems"], F.flatten(F.transform(state["nodes"], _node_problems)))
         return F.struct(F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("problems"))
 
-    start = F.struct(F.array(_node(F.lit("$"), value, schema)).alias("nodes"), F.array().cast(_NO_PROBLEMS).alias("problems"))
+    root = _node(F.lit("$"), value, schema)
+    start = F.struct(F.array(root).alias("nodes"), F.array().cast(_TEXTS).alias("problems"))
     # No schema is nested deeper than it has objects.
     levels = F.sequence(F.lit(0), F.regexp_count(canonical(schema), F.lit("[{]")))
     return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["problems"]))
@@ -65,7 +67,7 @@ def _node_problems(node: Column) -> Column:
     def limit(keyword: str) -> Column:
         return keywords[keyword].try_cast("double")
 
-    types = F.nvl(keywords["type"].try_cast("array<string>"), F.array(keywords["type"].try_cast("string")))
+    types = F.nvl(keywords["type"].try_cast(_TEXTS), F.array(keywords["type"].try_cast("string")))
     fails = {
         "not allowed": node["forbidden"],
         "type": keywords["type"].isNotNull() & ~F.arrays_overlap(types, _types_of(text)),
@@ -82,9 +84,9 @@ def _node_problems(node: Column) -> Column:
         "maxItems": limit("maxItems") < n_items,
     }
     broken = F.array(*(F.when(fail, F.concat(node["path"], F.lit(f": {keyword}"))) for keyword, fail in fails.items()))
-    missing = F.array_except(keywords["required"].try_cast("array<string>"), F.json_object_keys(text))
+    missing = F.array_except(keywords["required"].try_cast(_TEXTS), F.json_object_keys(text))
     required = F.transform(missing, lambda name: F.concat(node["path"], F.lit("."), name, F.lit(": required")))
-    return F.array_compact(F.concat(broken, F.nvl(required, F.array().cast(_NO_PROBLEMS))))
+    return F.array_compact(F.concat(broken, F.nvl(required, F.array().cast(_TEXTS))))
 
 
 def _text_of(value: Column) -> Column:
@@ -94,7 +96,7 @@ def _text_of(value: Column) -> Column:
 def _types_of(text: Column) -> Column:
     """The JSON Schema types of a value, from its canonical text. A whole number has two."""
     types = F.when(text.try_cast("double") % 1 == 0, F.array(F.lit("number"), F.lit("integer")))
-    for opening, name in ("{", "object"), ("[", "array"), ('"', "string"), ("t", "boolean"), ("f", "boolean"), ("n", "null"):
+    for opening, name in _TYPE_BY_OPENING.items():
         types = types.when(text.startswith(opening), F.array(F.lit(name)))
     return types.otherwise(F.array(F.lit("number")))
 
@@ -104,7 +106,8 @@ def _children(node: Column) -> Column:
     keywords, path = node["keywords"], node["path"]
 
     def member(entry: Column) -> Column:
-        schema = F.nvl(keywords["properties"].try_cast("map<string, variant>")[entry["key"]], keywords["additionalProperties"])
+        declared = keywords["properties"].try_cast("map<string, variant>")[entry["key"]]
+        schema = F.nvl(declared, keywords["additionalProperties"])
         return F.when(schema.isNotNull(), _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], schema))
 
     def item(value: Column, index: Column) -> Column:

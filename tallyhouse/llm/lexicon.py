@@ -151,7 +151,8 @@ def _common_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
                 _, members = _distinct_pairs(words.owners, members)
                 yield pa.record_batch({"term": terms.view(np.int64), "texts": np.bincount(members)})
 
-    counts = examples.mapInArrow(count_texts, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    partial = examples.mapInArrow(count_texts, "term long, texts long")
+    counts = partial.groupBy("term").agg(F.sum("texts").alias("texts"))
     common = counts.where("texts > 1").orderBy(F.desc("texts"), "term").limit(max_terms)
     return common.toArrow()["term"].to_numpy().view(np.uint64)
 

@@ -89,7 +89,9 @@ def conversation_lines(linked: DataFrame, messages_per_line: int = 1000) -> Data
     """
     in_order = "array_join(sort_array(collect_list(struct(position, json))).json, ',')"
     return linked.groupBy("conv_id", *named(part=f"position div {messages_per_line:d}")).agg(
-        *named(n_messages="count(*)", n_problems="sum(size(problems))", json=f"""'{{"messages":[' || {in_order} || ']}}'""")
+        *named(
+            n_messages="count(*)", n_problems="sum(size(problems))", json=f"""'{{"messages":[' || {in_order} || ']}}'"""
+        )
     )
 
 
@@ -159,7 +161,11 @@ def _calls_by_message(calls: DataFrame, links: DataFrame) -> DataFrame:
     return (
         linked.groupBy("chat", "place")
         .agg(F.sort_array(F.collect_list(F.struct("step", "json", labelled.alias("problems")))).alias("calls"))
-        .select("chat", "place", *named(calls_json="'[' || array_join(calls.json, ',') || ']'", call_problems="flatten(calls.problems)"))
+        .select(
+            "chat",
+            "place",
+            *named(calls_json="'[' || array_join(calls.json, ',') || ']'", call_problems="flatten(calls.problems)"),
+        )
     )
 
 

@@ -97,7 +97,9 @@ def fit_reputation(
     Every row is one outcome, repeated or not; those with a null outcome or without a host are left out. Without any,
     every host has the rate one half.
     """
-    pages = outcomes.select(host_of(column(url_column, "string")).alias("host"), column(bad_column, "boolean").alias("bad"))
+    pages = outcomes.select(
+        host_of(column(url_column, "string")).alias("host"), column(bad_column, "boolean").alias("bad")
+    )
     hosts = pages.where("bad IS NOT NULL AND host != ''").groupBy("host")
     hosts = materialize(_with_ancestors(hosts.agg(*named(labelled="count(*)", bad="count_if(bad)")), suffixes), "hosts")
     sums = named(labelled="sum(labelled)", bad="sum(bad)")
@@ -171,6 +173,8 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     counts = f"sequence(1, least(size(split(host, '[.]')), {_MAX_RULE_LABELS}))"
     endings = hosts.select("host", *named(ending=f"explode(transform({counts}, n -> substring_index(host, '.', -n)))"))
     verdict = "if(verdict IN ('allow', 'block'), verdict, raise_error('A rule must allow or block'))"
-    rules = rules.select(*named(ending=f"translate(host, '{_UPPER}', '{_LOWER}')", prefix="nvl(path, '')", verdict=verdict))
+    rules = rules.select(
+        *named(ending=f"translate(host, '{_UPPER}', '{_LOWER}')", prefix="nvl(path, '')", verdict=verdict)
+    )
     entry = "struct(length(ending || prefix) AS length, verdict, ending || prefix AS rule, prefix)"
     return endings.join(rules, "ending").groupBy("host").agg(*named(fitting=f"sort_array(collect_set({entry}), false)"))

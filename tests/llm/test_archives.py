@@ -97,7 +97,9 @@ def test_broken_compression_is_reported_after_the_readable_records(spark, tmp_pa
 
 def test_each_record_is_one_standard_gzip_member(warc_dir):
     files = [list(filter(None, members(path))) for path in warc_dir.glob("*.warc.gz") if path.stat().st_size]
-    assert all([b"WARC-Type: warcinfo" in member for member in file] == [True] + [False] * (len(file) - 1) for file in files)
+    assert all(
+        [b"WARC-Type: warcinfo" in member for member in file] == [True] + [False] * (len(file) - 1) for file in files
+    )
     assert max(map(len, files)) == 11 and sum(map(len, files)) == 58 + len(files)
     [member] = [member for file in files for member in file if b"WARC-Target-URI: dns:a" in member]
     head, block = member.split(b"\r\n\r\n", 1)

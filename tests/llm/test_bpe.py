@@ -99,7 +99,9 @@ def test_a_byte_level_vocabulary_gives_the_text_back():
     assert vocabulary.decode(vocabulary.encode(pa.array(ODD_TEXTS[1:]))).to_pylist() == ODD_TEXTS[1:]
 
 
-@pytest.mark.parametrize("change", [{"normalizer": {"type": "NFKC"}}, {"pre_tokenizer": None}, {"decoder": {"type": "Fuse"}}])
+@pytest.mark.parametrize(
+    "change", [{"normalizer": {"type": "NFKC"}}, {"pre_tokenizer": None}, {"decoder": {"type": "Fuse"}}]
+)
 def test_a_file_that_would_give_other_ids_is_refused(tmp_path, change):
     spec = json.loads((Path(os.environ["TOKENIZER_DIR"]) / jobs.VOCABULARY_FILE).read_text())
     (tmp_path / "changed.json").write_text(json.dumps(spec | change))

@@ -47,7 +47,9 @@ def kind(request) -> str:
 @pytest.fixture(scope="module")
 def fit(kind, table):
     learn = {"quality": fit_quality, "toxicity": fit_toxicity}[kind]
-    return lambda docs, labels: learn(table(f"{DOCS}, label int", [(*row, 7) for row in docs]), table(LABELS, labels), "label")
+    return lambda docs, labels: learn(
+        table(f"{DOCS}, label int", [(*row, 7) for row in docs]), table(LABELS, labels), "label"
+    )
 
 
 @pytest.fixture(scope="module")

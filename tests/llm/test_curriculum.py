@@ -8,7 +8,9 @@ from tallyhouse.llm.curriculum import WeightSchedule, capped_shares, plan_curric
 from tests.comparing import assert_rows, run_sql
 
 DOCS = "doc_id long, text string, source string"
-SCHEDULES = {"web": WeightSchedule.ramp(3, 1), "books": WeightSchedule((0, 0.5, 1), (0, 0, 4)), None: WeightSchedule.ramp(5, 5)}
+SCHEDULES = {
+    "web": WeightSchedule.ramp(3, 1), "books": WeightSchedule((0, 0.5, 1), (0, 0, 4)), None: WeightSchedule.ramp(5, 5)
+}
 
 
 def by_name(number: int, name: str | None) -> WeightSchedule:
@@ -96,7 +98,9 @@ def test_the_job_weighs_the_sources_five_two_one(spark, data_dir):
     mix = jobs.curriculum_mix(spark, data_dir).toArrow()
     sizes = f"SELECT doc_id, len(regexp_extract_all(text, '{curriculum.WORD}')) FROM documents"
     assert_rows(mix.select(["doc_id", "size"]), run_sql(sizes, data_dir))
-    sources = mix.to_pandas().groupby("source").agg({"source_size": "max", "target": "max", "taken": "sum", "size": "max"})
+    sources = mix.to_pandas().groupby("source").agg(
+        {"source_size": "max", "target": "max", "taken": "sum", "size": "max"}
+    )
     per_weight = (sources.target / np.resize([5, 2, 1], len(sources)))[sources.target < 3 * sources.source_size]
     assert per_weight.min() == pytest.approx(per_weight.max())
     assert sources.target.sum() == pytest.approx(sources.source_size.sum())

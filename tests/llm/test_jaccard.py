@@ -45,7 +45,9 @@ def corpus() -> list[tuple]:
     sharing = [passage + words(rng, 70) for _ in range(100)]
     texts += [*map(" ".join, sharing), *(edited(rng, text, 1) for text in sharing[:10])]
     texts += [" ".join(long[start : start + 100]) for start in range(0, 120, 8)]
-    texts += [edited(rng, text, edits) for text in (words(rng, 80) for _ in range(50)) for edits in (0, rng.randrange(4))]
+    texts += [
+        edited(rng, text, edits) for text in (words(rng, 80) for _ in range(50)) for edits in (0, rng.randrange(4))
+    ]
     texts += ["One short  text", "one SHORT\ntext"] * 25
     rng.shuffle(texts)
     return list(enumerate(texts, -20))
@@ -63,7 +65,9 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(table):
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "word"), (6, "word"), (7, "word word")]
     rows += [(8, " ".join(numbers[:14])), (9, " ".join(numbers[:12])), (10, " ".join(numbers[3:15]))]
     rows += [(11, " ".join(long)), (12, edited(rng, long, 500)), (13, " ".join(long[:200_000]))]
-    docs = table(f"{DOCS}, id string, class_id string", [(*row, "x", "y") for row in [*rows, *rows[2:6], (None, "word")]])
+    docs = table(
+        f"{DOCS}, id string, class_id string", [(*row, "x", "y") for row in [*rows, *rows[2:6], (None, "word")]]
+    )
     classes = jaccard_join(docs)
     assert_rows(classes, brute_force(rows))
     assert_rows(classes.where("n_links > 0").select("doc_id"), [(id_,) for id_ in (5, 6, 8, 9, 11, 12)])

@@ -31,7 +31,9 @@ def test_all_stages_but_the_last_keep_the_columns(outputs):
     assert all(docs.schema == outputs["input"].schema for docs in list(outputs.values())[:-1])
 
 
-@pytest.mark.parametrize(("before", "stage", "bad"), [("input", "toxicity", "toxic == 1"), ("toxicity", "quality", "quality == 0")])
+@pytest.mark.parametrize(
+    ("before", "stage", "bad"), [("input", "toxicity", "toxic == 1"), ("toxicity", "quality", "quality == 0")]
+)
 def test_the_filters_drop_bad_documents_and_keep_the_others(outputs, data_dir, before, stage, bad):
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pandas()
     labels = labels[labels.doc_id.isin(ids(outputs[before]))]

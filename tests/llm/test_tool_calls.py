@@ -88,9 +88,27 @@ def test_results_follow_their_calls_in_dependency_order(chats):
 
 def test_every_fault_is_named_and_no_message_is_lost(chats):
     assert [(row.turn, row.problems) for row in chats[2]] == [
-        (0, ["early: unmet dependency", "u: unknown tool", "u: no result", "x: dependency cycle", "y: dependency cycle"]),
+        (
+            0,
+            [
+                "early: unmet dependency",
+                "u: unknown tool",
+                "u: no result",
+                "x: dependency cycle",
+                "y: dependency cycle",
+            ],
+        ),
         *[(2, [])] * 3,
-        (1, ["late: malformed arguments", "late: several results", "x: repeated id", "$.town: not allowed", "no result"]),
+        (
+            1,
+            [
+                "late: malformed arguments",
+                "late: several results",
+                "x: repeated id",
+                "$.town: not allowed",
+                "no result",
+            ],
+        ),
         (2, []),
         (3, []),
         *[(2, ["without a call"])] * 2,
@@ -136,7 +154,11 @@ def test_schemas_are_checked_to_any_depth(table):
     cases = [
         (nested, {"a.b": [{"n": 1}, {"n": 8.0}], "other": None}, []),
         (nested, {"a.b": [{"n": 0.5}], "x": 1}, ["$.a.b[0].n: minimum", "$.a.b[0].n: type", "$.x: type"]),
-        (nested, {"a.b": [{}, {"n": 9}, 7, 7]}, ["$.a.b: maxItems", "$.a.b[0].n: required", "$.a.b[1].n: exclusiveMaximum"]),
+        (
+            nested,
+            {"a.b": [{}, {"n": 9}, 7, 7]},
+            ["$.a.b: maxItems", "$.a.b[0].n: required", "$.a.b[1].n: exclusiveMaximum"],
+        ),
         (item, {"n": "0"}, ["$.n: type"]),
         (item, {"n": None}, ["$.n: type"]),
         (text, None, []),

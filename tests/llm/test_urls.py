@@ -17,7 +17,9 @@ def outcomes_of(**hosts: tuple[int, int]) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def reputation(table):
-    rows = outcomes_of(a_spam_com=(38, 40), b_spam_com=(29, 30), c_spam_com=(0, 1), a_good_com=(2, 60), b_good_com=(1, 1))
+    rows = outcomes_of(
+        a_spam_com=(38, 40), b_spam_com=(29, 30), c_spam_com=(0, 1), a_good_com=(2, 60), b_good_com=(1, 1)
+    )
     rows += outcomes_of(c_good_com=(190, 200), d_good_com=(5, 900), x_co_uk=(0, 50), y_co_uk=(45, 50))
     return urls.fit_reputation(table(OUTCOMES, [*rows, (None, True), ("http://a.good.com/", None)]))
 
@@ -31,7 +33,9 @@ def test_hosts_and_paths(table):
         "example.org/page": ("", ""),
         None: ("", ""),
     }
-    found = table("url string", [(url,) for url in cases]).select("url", urls.host_of(F.col("url")), urls.path_of(F.col("url")))
+    found = table("url string", [(url,) for url in cases]).select(
+        "url", urls.host_of(F.col("url")), urls.path_of(F.col("url"))
+    )
     assert_rows(found, [(url, *parts) for url, parts in cases.items()])
 
 
@@ -48,7 +52,9 @@ def test_hosts_borrow_from_their_domain_until_they_have_evidence_of_their_own(ta
         rate = (bad + reputation.strengths[level] * rate) / weight
     found = judged.where("host = 'a.spam.com'").first()
     draws = np.random.default_rng(0).beta(rate * weight, (1 - rate) * weight, 100_000)
-    assert found.bad_rate == pytest.approx(rate) and found.bad_rate_low == pytest.approx(np.quantile(draws, 0.2), abs=0.01)
+    assert found.bad_rate == pytest.approx(rate) and found.bad_rate_low == pytest.approx(
+        np.quantile(draws, 0.2), abs=0.01
+    )
 
 
 def test_the_strength_of_the_prior_is_recovered(spark):
@@ -89,7 +95,9 @@ def test_the_job_applies_its_rules_to_every_page(spark, data_dir):
     verdicts = jobs.url_verdicts(spark, data_dir).collect()
     assert len(verdicts) == jobs.read_table(spark, data_dir, "pages").count()
     for page in verdicts:
-        fitting = [rule for rule in jobs.URL_RULES if f".{page.host}".endswith(f".{rule[0]}") and page.path.startswith(rule[1])]
+        fitting = [
+            rule for rule in jobs.URL_RULES if f".{page.host}".endswith(f".{rule[0]}") and page.path.startswith(rule[1])
+        ]
         ruled = [(host + path, verdict) for host, path, verdict in fitting]
         by_reputation = (None, "block" if page.bad_rate_low > 0.5 else "allow")
         assert (page.rule, page.verdict) == max(ruled, key=lambda rule: len(rule[0]), default=by_reputation)

@@ -61,7 +61,9 @@ def test_a_high_cosine_threshold_prunes_by_coordinates(monkeypatch):
     bucket = Block(np.arange(3_000), points, np.linalg.norm(points, axis=1), np.full(3_000, -np.inf))
     expected, verified, verify = scan(bucket[:40], bucket, 5), [], top_k.verify
     monkeypatch.setattr(top_k, "verify", lambda *args: verified.append(len(args[2])) or verify(*args))
-    found = top_k.search_bucket(Block(bucket.ids[:40], points[:40], bucket.norms[:40], expected.scores[4::5]), bucket, 5)
+    found = top_k.search_bucket(
+        Block(bucket.ids[:40], points[:40], bucket.norms[:40], expected.scores[4::5]), bucket, 5
+    )
     assert all(map(np.array_equal, found, expected))
     assert len(verified) == 40 and max(verified) < 400
 
@@ -111,7 +113,9 @@ def test_searches_in_an_empty_table_find_nothing(vectors):
 
 
 def test_the_approximate_job_has_the_recall_of_its_target(spark, data_dir):
-    rows = list(zip(*pq.read_table(f"{data_dir}/embeddings.parquet", columns=["vec_id", "embedding"]).to_pydict().values()))
+    rows = list(
+        zip(*pq.read_table(f"{data_dir}/embeddings.parquet", columns=["vec_id", "embedding"]).to_pydict().values())
+    )
     expected = brute_force([row for row in rows if row[0] % 20 == 0], rows, 20)
     found = rows_of(jobs.approximate_neighbours(spark, data_dir))
     assert len(found) == len(expected) and recall(found, expected) >= 0.95
