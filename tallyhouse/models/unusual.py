@@ -50,6 +50,29 @@ def unusual_withdrawals(activities: DataFrame) -> DataFrame:
     return running(described, [], [F.desc("score"), "id"], totals={"place": F.lit(1)})
 
 
+def fraud_by_band(ranked: DataFrame, reviews: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Cut ranked withdrawals into equal bands by ``place``, and count the frauds that reviews found in each.
+
+    A withdrawal's verdict is its latest that says ``fraud`` or ``legitimate``, in any case and with any outer spaces.
+    ``lift`` is the band's share of fraud over that of all bands, and ``caught`` the share of all frauds that reviewing
+    down to this band would find.
+    """
+    verdicts = (
+        reviews.withColumn("verdict", F.lower(F.trim("verdict")))
+        .where("verdict IN ('fraud', 'legitimate')")
+        .groupBy(F.col("withdrawal_id").alias("id"))
+        .agg(*named(is_fraud="max_by(verdict = 'fraud', struct(reviewed_at, seq))"))
+    )
+    places = materialize(ranked.select("id", "place"), "places")
+    band = f"int((place - 1) * {n_bands:d} div {max(places.count(), 1)}) + 1"
+    counts = named(n_withdrawals="count(*)", n_reviewed="count(is_fraud)", n_frauds="count_if(is_fraud)")
+    shares = named(
+        lift="try_divide(try_divide(n_frauds, n_reviewed) * sum(n_reviewed) OVER (), sum(n_frauds) OVER ())",
+        caught="try_divide(sum(n_frauds) OVER (ORDER BY band), sum(n_frauds) OVER ())",
+    )
+    return places.join(verdicts, "id", "left").groupBy(*named(band=band)).agg(*counts).select("*", *shares)
+
+
 def _choice_surprises(withdrawals: DataFrame, history: DataFrame) -> DataFrame:
     """Minus the log of how often the user otherwise makes the same choice."""
     habit_key = ["user_id", "habit", "choice"]

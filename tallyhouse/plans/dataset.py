@@ -31,6 +31,7 @@ class Dataset:
     - ``partner_lines``, ``partner_specs``: the same two for files from office tools, which declare no columns.
     - ``stored_members``, ``stored_users``: the dimensions as earlier loads left them.
     - ``order_books``: landed responses to order-book requests.
+    - ``withdrawal_reviews``: the fraud desk's verdicts on withdrawals.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):

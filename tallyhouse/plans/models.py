@@ -35,3 +35,9 @@ def spread_forecast(spark: SparkSession, data_dir: str, first_day: date = SCORIN
 def unusual_withdrawal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All withdrawals ranked by how far they depart from their user's habits, as a queue for fraud analysts."""
     return unusual.unusual_withdrawals(Dataset(spark, data_dir).activities())
+
+
+def fraud_by_score_band(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """How much reviewed fraud each band of the most unusual withdrawals holds, to choose how far down to review."""
+    reviews = Dataset(spark, data_dir).table("withdrawal_reviews")
+    return unusual.fraud_by_band(unusual_withdrawal_scores(spark, data_dir), reviews, n_bands)

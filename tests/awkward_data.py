@@ -24,6 +24,8 @@ TYPES = {
     "seq": pa.int64(),
     "id": pa.int64(),
     "member_id": pa.int64(),
+    "withdrawal_id": pa.int64(),
+    "reviewed_at": pa.timestamp("us", "UTC"),
     "status": pa.int32(),
     "load_date": pa.date32(),
     "amount": pa.decimal128(28, 8),
@@ -67,6 +69,10 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         ],
         "source_lines": _source_lines(rng),
         "order_books": _responses(rng),
+        "withdrawal_reviews": [
+            {"seq": seq, "reviewed_at": datetime(2021, 1, 1, tzinfo=UTC), "withdrawal_id": seq // 2, "verdict": verdict}
+            for seq, verdict in enumerate(["fraud", "legitimate ", None, "legitimate", "undecided"] * 1_000)
+        ],
         "partner_lines": _partner_lines(random.Random(seed)),
         "partner_specs": [
             dict.fromkeys(["filter_columns", "event_name"])

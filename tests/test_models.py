@@ -12,7 +12,7 @@ from tallyhouse.models.churn import churn_scores
 from tallyhouse.models.failures import score_withdrawals
 from tallyhouse.models.forecast import forecast_spreads
 from tallyhouse.models.segments import COUNTS, user_segments
-from tallyhouse.models.unusual import unusual_withdrawals
+from tallyhouse.models.unusual import fraud_by_band, unusual_withdrawals
 from tallyhouse.plans import models
 from tallyhouse.plans.dataset import Dataset
 from tallyhouse.star.model import as_activities
@@ -150,3 +150,16 @@ def test_withdrawals_are_unusual_by_their_own_users_habits(frame):
     ranked = ranked.orderBy("place").collect()
     assert [row.place for row in ranked] == list(range(1, 186))
     assert {row.id: row.main_reason for row in ranked[:5]} == planted
+
+
+def test_the_latest_clear_verdict_counts_for_a_band(frame):
+    ranked = frame("id long, place long", [(10 * place, place) for place in range(1, 7)])
+    verdicts = [(10, 1, "legitimate"), (10, 1, "FRAUD"), (20, 1, "fraud"), (20, 2, "undecided"), (30, 1, None)]
+    verdicts += [(40, 3, "legitimate "), (40, 2, "fraud"), (50, 1, "legitimate"), (99, 1, "fraud"), (None, 1, "fraud")]
+    rows = [(seq, datetime(2020, 1, day), id_, verdict) for seq, (id_, day, verdict) in enumerate(verdicts)]
+    reviews = frame("seq long, reviewed_at timestamp, withdrawal_id long, verdict string", rows)
+    assert_rows(fraud_by_band(ranked, reviews, 2), [(1, 3, 2, 2, 2.0, 1.0), (2, 3, 2, 0, 0.0, 1.0)])
+
+
+def test_the_most_unusual_withdrawals_hold_more_than_their_share_of_fraud(spark, data_dir):
+    assert models.fraud_by_score_band(spark, data_dir).where("band = 1").first().lift > 2
