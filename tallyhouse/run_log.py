@@ -116,4 +116,4 @@ class RunLog:
         pq.write_table(pa.Table.from_pylist([row | shared for row in rows], to_arrow_schema(SCHEMA)), content)
         spark, folder, name = self._table.spark, self._table.path, f"{self.run_id}-{first_entry}.parquet"
         write_file(spark, f"{folder}/_{name}", content.getvalue())
-        move(spark, f"{folder}/_{name}", f"{folder}/{name}")
+        move(spark, {f"{folder}/_{name}": f"{folder}/{name}"})

@@ -27,6 +27,7 @@ class Rewrite:
         stored = self._content.replace(content)
         write_file(self.spark, self._flag, b"installing")
         self._install(stored)
+        self._content.replace(stored.limit(0))
 
     def finish(self) -> None:
         """Complete a rewrite that was stopped, if there is one."""

@@ -154,8 +154,7 @@ class SpreadFiles:
             if files := find(self.spark, self._arrivals, "*=*/" * len(self.layout.folders) + "part-*"):
                 changed = "\n".join({file.rpartition("/")[0] for file in files})
                 write_file(self.spark, f"{self._journal}/{len(files)}{mark}.txt", changed.encode())
-            for file in files:
-                move(self.spark, f"{self._arrivals}/{file}", f"{self.directory}/{file}")
+                move(self.spark, {f"{self._arrivals}/{file}": f"{self.directory}/{file}" for file in files})
 
     def _scan(self, paths: list[str] | None = None) -> DataFrame:
         if paths is None and not path_exists(self.spark, self.directory):

@@ -1,11 +1,17 @@
 """Paths and small control files on any Hadoop file system."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+_CONCURRENT_MOVES = 8
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the fully qualified path on it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
@@ -28,12 +34,21 @@ def find_statuses(spark: SparkSession, folder: str, pattern: str):
     return file_system.globStatus(glob) or []
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a finished file to a place where none is yet, creating the folders on the way."""
-    file_system, destination = hadoop_path(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(hadoop_path(spark, source)[1], destination):
-        raise OSError(f"Could not move {source} to {target}")
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move finished files, within one file system, to places where none is yet, creating the folders on the way."""
+    if not targets:
+        return
+    file_system, _ = hadoop_path(spark, next(iter(targets)))
+    as_path = getattr(spark._jvm, _PATH_CLASS)
+
+    def move_one(source: str) -> None:
+        destination = as_path(targets[source])
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(as_path(source), destination):
+            raise OSError(f"Could not move {source} to {targets[source]}")
+
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        list((pool.map if len(targets) > _CONCURRENT_MOVES else map)(move_one, targets))
 
 
 def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
