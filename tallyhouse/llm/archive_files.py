@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.tasks import BATCH_BYTES, prepare_workers
-from tallyhouse.session import map_concurrently
 from tallyhouse.sources.storage import find, move
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -80,7 +79,7 @@ def write_records(
     lines = rows.mapInArrow(write, "member binary").selectExpr("string(member)")
     lines.write.option("maxRecordsPerFile", records_per_file + 1).text(path, compression="none", lineSep="\0")
     names = [f"{path}/{name.removesuffix('.txt')}" for name in find(spark, path, "part-*.txt")]
-    map_concurrently(spark, lambda name: move(spark, f"{name}.txt", name + extension), names)
+    move(spark, {f"{name}.txt": name + extension for name in names})
 
 
 def _up_to(count: int, first: dict, more: Iterator[dict]) -> Iterator[dict]:
