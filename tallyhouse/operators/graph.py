@@ -14,23 +14,26 @@ from tallyhouse.sources.tables import Table
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Return ``node``, ``component`` (its least node) and ``size`` for every node linked to another node."""
-    members = component_members(links, one_end, other_end)
+    members = component_members(materialize(links, "links"), one_end, other_end)
     sizes = members.groupBy("component").agg(*named(size="count(*) + 1"))
     centres = sizes.selectExpr("component AS node", "component", "size")
     return centres.unionByName(lookup_join(members, sizes, ["component"], spread_by="node", matches="size"))
 
 
 def component_members(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Store ``node`` and ``component`` for every linked node except the least of each component, which names it."""
+    """Store ``node`` and ``component`` for every linked node except the least of each component, which names it.
+
+    ``links`` is read more than once, so pass stored rows.
+    """
     spark, ends = links.sparkSession, f"{one_end}, {other_end}"
     between_two = links.where(f"{one_end} != {other_end}")
     stars = Table(spark, scratch_dir(spark, "stars"))
     with short_lived_scratch(spark):
         edges = between_two.select(*named(node=f"greatest({ends})", neighbour=f"least({ends})"))
-        edges = materialize(edges.distinct(), "edges")
-        while not _only_stars(edges):
+        while True:
             edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
-        return stars.replace(edges.withColumnRenamed("neighbour", "component"))
+            if _only_stars(edges):
+                return stars.replace(edges.withColumnRenamed("neighbour", "component"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
