@@ -101,9 +101,14 @@ class ChosenPaths:
     def _branch_chances(self) -> list[float]:
         return [min(1.0, 1 / self.threshold - earlier) for earlier in range(math.ceil(1 / self.threshold))]
 
-    def candidate_links(self, sets: DataFrame) -> DataFrame:
-        """Links (``set_id``, ``other``) that connect the candidate pairs among stored ``set_id`` and ``signature``."""
-        links, runs, deepest = [], 0, MAX_DEPTH // 2
+    def candidate_links(self, sets: DataFrame, n_sets: int = 0) -> DataFrame:
+        """Links (``set_id``, ``other``) that connect the candidate pairs among stored ``set_id`` and ``signature``.
+
+        ``n_sets`` is an estimate that sizes the first wave of runs. Further waves follow if paths go deeper.
+        """
+        # A bucket that is not dense shrinks at least by the threshold per level, which tells what depth to expect.
+        levels = (depth for depth in range(1, MAX_DEPTH) if n_sets * self.threshold**depth <= self.leaf_rows)
+        links, runs, deepest = [], 0, next(levels, MAX_DEPTH)
         while runs < (needed := self.runs_needed(deepest)):
             links += self._search(sets, range(runs, needed))
             runs, deepest = needed, stack(links).agg(F.max("depth")).first()[0] or 1

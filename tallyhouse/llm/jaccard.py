@@ -19,7 +19,7 @@ from tallyhouse.llm.chosen_paths import ChosenPaths, least_reachable, signatures
 from tallyhouse.llm.frames import column, pack, unpack
 from tallyhouse.llm.tasks import equal_runs, pieces, prepare_workers, run_bounds, whole_groups
 from tallyhouse.llm.words import mix, shingles
-from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.graph import component_members
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.rows import keep_first
 from tallyhouse.operators.sizing import broadcast_if_small
@@ -63,12 +63,14 @@ def jaccard_join(
         members = members.withColumns({"set_id": F.nvl("set_id", "id"), "copies": F.nvl("copies", F.lit(1))})
         sets = members.where("size > 0 AND set_id = id")
 
-        groups = connected_components(search.candidate_links(sets), "set_id", "other")
-        tiles = _tiles(texts, sets, groups.selectExpr("node AS set_id", "component AS group_id"), block_sets)
+        groups = component_members(search.candidate_links(sets, sketches.count()), "set_id", "other")
+        groups = groups.selectExpr("explode(array(node, component)) AS set_id", "component AS group_id").distinct()
+        tiles = _tiles(texts, sets, groups, block_sets)
         found = materialize(_compare_tiles(tiles, shingle_words, search.threshold), "compared")
-        classes = connected_components(found, "set_id", "other").selectExpr("node AS set_id", "component")
-        linked = found.groupBy("set_id").agg(*named(links="sum(links)", n_docs="max(copies)")).join(classes, "set_id")
-        joined = lookup_join(members, materialize(linked, "linked"), ["set_id"], "id", how="left", matches="n_docs")
+        classes = component_members(found, "set_id", "other").withColumnRenamed("node", "set_id")
+        linked = found.groupBy("set_id").agg(*named(links="sum(links)", n_docs="max(copies)"))
+        linked = materialize(linked.join(classes, "set_id", "left"), "linked")
+        joined = lookup_join(members, linked, ["set_id"], spread_by="id", how="left", matches="n_docs")
         outputs = named(class_id="nvl(component, set_id)", n_links="copies - 1 + nvl(links, 0)")
         return result.replace(joined.select(F.col("id").alias(id_column), *outputs))
 
