@@ -5,6 +5,7 @@ All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, jobs
 from tallyhouse.llm.classifiers import score
@@ -38,9 +39,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number. A null text has none."""
-    encoded = bpe.encode(docs, jobs.standard_vocabulary())
-    return encoded.selectExpr("doc_id", "source", "bigint(size(token_ids)) AS n_tokens", "token_ids")
+    """Replace each text by its ``token_ids`` and their number. A null text has none.
+
+    Spark reads stored files in any order, so each row gets its place in them: sort by ``stream_order`` to train.
+    """
+    stream_order = F.struct(
+        F.regexp_extract(F.input_file_name(), "part-([0-9]+)[^/]*$", 1).try_cast("int").alias("shard"),
+        F.input_file_block_start().alias("block"),
+        (F.monotonically_increasing_id() % (1 << 33)).alias("row_no"),
+    )
+    encoded = bpe.encode(docs.withColumn("stream_order", stream_order), jobs.standard_vocabulary())
+    return encoded.selectExpr("doc_id", "source", "bigint(size(token_ids)) AS n_tokens", "token_ids", "stream_order")
 
 
 STAGES = [
