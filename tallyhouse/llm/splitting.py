@@ -86,8 +86,13 @@ class WordSplitter:
 
     def split(self, text: str) -> list[str] | list[bytes]:
         """The words of a text that holds no added token."""
-        if not _only_settled().fullmatch(text):
-            return self._split_by_library_tables(text)
+        is_settled = _only_settled().fullmatch
+        # Some old capitals have since been given a small letter, so the normalised text is checked as well.
+        if is_settled(text) and is_settled(normalised := self._normalise(text)):
+            return _for_settled(self._word).findall(normalised)
+        return self._split_by_library_tables(text)
+
+    def _normalise(self, text: str) -> str:
         for step in self._normalisers:
             if step["type"] == "NFC":
                 text = unicodedata.normalize("NFC", text)
@@ -99,7 +104,7 @@ class WordSplitter:
                 text = _for_settled(r"\s(?:\s+|(?<! ))").sub(" ", text)
             else:
                 text = _for_settled(step["pattern"]["Regex"]).sub(step["content"].replace("\\", r"\\"), text)
-        return _for_settled(self._word).findall(text)
+        return text
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:

@@ -53,7 +53,7 @@ def convert_arc(
     An empty payload is stored like any other, and one of any length whole. A truncated capture is marked so and is
     never an original or a revisit. A missing URL becomes ``about:blank``, and a missing date the start of 1970.
     Unreadable stretches are not written; they and the truncated captures are the returned ``file``, ``offset`` and
-    ``problem``. No captures give an empty folder, and other columns are ignored.
+    ``problem``. No captures give a folder without records, and other columns are ignored.
     """
     place = "substring_index(file, '/', -1), string(offset), url, string(unix_micros(captured_at)), sha1(payload)"
     records = captures.select(

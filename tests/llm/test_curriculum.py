@@ -58,14 +58,25 @@ def test_each_source_comes_within_half_a_document_of_its_target(plan):
     assert repeats.to_dict() == {"books": {1, 2}, "null": {3}, "unwanted": {0}, "web": {0, 1}}
 
 
-def test_the_stream_follows_the_schedules(plan, docs):
+def test_weights_are_relative_to_those_of_the_same_time(plan):
+    uses = plan.sequence.join(plan.documents.select("key", "source"), "key").toPandas()
+    assert uses.time.to_numpy() == pytest.approx(uses.position / uses["size"].sum(), abs=0.01)
+    words = uses.pivot_table("size", (10 * uses.time).astype(int), "source", "sum", fill_value=0)
+    books_to_web = words.books / words.web
+    assert books_to_web[:5].sum() == 0
+    assert books_to_web[9] / books_to_web[6] == pytest.approx((3.6 / 1.1) / (1.2 / 1.7), rel=0.05)
+
+
+def test_the_stream_follows_the_schedules(docs):
+    schedules = {"web": WeightSchedule((0, 0.5, 1), (4, 4, 1)), "books": WeightSchedule((0, 0.5, 1), (0, 0, 3))}
+    plan = plan_curriculum(docs, lambda _, name: schedules.get(name, WeightSchedule.ramp(0, 0)))
     stream = plan.arrange(docs).toPandas()
     sizes = stream.text.str.count("w")
     so_far = sizes.cumsum()
     assert stream.position.is_monotonic_increasing and (stream.position - (so_far - sizes / 2)).abs().max() <= 19
     for name in "web", "books":
         own = sizes.where(stream.source == name, 0).cumsum()
-        planned = SCHEDULES[name].area((so_far / so_far.max()).to_numpy()) / SCHEDULES[name].area()
+        planned = schedules[name].area((so_far / so_far.max()).to_numpy()) / schedules[name].area()
         assert (own / own.max() - planned).abs().max() < 0.02
 
 

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import jobs, statements
+from tallyhouse.llm.curriculum import plan_curriculum
 from tallyhouse.scratch import materialize
 from tests.comparing import assert_rows, run_sql
 
@@ -27,6 +28,11 @@ def ids(docs: pa.Table) -> list[int]:
     return docs["doc_id"].to_pylist()
 
 
+def in_stream_order(encoded: pa.Table) -> list[tuple]:
+    rows = sorted(encoded.to_pylist(), key=lambda row: tuple(row["stream_order"].values()))
+    return [(row["doc_id"], row["token_ids"]) for row in rows]
+
+
 def test_all_stages_but_the_last_keep_the_columns(outputs):
     assert all(docs.schema == outputs["input"].schema for docs in list(outputs.values())[:-1])
 
@@ -54,13 +60,19 @@ def test_the_mix_repeats_and_omits_documents_and_all_of_it_is_encoded(outputs):
     assert_rows(outputs["tokenization"].select(["doc_id", "token_ids"]), list(zip(ids(outputs["mixing"]), expected)))
 
 
+def test_the_tokens_can_be_read_in_the_order_of_the_curriculum(spark, outputs):
+    plan = plan_curriculum(spark.createDataFrame(outputs["near_duplicates"]), jobs.schedule_in_turn)
+    planned = [use.id for use in plan.sequence.orderBy("position", "key", "epoch").collect()]
+    assert [doc_id for doc_id, _ in in_stream_order(outputs["tokenization"])] == planned
+
+
 def test_a_run_gives_the_same_rows_although_shuffle_output_is_lost(spark, data_dir, outputs):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     with ThreadPoolExecutor(1) as pool:
         result = pool.submit(lambda: corpus_pipeline.run(spark, data_dir).toArrow())
         while not wait([result], timeout=1.5).done:
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    assert_rows(result.result(), outputs["tokenization"])
+    assert in_stream_order(result.result()) == in_stream_order(outputs["tokenization"])
 
 
 @pytest.mark.parametrize("n_rows", [0, 6])
