@@ -32,6 +32,8 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One load or stream batch has more pieces of generated code than the 100 that Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     if master:
