@@ -23,6 +23,7 @@ from tallyhouse.llm.frames import column, pack, unpack
 from tallyhouse.llm.tasks import equal_runs, prepare_workers
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.rows import keep_first
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.scratch import materialize
 from tallyhouse.session import local_frame
 
@@ -103,10 +104,12 @@ class Curriculum:
     ``documents`` has ``id``, ``key``, ``source``, ``size`` (in words), ``source_size`` and the source's ``target``.
     ``sequence`` has a row per use of a document, sorted by ``position``: ``id``, ``key``, ``size``, ``epoch`` (from
     0), ``time`` and ``position``, which is about the number of words that precede the document's middle.
+    ``n_words`` is the planned length of the stream.
     """
 
     documents: DataFrame
     sequence: DataFrame
+    n_words: float
     identity: dict[str, Column]
 
     def usage(self) -> DataFrame:
@@ -115,10 +118,14 @@ class Curriculum:
         return self.documents.join(used, "key", "left").fillna({"taken": 0}).drop("key")
 
     def arrange(self, docs: DataFrame, with_positions: bool = True) -> DataFrame:
-        """The planned ``docs`` in training order, a row per use, optionally with ``epoch`` and ``position``."""
-        rows = keep_first(pack(docs, **self.identity), ["key"], "id")
-        placed = rows.join(self.sequence.select("key", "epoch", "position"), "key")
-        return unpack(placed.orderBy("position", "key", "epoch"), *(["epoch", "position"] if with_positions else []))
+        """The planned ``docs`` in training order, a row per use, optionally with ``epoch`` and ``position``.
+
+        A text is shuffled twice: to meet its positions, and to take them. Partitions hold about equally many words.
+        """
+        # Only if both keys have the very same type, down to nullability, does the join reuse the shuffle before it.
+        rows = pack(docs, **self.identity).withColumn("key", F.col("key").cast(self.sequence.schema["key"].dataType))
+        placed = keep_first(rows, ["key"], "id").join(self.sequence.select("key", "epoch", "position"), "key")
+        return unpack(_in_stream_order(placed, self.n_words), *(["epoch", "position"] if with_positions else []))
 
 
 def plan_curriculum(
@@ -169,9 +176,16 @@ def plan_curriculum(
         .where("demand <= target")
         .select("id", "key", "size", "epoch", "source_no", "demand")
     )
-    placed = _with_positions(uses, schedules, targets)
-    sequence = materialize(placed.drop("source_no", "demand").orderBy("position", "key", "epoch"), "sequence")
-    return Curriculum(documents.drop("source_no", "source_end"), sequence, identity)
+    placed, n_words = _with_positions(uses, schedules, targets).drop("source_no", "demand"), float(targets.sum())
+    sequence = materialize(_in_stream_order(placed, n_words), "sequence")
+    return Curriculum(documents.drop("source_no", "source_end"), sequence, n_words, identity)
+
+
+def _in_stream_order(uses: DataFrame, n_words: float) -> DataFrame:
+    """Range-sort by position. Positions count words, so ranges of equal width are balanced without a sampling pass."""
+    n_ranges = shuffle_partitions(uses)
+    number = F.least(F.floor(F.col("position") * n_ranges / (n_words or 1)), F.lit(n_ranges - 1))
+    return uses.repartitionById(n_ranges, number.cast("int")).sortWithinPartitions("position", "key", "epoch")
 
 
 def _with_positions(uses: DataFrame, schedules: list[WeightSchedule], targets: np.ndarray) -> DataFrame:

@@ -80,6 +80,16 @@ def test_the_stream_follows_the_schedules(docs):
         assert (own / own.max() - planned).abs().max() < 0.02
 
 
+def test_texts_are_shuffled_twice_into_ranges_of_equally_many_words(plan, docs, capsys):
+    stream = plan.arrange(docs)
+    stream.explain()
+    # One more shuffle brings the positions to the join.
+    assert capsys.readouterr().out.count("Exchange") == 3
+    ranges = stream.selectExpr("spark_partition_id() AS number", "regexp_count(text, 'w') AS words").toPandas()
+    words = ranges.groupby("number").words.sum()
+    assert len(words) == 3 and words.max() - words.min() <= 4 * 19
+
+
 def test_reruns_agree_on_any_partitioning(plan, docs):
     again = plan_curriculum(docs.repartition(5), by_name)
     assert_rows(again.sequence.drop("key"), plan.sequence.drop("key"))
