@@ -16,6 +16,7 @@ from tallyhouse.operators.rows import keep_first
 from tallyhouse.scratch import materialize
 
 _CALL_KEY = ["chat", "call_id"]
+_MESSAGE_KEY = ["chat", "place"]
 
 # Kahn's algorithm on the calls of one message: each step appends the calls that wait for no call still unplaced.
 _IN_DEPENDENCY_ORDER = """
@@ -63,23 +64,17 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     links = first_calls.join(results.hint("shuffle_hash"), _CALL_KEY, "left").fillna({"n_results": 0})
     links = materialize(links, "links")
 
-    answered = stored.withColumn("call_id", F.expr("if(role = 'tool', call_id, NULL)")).drop("calls")
-    linked = lookup_join(answered, links, _CALL_KEY, spread_by="place", how="left", matches="n_results")
-    linked = linked.join(_calls_by_message(calls, links), ["chat", "place"], "left")
+    linked = stored.join(_positions(stored, links), _MESSAGE_KEY)
+    linked = linked.join(_calls_by_message(calls, links), _MESSAGE_KEY, "left")
     fields = "to_json(struct(text AS content, role, call_id AS tool_call_id), map('ignoreNullFields', 'true'))"
     members = "nullif(substring(fields, 2, length(fields) - 2), ''), '\"tool_calls\":' || calls_json"
-    formatted = linked.withColumn("fields", F.expr(fields)).select(
-        *"conv_id chat place turn role".split(),
+    return linked.withColumn("fields", F.expr(fields)).select(
+        *"conv_id position turn role".split(),
         *named(
-            anchor="nvl(first.place, place)",
-            step="nvl(first.step, -1)",
             json=f"'{{' || concat_ws(',', {members}) || '}}'",
-            problems="concat(nvl(call_problems, array()), "
-            "if(role = 'tool' AND first IS NULL, array('without a call'), array()))",
+            problems="concat(nvl(call_problems, array()), if(is_stray, array('without a call'), array()))",
         ),
     )
-    numbered = running(formatted, ["chat"], ["anchor", "step", "place"], totals={"number": F.lit(1)})
-    return numbered.select("conv_id", *named(position="number - 1"), "turn", "role", "json", "problems")
 
 
 def conversation_lines(linked: DataFrame, messages_per_line: int = 1000) -> DataFrame:
@@ -108,7 +103,19 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     )
     content = "xxhash64(to_json(struct(role, text, call_id, calls)))"
     placed = chosen.withColumn("place", F.expr(f"struct(turn IS NULL AS unknown, turn, {content} AS content)"))
-    return keep_first(placed, ["chat", "place"], "turn")
+    return keep_first(placed, _MESSAGE_KEY, "turn").withColumn("call_id", F.expr("if(role = 'tool', call_id, NULL)"))
+
+
+def _positions(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Each message's ``position``, and whether it ``is_stray``, a result without a call. No text is read for this."""
+    keys = messages.select(*_MESSAGE_KEY, "role", "call_id")
+    anchored = lookup_join(keys, links, _CALL_KEY, spread_by="place", how="left", matches="n_results").select(
+        *_MESSAGE_KEY,
+        *named(anchor="nvl(first.place, place)", step="nvl(first.step, -1)"),
+        *named(is_stray="role = 'tool' AND first IS NULL"),
+    )
+    numbered = running(anchored, ["chat"], ["anchor", "step", "place"], totals={"number": F.lit(1)})
+    return numbered.select(*_MESSAGE_KEY, "is_stray", *named(position="number - 1"))
 
 
 def _checked_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -144,10 +151,10 @@ def _calls_by_message(calls: DataFrame, links: DataFrame) -> DataFrame:
     unmet = (
         lookup_join(needs, links, _CALL_KEY, spread_by="place", how="left")
         .where("first IS NULL OR first.place > place")
-        .groupBy("chat", "place")
+        .groupBy(*_MESSAGE_KEY)
         .agg(*named(unmet_steps="collect_set(step)"))
     )
-    linked = lookup_join(calls, links, _CALL_KEY, spread_by="place", how="left").join(unmet, ["chat", "place"], "left")
+    linked = lookup_join(calls, links, _CALL_KEY, spread_by="place", how="left").join(unmet, _MESSAGE_KEY, "left")
     is_first = "first.place = place AND first.step = step"
     flags = _flags(
         {
@@ -159,11 +166,10 @@ def _calls_by_message(calls: DataFrame, links: DataFrame) -> DataFrame:
     )
     labelled = F.transform(F.concat("problems", flags), lambda problem: F.concat_ws(": ", "call_id", problem))
     return (
-        linked.groupBy("chat", "place")
+        linked.groupBy(*_MESSAGE_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("step", "json", labelled.alias("problems")))).alias("calls"))
         .select(
-            "chat",
-            "place",
+            *_MESSAGE_KEY,
             *named(calls_json="'[' || array_join(calls.json, ',') || ']'", call_problems="flatten(calls.problems)"),
         )
     )
