@@ -2,8 +2,10 @@
 
 1. Documents with the same words are one *set*, so any number of copies costs no more than one.
 2. The chosen-path search (`tallyhouse.llm.chosen_paths`) connects the sets that may be similar into *groups*.
-3. Within each group the whole texts are compared exactly, in tiles of bounded size. A tile reports how many links
-   each set has and a spanning forest of them, so no pair is ever a row, and none is counted twice.
+3. In a large group, the sets close to its centre are proven to be linked to each other (`tallyhouse.llm.cores`), so
+   a crowd of lightly edited copies costs work in proportion to its size.
+4. All other pairs of a group are compared exactly on their whole texts, in tiles of bounded size. A tile reports how
+   many links each set has and a spanning forest of them, so no pair is ever a row, and none is counted twice.
 """
 
 from collections.abc import Iterator
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.naming import named
 from tallyhouse.llm.chosen_paths import ChosenPaths, least_reachable, signatures
+from tallyhouse.llm.cores import shingle_sets, with_cores
 from tallyhouse.llm.frames import column, pack, unpack
 from tallyhouse.llm.tasks import equal_runs, pieces, prepare_workers, run_bounds, whole_groups
 from tallyhouse.llm.words import mix, shingles
@@ -65,8 +68,8 @@ def jaccard_join(
 
         groups = component_members(search.candidate_links(sets, sketches.count()), "set_id", "other")
         groups = groups.selectExpr("explode(array(node, component)) AS set_id", "component AS group_id").distinct()
-        tiles = _tiles(texts, sets, groups, block_sets)
-        found = materialize(_compare_tiles(tiles, shingle_words, search.threshold), "compared")
+        grouped = materialize(sets.select("set_id", "version", "size", "copies").join(groups, "set_id"), "grouped")
+        found = materialize(_links_in_groups(texts, grouped, shingle_words, search.threshold, block_sets), "compared")
         classes = component_members(found, "set_id", "other").withColumnRenamed("node", "set_id")
         linked = found.groupBy("set_id").agg(*named(links="sum(links)", n_docs="max(copies)"))
         linked = materialize(linked.join(classes, "set_id", "left"), "linked")
@@ -108,17 +111,47 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(sketch, "id long, version long, size long, words binary, signature binary")
 
 
-def _tiles(texts: DataFrame, sets: DataFrame, groups: DataFrame, block_sets: int) -> DataFrame:
-    """Cut each group into blocks, and copy each text to the tiles in which its block meets itself or another."""
-    grouped = materialize(sets.select("set_id", "version", "size", "copies").join(groups, "set_id"), "grouped")
-    blocks = f"least(count(*), ceil(greatest(count(*) / {block_sets:d}, sum(size) / {BLOCK_SHINGLES})))"
-    large = grouped.groupBy("group_id").agg(*named(n_sets="count(*)", blocks=blocks)).where("blocks > 1")
+def _links_in_groups(
+    texts: DataFrame, grouped: DataFrame, shingle_words: int, threshold: float, block_sets: int
+) -> DataFrame:
+    """The rows of `_compare_tiles`, and rows of the same form for the links inside cores."""
     wanted = texts.withColumnRenamed("id", "set_id").join(broadcast_if_small(grouped), ["set_id", "version"])
     wanted = keep_first(wanted, ["set_id"], "version")
+    layouts = _layouts(grouped.withColumn("in_core", F.lit(False)), block_sets)
+    if layouts.isEmpty():
+        members = wanted.withColumn("in_core", F.lit(False))
+    else:
+        members = with_cores(materialize(wanted, "texts"), layouts, shingle_words, threshold)
+        layouts = _layouts(members, block_sets)
+    members = lookup_join(members, layouts, ["group_id"], spread_by="set_id", how="left", matches="n_sets")
+    inside_cores = members.where("in_core").select(
+        "set_id", "copies", *named(other="least_in_core", links="core_docs - copies")
+    )
+    tiles = _tiles(members.fillna({"rim_blocks": 1, "core_blocks": 0}))
+    return _compare_tiles(tiles, shingle_words, threshold).unionByName(inside_cores)
+
+
+def _layouts(members: DataFrame, block_sets: int) -> DataFrame:
+    """Store how many blocks a group's core and the rest of it, its *rim*, take, unless all is one block of rim."""
+
+    def blocks(part: str) -> str:
+        n_sets, n_shingles = f"count_if({part})", f"sum(if({part}, size, 0))"
+        return f"least({n_sets}, ceil(greatest({n_sets} / {block_sets:d}, {n_shingles} / {BLOCK_SHINGLES})))"
+
+    layouts = members.groupBy("group_id").agg(
+        *named(n_sets="count(*)", rim_blocks=blocks("NOT in_core"), core_blocks=blocks("in_core")),
+        *named(core_docs="sum(if(in_core, copies, 0))", least_in_core="min(if(in_core, set_id, NULL))"),
+    )
+    return materialize(layouts.where("rim_blocks > 1 OR core_blocks > 0"), "layouts")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Copy each text to the tiles of its block. The rim's blocks come first and meet all; the core's meet only them."""
+    block = "if(in_core, rim_blocks + pmod(xxhash64(set_id), core_blocks), pmod(xxhash64(set_id), rim_blocks))"
     return (
-        lookup_join(wanted, materialize(large, "large"), ["group_id"], spread_by="set_id", how="left", matches="n_sets")
-        .withColumn("block", F.expr("pmod(xxhash64(set_id), nvl(blocks, 1))"))
-        .withColumn("met", F.expr("explode(sequence(0L, nvl(blocks, 1) - 1))"))
+        members.where("rim_blocks > 0")
+        .withColumn("block", F.expr(block))
+        .withColumn("met", F.expr("explode(sequence(0L, rim_blocks + if(in_core, 0, core_blocks) - 1))"))
         .select(
             *named(tile="xxhash64(group_id, least(block, met), greatest(block, met))", side="int(sign(block - met))"),
             "set_id",
@@ -133,10 +166,7 @@ def _compare_tiles(tiles: DataFrame, shingle_words: int, threshold: float) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            sets = []
-            for piece in pieces(batch["text"]):
-                hashes, bounds = shingles(batch["text"][piece], shingle_words)
-                sets += [own[run_bounds(own)[:-1]] for own in map(np.sort, np.split(hashes, bounds[1:-1]))]
+            sets = list(shingle_sets(batch["text"], shingle_words))
             sides, ids, copies = (batch[name].to_numpy() for name in ("side", "set_id", "copies"))
             others, links = ids.copy(), np.zeros(len(ids), np.int64)
             for tile in equal_runs(batch["tile"].to_numpy()):

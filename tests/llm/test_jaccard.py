@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyhouse.llm import jobs, statements
+from tallyhouse.llm import jaccard, jobs, statements
 from tallyhouse.llm.chosen_paths import ChosenPaths, signatures
 from tallyhouse.llm.jaccard import jaccard_join, keep_one_per_class, similarities
 from tallyhouse.llm.tasks import prepare_workers
@@ -59,6 +59,24 @@ def test_the_join_equals_brute_force_when_buckets_and_groups_must_be_split(table
     assert_rows(jaccard_join(table(DOCS, corpus), search, block_sets=25), brute_force(corpus))
 
 
+@pytest.mark.parametrize("n_far", [0, 3])
+def test_a_crowd_of_lightly_edited_copies_is_not_compared_pair_by_pair(table, monkeypatch, n_far):
+    rng = random.Random(4)
+    original = words(rng, 200)
+    texts = [edited(rng, original, edits) for edits in [1] * 150 + [3] * n_far]
+    docs = list(enumerate(texts + texts[:5]))
+    compare_tiles, compared = jaccard._compare_tiles, []
+
+    def count_and_compare(tiles, *settings):
+        compared.append(tiles.count())
+        return compare_tiles(tiles, *settings)
+
+    monkeypatch.setattr(jaccard, "_compare_tiles", count_and_compare)
+    assert_rows(jaccard_join(table(DOCS, docs), block_sets=10), brute_force(docs))
+    # Each close copy meets the block of far ones once, and each far one meets that block and the 15 others.
+    assert compared == [150 + 16 * n_far if n_far else 0]
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(table):
     rng = random.Random(2)
     long, numbers = words(rng, 300_000), list(map(str, range(15)))
