Match logins once per batch in stream_withdrawals_without_login

Symptom: Every batch read and aggregated its hourly login spans again and again: to store them, to list their days, to clear old flags and to raise new ones.
Evidence: On 3.5 million input rows the job read 27,156,399 rows in 53 scans and 101 stages, shuffled 660 MB and used 128 CPU seconds. Each of its two lookups doubled the spans and then shuffled them twice.
Fix: One lookup serves new withdrawals and waiting flags. It joins the spans as they are stored, without doubling or folding them again, and the days to read are gathered while the rows are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2268 -> 1892 s, shuffle 7.58 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 3.96 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9816 -> 6761 s, shuffle 51.45 -> 32.16 GB, spill 0.00 -> 0.00 GB, read 30.38 -> 24.19 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2440 -> 1958 s, shuffle 6.93 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.71 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -37,18 +37,23 @@ def mark_recent_login(withdrawals: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``logged_in``: whether the user had a login in the hour up to the withdrawal.
 
     If there is such a login, then the first of the withdrawal's clock hour or the last of the hour before is one.
-    ``spans`` may list a user's hour more than once.
+    Each withdrawal looks up both hours, so the spans, which are far more, are shuffled once at most. ``spans`` may
+    list a user's hour more than once. Equal withdrawals are told apart by their position, so pass stored rows.
     """
-    users = withdrawals.select("user_id").distinct()
-    if is_small(users) and not is_small(spans):
-        spans = spans.join(F.broadcast(users), "user_id", "left_semi")
-    both_hours = "stack(2, hour, first_login, NULL, hour + 1, NULL, last_login) AS (hour, own, prior)"
-    by_hour = spans.selectExpr("user_id", both_hours).groupBy("user_id", "hour")
-    nearest = by_hour.agg(*named(own="min(own)", prior="max(prior)"))
-    placed = withdrawals.withColumn("hour", time_cell("event_timestamp", LOGIN_SPAN_SECONDS))
-    in_time = f"own <= event_timestamp OR prior >= event_timestamp - INTERVAL {LOGIN_SPAN_SECONDS} SECONDS"
-    matched = lookup_join(placed, nearest, ["user_id", "hour"], spread_by="id", how="left")
-    return matched.selectExpr(*withdrawals.columns, f"({in_time}) IS TRUE AS logged_in")
+    spans = narrow_to_users(spans, withdrawals).select("user_id", "hour", "first_login", "last_login")
+    hour = time_cell("event_timestamp", LOGIN_SPAN_SECONDS)
+    numbered = withdrawals.withColumn("_position", F.monotonically_increasing_id())
+    placed = numbered.withColumn("hour", F.explode(F.array(hour - 1, hour)))
+    matched = lookup_join(placed, spans, ["user_id", "hour"], spread_by="id", how="left")
+    hour_before = f"event_timestamp - INTERVAL {LOGIN_SPAN_SECONDS} SECONDS"
+    in_time = f"(first_login <= event_timestamp AND last_login >= {hour_before}) IS TRUE"
+    return matched.groupBy(*numbered.columns).agg(*named(logged_in=f"bool_or({in_time})")).drop("_position")
+
+
+def narrow_to_users(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Before a join by user, thin out many ``rows`` to the users of ``others``, if those can be broadcast."""
+    users = others.select("user_id").distinct()
+    return rows.join(F.broadcast(users), "user_id", "left_semi") if is_small(users) and not is_small(rows) else rows
 
 
 def rapid_withdrawals(transactions: DataFrame, minutes: int = 60) -> DataFrame:

@@ -6,7 +6,7 @@ Rows are cleaned as in batch, and a repeated id is dropped however late it comes
 from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.etl import specs
@@ -14,7 +14,7 @@ from tallyhouse.etl.cleaning import clean, flaw
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.naming import named
 from tallyhouse.operators.sets import stack, stack_labelled
-from tallyhouse.reports.risk import LOGIN_SPAN_SECONDS, login_spans, mark_recent_login
+from tallyhouse.reports.risk import LOGIN_SPAN_SECONDS, login_spans, mark_recent_login, narrow_to_users
 from tallyhouse.schemas import AMOUNT, BIGINT, BOOLEAN, DAY, INSTANT, INT, TEXT, TOTAL, struct
 from tallyhouse.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Table, Warehouse
@@ -109,9 +109,9 @@ def flag_withdrawals_without_login(withdrawals: DataFrame, events: DataFrame, ta
     """Keep as `flagged_withdrawals` those whose user had no login in the hour up to them.
 
     A login clears a withdrawal however late it comes, which a watermarked stream join cannot do. Instead each
-    batch stores its logins condensed to hours, clears earlier flags by its own logins, and checks its own
-    withdrawals against all logins. Both lookups read only the days that the batch's rows can reach, and a batch
-    writes only the flags that it raises or clears.
+    batch stores its logins condensed to hours, and one lookup checks both its own withdrawals and the earlier flags
+    that its logins may clear. Earlier flags and logins are read only for the days that the batch's rows can reach,
+    and the table gets only the flags that the batch raises or clears.
     """
     spark, flags = table.spark, _flags(table)
     merge = {"first_login": "min(first_login)", "last_login": "max(last_login)"}
@@ -119,13 +119,21 @@ def flag_withdrawals_without_login(withdrawals: DataFrame, events: DataFrame, ta
 
     def match(batch: dict[str, DataFrame], batch_id: int) -> None:
         with short_lived_scratch(spark):
-            new_spans = materialize(login_spans(batch["EVENT"]).withColumn("day", utc_date("last_login")), "spans")
-            all_spans.apply(batch_id, new_spans)
-            waiting = flagged_withdrawals(table, _days_reached(new_spans, "last_login", LOGIN_SPAN_SECONDS))
-            cleared = mark_recent_login(waiting, new_spans).where("logged_in")
-            spans = all_spans.read(_days_reached(batch["WITHDRAWAL"], "event_timestamp", -LOGIN_SPAN_SECONDS))
-            raised = mark_recent_login(batch["WITHDRAWAL"].select(*_WITHDRAWAL), spans).where("NOT logged_in")
-            flags.apply(batch_id, stack([cleared, raised]).withColumn("day", utc_date("event_timestamp")))
+            new_spans, login_days = _store_with_days(
+                login_spans(batch["EVENT"]).withColumn("day", utc_date("last_login")),
+                "spans",
+                _days_reached("last_login", LOGIN_SPAN_SECONDS),
+            )
+            waiting = narrow_to_users(flagged_withdrawals(table, login_days), new_spans)
+            candidates, withdrawal_days = _store_with_days(
+                stack_labelled({"new": batch["WITHDRAWAL"].select(*_WITHDRAWAL), "flagged": waiting}, "origin"),
+                "withdrawals",
+                _days_reached("if(origin = 'new', event_timestamp, NULL)", -LOGIN_SPAN_SECONDS),
+            )
+            checked = mark_recent_login(candidates, stack([new_spans, all_spans.read_unfolded(withdrawal_days)]))
+            changed = checked.where("if(origin = 'new', NOT logged_in, logged_in)")
+            all_spans.apply(batch_id, new_spans, is_folded=True)
+            flags.apply(batch_id, changed.withColumn("day", utc_date("event_timestamp")), is_folded=True)
 
     for_each_clean_batch({"WITHDRAWAL": withdrawals, "EVENT": events}, match, schedule)
 
@@ -134,7 +142,14 @@ def _flags(table: Table) -> LayeredTable:
     return LayeredTable(table.spark, table.path, _FLAGS, {"logged_in": "bool_or(logged_in)"}, day_column="day")
 
 
-def _days_reached(rows: DataFrame, time: str, seconds: int) -> list[date]:
-    """The days of the rows' times, and of the instants that many seconds later."""
-    days = F.array(utc_date(time), utc_date(f"{time} + INTERVAL '{seconds:d}' SECOND"))
-    return rows.select(F.explode(days).alias("day")).agg(F.collect_set("day")).first()[0]
+def _days_reached(time: str, seconds: int) -> Column:
+    """An aggregate: the days of the rows' times, and of the instants that many seconds later."""
+    later = f"{time} + INTERVAL '{seconds:d}' SECOND"
+    return F.array_union(F.collect_set(utc_date(time)), F.collect_set(utc_date(later)))
+
+
+def _store_with_days(rows: DataFrame, label: str, days: Column) -> tuple[DataFrame, list[date]]:
+    """`materialize` the rows, and gather their ``days`` while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, days.alias("days")), label)
+    return stored, written.get["days"]

@@ -37,22 +37,31 @@ class LayeredTable:
 
     def read(self, days: Sequence | None = None) -> DataFrame:
         """The current rows. Given ``days``, only their months' files are opened, and other days are skipped in them."""
+        return self._folded(self.read_unfolded(days))
+
+    def read_unfolded(self, days: Sequence | None = None) -> DataFrame:
+        """`read` without its shuffle: a key has one row for each layer that holds it."""
         version, _ = self._latest()
         rows = self._layers([level for level in range(version.bit_length()) if version >> level & 1])
         if days is not None:
             months = {day.replace(day=1) for day in days}
             rows = rows.where(F.col("month").isin(*months) & F.col(self.day_column).isin(*days))
-        return self._folded(rows)
+        return conform(rows, self.schema)
+
+    def apply(self, batch_id: int, changes: DataFrame, is_folded: bool = False) -> None:
+        """Fold ``changes``, rows shaped like the table's, into it. Repeating the last batch does nothing.
 
-    def apply(self, batch_id: int, changes: DataFrame) -> None:
-        """Fold ``changes``, rows shaped like the table's, into it. Repeating the last batch does nothing."""
+        ``is_folded`` says that they have one row per key, so that they need folding only when layers are merged.
+        """
         version, last_batch = self._latest()
         if batch_id < last_batch:
             raise RuntimeError(f"{self.path} is ahead of this stream; resume it with its own checkpoint")
         if batch_id == last_batch:
             return
         level = (version ^ version + 1).bit_length() - 1
-        rows = self._folded(stack([conform(changes, self.schema), self._layers(range(level))]))
+        rows = conform(changes, self.schema)
+        if level or not is_folded:
+            rows = self._folded(stack([rows, self._layers(range(level))]))
         if self.day_column:
             by_month = rows.withColumn("month", F.trunc(self.day_column, "month")).hint("rebalance", F.col("month"))
             self._layer(level).replace(by_month.sortWithinPartitions("month", self.day_column), ["month"])

@@ -15,6 +15,7 @@ from tallyhouse import schemas
 from tallyhouse.etl import specs
 from tallyhouse.etl.staging import LEDGER
 from tallyhouse.plans import sql, streams
+from tallyhouse.reports import risk
 from tallyhouse.session import local_frame
 from tallyhouse.sources import spread_files
 from tallyhouse.sources.csv_files import CsvDirectory, RestoredDirectory
@@ -25,6 +26,7 @@ from tallyhouse.streaming import activity, episodes, files, spreads
 from tallyhouse.streaming.layers import LayeredTable
 from tallyhouse.streaming.schedule import Schedule
 from tests.comparing import assert_rows, run_sql
+from tests.counters import counting
 from tests.files import DEPOSIT_HEADER, response_line, write_files
 
 # The second delivery holds a late quote and a repeated one; the text that is no JSON is made up for the test.
@@ -218,6 +220,68 @@ def test_late_logins_clear_flags_down_to_the_last(land, table, schedule):
     assert_rows(deliver([], [{"seq": 3, "id": 3, "event_timestamp": datetime(2020, 6, 1)}]), [])
 
 
+def test_flags_ignore_repeated_ids_and_incomplete_rows_and_outlast_an_empty_batch(land, table, schedule):
+    def deliver(withdrawals: list[dict], logins: list[dict]):
+        feeds = land("WITHDRAWAL", *withdrawals), land("EVENT", *logins)
+        activity.flag_withdrawals_without_login(*feeds, table, schedule)
+        return activity.flagged_withdrawals(table).select("id", "user_id")
+
+    incomplete = [{"seq": 1, "id": 1, "user_id": None}, {"seq": 2, "id": 2, "event_timestamp": None}]
+    withdrawals = [{"seq": 3, "id": 3}, {"seq": 3, "id": 3}, {"seq": 4, "id": 4, "user_id": ""}, {"seq": 5, "id": None}]
+    logout = {"seq": 3, "id": None, "event_name": "logout"}
+    assert_rows(deliver([*incomplete, *withdrawals], [*incomplete, logout]), [(3, "ana"), (4, "")])
+    assert_rows(deliver([], []), [(3, "ana"), (4, "")])
+    logins = [{"seq": 4, "id": 1}, {"seq": 5, "id": None}, {"seq": 6, "id": 6, "user_id": ""}]
+    assert_rows(deliver([{"seq": 6, "id": 1}, {"seq": 7, "id": 3, "user_id": "bo"}], logins), [(3, "ana")])
+
+
+def test_flags_survive_a_crash_after_the_logins_are_stored(land, table, schedule, monkeypatch):
+    def apply_unless_flags(self, *changes, apply=LayeredTable.apply, **options):
+        if self.path == table.path:
+            raise InterruptedError
+        apply(self, *changes, **options)
+
+    feeds = land("WITHDRAWAL", {"seq": 1, "id": 1}), land("EVENT", {"seq": 1, "id": 1, "user_id": "bo"})
+    activity.flag_withdrawals_without_login(*feeds, table, schedule)
+    withdrawals = [{"seq": 2, "id": 2, "user_id": "bo"}, {"seq": 3, "id": 3, "user_id": "cy"}]
+    feeds = land("WITHDRAWAL", *withdrawals), land("EVENT", {"seq": 2, "id": 2})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(LayeredTable, "apply", apply_unless_flags)
+        activity.flag_withdrawals_without_login(*feeds, table, schedule)
+    activity.flag_withdrawals_without_login(*feeds, table, schedule)
+    assert_rows(activity.flagged_withdrawals(table).select("id"), [(3,)])
+
+
+def test_a_batch_reads_its_login_spans_once_to_store_and_once_to_match_them(spark, land, table, schedule):
+    feeds = land("WITHDRAWAL", {"seq": 1, "id": 1, "user_id": "7"}), land("EVENT")
+    activity.flag_withdrawals_without_login(*feeds, table, schedule)
+    logins = [{"seq": number, "id": number, "user_id": str(number)} for number in range(1_000)]
+    feeds = land("WITHDRAWAL", {"seq": 2, "id": 2}), land("EVENT", *logins)
+    with counting(spark) as work:
+        activity.flag_withdrawals_without_login(*feeds, table, schedule)
+    # Two passes drop the repeated ids and a third makes the spans.
+    assert work["rows_read"] // len(logins) == 3 + 2
+    assert_rows(activity.flagged_withdrawals(table).select("id"), [(2,)])
+
+
+def test_every_withdrawal_is_marked_once_however_often_its_hours_are_listed(frame):
+    def at(hour: int, minute: int, microsecond: int = 0) -> datetime:
+        return datetime(2020, 1, 1, hour, minute, 0, microsecond)
+
+    logins = [("ana", at(9, 10)), ("ana", at(9, 30)), ("ana", at(10, 45)), ("ana", None), (None, at(9, 10))]
+    spans = risk.login_spans(frame("user_id string, event_timestamp timestamp", logins))
+    marked = [
+        *[(1, "ana", at(9, 10), True)] * 2,
+        (1, "ana", at(9, 9), False),
+        (2, "ana", at(10, 30), True),
+        (None, "ana", at(10, 30, 1), False),
+        (3, None, at(9, 10), False),
+        (4, "ana", None, False),
+    ]
+    withdrawals = frame("id bigint, user_id string, event_timestamp timestamp", [row[:3] for row in marked])
+    assert_rows(risk.mark_recent_login(withdrawals, spans.union(spans)), marked)
+
+
 def test_watched_files_are_staged_once_and_in_order_of_arrival(tmp_path, warehouse, schedule):
     deliveries = [
         {"b/deposit.csv": [DEPOSIT_HEADER, "1", "x", "2"], "b/other.txt": ["hello"]},
