@@ -37,7 +37,10 @@ _SPANS = struct(user_id=TEXT, hour=BIGINT, day=DAY, first_login=INSTANT, last_lo
 def for_each_clean_batch(
     streams: Mapping[str, DataFrame], handle: Callable[[dict[str, DataFrame], int], None], schedule: Schedule
 ) -> None:
-    """Run the streams as one query, passing ``handle`` each batch's clean rows per table and the batch's number."""
+    """Run the streams as one query, passing ``handle`` each batch's clean rows per table and the batch's number.
+
+    A batch is stored by table and without the rows that cleaning drops, so reading one table reads no other row.
+    """
 
     def clean_batch(first_copies: DataFrame, batch_id: int) -> None:
         tables = {}
@@ -47,7 +50,15 @@ def for_each_clean_batch(
         handle(tables, batch_id)
 
     slim = {name: _blank_if_flawed(stream, specs.STANDARD[name]) for name, stream in streams.items()}
-    for_each_first_copy(stack_labelled(slim, "table_name"), ["table_name", "id"], clean_batch, schedule)
+    flaws = [F.when(F.col("table_name") == name, flaw(rows, specs.STANDARD[name])) for name, rows in slim.items()]
+    for_each_first_copy(
+        stack_labelled(slim, "table_name"),
+        ["table_name", "id"],
+        clean_batch,
+        schedule,
+        condition=F.isnull(F.coalesce(*flaws)),
+        partition_by=["table_name"],
+    )
 
 
 def _blank_if_flawed(rows: DataFrame, spec: specs.Spec) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse.functions.naming import named, quoted
 from tallyhouse.operators.sets import stack
@@ -10,7 +10,12 @@ from tallyhouse.streaming.schedule import Schedule
 
 
 def for_each_first_copy(
-    stream: DataFrame, keys: Sequence[str], handle: Callable[[DataFrame, int], None], schedule: Schedule
+    stream: DataFrame,
+    keys: Sequence[str],
+    handle: Callable[[DataFrame, int], None],
+    schedule: Schedule,
+    condition: Column | str = "true",
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Run the stream, passing ``handle`` the number of each batch and its rows whose key was never seen before.
 
@@ -18,18 +23,22 @@ def for_each_first_copy(
     would shuffle every copy of a key to one task. Here the state store holds just a count per key, added up before
     the shuffle, and a key is new if all its copies so far are in this batch. A copy may come months late, so there
     is no watermark: state grows with the number of keys, but a batch touches only its own.
+
+    ``handle`` gets stored rows, in folders by ``partition_by``. A first copy that fails ``condition`` hides its later
+    copies like any other, but is neither stored nor passed on.
     """
     values = ", ".join(quoted(name) for name in stream.columns if name not in keys)
-    copies_ever = stream.groupBy(*keys).agg(*named(_copies_ever="count(*)"))
+    # Most keys come only once, so a count of 1 is left out instead of being shuffled beside its row.
+    repeated = stream.groupBy(*keys).agg(*named(_copies_ever="count(*)")).where("_copies_ever > 1")
     work = schedule.work_table(stream.sparkSession, "first_copies")
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         first_copies = (
             batch.groupBy(*keys)
-            .agg(*named(_first=f"min_by(struct({values}), seq)", _is_new="count(seq) = max(_copies_ever)"))
+            .agg(*named(_first=f"min_by(struct({values}), seq)", _is_new="count(seq) = nvl(max(_copies_ever), 1)"))
             .where("_is_new")
             .select(*keys, "_first.*")
         )
-        handle(work.replace(first_copies), batch_id)
+        handle(work.replace(first_copies.where(condition), partition_by), batch_id)
 
-    schedule.run(stack([stream, copies_ever]).writeStream.outputMode("update").foreachBatch(pass_on))
+    schedule.run(stack([stream, repeated]).writeStream.outputMode("update").foreachBatch(pass_on))

@@ -25,7 +25,7 @@ from tallyhouse.star.model import Star
 from tallyhouse.streaming import activity, episodes, files, spreads
 from tallyhouse.streaming.layers import LayeredTable
 from tallyhouse.streaming.schedule import Schedule
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, rows_of, run_sql
 from tests.counters import counting
 from tests.files import DEPOSIT_HEADER, response_line, write_files
 
@@ -135,6 +135,36 @@ def test_a_rejected_first_copy_still_hides_later_ones(land, warehouse, schedule)
     assert_rows(facts, [("deposit", 1, "mxn"), ("deposit", 2, "btc"), ("login", None, None)])
 
 
+def test_the_star_gets_each_id_once_through_empty_and_wholly_rejected_batches(land, warehouse, schedule):
+    logout, unknown_login = {"event_name": "logout"}, {"user_id": None, "event_timestamp": None}
+    deliveries = [
+        ([{"seq": 5, "id": 1, "user_id": None}, {"seq": 6, "id": None}], [{"seq": 5, "id": 1} | logout]),
+        ([], []),
+        ([{"seq": 7, "id": 2, "amount": None}] * 2, [{"seq": 7, "id": None} | unknown_login, {"seq": 8, "id": 2}]),
+        ([{"seq": 1, "id": 1}, {"seq": 2, "id": 2}], [{"seq": 1, "id": 1}, {"seq": 2, "id": None}]),
+    ]
+    for deposits, events in deliveries:
+        feeds = {"DEPOSIT": land("DEPOSIT", *deposits), "EVENT": land("EVENT", *events)}
+        activity.feed_star(feeds, warehouse, schedule)
+    facts = Star.read(warehouse).activities().select("event_name", "user_id", "amount")
+    assert_rows(facts, [("deposit", "ana", 0), ("login", None, None), ("login", "ana", None)])
+
+
+def test_a_table_of_a_batch_is_read_without_other_tables_or_rejected_rows(spark, land, schedule):
+    def read_each(batch: dict, _batch_id: int) -> None:
+        for name, rows in batch.items():
+            with counting(spark) as work:
+                returned[name] = len(rows_of(rows))
+            read[name] = work["rows_read"]
+
+    returned, read = {}, {}
+    deposits = [{"seq": number, "id": number, "amount": Decimal(number - 10)} for number in range(50)]
+    events = [{"seq": number, "id": number, "event_name": ("login", "logout")[number % 2]} for number in range(200)]
+    feeds = {"DEPOSIT": land("DEPOSIT", *deposits), "EVENT": land("EVENT", *events)}
+    activity.for_each_clean_batch(feeds, read_each, schedule)
+    assert read == returned == {"DEPOSIT": 40, "EVENT": 100}
+
+
 def test_totals_survive_a_crash_that_leaves_a_partition_half_replaced(land, table, schedule, monkeypatch):
     def lose_partition(self, rows, column):
         self.partition(column, 2020).replace(rows.drop(column).where("false"))
