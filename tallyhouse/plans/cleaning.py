Count the tables of cleaning_step_tables from their Parquet footers

Symptom: After writing its 17 step tables, the job read every column of all of them again just to count rows and null cells.
Evidence: On 4.4 million input rows it read 38,926,643 rows in 38 scans and used 61 CPU seconds. The final count made up 16.6 million of those rows and 17 of the scans.
Fix: The same aggregate over the written tables is answered from their footers by Spark's aggregate pushdown, in a session of its own. Rows are still scanned if a column is nested or a footer lacks its null count.
Effect: at 1 GB of input CPU 1003 -> 815 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 10.40 -> 5.09 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3577 -> 3116 s, shuffle 11.52 -> 11.52 GB, spill 0.00 -> 0.00 GB, read 67.57 -> 32.83 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 906 -> 898 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 4.86 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -17,7 +17,7 @@ from tallyhouse.operators import rows as row_operators
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.sets import stack, stack_labelled
 from tallyhouse.plans.dataset import Dataset
-from tallyhouse.reports.quality import table_sizes
+from tallyhouse.reports.quality import clean_table_sizes
 from tallyhouse.run_log import RunLog
 from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, TEXT, struct
 from tallyhouse.session import local_frame
@@ -134,8 +134,10 @@ def clean_logins(
 
 def cleaning_step_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the result of every cleaning step, and count the rows and null cells of each stored table."""
-    tables, _ = _publish(Dataset(spark, data_dir), list(specs.STANDARD.values()), output_dir, keep_steps=True)
-    return table_sizes(tables)
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(output_dir)
+    tables, _ = _publish(data, list(specs.STANDARD.values()), warehouse.root, keep_steps=True)
+    return clean_table_sizes(warehouse, tables)
 
 
 def run_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from tallyhouse import schemas
 from tallyhouse.etl.cleaning import flaw
@@ -16,9 +18,12 @@ from tallyhouse.operators.rows import keep_first
 from tallyhouse.operators.sets import in_exactly_one, stack, stack_labelled
 from tallyhouse.scratch import materialize
 from tallyhouse.session import local_frame
+from tallyhouse.sources.tables import Warehouse
 from tallyhouse.star.model import CURRENCY, TX_STATUS, category_names
 
 _ID = ["table_name", "id"]
+_FOOTER_COUNTS_SETTING = "spark.sql.parquet.aggregatePushdown"
+_FLAT_TYPES = (BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType)
 
 
 def with_flaws(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,6 +113,29 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return sizes.select("table_name", "n_rows", "n_nulls")
 
 
+def clean_table_sizes(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`table_sizes` of whole clean tables of a warehouse, taken from the footers of their files if these can tell.
+
+    The rows are scanned instead if a column is nested, which Spark would count wrongly from a footer, or if a footer
+    lacks a count, as it may for a text of several kilobytes.
+    """
+    if not all(isinstance(column.dataType, _FLAT_TYPES) for rows in tables.values() for column in rows.schema):
+        return table_sizes(tables)
+    # Only Spark's V2 Parquet reader counts from footers. A session of its own leaves the caller's settings alone.
+    footers = Warehouse(warehouse.spark.newSession(), warehouse.root)
+    footers.spark.conf.set("spark.sql.sources.useV1SourceList", "")
+    footers.spark.conf.set(_FOOTER_COUNTS_SETTING, "true")
+    sizes = table_sizes({name: footers.clean(name).read(rows.schema) for name, rows in tables.items()})
+    try:
+        # The footers of an empty table add up to null.
+        counted = [(name, n_rows or 0, n_nulls or 0) for name, n_rows, n_nulls in sizes.collect()]
+    except Py4JJavaError as error:
+        if _FOOTER_COUNTS_SETTING not in str(error):
+            raise
+        return table_sizes(tables)
+    return local_frame(warehouse.spark, counted, sizes.schema)
+
+
 def column_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows, nulls, distinct values and the most frequent value, from one scan of each table."""
     cells, columns = {}, []

@@ -21,11 +21,12 @@ from tallyhouse.operators.sizing import BROADCAST_LIMIT_SETTING, HEAVY_KEY_SETTI
 from tallyhouse.plans import dataset, sql
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.plans.dataset import Dataset
-from tallyhouse.reports import risk
+from tallyhouse.reports import quality, risk
 from tallyhouse.star import questions
 from tallyhouse.star.loading import load_activities
 from tallyhouse.star.model import Star, as_activities
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, rows_of, run_sql
+from tests.counters import counting
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -136,6 +137,27 @@ def test_a_question_about_a_day_reads_only_ids_of_other_days(spark, awkward_dir,
     assert "PushedFilters" in day_plan and "Exchange" not in day_plan
 
 
+def test_step_tables_are_not_scanned_again_to_count_them(spark, data_dir):
+    n_raw = sum(rows.count() for rows in Dataset(spark, data_dir).raw().values())
+    with counting(spark) as work:
+        sizes = rows_of(JOBS["cleaning_step_tables"](spark, data_dir))
+    assert_rows(run_sql(sql.statement("cleaning_step_tables"), data_dir), sizes)
+    # Raw rows are counted for the log and then cleaned, and each later step reads the table of the step before.
+    to_clean = 2 * n_raw + sum(n_rows for name, n_rows, _ in sizes if not name.endswith("FINAL"))
+    assert work["rows_read"] - to_clean < min(n_rows for _, n_rows, _ in sizes)
+
+
+@pytest.mark.parametrize("value", ["'short'", "repeat('z', 9000)", "struct(id, id + 1, id + 2)", "double('NaN')"])
+def test_stored_tables_are_counted_exactly_whatever_they_hold(spark, warehouse, value):
+    columns = f"if(id < 4, {value}, NULL) AS value", "nullif(id % 2, 0) AS id", "string(NULL) AS `the.note`"
+    rows = spark.range(10, numPartitions=3).selectExpr(*columns)
+    tables = {"FULL": rows, "EMPTY": rows.where("false")}
+    stored = {name: warehouse.clean(name).replace(rows) for name, rows in tables.items()}
+    settings = spark.conf.getAll
+    assert_rows(quality.clean_table_sizes(warehouse, stored), [("FULL", 10, 21), ("EMPTY", 0, 0)])
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("job", ["rapid_withdrawals", "upsert_dimensions", "stream_last_login"])
 def test_results_survive_the_loss_of_shuffle_output(spread_out, awkward_dir, job):
     environment = spread_out._jvm.org.apache.spark.SparkEnv.get()
