@@ -7,7 +7,7 @@ finished or not, without changing an id or repeating a fact. Run one load at a t
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.etl.cleaning import clean
@@ -21,7 +21,7 @@ from tallyhouse.scratch import materialize, short_lived_scratch
 from tallyhouse.session import local_frame, map_concurrently, run_concurrently
 from tallyhouse.sources.rewrites import Rewrite
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.star.model import DIMENSIONS, FACT, SCHEMAS, USERS, Star, as_activities, category_names
+from tallyhouse.star.model import DIMENSIONS, FACT, SCHEMAS, USERS, Dimension, Star, as_activities, category_names
 
 MAX_NAMES_IN_ONE_TASK = 1_000_000
 LOAD_REPORT = struct(table_name=TEXT, rows_before=BIGINT, rows_added=BIGINT, rows_after=BIGINT)
@@ -52,20 +52,20 @@ def new_members(warehouse: Warehouse, activities: DataFrame) -> dict[str, DataFr
 
     New names get the ids that follow their dimension's highest, in name order.
     """
-    members = read_dimensions(warehouse).members()
+    members, sizes = read_dimensions(warehouse).members(), Observation()
     names = materialize(
         stack([category_names(activities), members])
         .groupBy("dim_name", "member_name")
-        .agg(*named(stored_id="max(member_id)")),
+        .agg(*named(stored_id="max(member_id)"))
+        .observe(sizes, *map(_new_names_and_last_id, DIMENSIONS)),
         "names",
     )
-    sizes = names.groupBy("dim_name").agg(
-        *named(n_new="count_if(stored_id IS NULL)", last_id="greatest(max(stored_id), 0)")
-    )
     additions = {}
-    for dim_name, n_new, last_id in sizes.where("n_new > 0").take(len(DIMENSIONS)):
-        dimension = next(dimension for dimension in DIMENSIONS if dimension.name == dim_name)
-        unseen = _numbered(names.where(f"dim_name = '{dim_name}' AND stored_id IS NULL"), n_new)
+    for dimension in DIMENSIONS:
+        n_new, last_id = sizes.get[dimension.name]
+        if not n_new:
+            continue
+        unseen = _numbered(names.where(f"dim_name = '{dimension.name}' AND stored_id IS NULL"), n_new)
         additions[dimension.table] = dimension.rows_of(unseen.selectExpr("*", f"{last_id}L + place AS member_id"))
     return additions
 
@@ -228,6 +228,13 @@ def _in_time(facts: DataFrame, *folders: str) -> DataFrame:
     return facts.hint("rebalance", *map(F.col, folders)).sortWithinPartitions(*folders, "EVENT_TIMESTAMP")
 
 
+def _new_names_and_last_id(dimension: Dimension) -> Column:
+    """An aggregate: how many of the dimension's names have no id yet, and the id after which theirs start."""
+    own = f"dim_name = '{dimension.name}'"
+    sizes = named(n_new=f"count_if({own} AND stored_id IS NULL)", last_id=f"greatest(max(if({own}, stored_id, 0)), 0)")
+    return F.struct(*sizes).alias(dimension.name)
+
+
 def _numbered(names: DataFrame, count: int) -> DataFrame:
     """Add each name's ``place`` in name order, on one task only if the names are known to be few."""
     if count > MAX_NAMES_IN_ONE_TASK:

@@ -9,6 +9,7 @@ from tallyhouse.star import loading, questions
 from tallyhouse.star.model import FACT, USERS, Star, as_activities
 from tests.awkward_data import ODD_TEXTS
 from tests.comparing import assert_rows
+from tests.counters import counting
 
 NOON = datetime(2020, 10, 12, 12)
 MEMBERS = "member_id bigint, dim_name string, member_name string"
@@ -39,6 +40,22 @@ def test_new_names_follow_the_stored_ids(frame, warehouse, activities, monkeypat
     assert_rows(warehouse.star("EVENT_NAME_DIM").read(), [(1, "deposit")])
 
 
+def test_new_ids_are_positive_whatever_ids_are_stored(frame, warehouse, activities):
+    assert loading.new_members(warehouse, activities()) == {}
+    stored = [(-4, "currency", "mxn"), (None, "currency", "usd"), (5, "event_name", None), (5, "event_name", None)]
+    loading.seed_star(warehouse, frame(MEMBERS, stored))
+    additions = loading.new_members(warehouse, activities(*deposits_in("btc", "mxn", None)))
+    assert additions.keys() == {"CURRENCY_DIM", "EVENT_NAME_DIM"}
+    assert_rows(additions["CURRENCY_DIM"], [(1, "btc"), (2, "usd")])
+    assert_rows(additions["EVENT_NAME_DIM"], [(6, "deposit")])
+
+
+def test_new_names_are_found_with_one_shuffle(spark, warehouse, activities):
+    with counting(spark) as work:
+        assert len(loading.new_members(warehouse, activities(*deposits_in("btc", "mxn")))) == 2
+    assert work["stages"] == 2
+
+
 def test_seeding_leaves_a_loaded_star_alone(frame, warehouse, activities):
     loading.extend_dimensions(warehouse, activities(*deposits_in("btc")))
     loading.seed_star(warehouse, frame(MEMBERS, [(1, "currency", "mxn")]))
